@@ -1,0 +1,176 @@
+"""Exact Jaccard similarity between sets, without comparing every set with every other.
+
+Sets come as distinct, non-null ``owner``, ``item`` rows. Results name two owners ``a`` and ``b``,
+the number of items ``shared`` and their ``jaccard`` similarity. No set and no item's owners are
+ever gathered whole, and nothing is capped or sampled.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playledger.operators.lineage import checkpoint
+from playledger.operators.ranking import top_per_group
+from playledger.operators.sequences import Sequences
+from playledger.operators.skew import LookupTable, lookup, tiled_join
+
+_PAIR = ("a", "size_a", "b", "size_b")
+
+
+def similar_pairs(members: DataFrame, threshold: Fraction, fewest_items: int = 1) -> DataFrame:
+    """All pairs, with ``a < b``, whose similarity is at least ``threshold``.
+
+    This is prefix filtering with a positional bound (Xiao, Wang, Lin and Yu, WWW 2008). With items
+    ordered from rare to common, two similar sets must share an item near the start of both. So
+    only rare items are joined on, and only the pairs that they turn up are counted exactly.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    members = _with_sizes(members, fewest_items)
+    spreads = members.groupBy("item").agg(F.count("*").alias("spread"))
+    ordered = Sequences.of(lookup(members, spreads, ["item"]), ["owner"], ["spread", "item"])
+    # An item's reach is the overlap that its set could still have if no rarer item is shared.
+    p, q = threshold.as_integer_ratio()
+    prefixes = checkpoint(
+        ordered.with_position("position")
+        .rows.selectExpr("item", "owner", "size", "size - position + 1 AS reach")
+        .where(f"reach * {q} >= size * {p}")
+    )
+    as_smaller = prefixes.where(f"reach * {p + q} >= size * {2 * p}")
+    candidates = (
+        tiled_join(_as_side(as_smaller, "a"), _as_side(prefixes, "b"), "item")
+        .where("size_a < size_b OR size_a = size_b AND a < b")
+        .where(f"least(reach_a, reach_b) * {p + q} >= (size_a + size_b) * {p}")
+    )
+    return (
+        count_shared(candidates, members)
+        .where(f"shared * {p + q} >= (size_a + size_b) * {p}")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", f"{_jaccard()} AS jaccard")
+    )
+
+
+def nearest_sets(
+    members: DataFrame, limit: int, fewest_shared: int = 1, narrow_item: int = 256
+) -> DataFrame:
+    """For each owner ``a`` the ``limit`` most similar owners by ``rank``, ties in order of ``b``.
+
+    An item with at most ``narrow_item`` owners is counted towards its owners' overlaps directly,
+    which costs a bounded amount per input row. Wider items would make that quadratic, so they are
+    counted only for the pairs that can still make a top list.
+    """
+    members = _with_sizes(members, fewest_shared)
+    spreads = members.groupBy("item").agg(F.count("*").alias("spread"))
+    wide_items = LookupTable.of(spreads.where(f"spread > {narrow_item}"))
+    overlaps = _narrow_overlaps(wide_items.join_to(members, ["item"], "anti"))
+    if wide_items.row_count:
+        overlaps = checkpoint(overlaps)
+        wide = checkpoint(wide_items.join_to(members, ["item"], "inner"))
+        contenders = _contenders(overlaps, wide, limit, fewest_shared)
+        both_kinds = overlaps.unionByName(count_shared(contenders, wide))
+        overlaps = both_kinds.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    return _best(overlaps, limit, fewest_shared).select("a", "rank", "b", "shared", "jaccard")
+
+
+def count_shared(pairs: DataFrame, members: DataFrame, chunk_items: int = 4_096) -> DataFrame:
+    """Each distinct pair of ``a``, ``size_a``, ``b``, ``size_b`` with its count of shared items.
+
+    ``members`` carries each owner's ``size``. A set is cut by item hash into a power of two of
+    chunks of about ``chunk_items`` items. Every chunk of the larger set then lies within one chunk
+    of the smaller, so the sets are intersected chunk by chunk.
+    """
+
+    def chunks(size: str) -> str:
+        return f"shiftleft(1L, int(ceil(log2(greatest({size} / {chunk_items}, 1)))))"
+
+    chunked = LookupTable.of(
+        members.groupBy("owner", F.expr(f"pmod(xxhash64(item), {chunks('size')}) AS chunk")).agg(
+            F.collect_list("item").alias("items")
+        )
+    )
+    parts = f"sequence(0L, {chunks('greatest(size_a, size_b)')} - 1)"
+    rows = checkpoint(pairs.select(*_PAIR).distinct()).selectExpr("*", f"explode({parts}) AS part")
+    for side in "ab":
+        rows = rows.withColumn("chunk", F.expr(f"pmod(part, {chunks(f'size_{side}')})"))
+        rows = chunked.renamed(owner=side, items=f"items_{side}").join_to(rows, [side, "chunk"])
+    shared = "ifnull(sum(array_size(array_intersect(items_a, items_b))), 0) AS shared"
+    return rows.groupBy(*_PAIR).agg(F.expr(shared))
+
+
+def _with_sizes(members: DataFrame, fewest_items: int) -> DataFrame:
+    """The members of the sets that are large enough, each with the ``size`` of its set."""
+    members = checkpoint(members)
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    return checkpoint(lookup(members, sizes.where(f"size >= {fewest_items}"), ["owner"], "inner"))
+
+
+def _narrow_overlaps(members: DataFrame) -> DataFrame:
+    """Shared items per pair, in both directions, for items with a bounded number of owners."""
+    both_ways = "stack(2, a, size_a, b, size_b, b, size_b, a, size_a) AS (a, size_a, b, size_b)"
+    return (
+        members.groupBy("item")
+        .agg(F.expr("collect_list(struct(owner, size)) AS owners"))
+        .selectExpr("inline(owners) AS (a, size_a)", "owners")
+        .selectExpr("a", "size_a", "inline(owners) AS (b, size_b)")
+        .where("a < b")
+        .groupBy(*_PAIR)
+        .count()
+        .selectExpr(both_ways, "count AS shared")
+    )
+
+
+def _contenders(narrow: DataFrame, wide: DataFrame, limit: int, fewest_shared: int) -> DataFrame:
+    """The pairs that wide items could put into a top list.
+
+    Narrow items alone already give an owner's last place a similarity, the ``bar``. A pair is
+    passed over only if it stays below the bar even with all the wide items that it might share.
+    """
+    last_places = _best(narrow, limit, fewest_shared).where(f"rank = {limit}")
+    owners = LookupTable.of(
+        wide.groupBy("owner")
+        .agg(F.count("*").alias("wide"))
+        .join(last_places.selectExpr("a AS owner", "jaccard AS bar"), "owner", "left")
+    )
+
+    def can_place(shared: str, size_b: str = "size_b") -> str:
+        return f"{shared} >= {fewest_shared} AND {_jaccard(shared, size_b)} >= ifnull(bar_a, 0)"
+
+    for side in "ab":
+        facts = owners.renamed(owner=side, wide=f"wide_{side}", bar=f"bar_{side}")
+        narrow = facts.join_to(narrow, [side], "inner")
+    acquainted = narrow.where(can_place("(shared + least(wide_a, wide_b))"))
+
+    # Pairs that share wide items only are found through the narrowest of these, so an owner's
+    # widest items, which would pair it with nearly everyone, are too short of reach to be joined.
+    widest_first = wide.selectExpr("item", "owner", "size", "-spread AS narrowness")
+    entries = checkpoint(
+        Sequences.of(widest_first, ["owner"], ["narrowness", "item"])
+        .with_position("reach")
+        .with_running_total("signature", "CAST(xxhash64(item) AS DECIMAL(20, 0))")
+        .rows.drop("narrowness")
+    )
+    seekers = _as_side(owners.join_to(entries.drop("signature"), ["owner"]), "a")
+    # Owners with the same items from here on up are rivals of equal overlap, and the smallest win.
+    # One more than the limit is kept, since the seeker may be among them.
+    rivals = top_per_group(entries, ["item", "signature"], "size, owner", limit + 1, "place")
+    strangers = tiled_join(
+        seekers.where(can_place("reach_a", size_b="reach_a")),
+        _as_side(rivals.where(f"reach >= {fewest_shared}").drop("signature", "place"), "b"),
+        "item",
+    ).where(f"a != b AND {can_place('least(reach_a, reach_b)')}")
+    return acquainted.select(*_PAIR).union(strangers.select(*_PAIR))
+
+
+def _best(overlaps: DataFrame, limit: int, fewest_shared: int) -> DataFrame:
+    scored = overlaps.where(f"shared >= {fewest_shared}").withColumn("jaccard", F.expr(_jaccard()))
+    return top_per_group(scored, ["a"], "jaccard DESC, b", limit, "rank")
+
+
+def _jaccard(shared: str = "shared", size_b: str = "size_b") -> str:
+    return f"{shared} / (size_a + {size_b} - {shared})"
+
+
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    """Name an owner's columns after one side of a pair: ``owner`` is ``a``, ``size`` ``size_a``."""
+    kept = {"item": "item", "owner": side}
+    return entries.toDF(*(kept.get(column, f"{column}_{side}") for column in entries.columns))
