@@ -1,0 +1,15 @@
+"""Submitting independent Spark jobs together, so that the tail of one does not idle the cluster."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run the actions at once and wait for all of them; then raise the first failure, if any."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
