@@ -1,14 +1,23 @@
-"""How listeners engage. Everything here is staged aggregation, combined before each shuffle, so a
-listener with a huge history is spread over many tasks until only a few rows of it are left."""
+"""How listeners engage.
 
-from pyspark.sql import DataFrame
+Everything here is staged aggregation, combined before each shuffle, so a listener with a huge
+history is spread over many tasks until only a few rows of it are left.
+"""
+
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import ratios, rules
+from playledger.functions.text import non_empty
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import TRACK, with_known
 from playledger.operators.ranking import most_frequent
-from playledger.operators.totals import with_overall
+from playledger.operators.totals import overall
+
+# The ways in which a profile breaks a listener's plays down.
+_FACETS = (("track_name",), ("album_type",), ("release_country",), ("year", "month"))
 
 
 def listener_profiles(facts: DataFrame) -> DataFrame:
@@ -17,31 +26,27 @@ def listener_profiles(facts: DataFrame) -> DataFrame:
     One pass counts every listener's plays by title, by format, by country and by month. In a row
     of one such facet the columns of the others are null, which keeps the facets apart afterwards.
     """
-    facets = [("track_name",), ("album_type",), ("release_country",), ("year", "month")]
-    counted = facts.groupingSets(
-        [("listener_id", *facet) for facet in facets], "listener_id", *sum(facets, ())
+    by_facet = facts.groupingSets(
+        [("listener_id", *facet) for facet in _FACETS], "listener_id", *chain(*_FACETS)
     ).agg(
-        F.expr("count(*) AS plays"),
-        F.expr("sum(played_ms) AS ms"),
-        F.expr(f"sum({rules.heard_ms()}) AS heard"),
+        F.count("*").alias("plays"),
+        F.sum("played_ms").alias("ms"),
+        F.sum(rules.heard_ms()).alias("heard"),
     )
-    # Every fact play has a year, so the rows that have one hold each play exactly once.
-    plays, ms, heard = (f"sum(IF(year IS NULL, 0, {total}))" for total in ("plays", "ms", "heard"))
-    favourites = {
-        "top_track": "track_name",
-        "top_album_type": "album_type",
-        "top_country": "release_country",
-    }
-    return counted.groupBy("listener_id").agg(
-        F.expr(f"{plays} AS play_count"),
-        ratios.hours(ms).alias("total_played_h"),
-        rules.completion_from_totals(heard, plays).alias("completion_pct"),
-        F.expr("count(month) AS active_months"),
-        F.expr("count(track_name) AS title_count"),
-        *(
-            most_frequent(column, "plays", among=f"{column} != ''").alias(name)
-            for name, column in favourites.items()
-        ),
+
+    def total(name: str) -> Column:
+        # Every fact play has a year, so the rows that have one hold each play exactly once.
+        return F.sum(F.when(F.isnotnull("year"), F.col(name)))
+
+    return by_facet.groupBy("listener_id").agg(
+        total("plays").alias("play_count"),
+        ratios.hours(total("ms")).alias("total_played_h"),
+        rules.completion_from_totals(total("heard"), total("plays")).alias("completion_pct"),
+        F.count("month").alias("active_months"),
+        F.count("track_name").alias("title_count"),
+        most_frequent(non_empty("track_name"), "plays").alias("top_track"),
+        most_frequent(non_empty("album_type"), "plays").alias("top_album_type"),
+        most_frequent(non_empty("release_country"), "plays").alias("top_country"),
     )
 
 
@@ -51,19 +56,21 @@ def engagement_cube(facts: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4 where the month is left out, 2 for the format and 1 for the country. Plays
     are reduced to one row per listener and cell before they are repeated for the eight subtotals.
     """
-    dimensions = ("period", "album_type", "release_country")
+    measures = {
+        "play_count": F.sum("plays"),
+        "total_played_ms": F.sum("ms"),
+        "listener_count": F.count_distinct("listener_id"),
+    }
     return (
         facts.groupBy("listener_id", "year", "month", "album_type", "release_country")
-        .agg(F.expr("count(*) AS plays"), F.expr("sum(played_ms) AS ms"))
+        .agg(F.count("*").alias("plays"), F.sum("played_ms").alias("ms"))
         .withColumn("period", F.struct("year", "month"))
-        .cube(*dimensions)
+        .cube("period", "album_type", "release_country")
         .agg(
-            F.expr("int(grouping_id()) AS rolled_up"),
-            F.expr("sum(plays) AS play_count"),
-            F.expr("sum(ms) AS total_played_ms"),
-            F.expr("count(DISTINCT listener_id) AS listener_count"),
+            F.grouping_id().cast("int").alias("rolled_up"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
-        .selectExpr("rolled_up", "period.*", "* EXCEPT (rolled_up, period)")
+        .select("rolled_up", "period.*", "album_type", "release_country", *measures)
     )
 
 
@@ -72,16 +79,15 @@ def cohort_retention(timed: DataFrame) -> DataFrame:
 
     Both windows run over at most one row per month.
     """
-    cohort_size = "max(active_listeners) OVER (PARTITION BY cohort_month) AS cohort_size"
+    months_since = F.months_between("active_month", "cohort_month").cast("int")
+    cohort_size = F.max("active_listeners").over(Window.partitionBy("cohort_month"))
     return (
-        timed.selectExpr("listener_id", "trunc(play_day, 'month') AS active_month")
+        timed.select("listener_id", F.trunc("play_day", "month").alias("active_month"))
         .distinct()
-        .selectExpr("*", "min(active_month) OVER (PARTITION BY listener_id) AS cohort_month")
-        .groupBy(
-            "cohort_month", F.expr("int(months_between(active_month, cohort_month)) AS months_since")
-        )
+        .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("listener_id")))
+        .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_listeners"))
-        .selectExpr("*", cohort_size)
+        .withColumn("cohort_size", cohort_size)
         .withColumn("retained_pct", ratios.percent("active_listeners", "cohort_size"))
     )
 
@@ -91,14 +97,14 @@ def discovery_share(timed: DataFrame) -> DataFrame:
 
     The window runs over at most one row per month for a listener and track.
     """
-    first_month = f"min(month_start) OVER (PARTITION BY listener_id, {', '.join(TRACK)})"
+    first_month = F.min("month_start").over(Window.partitionBy("listener_id", *TRACK))
     return (
         with_known(timed, *TRACK)
-        .groupBy("listener_id", *TRACK, F.expr("trunc(play_day, 'month') AS month_start"))
+        .groupBy("listener_id", *TRACK, F.trunc("play_day", "month").alias("month_start"))
         .count()
-        .selectExpr("month_start", "count", f"month_start = {first_month} AS is_first")
+        .withColumn("is_first", F.col("month_start") == first_month)
         .groupBy("month_start")
-        .agg(F.expr("sum(count) AS play_count"), F.expr("count_if(is_first) AS discoveries"))
+        .agg(F.sum("count").alias("play_count"), F.count_if("is_first").alias("discoveries"))
         .withColumn("discovery_pct", ratios.percent("discoveries", "play_count"))
     )
 
@@ -110,17 +116,17 @@ def reengagement_audience(timed: DataFrame, quiet_days: int = 30) -> DataFrame:
     """
     listeners = checkpoint(
         timed.groupBy("listener_id", "artist_name")
-        .agg(F.expr("count(*) AS plays"), F.expr("max(play_day) AS last_day"))
+        .agg(F.count("*").alias("plays"), F.max("play_day").alias("last_day"))
         .groupBy("listener_id")
         .agg(
-            F.expr("max(last_day) AS last_day"),
-            F.expr("sum(plays) AS play_count"),
-            most_frequent("artist_name", "plays").alias("top_artist"),
+            F.max("last_day").alias("last_day"),
+            F.sum("plays").alias("play_count"),
+            most_frequent(F.col("artist_name"), "plays").alias("top_artist"),
         )
     )
+    today = overall(listeners, F.max("last_day"))
     return (
-        with_overall(listeners, today="max(last_day)")
-        .withColumn("idle_days", F.datediff("today", "last_day"))
-        .where(f"idle_days >= {quiet_days}")
+        listeners.withColumn("idle_days", F.datediff(today, "last_day"))
+        .where(F.col("idle_days") >= quiet_days)
         .select("listener_id", "last_day", "idle_days", "play_count", "top_artist")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.audience import engagement, sessions, similarity
-from playledger.sources.tables import read_fact_plays, read_timed_plays
+from playledger.sources.tables import read_fact_plays, read_table, read_timed_plays
 
 
 def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +33,17 @@ def reengagement_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's sessions."""
-    return sessions.listening_sessions(read_timed_plays(spark, data_dir))
+    return sessions.listening_sessions(read_table(spark, data_dir, "plays"))
 
 
 def repeat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a listener plays one title three times or more."""
-    return sessions.repeat_runs(read_timed_plays(spark, data_dir))
+    return sessions.repeat_runs(read_table(spark, data_dir, "plays"))
 
 
 def next_track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent successors of each track."""
-    return sessions.next_track_transitions(read_timed_plays(spark, data_dir))
+    return sessions.next_track_transitions(read_table(spark, data_dir, "plays"))
 
 
 def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,99 +1,121 @@
 """What the order of a listener's plays shows: sessions, repeats and track-to-track transitions.
 
-All of it runs on :class:`~playledger.operators.sequences.Sequences`, which splits the history of a
-very heavy account over many tasks.
+These functions take raw plays. They run on :class:`~playledger.operators.sequences.Sequences`,
+which splits the history of a very heavy account over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions import ratios
+from playledger.functions import ratios, rules
+from playledger.functions.columns import all_of
 from playledger.operators.lineage import checkpoint
-from playledger.operators.plays import TRACK, with_known
+from playledger.operators.plays import TRACK, timed_plays, with_known
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import Sequences
-
-# Plays that end at most this far apart belong to one session.
-SESSION_GAP_MINUTES = 30
-SESSION_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+from playledger.operators.skew import HotKeys
 
 # Rows that tie on all three columns are copies of each other.
 PLAY_ORDER = ("ended_at", "play_id", "received_at")
 
+NEXT_TRACK = ("next_artist", "next_track")
+
 
-def listening_sessions(timed: DataFrame) -> DataFrame:
+def listening_sessions(plays: DataFrame) -> DataFrame:
     """Each listener's sessions: stretches without a pause of more than 30 minutes."""
-    plays = timed.select("listener_id", "ended_at", "played_ms", "track_name")
-    opens_session = f"IF(ended_at <= previous.ended_at + {SESSION_GAP}, 0, 1)"
+
+    def summarise(numbered: DataFrame) -> DataFrame:
+        titles = F.count_distinct("track_name").alias("title_count")
+        return numbered.groupBy("listener_id", "session").agg(*_stretch_totals(), titles)
+
     return (
-        Sequences.of(plays, ["listener_id"], ["ended_at"])
+        _histories(plays, ["ended_at"], ["track_name", "played_ms"])
         .with_previous("ended_at")
-        .with_running_total("session", opens_session)
-        .rows.groupBy("listener_id", "session")
-        .agg(
-            F.expr("min(ended_at) AS first_end"),
-            F.expr("max(ended_at) AS last_end"),
-            F.expr("count(*) AS play_count"),
-            F.expr("sum(played_ms) AS total_played_ms"),
-            F.expr("count(DISTINCT track_name) AS title_count"),
-        )
+        .with_stretch_number("session", _follows_closely())
+        .apply(summarise)
         .drop("session")
     )
 
 
-def repeat_runs(timed: DataFrame, fewest_plays: int = 3) -> DataFrame:
+def repeat_runs(plays: DataFrame, fewest_plays: int = 3) -> DataFrame:
     """Background listening: stretches in which a listener plays nothing but one title."""
-    plays = timed.select("listener_id", *PLAY_ORDER, "track_name", "played_ms")
-    history = Sequences.of(plays, ["listener_id"], PLAY_ORDER)
-    runs = (
-        history.with_previous("track_name")
-        .with_running_total("stretch", "IF(track_name = previous.track_name, 0, 1)")
-        .rows.where("track_name IS NOT NULL")
-        .groupBy("listener_id", "stretch", "track_name")
-        .agg(
-            F.expr("min(ended_at) AS first_end"),
-            F.expr("max(ended_at) AS last_end"),
-            F.expr("count(*) AS play_count"),
-            F.expr("sum(played_ms) AS total_played_ms"),
+
+    def long_runs(numbered: DataFrame) -> DataFrame:
+        return (
+            with_known(numbered, "track_name")
+            .groupBy("listener_id", "stretch", "track_name")
+            .agg(*_stretch_totals())
+            .where(F.col("play_count") >= fewest_plays)
         )
-        .where(f"play_count >= {fewest_plays}")
+
+    totals = ("first_end", "last_end", "play_count", "total_played_ms")
+    return (
+        _histories(plays, PLAY_ORDER, ["track_name", "played_ms"])
+        .with_previous("track_name")
+        .with_stretch_number("stretch", _repeats("track_name"))
+        .derive(long_runs, order=["stretch"])
+        .with_position("run_no")
+        .rows.select("listener_id", "run_no", "track_name", *totals)
     )
-    numbered = history.regrouped(runs, ["stretch"]).with_position("run_no").rows
-    return numbered.selectExpr("listener_id", "run_no", "* EXCEPT (listener_id, run_no, stretch)")
 
 
-def transition_counts(timed: DataFrame) -> DataFrame:
+def transition_counts(plays: DataFrame) -> DataFrame:
     """How often each track is followed, within a session, by each other track."""
-    plays = with_known(timed, *TRACK).select("listener_id", *PLAY_ORDER, *TRACK)
     return (
-        Sequences.of(plays, ["listener_id"], PLAY_ORDER)
+        _histories(plays, PLAY_ORDER, TRACK, known=TRACK)
         .with_previous("ended_at", *TRACK)
-        .rows.where(f"ended_at <= previous.ended_at + {SESSION_GAP}")
-        .where("artist_name != previous.artist_name OR track_name != previous.track_name")
-        .groupBy(
-            F.expr("previous.artist_name AS artist_name"),
-            F.expr("previous.track_name AS track_name"),
-            F.expr("artist_name AS next_artist"),
-            F.expr("track_name AS next_track"),
-        )
+        .rows.where(_follows_closely() & ~_repeats(*TRACK))
+        .select("previous.artist_name", "previous.track_name", *TRACK)
+        .toDF(*TRACK, *NEXT_TRACK)
+        .groupBy(*TRACK, *NEXT_TRACK)
         .agg(F.count("*").alias("transition_count"))
     )
 
 
-def next_track_transitions(timed: DataFrame, limit: int = 5) -> DataFrame:
+def next_track_transitions(plays: DataFrame, limit: int = 5) -> DataFrame:
     """The tracks most often played right after each track, with their shares of its transitions."""
-    counts = checkpoint(transition_counts(timed))
+    counts = checkpoint(transition_counts(plays))
     leaving = counts.groupBy(*TRACK).agg(F.sum("transition_count").alias("leaving"))
-    order = "transition_count DESC, next_artist, next_track"
+    order = [F.desc("transition_count"), *NEXT_TRACK]
     return (
         top_per_group(counts, TRACK, order, limit, "next_rank")
         .join(leaving, list(TRACK))
         .select(
             *TRACK,
             "next_rank",
-            "next_artist",
-            "next_track",
+            *NEXT_TRACK,
             "transition_count",
             ratios.percent("transition_count", "leaving").alias("transition_pct"),
         )
     )
+
+
+def _histories(
+    plays: DataFrame, order: Sequence[str], details: Sequence[str], known: Sequence[str] = ()
+) -> Sequences:
+    """Each listener's timed plays in ``order``, without those that lack a ``known`` column.
+
+    Heavy accounts are looked for among the raw plays, which reads one column and parses nothing.
+    """
+    heavy_accounts = HotKeys.find(plays, ["listener_id"])
+    timed = with_known(timed_plays(plays), *known).select("listener_id", *order, *details)
+    return Sequences.split_by(heavy_accounts, timed, order)
+
+
+def _follows_closely() -> Column:
+    return F.col("ended_at") <= F.col("previous.ended_at") + rules.session_gap()
+
+
+def _repeats(*columns: str) -> Column:
+    return all_of(F.col(name) == F.col("previous")[name] for name in columns)
+
+
+def _stretch_totals() -> list[Column]:
+    return [
+        F.min("ended_at").alias("first_end"),
+        F.max("ended_at").alias("last_end"),
+        F.count("*").alias("play_count"),
+        F.sum("played_ms").alias("total_played_ms"),
+    ]

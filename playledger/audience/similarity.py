@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.operators.overlap import nearest_sets, similar_pairs
 from playledger.operators.plays import TRACK, with_known
@@ -10,8 +11,8 @@ from playledger.operators.plays import TRACK, with_known
 
 def related_artists(facts: DataFrame, limit: int = 10, fewest_listeners: int = 2) -> DataFrame:
     """For each artist, the artists whose sets of listeners are most like its own."""
-    audiences = with_known(facts, "artist_name").selectExpr(
-        "artist_name AS owner", "listener_id AS item"
+    audiences = with_known(facts, "artist_name").select(
+        F.col("artist_name").alias("owner"), F.col("listener_id").alias("item")
     )
     return nearest_sets(audiences.distinct(), limit, fewest_listeners).toDF(
         "artist_name", "related_rank", "related_artist", "shared_listeners", "jaccard"
@@ -21,12 +22,12 @@ def related_artists(facts: DataFrame, limit: int = 10, fewest_listeners: int = 2
 def similar_listeners(
     facts: DataFrame, threshold: Fraction = Fraction(1, 2), fewest_tracks: int = 10
 ) -> DataFrame:
-    """All pairs of listeners whose sets of tracks have at least the given Jaccard similarity.
+    """The pairs of listeners whose sets of tracks have at least the given Jaccard similarity.
 
     Tracks travel as 64-bit hashes of their names, which keeps long titles out of every shuffle.
     """
-    tastes = with_known(facts, *TRACK).selectExpr(
-        "listener_id AS owner", f"xxhash64({', '.join(TRACK)}) AS item"
+    tastes = with_known(facts, *TRACK).select(
+        F.col("listener_id").alias("owner"), F.xxhash64(*TRACK).alias("item")
     )
     return similar_pairs(tastes.distinct(), threshold, fewest_tracks).toDF(
         "listener_a", "listener_b", "shared_tracks", "jaccard"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.components import connected_components
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import TRACK
-from playledger.operators.skew import lookup
 
 
 def album_families(albums: DataFrame, listed: DataFrame) -> DataFrame:
@@ -19,15 +19,17 @@ def album_families(albums: DataFrame, listed: DataFrame) -> DataFrame:
     shared_songs = (
         songs.groupBy(*TRACK)
         .agg(F.min("album_id").alias("first_id"), F.max("album_id").alias("last_id"))
-        .where("first_id != last_id")
+        .where(F.col("first_id") != F.col("last_id"))
     )
-    links = lookup(songs, shared_songs, TRACK, "inner").selectExpr(
-        "artist_name AS scope", "album_id AS a", "first_id AS b"
+    links = lookup(songs, shared_songs, TRACK, "inner").select(
+        F.col("artist_name").alias("scope"),
+        F.col("album_id").alias("a"),
+        F.col("first_id").alias("b"),
     )
     linked = checkpoint(connected_components(links).toDF("album_id", "family_id"))
     sizes = linked.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return albums.join(lookup(linked, sizes, ["family_id"]), "album_id", "left").selectExpr(
+    return albums.join(lookup(linked, sizes, ["family_id"]), "album_id", "left").select(
         "album_id",
-        "ifnull(family_id, album_id) AS family_id",
-        "ifnull(family_size, 1) AS family_size",
+        F.coalesce("family_id", "album_id").alias("family_id"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
     )

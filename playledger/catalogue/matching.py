@@ -4,16 +4,18 @@ The catalogue repeats albums per edition and tracks per listing, so it is reduce
 name before it meets the plays; a play is then never counted twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import ratios, rules
-from playledger.operators.lineage import checkpoint
+from playledger.functions.columns import any_of, or_zero
+from playledger.functions.text import non_empty
+from playledger.operators.joins import lookup
+from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import ALBUM, with_known
-from playledger.operators.skew import lookup
-from playledger.operators.totals import with_overall
 
 ENTRY = (*ALBUM, "track_name")
+RELEASE_FIELDS = ("release_year", "release_country", "album_type")
 
 
 def listings(albums: DataFrame, album_tracks: DataFrame) -> DataFrame:
@@ -27,29 +29,32 @@ def fill_release_fields(facts: DataFrame, albums: DataFrame) -> DataFrame:
 
     Values that a play has are never changed; ``filled_fields`` counts those that it gained.
     """
-    fields = ("release_year", "release_country", "album_type")
-    texts = "nullif(release_country, '') AS release_country, nullif(album_type, '') AS album_type"
-    incomplete = facts.where(
-        "release_year IS NULL OR ifnull(release_country, '') = '' OR ifnull(album_type, '') = ''"
-    ).selectExpr("play_id", *ALBUM, f"struct(release_year, {texts}) AS own")
+    has_null = any_of(F.isnull(field) for field in RELEASE_FIELDS)
+    has_empty_text = (F.col("release_country") == "") | (F.col("album_type") == "")
+    incomplete = facts.where(has_null | has_empty_text).select(
+        "play_id", *ALBUM, _release_fields(F.col("release_year")).alias("own")
+    )
+    dated_first = F.struct(F.isnull("release_date"), "release_date", "album_id")
     first_editions = albums.groupBy(*ALBUM).agg(
-        F.expr(
-            f"""min_by(struct(year(release_date) AS release_year, {texts}),
-                       struct(release_date IS NULL, release_date, album_id)) AS listed"""
-        )
+        F.min_by(_release_fields(F.year("release_date")), dated_first).alias("listed")
     )
-    gained = (f"int(own.{field} IS NULL AND listed.{field} IS NOT NULL)" for field in fields)
-    return lookup(incomplete, first_editions, ALBUM).selectExpr(
+    own, listed = F.col("own"), F.col("listed")
+    gains = (own[field].isNull() & listed[field].isNotNull() for field in RELEASE_FIELDS)
+    return lookup(incomplete, first_editions, ALBUM).select(
         "play_id",
         *ALBUM,
-        *(f"ifnull(own.{field}, listed.{field}) AS {field}" for field in fields),
-        f"{' + '.join(gained)} AS filled_fields",
+        *(F.coalesce(own[field], listed[field]).alias(field) for field in RELEASE_FIELDS),
+        sum(gain.cast("int") for gain in gains).alias("filled_fields"),
     )
 
 
 def true_length_completion(facts: DataFrame, listed: DataFrame) -> DataFrame:
     """Completion against a track's longest listed length, beside the three-minute estimate."""
-    lengths = listed.where("length_ms > 0").groupBy(*ENTRY).agg(F.expr("max(length_ms) AS length_ms"))
+    lengths = (
+        listed.where(F.col("length_ms") > 0)
+        .groupBy(*ENTRY)
+        .agg(F.max("length_ms").alias("length_ms"))
+    )
     plays = with_known(facts, *ENTRY).select(*ENTRY, "played_ms")
     return (
         lookup(plays, lengths, ENTRY)
@@ -65,29 +70,76 @@ def true_length_completion(facts: DataFrame, listed: DataFrame) -> DataFrame:
 
 def catalogue_coverage(facts: DataFrame, listed: DataFrame) -> DataFrame:
     """Listed tracks that nobody plays, and played tracks that the catalogue lacks."""
-    played = with_known(facts, *ENTRY).selectExpr(*ENTRY, "true AS is_play")
+    is_unlisted, is_unplayed = F.col("listed_count") == 0, F.col("play_count") == 0
+    status = F.when(is_unlisted, "unlisted").otherwise("unplayed")
     return (
-        played.union(listed.selectExpr(*ENTRY, "false"))
-        .groupBy(*ENTRY)
-        .agg(F.expr("count_if(is_play) AS play_count"), F.expr("every(is_play) AS unlisted"))
-        .where("unlisted OR play_count = 0")
-        .selectExpr(*ENTRY, "IF(unlisted, 'unlisted', 'unplayed') AS status", "play_count")
+        _counts_on_both_sides(with_known(facts, *ENTRY), listed, *ENTRY)
+        .where(is_unlisted | is_unplayed)
+        .select(*ENTRY, status.alias("status"), "play_count")
     )
 
 
 def format_supply_vs_listening(facts: DataFrame, albums: DataFrame) -> DataFrame:
     """Each album format's share of the catalogue beside its share of the plays."""
-    formats = checkpoint(
-        facts.selectExpr("album_type", "true AS is_play")
-        .union(albums.selectExpr("album_type", "false"))
-        .groupBy("album_type")
+    formats, total = checkpoint_measuring(
+        _counts_on_both_sides(facts, albums, "album_type"),
+        albums=or_zero(F.sum("listed_count")),
+        plays=or_zero(F.sum("play_count")),
+    )
+    return formats.select(
+        "album_type",
+        F.col("listed_count").alias("album_count"),
+        "play_count",
+        ratios.percent("listed_count", total["albums"]).alias("album_pct"),
+        ratios.percent("play_count", total["plays"]).alias("play_pct"),
+    )
+
+
+def exclusive_release_plays(facts: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per country, how albums released only there are played beside those released elsewhere too.
+
+    An album's plays in a country are those that name it with that release country.
+    """
+    edition = [*ALBUM, "release_country"]
+    released = (
+        albums.where(F.col("release_country") != "")
+        .select(edition)
+        .distinct()
+        # One row per country is all that an album brings to this window.
+        .withColumn("is_exclusive", F.count("*").over(Window.partitionBy(*ALBUM)) == 1)
+    )
+    plays = or_zero(F.sum("count"))
+    return (
+        released.join(facts.groupBy(edition).count(), edition, "left")
+        .groupBy("release_country", "is_exclusive")
         .agg(
-            F.expr("count_if(NOT is_play) AS album_count"),
-            F.expr("count_if(is_play) AS play_count"),
+            F.count("*").alias("album_count"),
+            plays.alias("play_count"),
+            ratios.rounded_ratio(plays, F.count("*")).alias("plays_per_album"),
         )
     )
-    return with_overall(formats, albums="sum(album_count)", plays="sum(play_count)").select(
-        *formats.columns,
-        ratios.percent("album_count", "albums").alias("album_pct"),
-        ratios.percent("play_count", "plays").alias("play_pct"),
+
+
+def _counts_on_both_sides(plays: DataFrame, listed: DataFrame, *key: str) -> DataFrame:
+    """The ``listed_count`` and ``play_count`` of each key that either side has, null included.
+
+    Stacking the sides does this in one shuffle of partial counts, without an outer join.
+    """
+    return (
+        plays.select(*key, F.lit(True).alias("is_play"))
+        .union(listed.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(
+            F.count_if(~F.col("is_play")).alias("listed_count"),
+            F.count_if("is_play").alias("play_count"),
+        )
+    )
+
+
+def _release_fields(year: Column) -> Column:
+    """The ``RELEASE_FIELDS`` as a struct in which every missing value is null."""
+    return F.struct(
+        year.alias("release_year"),
+        non_empty("release_country").alias("release_country"),
+        non_empty("album_type").alias("album_type"),
     )

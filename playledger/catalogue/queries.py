@@ -28,6 +28,12 @@ def format_supply_vs_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.format_supply_vs_listening(facts, _albums(spark, data_dir))
 
 
+def exclusive_release_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the plays of albums released only there beside those of wider releases."""
+    facts = read_fact_plays(spark, data_dir)
+    return matching.exclusive_release_plays(facts, _albums(spark, data_dir))
+
+
 def post_release_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per format and week since the album's release."""
     return releases.post_release_decay(read_timed_plays(spark, data_dir), _albums(spark, data_dir))

@@ -4,13 +4,15 @@ Plays are counted per day before they meet the catalogue, so even the most playe
 brings only a calendar's worth of rows to a join or window.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import ALBUM, with_known
-from playledger.operators.skew import lookup
-from playledger.operators.totals import with_overall
+from playledger.operators.series import daily_counts
+from playledger.operators.totals import overall
 
 
 def release_dates(albums: DataFrame) -> DataFrame:
@@ -34,11 +36,8 @@ def post_release_decay(timed: DataFrame, albums: DataFrame) -> DataFrame:
     return (
         _weekly_plays(timed, albums, "album_type")
         .groupBy("album_type", "week_no")
-        .agg(
-            F.expr("sum(plays) AS play_count"),
-            F.expr("count(*) AS album_count"),
-            F.expr("sum(plays) / count(*) AS plays_per_album"),
-        )
+        .agg(F.sum("plays").alias("play_count"), F.count("*").alias("album_count"))
+        .withColumn("plays_per_album", F.col("play_count") / F.col("album_count"))
     )
 
 
@@ -51,14 +50,14 @@ def release_decay_fit(
     """
     return (
         _weekly_plays(timed, albums)
-        .where(f"week_no BETWEEN 0 AND {weeks - 1}")
+        .where(F.col("week_no").between(0, weeks - 1))
         .groupBy(*ALBUM)
         .agg(
-            F.expr("int(count(*)) AS week_count"),
-            F.expr("exp(regr_intercept(ln(plays), week_no)) AS opening_plays"),
-            F.expr("exp(regr_slope(ln(plays), week_no)) AS weekly_factor"),
+            F.count("*").cast("int").alias("week_count"),
+            F.exp(F.regr_intercept(F.ln("plays"), "week_no")).alias("opening_plays"),
+            F.exp(F.regr_slope(F.ln("plays"), "week_no")).alias("weekly_factor"),
         )
-        .where(f"week_count >= {fewest_weeks}")
+        .where(F.col("week_count") >= fewest_weeks)
     )
 
 
@@ -69,36 +68,31 @@ def release_lift(timed: DataFrame, albums: DataFrame, days: int = 28) -> DataFra
     days are slotted into the artist's daily series, so both sums are sliding windows and no range
     join is needed.
     """
-    daily = checkpoint(timed.groupBy("artist_name", "play_day").count())
-    editions = (
-        with_overall(albums, daily, first_day="min(play_day)", last_day="max(play_day)")
-        .where(f"release_date BETWEEN first_day + {days} AND last_day - {days - 1}")
-        .select("album_id", "artist_name", "release_date")
-    )
-    release_days = editions.selectExpr("artist_name", "release_date", "0L").distinct()
-    sliding = "sum(count) OVER (PARTITION BY artist_name ORDER BY unix_date(play_day) RANGE BETWEEN"
+    daily = checkpoint(daily_counts(timed, "artist_name"))
+    earliest = overall(daily, F.date_add(F.min("play_day"), days))
+    latest = overall(daily, F.date_sub(F.max("play_day"), days - 1))
+    release = ["artist_name", "release_date"]
+    editions = albums.where(F.col("release_date").between(earliest, latest))
+    release_days = editions.select(release).distinct().withColumn("play_day", F.col("release_date"))
+
+    by_day = Window.partitionBy("artist_name").orderBy(F.unix_date("play_day"))
+    before = F.sum("play_count").over(by_day.rangeBetween(-days, -1))
+    after = F.sum("play_count").over(by_day.rangeBetween(0, days - 1))
     windows = (
         with_known(daily, "artist_name")
-        .union(release_days)
-        .selectExpr(
-            "artist_name",
-            "IF(count = 0, play_day, NULL) AS release_date",
-            f"ifnull({sliding} {days} PRECEDING AND 1 PRECEDING), 0) AS plays_before",
-            f"{sliding} CURRENT ROW AND {days - 1} FOLLOWING) AS plays_after",
-        )
-        .where("release_date IS NOT NULL")
+        .unionByName(release_days, allowMissingColumns=True)
+        .withColumns({"plays_before": or_zero(before), "plays_after": or_zero(after)})
+        .where(F.isnotnull("release_date"))
+        .select(*release, "plays_before", "plays_after")
     )
-    return lookup(editions, windows, ["artist_name", "release_date"]).selectExpr(
-        *editions.columns,
-        "plays_before",
-        "plays_after",
-        "try_divide(plays_after, plays_before) AS lift",
+    return lookup(editions.select("album_id", *release), windows, release).select(
+        "album_id", *windows.columns, F.try_divide("plays_after", "plays_before").alias("lift")
     )
 
 
 def _weekly_plays(timed: DataFrame, albums: DataFrame, *detail: str) -> DataFrame:
     return (
         daily_plays_since_release(timed, release_dates(albums), *detail)
-        .groupBy(*ALBUM, *detail, F.expr("int(floor(day_no / 7)) AS week_no"))
+        .groupBy(*ALBUM, *detail, F.floor(F.col("day_no") / 7).cast("int").alias("week_no"))
         .agg(F.sum("play_count").alias("plays"))
     )

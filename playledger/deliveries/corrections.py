@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions import ratios, rules
 from playledger.operators import upserts
-from playledger.operators.lineage import checkpoint
+from playledger.operators.joins import LookupTable
+from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import fact_plays
 from playledger.operators.ranking import top_per_group
 from playledger.operators.summaries import ALBUM_TRACK_KEY
@@ -29,7 +30,19 @@ ALBUM_TOTALS = schema_of(
 
 def latest_versions(plays: DataFrame) -> DataFrame:
     """The last received row of each play."""
-    return top_per_group(plays, ["play_id"], "received_at DESC", 1, "recency").drop("recency")
+    return top_per_group(plays, ["play_id"], [F.desc("received_at")], 1, "recency").drop("recency")
+
+
+@dataclass(frozen=True)
+class Revision:
+    """What a delivery does to a table of current plays."""
+
+    incoming: DataFrame
+    """The delivered versions that become current."""
+    outgoing: DataFrame
+    """The stored versions that they replace."""
+    change: Change
+    """The partitions that plays enter or leave, with their new rows."""
 
 
 @dataclass(frozen=True)
@@ -59,35 +72,38 @@ class CurrentPlays:
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> list[str]:
         """Insert, update and remove plays as a delivery says; names the rewritten partitions."""
-        return self.store(self.revisions(delivery), delivery_id)
+        return self.table.change_once(delivery_id, lambda: self.revision(delivery).change)
+
+    def store(self, revision: Revision, delivery_id: str) -> list[str]:
+        """Like :meth:`merge`, for a revision that has been worked out already."""
+        return self.table.change_once(delivery_id, lambda: revision.change)
 
-    def revisions(self, delivery: DataFrame) -> DataFrame:
-        """Work out which delivered versions are to be stored. On a tie the delivery wins.
+    def revision(self, delivery: DataFrame) -> Revision:
+        """Work out what a delivery changes. On a tie in arrival time the delivery wins.
 
-        Of the stored table this reads only the ids and arrival times.
+        A corrected play may be stored under any month, so ids and arrival times are read from the
+        whole table, once. Whole rows are read only from the partitions that change.
         """
-        self.table.finish_pending_change()
-        stored = self.table.read().selectExpr("play_id", "received_at AS stored_at")
-        return checkpoint(
+        table = self.table
+        table.finish_pending_change()
+        known = table.read().select(
+            "play_id", F.struct("received_at", *table.partition_by).alias("stored")
+        )
+        stored = F.col("stored")
+        winners, partitions = checkpoint_measuring(
             latest_versions(delivery)
-            .join(stored, "play_id", "left")
-            .where("stored_at IS NULL OR received_at >= stored_at")
-            .selectExpr("* EXCEPT (stored_at)", "nvl2(stored_at, 'replaced', 'new') AS origin")
+            .join(known, "play_id", "left")
+            .where(stored.isNull() | (F.col("received_at") >= stored["received_at"]))
+            .withColumn("origin", F.when(stored.isNull(), "new").otherwise("replaced")),
+            entered=F.collect_set(table.partition_name()),
+            left=F.collect_set(F.when(stored.isNotNull(), table.partition_name(stored))),
         )
-
-    def superseded(self, revisions: DataFrame) -> DataFrame:
-        """The stored versions that ``revisions`` replace."""
-        return self.table.read().join(revisions, "play_id", "semi")
-
-    def store(self, revisions: DataFrame, delivery_id: str) -> list[str]:
-        """Rewrite the partitions that plays enter or leave, once per ``delivery_id``."""
-
-        def plan() -> Change:
-            touched = self.table.partitions_of(revisions.unionByName(self.superseded(revisions)))
-            kept = self.table.read_partitions(touched).join(revisions, "play_id", "anti")
-            return Change(touched, kept.unionByName(revisions))
-
-        return self.table.change_once(delivery_id, plan)
+        replaced_ids = LookupTable.of(winners.where(stored.isNotNull()).select("play_id")).join_side
+        touched = {*partitions["entered"], *partitions["left"]}
+        incoming = winners.drop("stored")
+        outgoing = table.read_partitions(partitions["left"]).join(replaced_ids, "play_id", "semi")
+        staying = table.read_partitions(touched).join(replaced_ids, "play_id", "anti")
+        return Revision(incoming, outgoing, Change(touched, staying.unionByName(incoming)))
 
 
 @dataclass(frozen=True)
@@ -113,8 +129,7 @@ class CorrectedAlbumSummary:
     def load(self, plays: DataFrame) -> None:
         """Start over from raw plays."""
         self.plays.load(plays)
-        counted = self.plays.read().withColumn("sign", F.lit(1))
-        self.table.replace(_with_figures(_signed_totals(counted)))
+        self.table.replace(_with_figures(_totals(self.plays.read())))
 
     def apply(self, delivery: DataFrame, delivery_id: str) -> None:
         """Add a delivery's versions and take back the ones they replace.
@@ -122,33 +137,31 @@ class CorrectedAlbumSummary:
         The summary goes first, while the replaced versions are still stored. A delivery that was
         interrupted must be applied again before the next one.
         """
-        revisions = self.plays.revisions(delivery)
-        signed = revisions.withColumn("sign", F.lit(1)).unionByName(
-            self.plays.superseded(revisions).withColumn("sign", F.lit(-1))
-        )
-        increments = _signed_totals(fact_plays(signed))
+        revision = self.plays.revision(delivery)
+        added = _totals(fact_plays(revision.incoming))
+        taken_back = _totals(fact_plays(revision.outgoing), sign=-1)
+        increments = added.unionByName(taken_back)
         upserts.add_totals(self.table, delivery_id, increments, ALBUM_TRACK_KEY, _with_figures)
-        self.plays.store(revisions, delivery_id)
+        self.plays.store(revision, delivery_id)
 
     def read(self) -> DataFrame:
         """Plays, minutes and completion per track on an album."""
         return self.table.read().drop("total_played_ms", "total_heard_ms")
 
 
-def _signed_totals(facts: DataFrame) -> DataFrame:
-    """Totals to which each play is added or from which it is taken, according to its ``sign``."""
+def _totals(facts: DataFrame, sign: int = 1) -> DataFrame:
     return facts.groupBy(*ALBUM_TRACK_KEY).agg(
-        F.expr("sum(sign) AS number_of_streams"),
-        F.expr("sum(sign * played_ms) AS total_played_ms"),
-        F.expr(f"sum(sign * {rules.heard_ms()}) AS total_heard_ms"),
+        (sign * F.count("*")).alias("number_of_streams"),
+        (sign * F.sum("played_ms")).alias("total_played_ms"),
+        (sign * F.sum(rules.heard_ms())).alias("total_heard_ms"),
     )
 
 
 def _with_figures(totals: DataFrame) -> DataFrame:
+    """The groups that still have plays, with their rounded figures."""
     completion = rules.completion_from_totals("total_heard_ms", "number_of_streams")
-    return totals.where("number_of_streams > 0").withColumns(
-        {
-            "total_time_played": ratios.minutes("total_played_ms"),
-            "avg_percent_song_played": completion,
-        }
+    return (
+        totals.where(F.col("number_of_streams") > 0)
+        .withColumn("total_time_played", ratios.minutes("total_played_ms"))
+        .withColumn("avg_percent_song_played", completion)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
 from playledger.operators import summaries, upserts
 from playledger.plans.warehouse import FACT, TIME_COUNTS, Warehouse
 
@@ -36,31 +37,33 @@ def fold_into_time_counts(warehouse: Warehouse, facts: DataFrame, delivery_id: s
 
 def partition_report(warehouse: Warehouse, facts: DataFrame, rewritten: list[str]) -> DataFrame:
     """Each stored fact partition's size, what a delivery added to it and if it was rewritten."""
-    stored = warehouse.read(FACT).selectExpr("year", "month", "played_ms", "false AS added")
+    stored = warehouse.read(FACT).select("year", "month", "played_ms")
+    added = facts.select("year", "month", F.lit(True).alias("added"))
     return (
-        stored.union(facts.selectExpr("year", "month", "0L", "true"))
+        stored.unionByName(added, allowMissingColumns=True)
         .groupBy("year", "month")
         .agg(
-            F.expr("count_if(NOT added) AS fact_rows"),
-            F.expr("sum(played_ms) AS total_played_ms"),
-            F.expr("count_if(added) AS added_rows"),
-            warehouse.table(FACT).partition_name().isin(rewritten).alias("rewritten"),
+            F.count_if(F.isnull("added")).alias("fact_rows"),
+            F.sum("played_ms").alias("total_played_ms"),
+            F.count("added").alias("added_rows"),
         )
+        .withColumn("rewritten", warehouse.table(FACT).partition_name().isin(rewritten))
     )
 
 
 def time_counts_report(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """The stored hourly summary, with the number of each hour's plays that a delivery added."""
-    hour = f"struct({', '.join(summaries.HOUR_KEY)}) AS hour"
-    added = summaries.hourly_totals(facts).selectExpr(hour, "number_of_streams AS added_streams")
+    # Structs compare equal on null fields, so hours with unknown parts find each other.
+    hour = F.struct(*summaries.HOUR_KEY).alias("hour")
+    added = summaries.hourly_totals(facts).select(hour, F.col("number_of_streams").alias("added"))
     return (
         warehouse.read(TIME_COUNTS)
-        .selectExpr("*", hour)
+        .select("*", hour)
         .join(added, "hour", "left")
-        .selectExpr(
+        .select(
             *summaries.HOUR_KEY,
             "number_of_streams",
-            "ifnull(added_streams, 0) AS added_streams",
+            or_zero("added").alias("added_streams"),
             "total_time_played_ms",
             "total_time_played_h",
             "average_ms_played",

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.deliveries import loading
 from playledger.deliveries.corrections import CorrectedAlbumSummary, CurrentPlays
+from playledger.operators.plays import as_facts, clean_plays
 from playledger.operators.summaries import hourly_summary
+from playledger.plans.audit import audit_layers
 from playledger.plans.warehouse import FACT, TIME_COUNTS, Warehouse
 from playledger.sources.files import fresh_folder
 from playledger.sources.tables import read_fact_plays, read_table
@@ -30,6 +32,16 @@ def upsert_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.time_counts_report(warehouse, delivered)
 
 
+def load_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all three warehouse tables up to date with the delivery, and audit the outcome."""
+    earlier = clean_plays(read_table(spark, data_dir, "plays"))
+    delivered = clean_plays(read_table(spark, data_dir, DELIVERY))
+    warehouse = Warehouse.fresh(spark)
+    warehouse.build(earlier)
+    loading.load_delivery(warehouse, as_facts(delivered), DELIVERY)
+    return audit_layers(earlier.unionByName(delivered), warehouse).require_pass().drop("ok")
+
+
 def merge_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into a table that holds each play once, and read that back."""
     current = CurrentPlays(spark, fresh_folder(spark, "current-plays"))

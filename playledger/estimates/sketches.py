@@ -1,8 +1,9 @@
 """Distinct counts, quantiles and heavy hitters. Only sketches are shuffled, never plays."""
 
 import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -18,17 +19,20 @@ HLL_PRECISION = 13
 QUANTILE_ACCURACY = 1_000
 DURATION_QUANTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
+# The most frequent-items sketches that the last step of a merge receives.
+_MERGE_FAN_IN = 1_024
+
 DAILY_LISTENERS = schema_of(play_day=DATE, play_count=LONG, listeners=BinaryType())
 
 
 def artist_reach(facts: DataFrame) -> DataFrame:
     """Each artist's exact plays, and estimated distinct listeners and titles."""
     # Titles are hashed first because the sketch would pass over empty text.
-    title = "IF(track_name IS NULL, NULL, xxhash64(track_name))"
+    title = F.when(F.isnotnull("track_name"), F.xxhash64("track_name"))
     return facts.groupBy("artist_name").agg(
         F.count("*").alias("play_count"),
-        F.expr(f"hll_sketch_estimate({_sketch('listener_id')}) AS listeners_estimate"),
-        F.expr(f"hll_sketch_estimate({_sketch(title)}) AS titles_estimate"),
+        F.hll_sketch_estimate(_distinct_sketch("listener_id")).alias("listeners_estimate"),
+        F.hll_sketch_estimate(_distinct_sketch(title)).alias("titles_estimate"),
     )
 
 
@@ -40,7 +44,7 @@ def daily_listener_table(spark: SparkSession, path: str) -> StoredTable:
 def daily_listener_sketches(timed: DataFrame) -> DataFrame:
     """One row per day with its plays and a sketch of its listeners."""
     return timed.groupBy("play_day").agg(
-        F.count("*").alias("play_count"), F.expr(f"{_sketch('listener_id')} AS listeners")
+        F.count("*").alias("play_count"), _distinct_sketch("listener_id").alias("listeners")
     )
 
 
@@ -50,62 +54,57 @@ def rolling_listeners(daily_sketches: DataFrame, days: int = 28) -> DataFrame:
     Each sketch is sent to the days whose windows it falls in. Several sketches of one day, as from
     a late delivery, are merged like any others.
     """
-    own_day = "FILTER (WHERE age = 0)"
+
+    def of_own_day(name: str) -> Column:
+        return F.when(F.col("age") == 0, F.col(name))
+
     return (
-        daily_sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
-        .groupBy(F.expr("play_day + age AS play_day"))
+        daily_sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add("play_day", "age").alias("play_day"))
         .agg(
-            F.expr(f"sum(play_count) {own_day} AS play_count"),
-            F.expr(f"hll_sketch_estimate(hll_union_agg(listeners) {own_day}) AS listeners_1d"),
-            F.expr(f"hll_sketch_estimate(hll_union_agg(listeners)) AS listeners_{days}d"),
+            F.sum(of_own_day("play_count")).alias("play_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(of_own_day("listeners"))).alias("listeners_1d"),
+            F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias(f"listeners_{days}d"),
         )
-        .where("play_count IS NOT NULL")
+        .where(F.isnotnull("play_count"))
     )
 
 
 def duration_quantiles(facts: DataFrame) -> DataFrame:
     """The spread of listening durations per month and format."""
     levels = list(DURATION_QUANTILES.values())
-    return (
-        facts.groupBy("year", "month", "album_type")
-        .agg(
-            F.count("*").alias("play_count"),
-            F.percentile_approx("played_ms", levels, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .selectExpr(
-            "* EXCEPT (quantiles)",
-            *(f"quantiles[{index}] AS {name}" for index, name in enumerate(DURATION_QUANTILES)),
-        )
+    quantiles = F.percentile_approx("played_ms", levels, QUANTILE_ACCURACY)
+    return facts.groupBy("year", "month", "album_type").agg(
+        F.count("*").alias("play_count"),
+        *(quantiles[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)),
     )
 
 
-def heavy_titles(facts: DataFrame, share: float = 0.001) -> DataFrame:
+def heavy_titles(facts: DataFrame, share: Fraction = Fraction(1, 1_000)) -> DataFrame:
     """Every title with at least ``share`` of all plays, found in one pass with fixed memory.
 
     A frequent-items sketch never undercounts, and at this size overcounts by less than a third of
     ``share`` of the plays; so no title with less than two thirds of ``share`` is reported. The
     tasks' sketches are merged in two steps, so that no task receives all of them.
     """
-    tracked = math.ceil(10 / share)
-    groups = shuffle_partitions(facts.sparkSession)
+
+    def top_k(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", column, F.lit(math.ceil(10 / share)))
+
+    groups = min(shuffle_partitions(facts.sparkSession), _MERGE_FAN_IN)
+    titles = F.inline(top_k("estimate", "sketch")).alias("track_name", "freq_estimate")
     return (
         with_known(facts, "track_name")
-        .selectExpr("track_name", f"pmod(spark_partition_id(), {groups}) AS merge_group")
+        .select("track_name", (F.spark_partition_id() % groups).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(track_name, {tracked}) AS sketch"),
-            F.expr("count(*) AS plays"),
-        )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(plays) AS total_plays"
-        )
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {tracked})) AS (track_name, freq_estimate)",
-            "total_plays",
-        )
-        .where(f"freq_estimate >= total_plays * {share}BD")
+        .agg(top_k("accumulate", "track_name").alias("sketch"), F.count("*").alias("plays"))
+        # Spark cannot merge zero sketches, which an aggregate without groups would ask of it.
+        .groupBy(F.lit("all"))
+        .agg(top_k("combine", "sketch").alias("sketch"), F.sum("plays").alias("total_plays"))
+        .select(titles, "total_plays")
+        .where(F.col("freq_estimate") * share.denominator >= F.col("total_plays") * share.numerator)
     )
 
 
-def _sketch(value: str) -> str:
-    return f"hll_sketch_agg({value}, {HLL_PRECISION})"
+def _distinct_sketch(value: Column | str) -> Column:
+    return F.hll_sketch_agg(value, HLL_PRECISION)

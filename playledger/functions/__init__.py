@@ -1,4 +1 @@
-"""Column expressions shared by all jobs. All are Spark built-ins; none leaves the JVM.
-
-Arguments typed ``str`` are column names or SQL expressions.
-"""
+"""Column expressions shared by all jobs. All are Spark built-ins; none leaves the JVM."""

@@ -4,34 +4,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-WEEKDAY_ARRAY = f"array({', '.join(map(repr, WEEKDAYS))})"
 
-# The only form in which end_time is trusted: MM/dd/yyyy HH:mm.
-HAS_TIME_FORM = r"(end_time RLIKE r'^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z')"
-
-# end_time as a timestamp if it has that form; null for impossible days and hours. A cast is used
-# because pattern parsing either raises on bad text or passes through the session's time zone.
-END_TIME_VALUE = """try_cast(
-    concat(substr(end_time, 7, 4), '-', substr(end_time, 1, 2), '-', substr(end_time, 4, 2),
-           substr(end_time, 11)) AS TIMESTAMP_NTZ)"""
+# The only form in which end_time is trusted, and a pattern for text of that form.
+END_TIME_FORM = "MM/dd/yyyy HH:mm"
+_END_TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
 
 
 def parsed_end_time() -> Column:
-    """``end_time`` as a timestamp; null unless it is a real time written MM/dd/yyyy HH:mm."""
-    return F.expr(f"CASE WHEN {HAS_TIME_FORM} THEN {END_TIME_VALUE} END")
+    """``end_time`` as a timestamp; null unless it is a real time written MM/dd/yyyy HH:mm.
+
+    The value is assembled from its parts, because Spark's pattern parsers either raise on bad text
+    or pass through the session's time zone.
+    """
+    parts = [_written(part).cast("int") for part in ("yyyy", "MM", "dd", "HH", "mm")]
+    is_well_formed = F.col("end_time").rlike(_END_TIME_PATTERN)
+    return F.when(is_well_formed, F.try_make_timestamp_ntz(*parts, F.lit(0)))
 
 
 def written_day_of_month() -> Column:
     """The two digits at the day's position in ``end_time``; null if anything else is there."""
-    day = "substr(end_time, 4, 2)"
-    return F.expr(f"CASE WHEN {day} RLIKE '[0-9][0-9]' THEN int({day}) END")
+    day = _written("dd")
+    return F.when(day.rlike(r"\d\d"), day.cast("int"))
+
+
+def weekday_names() -> Column:
+    """The array of weekday names, Monday first."""
+    return F.lit(list(WEEKDAYS))
 
 
 def weekday_number(name: str = "end_day") -> Column:
     """1 to 7 for exactly 'Monday' to 'Sunday', otherwise null."""
-    return F.expr(f"int(nullif(array_position({WEEKDAY_ARRAY}, {name}), 0))")
+    return F.nullifzero(F.array_position(weekday_names(), F.col(name))).cast("int")
 
 
 def month_index() -> Column:
     """A number that grows by one per calendar month; null unless ``month`` is 1 to 12."""
-    return F.expr("CASE WHEN month BETWEEN 1 AND 12 THEN year * 12L + month END")
+    month = F.col("month")
+    return F.when(month.between(1, 12), F.col("year").cast("long") * 12 + month)
+
+
+def _written(part: str) -> Column:
+    """The characters of ``end_time`` at the place of ``part`` in the trusted form."""
+    return F.substring("end_time", END_TIME_FORM.index(part) + 1, len(part))

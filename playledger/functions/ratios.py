@@ -2,41 +2,43 @@
 
 Rounding a floating-point quotient can fall on the wrong side of a half (1.005 is stored as
 1.00499...). These helpers round in whole-number arithmetic, so that two layers that hold the same
-totals always publish the same figure. Numerators and denominators must not be negative.
+totals always publish the same figure. Rounded numerators and denominators must not be negative.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import Operand, as_column, quotient
+
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 
 
 def rounded_ratio(
-    numerator: str, denominator: str | int, places: int = 2, factor: int = 1
+    numerator: Operand, denominator: Operand, places: int = 2, factor: int = 1
 ) -> Column:
     """``factor * numerator / denominator`` rounded half up; null if the denominator is 0."""
     unit = 10**places
-    top = f"CAST({numerator} AS DECIMAL(30, 0)) * {2 * factor * unit}"
-    bottom = f"CAST(nullif({denominator}, 0) AS DECIMAL(36, 0))"
-    return F.expr(f"(({top} + {bottom}) DIV ({bottom} * 2)) / {unit}D")
+    top = as_column(numerator).cast("decimal(30, 0)") * (2 * factor * unit)
+    bottom = F.nullifzero(as_column(denominator)).cast("decimal(36, 0)")
+    return quotient(top + bottom, bottom * 2) / float(unit)
 
 
-def rounded_percent(part: str, whole: str, places: int = 2) -> Column:
+def rounded_percent(part: Operand, whole: Operand, places: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, rounded half up; null if ``whole`` is 0."""
     return rounded_ratio(part, whole, places, factor=100)
 
 
-def percent(part: str, whole: str) -> Column:
+def percent(part: Operand, whole: Operand) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if ``whole`` is 0."""
-    return F.expr(f"try_divide(100D * ({part}), {whole})")
+    return F.try_divide(as_column(part) * 100.0, as_column(whole))
 
 
-def minutes(ms: str, plays: str | int = 1) -> Column:
+def minutes(ms: Operand, plays: Operand = 1) -> Column:
     """Milliseconds as minutes to two decimals, optionally averaged over a number of plays."""
-    return rounded_ratio(ms, f"({plays}) * {MS_PER_MINUTE}L")
+    return rounded_ratio(ms, as_column(plays).cast("long") * MS_PER_MINUTE)
 
 
-def hours(ms: str) -> Column:
+def hours(ms: Operand) -> Column:
     """Milliseconds as hours to two decimals."""
     return rounded_ratio(ms, MS_PER_HOUR)

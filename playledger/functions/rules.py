@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import Operand, as_column
 from playledger.functions.ratios import rounded_percent
 
 # A header line that is read as data holds its column's name in the first field.
@@ -32,43 +33,69 @@ BPM_LOWEST = 80
 BPM_PER_CHARACTER = 3
 BPM_SPAN = 60
 
-IS_HEADER = f"(end_time <=> '{HEADER_MARK}')"
-HAS_END_TIME = f"(end_time != '{HEADER_MARK}')"
-IS_LISTEN = f"({HAS_END_TIME} AND played_ms > {SKIP_LIMIT_MS})"
+# Plays of a listener that end at most this far apart belong to one session.
+SESSION_GAP_MINUTES = 30
+
+
+def is_header() -> Column:
+    """Whether a row is a header line; never null."""
+    return F.col("end_time").eqNullSafe(HEADER_MARK)
+
+
+def has_end_time() -> Column:
+    """True for a record with any text as its end time."""
+    return F.col("end_time") != HEADER_MARK
+
+
+def is_skip() -> Column:
+    """True for a play that was too short to count."""
+    return F.col("played_ms") <= SKIP_LIMIT_MS
+
+
+def is_listen() -> Column:
+    """True for the rows that cleaning keeps. Both comparisons are pushed down to a file scan."""
+    return has_end_time() & ~is_skip()
 
 
 def cleaning_verdict() -> Column:
     """What cleaning does with a row, and why: 'header', 'unusable', 'short' or 'kept'."""
-    return F.expr(
-        f"""CASE WHEN {IS_HEADER} THEN 'header'
-                 WHEN end_time IS NULL OR played_ms IS NULL THEN 'unusable'
-                 WHEN played_ms <= {SKIP_LIMIT_MS} THEN 'short'
-                 ELSE 'kept' END"""
+    return (
+        F.when(is_header(), "header")
+        .when(F.isnull("end_time") | F.isnull("played_ms"), "unusable")
+        .when(is_skip(), "short")
+        .otherwise("kept")
     )
 
 
-def pseudo_bpm(title: str = "track_name") -> Column:
+def pseudo_bpm() -> Column:
     """A stand-in tempo from 80 to 137. It reflects the title's length only, not the audio."""
-    return F.expr(f"{BPM_LOWEST} + pmod({BPM_PER_CHARACTER} * char_length({title}), {BPM_SPAN})")
+    return BPM_LOWEST + F.char_length("track_name") * BPM_PER_CHARACTER % BPM_SPAN
 
 
-def duration_zone(ms: str = "played_ms") -> Column:
-    """The label of the zone a duration falls in. An unknown duration falls in the last zone."""
+def duration_zone() -> Column:
+    """The label of the zone that a play falls in. An unknown duration falls in the last zone."""
     *bounded, (last, _) = DURATION_ZONES
-    branches = " ".join(f"WHEN {ms} < {end} THEN '{label}'" for label, end in bounded)
-    return F.expr(f"CASE {branches} ELSE '{last}' END")
+    labels = (F.when(F.col("played_ms") < end, label) for label, end in bounded)
+    return F.coalesce(*labels, F.lit(last))
+
+
+def session_gap() -> Column:
+    """The longest pause within a session, as an interval."""
+    return F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
 
 
-def heard_ms(length: str | int = NOMINAL_LENGTH_MS) -> str:
-    """SQL for the part of a listen that lies within the track's length."""
-    return f"least(played_ms, {length})"
+def heard_ms(length: Operand = NOMINAL_LENGTH_MS) -> Column:
+    """The part of a listen that lies within the track's length."""
+    return F.least("played_ms", as_column(length))
 
 
-def completion_from_totals(heard: str, plays: str, length: str | int = NOMINAL_LENGTH_MS) -> Column:
+def completion_from_totals(
+    heard: Operand, plays: Operand, length: Operand = NOMINAL_LENGTH_MS
+) -> Column:
     """Mean completion in percent, from the summed :func:`heard_ms` of a number of plays."""
-    return rounded_percent(heard, f"CAST({plays} AS DECIMAL(18, 0)) * {length}")
+    return rounded_percent(heard, as_column(plays).cast("decimal(18, 0)") * as_column(length))
 
 
-def mean_completion(length: str | int = NOMINAL_LENGTH_MS) -> Column:
+def mean_completion(length: Operand = NOMINAL_LENGTH_MS) -> Column:
     """Aggregate: the mean share of the track that a group's listens covered, in percent."""
-    return completion_from_totals(f"sum({heard_ms(length)})", "count(*)", length)
+    return completion_from_totals(F.sum(heard_ms(length)), F.count("*"), length)

@@ -3,40 +3,62 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import quotient
 
-def canonical_title(title: str) -> Column:
+# Durations are compared in ticks, a tick being a ninth of the seventh decimal place. Any number of
+# milliseconds is a whole number of ticks, in minutes as well as in hours.
+_PLACES = 7
+_TICKS_PER_UNIT = 9 * 10**_PLACES
+
+
+def non_empty(name: str) -> Column:
+    """A text column with empty text turned into null."""
+    return F.nullif(name, F.lit(""))
+
+
+def canonical_title(name: str) -> Column:
     """A title in Unicode NFC and lower case, with outer spaces removed and inner ones single.
 
     Spark has no normalising function, so text beyond ASCII goes through the ICU library that
     Spark ships for its collations.
     """
-    composed = f"""IF(octet_length({title}) > char_length({title}),
-                      java_method('com.ibm.icu.text.Normalizer', 'compose', {title}, false),
-                      {title})"""
-    return F.expr(f"regexp_replace(trim(lower({composed})), ' +', ' ')")
+    title = F.col(name)
+    by_icu = F.java_method(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), title, F.lit(False)
+    )
+    composed = F.when(F.octet_length(title) > F.char_length(title), by_icu).otherwise(title)
+    return F.regexp_replace(F.trim(F.lower(composed)), " +", " ")
 
 
 def states_duration(text: str, ms: str, unit_ms: int) -> Column:
-    """Whether plain decimal ``text`` differs by less than 0.01 from ``ms / unit_ms``, exactly.
+    """True if plain decimal ``text`` differs by less than 0.01 from ``ms / unit_ms``.
 
-    Both sides are compared as whole numbers of ticks, a tick being a ninth of 1e-7 units: every
-    millisecond value is a whole number of these in minutes and in hours. Digits after the seventh
-    decimal only decide in which ninth the text falls, which a comparison with ``0.ddd...``
-    settles for any number of digits.
+    The comparison is exact for any number of digits. ``ms`` must not be negative.
     """
-    ticks_per_unit = 9 * 10**7
-    if ticks_per_unit % unit_ms:
+    if _TICKS_PER_UNIT % unit_ms:
         raise ValueError(f"durations in units of {unit_ms} ms cannot be compared exactly")
-    tolerance = ticks_per_unit // 100
-    whole = f"substring_index({text}, '.', 1)"
-    decimals = f"substr({text}, char_length({whole}) + 2)"
-    head = f"try_cast(concat({whole}, rpad({decimals}, 7, '0')) AS DECIMAL(30, 0))"
-    tail = f"rtrim('0', substr({decimals}, 8))"
-    ninths = f"""IF({tail} = '', 0,
-        int(left({tail}, 1)) - int({tail} <= repeat(left({tail}, 1), char_length({tail}))))"""
-    gap = f"{head} * 9 + {ninths} - CAST({ms} AS DECIMAL(20, 0)) * {ticks_per_unit // unit_ms}"
-    # With further digits the text lies strictly inside its tick, so the lowest tick passes too.
-    return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'^\d++(\.\d++)?\z'
-                  THEN ({gap}) BETWEEN int({tail} = '') - {tolerance} AND {tolerance - 1} END"""
-    )
+    whole = F.substring_index(text, ".", 1)
+    decimals = F.substr(text, F.octet_length(whole) + 2)
+
+    units_apart = whole.try_cast("long") - quotient(ms, unit_ms)
+    # Whole parts too far apart for a byte are far outside the tolerance, and give null.
+    whole_ticks = units_apart.try_cast("byte").cast("long") * _TICKS_PER_UNIT
+    stated_ticks = F.rpad(decimals, _PLACES, "0").try_cast("long") * 9
+    true_ticks = F.col(ms) % unit_ms * (_TICKS_PER_UNIT // unit_ms)
+    further_ticks = _middle_of_tick(F.substr(decimals, F.lit(_PLACES + 1)))
+    difference = whole_ticks + stated_ticks + further_ticks - true_ticks
+
+    is_plain_decimal = F.col(text).rlike(r"^\d++(\.\d++)?\z")
+    return F.when(is_plain_decimal, F.abs(difference) < _TICKS_PER_UNIT // 100)
+
+
+def _middle_of_tick(digits: Column) -> Column:
+    """Digits after the seventh decimal, as the middle of the tick that they fall in; 0 for zeros.
+
+    Ticks begin at 0.111..., 0.222... and so on, which no finite text equals. So the middle of the
+    tick compares with any whole number of ticks just as the digits themselves do.
+    """
+    first = F.substring(digits, 1, 1)
+    passes_tick = digits > F.repeat(first, F.octet_length(digits))
+    middle = first.try_cast("int") + F.when(passes_tick, 0.5).otherwise(-0.5)
+    return F.when(digits == "", 0.0).otherwise(F.greatest(middle, F.lit(0.0)))

@@ -1,10 +1,16 @@
-"""Forecasting daily plays."""
+"""Forecasting daily plays.
+
+Plays are counted per day first, so every window here runs over one row per calendar day.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
+from playledger.operators.series import with_quiet_days
+
 # 52 weeks, so that a day and its counterpart a year earlier fall on the same weekday.
 YEAR_DAYS = 364
 SMOOTHING_DAYS = 28
@@ -15,49 +21,62 @@ def forecast_daily_plays(
 ) -> DataFrame:
     """Forecast and actual plays for the days from ``cut_off``, learned from earlier plays only.
 
-    The forecast is the recent level, in which a day's weight halves every ``half_life_days``, times
-    a weekday factor, times a seasonal factor: how volume moved after the same date a year earlier,
-    if the history goes back that far. All windows run over one row per calendar day.
+    The forecast is the recent level times a weekday factor times a seasonal factor. The model sees
+    only the column ``past``, which is null from the cut-off on.
     """
-    recency = f"IF(past IS NULL, NULL, pow(2, offset / {half_life_days}))"
-    weekday_mean = "avg(past) OVER (PARTITION BY pmod(offset, 7))"
-    half = SMOOTHING_DAYS // 2
-    around = f"OVER (ORDER BY offset ROWS BETWEEN {half} PRECEDING AND {half - 1} FOLLOWING)"
-    year_before = f"lag(smoothed, {YEAR_DAYS}) OVER (ORDER BY offset)"
-    year_before_cut_off = f"max(IF(offset = {-YEAR_DAYS - half}, smoothed, NULL)) OVER ()"
+    offset = F.col("offset")
+    forecast = F.col("level") * F.col("weekday") * F.col("season")
     return (
         _daily_series(timed, cut_off, days)
-        .selectExpr("*", "IF(offset < 0, plays, NULL) AS past")
-        .selectExpr(
-            "*",
-            f"{recency} AS recency",
-            f"ifnull(try_divide({weekday_mean}, avg(past) OVER ()), 1) AS weekday",
-            f"IF(count(past) {around} = {SMOOTHING_DAYS}, avg(past) {around}, NULL) AS smoothed",
-        )
-        .selectExpr(
-            "*",
-            "try_divide(sum(recency * past) OVER (), sum(recency * weekday) OVER ()) AS level",
-            f"ifnull(try_divide({year_before}, {year_before_cut_off}), 1) AS season",
-        )
-        .where("offset >= 0")
-        .selectExpr(
-            f"DATE '{cut_off}' + offset AS play_day",
-            "plays AS actual_plays",
-            "ifnull(level, 0) * weekday * season AS forecast_plays",
+        .withColumn("offset", F.datediff("play_day", F.lit(cut_off)))
+        .withColumn("past", F.when(offset < 0, F.col("play_count")))
+        .withColumns({"weekday": _weekday_factor(), "smoothed": _smoothed()})
+        .withColumns({"level": _recent_level(half_life_days), "season": _seasonal_factor()})
+        .where(offset.between(0, days - 1))
+        .select(
+            "play_day", F.col("play_count").alias("actual_plays"), forecast.alias("forecast_plays")
         )
     )
 
 
 def _daily_series(timed: DataFrame, cut_off: date, days: int) -> DataFrame:
-    """Plays by ``offset`` from the cut-off, without gaps from the first play to the last day."""
-    played = timed.selectExpr(f"datediff(play_day, '{cut_off}') AS offset", "1 AS plays")
-    ahead = timed.sparkSession.range(days, numPartitions=1).selectExpr("int(id)", "0")
-    return (
-        played.where(f"offset < {days}")
-        .union(ahead)
-        .groupBy("offset")
-        .agg(F.sum("plays").alias("plays"))
-        .selectExpr("*", "ifnull(lead(offset) OVER (ORDER BY offset) - 1, offset) AS quiet_until")
-        .selectExpr("plays", "posexplode(sequence(offset, quiet_until)) AS (gap, offset)")
-        .selectExpr("offset", "IF(gap = 0, plays, 0) AS plays")
+    """Plays per day without gaps, from the first play to at least the last day of the forecast."""
+    ahead = timed.sparkSession.range(days, numPartitions=1).select(
+        F.date_add(F.lit(cut_off), F.col("id").cast("int")), F.lit(False)
     )
+    marks = timed.select("play_day", F.lit(True).alias("is_play")).union(ahead)
+    return with_quiet_days(marks.groupBy("play_day").agg(F.count_if("is_play").alias("play_count")))
+
+
+def _weekday_factor() -> Column:
+    """The mean of a day's weekday against the mean of all days."""
+    same_weekday = Window.partitionBy(F.weekday("play_day"))
+    return _factor(F.avg("past").over(same_weekday), F.avg("past").over(Window.partitionBy()))
+
+
+def _recent_level(half_life_days: int) -> Column:
+    """Plays per day apart from the weekday; a day's weight halves every ``half_life_days``."""
+    all_days = Window.partitionBy()
+    weight = F.when(F.isnotnull("past"), F.pow(2, F.col("offset") / half_life_days))
+    observed, usual = (F.sum(weight * F.col(name)).over(all_days) for name in ("past", "weekday"))
+    return or_zero(F.try_divide(observed, usual))
+
+
+def _smoothed() -> Column:
+    """The mean of the four weeks around a day; null unless all of them are known."""
+    half = SMOOTHING_DAYS // 2
+    around = Window.orderBy("offset").rowsBetween(-half, half - 1)
+    return F.when(F.count("past").over(around) == SMOOTHING_DAYS, F.avg("past").over(around))
+
+
+def _seasonal_factor() -> Column:
+    """How volume moved a year earlier, from the weeks before the cut-off to those around a day."""
+    year_before = F.lag("smoothed", YEAR_DAYS).over(Window.orderBy("offset"))
+    is_baseline = F.col("offset") == -YEAR_DAYS - SMOOTHING_DAYS // 2
+    baseline = F.max(F.when(is_baseline, F.col("smoothed"))).over(Window.partitionBy())
+    return _factor(year_before, baseline)
+
+
+def _factor(value: Column, baseline: Column) -> Column:
+    """A ratio that is neutral where the history is too short to give one."""
+    return F.coalesce(F.try_divide(value, baseline), F.lit(1.0))

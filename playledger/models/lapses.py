@@ -2,21 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.models.logistic import LogisticModel
 from playledger.operators.lineage import checkpoint
+from playledger.operators.series import daily_counts
 
-# A listener's habits as of some day. ``age`` is how many days earlier an active day lies.
-HABITS = {
-    "idle": "min(age)",
-    "tenure": "max(age)",
-    "active_days": "count(age)",
-    "recent_days": "count_if(age <= 28)",
-    # The active days that the listener's usual pace would have put into the current silence.
-    "missed_days": "min(age) * count(age) / (max(age) - min(age) + 14)",
-}
+RECENT_DAYS = 28
+
+# Added to a listener's active span, so that one busy day is not taken for a daily habit.
+_PACE_PRIOR_DAYS = 14
 
 
 def predict_lapses(timed: DataFrame, cut_off: date, horizon_days: int = 60) -> DataFrame:
@@ -26,24 +22,38 @@ def predict_lapses(timed: DataFrame, cut_off: date, horizon_days: int = 60) -> D
     learns who then stayed silent until the cut-off. Later plays only fill the ``lapsed`` column,
     against which the prediction can be judged.
     """
-    days = checkpoint(timed.groupBy("listener_id", "play_day").count())
+    days = checkpoint(daily_counts(timed, "listener_id"))
     history = days.where(F.col("play_day") < cut_off)
     examples = _habits_on(history, cut_off - timedelta(days=horizon_days))
-    model = LogisticModel.fit(examples, list(HABITS), "lapsed")
+    model = LogisticModel.fit(examples, list(_habits()), "lapsed")
     return _habits_on(days, cut_off).select(
         "listener_id", "history_plays", "lapsed", model.probability().alias("lapse_probability")
     )
 
 
+def _habits() -> dict[str, Column]:
+    """Aggregates over a listener's active days; ``age`` is how many days back each one lies."""
+    idle, tenure, active_days = F.min("age"), F.max("age"), F.count("age")
+    return {
+        "idle": idle,
+        "tenure": tenure,
+        "active_days": active_days,
+        "recent_days": F.count_if(F.col("age") <= RECENT_DAYS),
+        # The active days that the listener's usual pace would have put into the current silence.
+        "missed_days": idle * active_days / (tenure - idle + _PACE_PRIOR_DAYS),
+    }
+
+
 def _habits_on(days: DataFrame, day: date) -> DataFrame:
     """The habits of the listeners known before ``day``, and whether they played from then on."""
+    is_past = F.col("play_day") < day
     return (
-        days.selectExpr("*", f"IF(play_day < '{day}', datediff('{day}', play_day), NULL) AS age")
+        days.withColumn("age", F.when(is_past, F.datediff(F.lit(day), "play_day")))
         .groupBy("listener_id")
         .agg(
-            F.expr("sum(count) FILTER (WHERE age IS NOT NULL) AS history_plays"),
-            F.expr("every(age IS NOT NULL) AS lapsed"),
-            *(F.expr(f"log1p({habit}) AS {name}") for name, habit in HABITS.items()),
+            F.sum(F.when(is_past, F.col("play_count"))).alias("history_plays"),
+            F.bool_and(is_past).alias("lapsed"),
+            *(F.log1p(habit).alias(name) for name, habit in _habits().items()),
         )
-        .where("history_plays IS NOT NULL")
+        .where(F.isnotnull("history_plays"))
     )

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import Operand, as_column, or_zero
 from playledger.operators.lineage import checkpoint_measuring
 
 
@@ -21,28 +23,35 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.01
-    ) -> "LogisticModel":
-        """Learn the boolean ``label`` from features on a logarithmic scale.
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        label: str,
+        repeats: Operand = 1,
+        penalty: float = 0.01,
+    ) -> Self:
+        """Learn the boolean ``label`` from logarithmic features; a row counts ``repeats`` times.
 
         Examples are pooled on a grid of tenths, so the optimiser's many passes read the occupied
         cells rather than every example. Without both outcomes the model is their smoothed rate.
         """
+        grid = ((F.rint(F.col(feature) * 10) / 10).alias(feature) for feature in features)
         cells, seen = checkpoint_measuring(
-            examples.groupBy(
-                F.expr(f"double({label}) AS label"),
-                *(F.expr(f"rint({feature} * 10) / 10 AS {feature}") for feature in features),
-            ).count(),
-            positives="ifnull(sum(label * count), 0)",
-            negatives="ifnull(sum((1 - label) * count), 0)",
+            examples.groupBy(F.col(label).cast("double").alias("label"), *grid).agg(
+                F.sum(as_column(repeats)).alias("count")
+            ),
+            examples=or_zero(F.sum("count")),
+            positives=or_zero(F.sum(F.col("label") * F.col("count"))),
         )
-        if not (seen["positives"] and seen["negatives"]):
-            return cls(math.log((seen["positives"] + 1) / (seen["negatives"] + 1)), {})
+        positives, negatives = seen["positives"], seen["examples"] - seen["positives"]
+        if not (positives and negatives):
+            return cls(math.log((positives + 1) / (negatives + 1)), {})
         learner = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
         fitted = learner.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-        return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def probability(self) -> Column:
         """The predicted probability for rows that have the feature columns."""
-        terms = [f"{weight!r}D * {feature}" for feature, weight in self.weights.items()]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
+        terms = (weight * F.col(feature) for feature, weight in self.weights.items())
+        log_odds = sum(terms, F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))

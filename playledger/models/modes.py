@@ -2,14 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import ratios, rules
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import with_known
 
-_FEATURES = ("ln(play_count)", "completion_pct")
+DELIBERATE, BACKGROUND = "deliberate", "background"
 
 
 def listening_modes(facts: DataFrame, seed: int = 1) -> DataFrame:
@@ -17,34 +17,30 @@ def listening_modes(facts: DataFrame, seed: int = 1) -> DataFrame:
 
     The cluster with the higher completion is 'deliberate', the other 'background'.
     """
-    full_length = f"count(*) * {rules.NOMINAL_LENGTH_MS}"
+    completion = ratios.percent(F.sum(rules.heard_ms()), F.count("*") * rules.NOMINAL_LENGTH_MS)
+    features = (F.ln("play_count"), F.col("completion_pct"))
     titles, spread = checkpoint_measuring(
         with_known(facts, "track_name")
         .groupBy("track_name")
-        .agg(
-            F.count("*").alias("play_count"),
-            ratios.percent(f"sum({rules.heard_ms()})", full_length).alias("completion_pct"),
-        ),
-        means=F.array(*(F.expr(f"avg({feature})") for feature in _FEATURES)),
-        deviations=F.array(*(F.expr(_deviation(feature)) for feature in _FEATURES)),
+        .agg(F.count("*").alias("play_count"), completion.alias("completion_pct")),
+        means=F.array(*map(F.avg, features)),
+        deviations=F.array(*map(_deviation, features)),
     )
     if not any(spread["deviations"]):
-        return titles.withColumn("listening_mode", F.lit("deliberate"))
+        return titles.withColumn("listening_mode", F.lit(DELIBERATE))
 
     scaled = (
-        (F.expr(feature) - mean) / deviation if deviation else F.lit(0.0)
-        for feature, mean, deviation in zip(_FEATURES, spread["means"], spread["deviations"])
+        (feature - mean) / deviation if deviation else F.lit(0.0)
+        for feature, mean, deviation in zip(features, spread["means"], spread["deviations"])
     )
     points = titles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=2, seed=seed, initSteps=3, maxIter=200, tol=1e-3).fit(points)
     completions = [centre[1] for centre in model.clusterCenters()]
-    deliberate = completions.index(max(completions))
-    return model.transform(points).selectExpr(
-        *titles.columns,
-        f"IF(prediction = {deliberate}, 'deliberate', 'background') AS listening_mode",
-    )
+    is_deliberate = F.col("prediction") == completions.index(max(completions))
+    mode = F.when(is_deliberate, DELIBERATE).otherwise(BACKGROUND)
+    return model.transform(points).select(*titles.columns, mode.alias("listening_mode"))
 
 
-def _deviation(feature: str) -> str:
-    """SQL for a standard deviation that is exactly 0 for a constant."""
-    return f"IF(min({feature}) < max({feature}), stddev_pop({feature}), 0)"
+def _deviation(feature: Column) -> Column:
+    """A standard deviation that is exactly 0 for a constant."""
+    return F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)).otherwise(0.0)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.audience.sessions import NEXT_TRACK
+from playledger.functions import vectors
 from playledger.operators import graphs
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
-from playledger.operators.plays import TRACK
-from playledger.operators.skew import lookup
+from playledger.operators.plays import TRACK, with_known
 
 
 def track_influence_rank(transitions: DataFrame) -> DataFrame:
@@ -22,23 +24,22 @@ def track_embeddings(transitions: DataFrame, dimensions: int = 32, steps: int =
     """
     tracks, links = _track_graph(transitions)
     neighbours = checkpoint(
-        links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+        graphs.both_ways(links, src="dst")
         .groupBy("src", "dst")
-        .agg(F.expr("log1p(sum(weight)) AS weight"))
+        .agg(F.log1p(F.sum("weight")).alias("weight"))
     )
-    vectors = graphs.diffused_vectors(neighbours, dimensions, steps)
-    return tracks.join(vectors, "node").selectExpr(*TRACK, "vector AS embedding")
+    learned = graphs.diffused_vectors(neighbours, dimensions, steps)
+    return tracks.join(learned, "node").select(*TRACK, F.col("vector").alias("embedding"))
 
 
 def tracks_like(embeddings: DataFrame, artist: str, title: str, limit: int = 20) -> DataFrame:
     """A playlist for one track: the tracks with the most similar embeddings, by cosine."""
     is_seed = (F.col("artist_name") == artist) & (F.col("track_name") == title)
-    cosine = "aggregate(zip_with(embedding, seed, (x, y) -> x * y), 0D, (total, x) -> total + x)"
     return (
         embeddings.where(~is_seed)
         .withColumn("seed", embeddings.where(is_seed).select("embedding").scalar())
-        .where("seed IS NOT NULL")
-        .selectExpr(*TRACK, f"{cosine} AS similarity")
+        .where(F.isnotnull("seed"))
+        .select(*TRACK, vectors.dot("embedding", "seed").alias("similarity"))
         .orderBy(F.desc("similarity"), *TRACK)
         .limit(limit)
     )
@@ -50,13 +51,14 @@ def artist_communities(facts: DataFrame, related: DataFrame) -> DataFrame:
     Artists adopt the scene that prevails among their related artists. A scene is named after its
     first member by name, and an artist without related artists is a scene alone.
     """
-    links = related.selectExpr("related_artist AS src", "artist_name AS dst", "jaccard AS weight")
+    links = related.select("related_artist", "artist_name", "jaccard").toDF("src", "dst", "weight")
     labels = graphs.propagate_labels(checkpoint(links)).toDF("artist_name", "label")
-    artists = facts.select("artist_name").where("artist_name IS NOT NULL").distinct()
     members = checkpoint(
-        artists.join(labels, "artist_name", "left").selectExpr(
-            "artist_name", "ifnull(label, artist_name) AS label"
-        )
+        with_known(facts, "artist_name")
+        .select("artist_name")
+        .distinct()
+        .join(labels, "artist_name", "left")
+        .withColumn("label", F.coalesce("label", "artist_name"))
     )
     scenes = members.groupBy("label").agg(
         F.min("artist_name").alias("community"), F.count("*").alias("community_size")
@@ -67,9 +69,10 @@ def artist_communities(facts: DataFrame, related: DataFrame) -> DataFrame:
 def _track_graph(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tracks and their links. Nodes are 64-bit hashes, to keep titles out of the iterations."""
     transitions = checkpoint(transitions)
-    this, following = ", ".join(TRACK), "next_artist, next_track"
-    tracks = transitions.selectExpr(f"stack(2, {this}, {following}) AS ({this})").distinct()
-    links = transitions.selectExpr(
-        f"xxhash64({this}) AS src", f"xxhash64({following}) AS dst", "transition_count AS weight"
+    tracks = transitions.select(*TRACK).union(transitions.select(*NEXT_TRACK)).distinct()
+    links = transitions.select(
+        F.xxhash64(*TRACK).alias("src"),
+        F.xxhash64(*NEXT_TRACK).alias("dst"),
+        F.col("transition_count").alias("weight"),
     )
-    return tracks.selectExpr("*", f"xxhash64({this}) AS node"), links
+    return tracks.withColumn("node", F.xxhash64(*TRACK)), links

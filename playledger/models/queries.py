@@ -48,16 +48,19 @@ def daily_volume_forecast(
 
 def track_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks scored by how listening flows into them from other tracks."""
-    transitions = sessions.transition_counts(read_timed_plays(spark, data_dir))
-    return networks.track_influence_rank(transitions)
+    return networks.track_influence_rank(_transitions(spark, data_dir))
 
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector per track, learned from the order of plays within sessions."""
-    return networks.track_embeddings(sessions.transition_counts(read_timed_plays(spark, data_dir)))
+    return networks.track_embeddings(_transitions(spark, data_dir))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists grouped into scenes by the listeners they share."""
     facts = read_fact_plays(spark, data_dir)
     return networks.artist_communities(facts, similarity.related_artists(facts))
+
+
+def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.transition_counts(read_table(spark, data_dir, "plays"))

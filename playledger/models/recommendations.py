@@ -3,6 +3,9 @@
 A listener's taste is learned as their recent attention to each artist, and a track's appeal as its
 share of the attention that its artist gets from everyone. A track scores the product of the two.
 Tracks of other artists come after all of these, in order of overall appeal.
+
+To find the best scores without trying every track, each track is given a place on two *shelves*,
+in order of appeal: its artist's shelf and the shelf of all tracks.
 """
 
 from datetime import date
@@ -10,15 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import TRACK, with_known
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import Sequences
-from playledger.operators.skew import lookup
 
-# Every track stands on two shelves, in order of appeal: its artist's and the one for all tracks.
+# Old plays fade, but never to less than this share of a play of today.
+LASTING_ATTENTION = 0.02
+
 _ALL_TRACKS = 0
-_SHELVES = f"explode(array(xxhash64(artist_name), {_ALL_TRACKS}L)) AS shelf"
 
 # Shelf places are listed in blocks of this many, so that a huge history is shared among tasks.
 _BLOCK = 10_000
@@ -32,26 +36,25 @@ def recommend_tracks(
     Listeners are never compared with all tracks. Someone who has played n tracks of a shelf finds
     its best unplayed ones among the first n + ``slots``, so scoring those gives the exact top list.
     """
-    # Old plays fade but never count for nothing.
-    freshness = f"0.02 + pow(0.5, datediff('{cut_off}', play_day) / {half_life_days})"
+    half_lives = F.datediff(F.lit(cut_off), "play_day") / half_life_days
     played = checkpoint(
         with_known(timed, *TRACK)
         .where(F.col("play_day") < cut_off)
         .groupBy("listener_id", *TRACK)
-        .agg(F.expr(f"sum({freshness}) AS attention"))
+        .agg(F.sum(LASTING_ATTENTION + F.pow(0.5, half_lives)).alias("attention"))
     )
+    is_fallback = F.col("shelf") == _ALL_TRACKS
+    score = F.when(is_fallback, -F.col("place")).otherwise(F.col("taste") * F.col("share"))
     offers = lookup(_places_to_try(played, slots), _shelves(played), ["shelf", "place"], "inner")
-    scored = offers.selectExpr(
-        "listener_id", *TRACK, f"IF(shelf = {_ALL_TRACKS}, -place, taste * share) AS score"
-    )
+    # One aggregation both merges a track's two offers and finds out whether it was played.
     unplayed = (
-        scored.union(played.selectExpr("listener_id", *TRACK, "NULL"))
+        offers.select("listener_id", *TRACK, score.alias("score"))
+        .unionByName(played, allowMissingColumns=True)
         .groupBy("listener_id", *TRACK)
-        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS is_played"))
-        .where("NOT is_played")
+        .agg(F.max("score").alias("score"), F.max("attention").alias("attention"))
+        .where(F.isnull("attention"))
     )
-    order = f"score DESC, {', '.join(TRACK)}"
-    best = top_per_group(unplayed, ["listener_id"], order, slots, "slot")
+    best = top_per_group(unplayed, ["listener_id"], [F.desc("score"), *TRACK], slots, "slot")
     return best.select("listener_id", "slot", *TRACK)
 
 
@@ -60,28 +63,30 @@ def _shelves(played: DataFrame) -> DataFrame:
 
     The square root keeps one obsessive listener from outweighing many casual ones.
     """
-    tracks = checkpoint(
-        played.groupBy(*TRACK).agg(F.expr("sum(sqrt(attention)) AS appeal"))
-    ).selectExpr("*", "-appeal AS obscurity", _SHELVES)
-    totals = tracks.groupBy("shelf").agg(F.sum("appeal").alias("shelf_appeal"))
-    placed = Sequences.of(tracks, ["shelf"], ["obscurity", *TRACK]).with_position("place").rows
-    return lookup(placed, totals, ["shelf"]).selectExpr(
-        "shelf", "place", *TRACK, "appeal / shelf_appeal AS share"
+    appeal = F.col("appeal")
+    tracks = checkpoint(played.groupBy(*TRACK).agg(F.sum(F.sqrt("attention")).alias("appeal")))
+    shelved = _on_shelves(tracks).withColumn("obscurity", -appeal)
+    placed = Sequences.of(shelved, ["shelf"], ["obscurity", *TRACK]).with_position("place").rows
+    totals = shelved.groupBy("shelf").agg(F.sum(appeal).alias("shelf_appeal"))
+    return lookup(placed, totals, ["shelf"]).select(
+        "shelf", "place", *TRACK, (appeal / F.col("shelf_appeal")).alias("share")
     )
 
 
 def _places_to_try(played: DataFrame, slots: int) -> DataFrame:
     """For each listener and shelf that they have played from, the places worth scoring."""
+    block_end = F.least(F.col("block") + _BLOCK - 1, "depth")
     return (
-        played.selectExpr("listener_id", "attention", _SHELVES)
+        _on_shelves(played)
         .groupBy("listener_id", "shelf")
-        .agg(F.expr("sum(attention) AS taste"), F.expr(f"count(*) + {slots} AS depth"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {_BLOCK})) AS block")
+        .agg(F.sum("attention").alias("taste"), (F.count("*") + slots).alias("depth"))
+        .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_BLOCK))))
         .repartition("listener_id", "shelf", "block")
-        .selectExpr(
-            "listener_id",
-            "shelf",
-            "taste",
-            f"explode(sequence(block, least(block + {_BLOCK - 1}, depth))) AS place",
-        )
+        .withColumn("place", F.explode(F.sequence("block", block_end)))
+        .select("listener_id", "shelf", "taste", "place")
     )
+
+
+def _on_shelves(tracks: DataFrame) -> DataFrame:
+    shelves = F.array(F.xxhash64("artist_name"), F.lit(_ALL_TRACKS))
+    return tracks.withColumn("shelf", F.explode(shelves))

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import rules
+from playledger.functions.columns import or_zero
 from playledger.models.logistic import LogisticModel
-from playledger.operators.lineage import checkpoint_measuring
-from playledger.operators.plays import TRACK, with_real_time
-from playledger.operators.skew import LookupTable
+from playledger.operators.joins import LookupTable
+from playledger.operators.lineage import checkpoint, checkpoint_measuring
+from playledger.operators.plays import TRACK, with_known, with_real_time
 
 # Whose skip rate the model knows, and the columns that identify them.
 SUBJECTS = {"listener": ("listener_id",), "track": TRACK, "artist": ("artist_name",)}
@@ -24,15 +26,10 @@ def skip_examples(raw: DataFrame) -> DataFrame:
 
     The keys are hashes, so that a null name is a subject like any other.
     """
+    keys = (F.xxhash64(*columns).alias(name) for name, columns in SUBJECTS.items())
     return (
-        with_real_time(raw.where("played_ms IS NOT NULL"))
-        .selectExpr(
-            "play_id",
-            "received_at",
-            "play_day",
-            f"played_ms <= {rules.SKIP_LIMIT_MS} AS skipped",
-            *(f"xxhash64({', '.join(columns)}) AS {name}" for name, columns in SUBJECTS.items()),
-        )
+        with_real_time(with_known(raw, "played_ms"))
+        .select("play_id", "received_at", "play_day", rules.is_skip().alias("skipped"), *keys)
         .distinct()
     )
 
@@ -49,12 +46,15 @@ class SkipRates:
 
         A training example is left out of its own rates, which would otherwise give its label away.
         """
-        own_play, own_skip = ("1", "int(skipped)") if are_training else ("0", "0")
+        skips = or_zero("skips") + PRIOR_PLAYS * self.overall
+        plays = or_zero("plays") + PRIOR_PLAYS
+        if are_training:
+            skips, plays = skips - F.col("skipped").cast("int"), plays - 1
         for name, table in self.tables.items():
-            skips = f"(ifnull(skips, 0) - {own_skip} + {PRIOR_PLAYS * self.overall!r}D)"
-            plays = f"(ifnull(plays, 0) - {own_play} + {PRIOR_PLAYS})"
-            examples = table.join_to(examples, [name]).selectExpr(
-                "* EXCEPT (skips, plays)", f"ln({skips} / ({plays} - {skips})) AS {name}_odds"
+            examples = (
+                table.join_to(examples, [name])
+                .withColumn(f"{name}_odds", F.ln(skips / (plays - skips)))
+                .drop("skips", "plays")
             )
         return examples
 
@@ -67,17 +67,20 @@ class SkipModel:
     regression: LogisticModel
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "SkipModel":
-        """Learn from :func:`skip_examples`."""
-        examples, seen = checkpoint_measuring(
-            examples, rate="(count_if(skipped) + 1) / (count(*) + 2)"
+    def fit(cls, examples: DataFrame) -> Self:
+        """Learn from :func:`skip_examples`. Alike examples are counted and then handled as one."""
+        plays = F.sum("repeats")
+        skips = F.sum(F.col("repeats") * F.col("skipped").cast("int"))
+        pooled, seen = checkpoint_measuring(
+            examples.groupBy(*SUBJECTS, "skipped").agg(F.count("*").alias("repeats")),
+            rate=(or_zero(skips) + 1) / (or_zero(plays) + 2),
         )
-        counts = (F.expr("count(*) AS plays"), F.expr("count_if(skipped) AS skips"))
-        tables = {name: LookupTable.of(examples.groupBy(name).agg(*counts)) for name in SUBJECTS}
+        counts = (plays.alias("plays"), skips.alias("skips"))
+        tables = {name: LookupTable.of(pooled.groupBy(name).agg(*counts)) for name in SUBJECTS}
         rates = SkipRates(seen["rate"], tables)
+        training = rates.with_odds(pooled, are_training=True)
         features = [f"{name}_odds" for name in SUBJECTS]
-        training = rates.with_odds(examples, are_training=True)
-        return cls(rates, LogisticModel.fit(training, features, "skipped"))
+        return cls(rates, LogisticModel.fit(training, features, "skipped", repeats="repeats"))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``skip_probability``, which depends on nothing but each example's subjects."""
@@ -89,5 +92,6 @@ def predict_skips(raw: DataFrame, cut_off: date) -> DataFrame:
     """Learn from the plays that end before ``cut_off`` and score all others."""
     examples = skip_examples(raw)
     model = SkipModel.fit(examples.where(F.col("play_day") < cut_off))
-    scored = model.score(examples.where(F.col("play_day") >= cut_off))
-    return scored.select("play_id", "received_at", "skipped", "skip_probability")
+    # Stored, because each rate table that is too large to broadcast takes a pass over them.
+    later = checkpoint(examples.where(F.col("play_day") >= cut_off))
+    return model.score(later).select("play_id", "received_at", "skipped", "skip_probability")

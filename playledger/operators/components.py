@@ -2,17 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.graphs import both_ways
+from playledger.operators.joins import LookupTable, lookup
 from playledger.operators.lineage import checkpoint, checkpoint_measuring
-from playledger.operators.skew import LookupTable, lookup
-
-# Folds a list of links into disjoint node sets: each link merges the sets that it touches.
-_MERGE_LINKS = """aggregate(links, CAST(array() AS ARRAY<ARRAY<BIGINT>>), (sets, link) ->
-    array_append(
-        filter(sets, nodes -> NOT arrays_overlap(nodes, link)),
-        array_union(flatten(filter(sets, nodes -> arrays_overlap(nodes, link))), link)))"""
 
 
 def connected_components(links: DataFrame, small_scope: int = 256) -> DataFrame:
@@ -22,46 +17,67 @@ def connected_components(links: DataFrame, small_scope: int = 256) -> DataFrame:
     A scope with up to ``small_scope`` links is solved within one row, after a single shuffle.
     Larger scopes are contracted across the cluster.
     """
-    links = checkpoint(links.where("a != b").select("scope", "a", "b").distinct())
-    large = LookupTable.of(links.groupBy("scope").count().where(f"count > {small_scope}"))
+    links = checkpoint(_without_loops(links).select("scope", "a", "b").distinct())
+    large = LookupTable.of(links.groupBy("scope").count().where(F.col("count") > small_scope))
     solved = (
         large.join_to(links, ["scope"], "anti")
         .groupBy("scope")
-        .agg(F.expr("collect_list(array(a, b)) AS links"))
-        .selectExpr(f"explode({_MERGE_LINKS}) AS nodes")
-        .selectExpr("explode(nodes) AS node", "array_min(nodes) AS component")
+        .agg(F.collect_list(F.array("a", "b")).alias("links"))
+        .select(F.explode(_node_sets("links")).alias("nodes"))
+        .select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("component"))
     )
     if large.row_count == 0:
         return solved
-    return solved.unionByName(_contract(large.join_to(links, ["scope"], "semi")))
+    return solved.unionByName(_by_contraction(large.join_to(links, ["scope"], "semi")))
+
+
+def _node_sets(links: str) -> Column:
+    """An array of links as disjoint node sets: each link in turn merges the sets it touches."""
+
+    def add_link(sets: Column, link: Column) -> Column:
+        touched = F.filter(sets, lambda nodes: F.arrays_overlap(nodes, link))
+        apart = F.filter(sets, lambda nodes: ~F.arrays_overlap(nodes, link))
+        return F.array_append(apart, F.array_union(F.flatten(touched), link))
+
+    return F.aggregate(links, F.array().cast("array<array<bigint>>"), add_link)
+
+
+def _by_contraction(links: DataFrame) -> DataFrame:
+    """Components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
+    *levels, nodes = _contract(links.select("a", "b"))
+    # Going back from the smallest graph to the largest, every node learns its final leader.
+    for level in reversed(levels):
+        followed = lookup(level, nodes.toDF("leader", "final"), ["leader"])
+        nodes = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    lowest = nodes.groupBy("leader").agg(F.min("node").alias("component"))
+    return lookup(nodes, lowest, ["leader"]).drop("leader")
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+def _contract(links: DataFrame) -> list[DataFrame]:
+    """Shrink a graph until no link is left; returns each pass's ``node`` and ``leader`` pairs.
 
-    In each pass every node joins whichever of itself and its neighbours hashes lowest, and the
-    links are redrawn between these leaders. The graph shrinks by a constant factor per pass, so
-    even a chain of n nodes takes about log n passes.
+    In a pass every node joins whichever of itself and its neighbours hashes lowest, and the links
+    are redrawn between these leaders. The graph shrinks by a constant factor per pass, so even a
+    chain of n nodes takes about log n passes.
     """
     levels = []
     for seed in count():
-        both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        links, measured = checkpoint_measuring(both_ways.distinct(), links="count(*)")
+        directed = both_ways(_without_loops(links), a="b").distinct()
+        links, measured = checkpoint_measuring(directed, links=F.count("*"))
         if not measured["links"]:
             break
-        own, other = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
-        leaders = LookupTable.of(
-            links.groupBy("a").agg(F.expr(f"least({own}, min({other})).node")).toDF("node", "leader")
-        )
+        winner = F.least(_ticket("a", seed), F.min(_ticket("b", seed)))["node"]
+        leaders = LookupTable.of(links.groupBy("a").agg(winner).toDF("node", "leader"))
         levels.append(leaders.rows)
-        for end in "ab":
+        for end in ("a", "b"):
             moved = leaders.renamed(node=end).join_to(links, [end], "inner")
             links = moved.drop(end).withColumnRenamed("leader", end)
+    return levels
 
-    # Going back from the smallest graph to the largest, every node learns its final leader.
-    nodes = levels.pop()
-    for level in reversed(levels):
-        followed = lookup(level, nodes.toDF("leader", "final"), ["leader"])
-        nodes = followed.selectExpr("node", "ifnull(final, leader) AS leader")
-    lowest = nodes.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup(nodes, lowest, ["leader"]).drop("leader")
+
+def _ticket(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    return links.where(F.col("a") != F.col("b"))

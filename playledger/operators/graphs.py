@@ -5,12 +5,16 @@ links of a hub are spread over many tasks, and lineage is cut every few steps.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions import vectors
+from playledger.functions.columns import or_zero
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint, checkpoint_measuring
-from playledger.operators.skew import HotKeys, lookup
+from playledger.operators.skew import HotKeys
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -23,21 +27,29 @@ class Graph:
     hubs: HotKeys
 
     @classmethod
-    def of(cls, links: DataFrame) -> "Graph":
-        """Compute the links once and find their hubs."""
+    def of(cls, links: DataFrame) -> Self:
+        """Compute the links once, with those of hubs dealt out over lanes."""
         links = checkpoint(links)
-        return cls(links, HotKeys.find(links, ["src"]))
+        hubs = HotKeys.find(links, ["src"])
+        return cls(checkpoint(hubs.spread(links)) if hubs else links, hubs)
 
     @property
     def nodes(self) -> DataFrame:
         """The nodes that a link leads to."""
-        return self.links.selectExpr("dst AS node").distinct()
+        return self.links.select(F.col("dst").alias("node")).distinct()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each link, as ``node`` for its destination, with the values of its source node."""
         # Values leave a step partitioned by node, so a hash join needs no shuffle or sort of them.
         sources = values.withColumnRenamed("node", "src").hint("shuffle_hash")
-        return self.hubs.join(self.hubs.spread(self.links), sources).withColumnRenamed("dst", "node")
+        return self.hubs.join(self.links, sources).withColumnRenamed("dst", "node")
+
+
+def both_ways(pairs: DataFrame, **opposites: str) -> DataFrame:
+    """Each row, and its mirror image with the columns of every ``one="other"`` swapped."""
+    swapped = opposites | {other: one for one, other in opposites.items()}
+    mirrored = F.struct(*(F.col(swapped.get(name, name)).alias(name) for name in pairs.columns))
+    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirrored)))
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -47,28 +59,29 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     outgoing links need no special care. If a step changes every x by between ``fall`` and ``rise``,
     every x lies between 1 - rise and 1 - fall times its limit, which proves when to stop.
     """
-    nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     # A weightless link to itself keeps every node in the result, along with its previous score.
-    graph = Graph.of(_as_shares(links, "src").union(nodes.selectExpr("node", "node", "NULL")))
-    step = (
-        F.expr(f"1 + {damping}D * ifnull(sum(score * weight), 0) AS score"),
-        F.expr("sum(IF(weight IS NULL, score, 0)) AS before"),
-    )
+    graph = Graph.of(_as_shares(links, "src").union(nodes.select("node", "node", F.lit(None))))
+    score, before = F.col("score"), F.col("before")
+    inflow = or_zero(F.sum(score * F.col("weight")))
+    own_score = F.sum(F.when(F.isnull("weight"), score))
+
     scores = graph.nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = graph.send(scores).groupBy("node").agg(*step)
+            arrivals = graph.send(scores).groupBy("node")
+            scores = arrivals.agg((1 + damping * inflow).alias("score"), own_score.alias("before"))
         scores, last_step = checkpoint_measuring(
             scores,
-            total="ifnull(sum(before), 1)",
-            rise="ifnull(max(score - before), 0)",
-            fall="ifnull(min(score - before), 0)",
-            drift="avg(score - before)",
+            total=F.sum(before),
+            rise=or_zero(F.max(score - before)),
+            fall=or_zero(F.min(score - before)),
+            drift=F.avg(score - before),
         )
         if 1 - last_step["fall"] <= (1 + tolerance) * (1 - last_step["rise"]):
-            return scores.select("node", (F.col("before") / last_step["total"]).alias("score"))
+            return scores.select("node", (before / last_step["total"]).alias("score"))
         # Rescaling removes the drift that all scores share, which is the slowest to fade.
-        scores = scores.select("node", (F.col("score") / (1 - last_step["drift"])).alias("score"))
+        scores = scores.select("node", (score / (1 - last_step["drift"])).alias("score"))
 
 
 def propagate_labels(links: DataFrame, most_steps: int = 30) -> DataFrame:
@@ -78,24 +91,24 @@ def propagate_labels(links: DataFrame, most_steps: int = 30) -> DataFrame:
     their sources, the lowest on a tie. A node also votes for its own label with the weight of its
     strongest link, which stops neighbours from swapping labels for ever.
     """
-    own_votes = links.groupBy("dst").agg(F.max("weight").alias("weight"))
-    graph = Graph.of(links.unionByName(own_votes.selectExpr("dst AS src", "*")))
-    labels = graph.nodes.selectExpr("node", "node AS label")
+    strongest = links.groupBy("dst").agg(F.max("weight").alias("weight"))
+    graph = Graph.of(links.unionByName(strongest.withColumn("src", F.col("dst"))))
+    # Decimal sums do not depend on their order, so ties break the same way in every run.
+    votes = F.sum(F.col("weight").cast("decimal(24, 9)"))
+    is_held = F.bool_or(F.col("src") == F.col("node"))
+
+    labels = graph.nodes.withColumn("label", F.col("node"))
     for step in range(1, most_steps + 1):
         labels = (
             graph.send(labels.select("node", "label"))
             .groupBy("node", "label")
-            # Decimal sums do not depend on their order, so ties break the same way in every run.
-            .agg(
-                F.expr("sum(CAST(weight AS DECIMAL(24, 9))) AS votes"),
-                F.expr("any(src = node) AS held"),
-            )
+            .agg(votes.alias("votes"), is_held.alias("is_held"))
             .groupBy("node")
-            .agg(F.expr("min(struct(-votes, label, held)) AS winner"))
-            .select("node", "winner.label", "winner.held")
+            .agg(F.min(F.struct(-F.col("votes"), "label", "is_held")).alias("winner"))
+            .select("node", "winner.label", "winner.is_held")
         )
         if step % (STEPS_PER_CHECKPOINT // 2) == 0:
-            labels, outcome = checkpoint_measuring(labels, moved="count_if(NOT held)")
+            labels, outcome = checkpoint_measuring(labels, moved=F.count_if(~F.col("is_held")))
             if not outcome["moved"]:
                 break
     return labels.select("node", "label")
@@ -111,29 +124,31 @@ def diffused_vectors(
     (FastRP; Chen et al., CIKM 2019), so nodes with alike surroundings get alike vectors. Unlike
     word2vec, no vocabulary or model has to fit on one machine.
     """
-    moves = _as_shares(links, "dst").selectExpr("src", "dst", f"weight * {1 - stay}D AS weight")
-    nodes = links.select("dst").distinct()
-    graph = Graph.of(moves.union(nodes.selectExpr("dst", "dst", f"{stay}D")))
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    vectors = graph.nodes.selectExpr(
-        "node", *(f"xxhash64(node, '{axis}') / {2**63}D AS {axis}" for axis in axes)
-    )
-    averages = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    moves = _as_shares(links, "dst").withColumn("weight", F.col("weight") * (1 - stay))
+    rests = links.select("dst").distinct().select("dst", "dst", F.lit(stay))
+    graph = Graph.of(moves.union(rests))
+
+    # One column per axis keeps the averaging within Spark's generated code.
+    axes = [f"x{number}" for number in range(dimensions)]
+    noise = [(F.xxhash64("node", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    averages = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
+    points = graph.nodes.select("node", *noise)
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
-            vectors = checkpoint(vectors)
-        vectors = graph.send(vectors).groupBy("node").agg(*averages)
+            points = checkpoint(points)
+        points = graph.send(points).groupBy("node").agg(*averages)
+
     # All walks drift towards the same hubs; subtracting the mean removes what all nodes share.
-    vectors, mean = checkpoint_measuring(vectors, **{axis: f"avg({axis})" for axis in axes})
-    centred = ", ".join(f"{axis} - ({mean[axis] or 0.0!r}D)" for axis in axes)
+    points, mean = checkpoint_measuring(points, **{axis: or_zero(F.avg(axis)) for axis in axes})
     return (
-        vectors.selectExpr("node", f"array({centred}) AS vector")
-        .selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS norm")
-        .selectExpr("node", "transform(vector, x -> float(IF(norm = 0, 0, x / norm))) AS vector")
+        points.withColumn("vector", F.array(*(F.col(axis) - mean[axis] for axis in axes)))
+        .withColumn("length", F.sqrt(vectors.dot("vector", "vector")))
+        .select("node", vectors.divided("vector", "length").cast("array<float>").alias("vector"))
     )
 
 
 def _as_shares(links: DataFrame, end: str) -> DataFrame:
     """The links with weights that add up to 1 for each value of ``end``, 'src' or 'dst'."""
     totals = links.groupBy(end).agg(F.sum("weight").alias("total"))
-    return lookup(links, totals, [end]).selectExpr("src", "dst", "weight / total AS weight")
+    share = F.col("weight") / F.col("total")
+    return lookup(links, totals, [end]).select("src", "dst", share.alias("weight"))

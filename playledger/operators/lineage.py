@@ -3,7 +3,6 @@
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from playledger.sources.files import shared_folder
 
@@ -14,13 +13,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(
-    rows: DataFrame, **measures: str | Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the named aggregates over them in the same pass."""
     observation = Observation()
-    aggregates = (
-        (F.expr(measure) if isinstance(measure, str) else measure).alias(name)
-        for name, measure in measures.items()
-    )
+    aggregates = (measure.alias(name) for name, measure in measures.items())
     return checkpoint(rows.observe(observation, *aggregates)), observation.get

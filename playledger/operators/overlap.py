@@ -1,19 +1,25 @@
 """Exact Jaccard similarity between sets, without comparing every set with every other.
 
 Sets come as distinct, non-null ``owner``, ``item`` rows. Results name two owners ``a`` and ``b``,
-the number of items ``shared`` and their ``jaccard`` similarity. No set and no item's owners are
-ever gathered whole, and nothing is capped or sampled.
+the number of items ``shared`` and their ``jaccard`` similarity. A set, or the owners of an item,
+is only ever gathered in pieces of bounded size, and nothing is capped or sampled.
+
+An item's *spread* is its number of owners. With each set ordered from its rarest item to its
+commonest, an item's *reach* is the number of items from it to the end: the most that the set can
+share with another if they share no rarer item.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
+from playledger.operators.graphs import both_ways
+from playledger.operators.joins import LookupTable, lookup, tiled_join
 from playledger.operators.lineage import checkpoint
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import Sequences
-from playledger.operators.skew import LookupTable, lookup, tiled_join
 
 _PAIR = ("a", "size_a", "b", "size_b")
 
@@ -21,32 +27,39 @@ _PAIR = ("a", "size_a", "b", "size_b")
 def similar_pairs(members: DataFrame, threshold: Fraction, fewest_items: int = 1) -> DataFrame:
     """All pairs, with ``a < b``, whose similarity is at least ``threshold``.
 
-    This is prefix filtering with a positional bound (Xiao, Wang, Lin and Yu, WWW 2008). With items
-    ordered from rare to common, two similar sets must share an item near the start of both. So
-    only rare items are joined on, and only the pairs that they turn up are counted exactly.
+    This is prefix filtering with a positional bound (Xiao, Wang, Lin and Yu, WWW 2008). Two similar
+    sets must share an item that has a long reach in both. So only rare items are joined on, and
+    only the pairs that they turn up are counted exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+
+    def is_enough(shared: Column, size: str, other_size: str) -> Column:
+        union = F.col(size) + F.col(other_size) - shared
+        return shared * threshold.denominator >= union * threshold.numerator
+
     members = _with_sizes(members, fewest_items)
-    spreads = members.groupBy("item").agg(F.count("*").alias("spread"))
-    ordered = Sequences.of(lookup(members, spreads, ["item"]), ["owner"], ["spread", "item"])
-    # An item's reach is the overlap that its set could still have if no rarer item is shared.
-    p, q = threshold.as_integer_ratio()
-    prefixes = checkpoint(
-        ordered.with_position("position")
-        .rows.selectExpr("item", "owner", "size", "size - position + 1 AS reach")
-        .where(f"reach * {q} >= size * {p}")
-    )
-    as_smaller = prefixes.where(f"reach * {p + q} >= size * {2 * p}")
+    ordered = _commonest_first(lookup(members, _spreads(members), ["item"])).with_position("reach")
+    reach = F.col("reach")
+    # The larger set of a pair does best against a subset of itself, the smaller against an equal.
+    as_larger = checkpoint(ordered.rows.drop("rarity").where(is_enough(reach, "size", "reach")))
+    as_smaller = as_larger.where(is_enough(reach, "size", "size"))
     candidates = (
-        tiled_join(_as_side(as_smaller, "a"), _as_side(prefixes, "b"), "item")
-        .where("size_a < size_b OR size_a = size_b AND a < b")
-        .where(f"least(reach_a, reach_b) * {p + q} >= (size_a + size_b) * {p}")
+        tiled_join(_as_side(as_smaller, "a"), _as_side(as_larger, "b"), "item")
+        .where(F.col("size_a") <= F.col("size_b"))
+        .where((F.col("size_a") < F.col("size_b")) | (F.col("a") < F.col("b")))
+        .where(is_enough(F.least("reach_a", "reach_b"), "size_a", "size_b"))
     )
+    shared = F.col("shared")
     return (
         count_shared(candidates, members)
-        .where(f"shared * {p + q} >= (size_a + size_b) * {p}")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", f"{_jaccard()} AS jaccard")
+        .where(is_enough(shared, "size_a", "size_b"))
+        .select(
+            F.least("a", "b").alias("a"),
+            F.greatest("a", "b").alias("b"),
+            shared,
+            _jaccard(shared).alias("jaccard"),
+        )
     )
 
 
@@ -57,11 +70,11 @@ def nearest_sets(
 
     An item with at most ``narrow_item`` owners is counted towards its owners' overlaps directly,
     which costs a bounded amount per input row. Wider items would make that quadratic, so they are
-    counted only for the pairs that can still make a top list.
+    counted only for the pairs that can still make a top list. The result is the same for any
+    ``narrow_item``.
     """
     members = _with_sizes(members, fewest_shared)
-    spreads = members.groupBy("item").agg(F.count("*").alias("spread"))
-    wide_items = LookupTable.of(spreads.where(f"spread > {narrow_item}"))
+    wide_items = LookupTable.of(_spreads(members).where(F.col("spread") > narrow_item))
     overlaps = _narrow_overlaps(wide_items.join_to(members, ["item"], "anti"))
     if wide_items.row_count:
         overlaps = checkpoint(overlaps)
@@ -80,43 +93,55 @@ def count_shared(pairs: DataFrame, members: DataFrame, chunk_items: int = 4_096)
     of the smaller, so the sets are intersected chunk by chunk.
     """
 
-    def chunks(size: str) -> str:
-        return f"shiftleft(1L, int(ceil(log2(greatest({size} / {chunk_items}, 1)))))"
+    def chunk_count(size: Column) -> Column:
+        doublings = F.greatest(F.ceil(F.log2(size / chunk_items)), F.lit(0))
+        return F.pow(2, doublings).cast("long")
 
-    chunked = LookupTable.of(
-        members.groupBy("owner", F.expr(f"pmod(xxhash64(item), {chunks('size')}) AS chunk")).agg(
+    own_chunk = F.pmod(F.xxhash64("item"), chunk_count(F.col("size")))
+    chunks = LookupTable.of(
+        members.groupBy("owner", own_chunk.alias("chunk")).agg(
             F.collect_list("item").alias("items")
         )
     )
-    parts = f"sequence(0L, {chunks('greatest(size_a, size_b)')} - 1)"
-    rows = checkpoint(pairs.select(*_PAIR).distinct()).selectExpr("*", f"explode({parts}) AS part")
-    for side in "ab":
-        rows = rows.withColumn("chunk", F.expr(f"pmod(part, {chunks(f'size_{side}')})"))
-        rows = chunked.renamed(owner=side, items=f"items_{side}").join_to(rows, [side, "chunk"])
-    shared = "ifnull(sum(array_size(array_intersect(items_a, items_b))), 0) AS shared"
-    return rows.groupBy(*_PAIR).agg(F.expr(shared))
+    every_part = F.explode(F.sequence(F.lit(0), chunk_count(F.greatest("size_a", "size_b")) - 1))
+    parts = checkpoint(pairs.select(*_PAIR).distinct()).withColumn("part", every_part)
+    for side in ("a", "b"):
+        parts = parts.withColumn("chunk", F.pmod("part", chunk_count(F.col(f"size_{side}"))))
+        parts = chunks.renamed(owner=side, items=f"items_{side}").join_to(parts, [side, "chunk"])
+    shared = F.array_size(F.array_intersect("items_a", "items_b"))
+    return parts.groupBy(*_PAIR).agg(or_zero(F.sum(shared)).alias("shared"))
 
 
 def _with_sizes(members: DataFrame, fewest_items: int) -> DataFrame:
     """The members of the sets that are large enough, each with the ``size`` of its set."""
     members = checkpoint(members)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    return checkpoint(lookup(members, sizes.where(f"size >= {fewest_items}"), ["owner"], "inner"))
+    large_enough = sizes.where(F.col("size") >= fewest_items)
+    return checkpoint(lookup(members, large_enough, ["owner"], "inner"))
+
+
+def _spreads(members: DataFrame) -> DataFrame:
+    return members.groupBy("item").agg(F.count("*").alias("spread"))
+
+
+def _commonest_first(members: DataFrame) -> Sequences:
+    """Members that carry their ``spread``, ordered so that an item's position is its reach."""
+    rows = members.select("item", "owner", "size", (-F.col("spread")).alias("rarity"))
+    return Sequences.of(rows, ["owner"], ["rarity", "item"])
 
 
 def _narrow_overlaps(members: DataFrame) -> DataFrame:
     """Shared items per pair, in both directions, for items with a bounded number of owners."""
-    both_ways = "stack(2, a, size_a, b, size_b, b, size_b, a, size_a) AS (a, size_a, b, size_b)"
-    return (
+    overlaps = (
         members.groupBy("item")
-        .agg(F.expr("collect_list(struct(owner, size)) AS owners"))
-        .selectExpr("inline(owners) AS (a, size_a)", "owners")
-        .selectExpr("a", "size_a", "inline(owners) AS (b, size_b)")
-        .where("a < b")
+        .agg(F.collect_list(F.struct("owner", "size")).alias("owners"))
+        .select(F.inline("owners").alias("a", "size_a"), "owners")
+        .select("a", "size_a", F.inline("owners").alias("b", "size_b"))
+        .where(F.col("a") < F.col("b"))
         .groupBy(*_PAIR)
-        .count()
-        .selectExpr(both_ways, "count AS shared")
+        .agg(F.count("*").alias("shared"))
     )
+    return both_ways(overlaps, a="b", size_a="size_b")
 
 
 def _contenders(narrow: DataFrame, wide: DataFrame, limit: int, fewest_shared: int) -> DataFrame:
@@ -125,49 +150,49 @@ def _contenders(narrow: DataFrame, wide: DataFrame, limit: int, fewest_shared: i
     Narrow items alone already give an owner's last place a similarity, the ``bar``. A pair is
     passed over only if it stays below the bar even with all the wide items that it might share.
     """
-    last_places = _best(narrow, limit, fewest_shared).where(f"rank = {limit}")
-    owners = LookupTable.of(
-        wide.groupBy("owner")
-        .agg(F.count("*").alias("wide"))
-        .join(last_places.selectExpr("a AS owner", "jaccard AS bar"), "owner", "left")
-    )
+    last_places = _best(narrow, limit, fewest_shared).where(F.col("rank") == limit)
+    bars = last_places.select(F.col("a").alias("owner"), F.col("jaccard").alias("bar"))
+    wide_counts = wide.groupBy("owner").agg(F.count("*").alias("wide"))
+    owners = LookupTable.of(wide_counts.join(bars, "owner", "left"))
 
-    def can_place(shared: str, size_b: str = "size_b") -> str:
-        return f"{shared} >= {fewest_shared} AND {_jaccard(shared, size_b)} >= ifnull(bar_a, 0)"
+    def can_place(shared: Column, size_b: str = "size_b") -> Column:
+        return (shared >= fewest_shared) & (_jaccard(shared, size_b) >= or_zero("bar_a"))
 
-    for side in "ab":
-        facts = owners.renamed(owner=side, wide=f"wide_{side}", bar=f"bar_{side}")
-        narrow = facts.join_to(narrow, [side], "inner")
-    acquainted = narrow.where(can_place("(shared + least(wide_a, wide_b))"))
+    for side in ("a", "b"):
+        of_side = owners.renamed(owner=side, wide=f"wide_{side}", bar=f"bar_{side}")
+        narrow = of_side.join_to(narrow, [side], "inner")
+    acquainted = narrow.where(can_place(F.col("shared") + F.least("wide_a", "wide_b")))
 
-    # Pairs that share wide items only are found through the narrowest of these, so an owner's
-    # widest items, which would pair it with nearly everyone, are too short of reach to be joined.
-    widest_first = wide.selectExpr("item", "owner", "size", "-spread AS narrowness")
+    # Pairs that share wide items only are found through the rarest of these. An owner's commonest
+    # items, which would pair it with nearly everyone, are too short of reach to be joined on.
     entries = checkpoint(
-        Sequences.of(widest_first, ["owner"], ["narrowness", "item"])
+        _commonest_first(wide)
         .with_position("reach")
-        .with_running_total("signature", "CAST(xxhash64(item) AS DECIMAL(20, 0))")
-        .rows.drop("narrowness")
+        .with_running_total("signature", F.xxhash64("item").cast("decimal(20, 0)"))
+        .rows.drop("rarity")
     )
     seekers = _as_side(owners.join_to(entries.drop("signature"), ["owner"]), "a")
-    # Owners with the same items from here on up are rivals of equal overlap, and the smallest win.
+    seekers = seekers.where(can_place(F.col("reach_a"), size_b="reach_a"))
+    # Owners with the same items within reach are rivals of equal overlap, and the smallest win.
     # One more than the limit is kept, since the seeker may be among them.
-    rivals = top_per_group(entries, ["item", "signature"], "size, owner", limit + 1, "place")
-    strangers = tiled_join(
-        seekers.where(can_place("reach_a", size_b="reach_a")),
-        _as_side(rivals.where(f"reach >= {fewest_shared}").drop("signature", "place"), "b"),
-        "item",
-    ).where(f"a != b AND {can_place('least(reach_a, reach_b)')}")
+    rivals = entries.where(F.col("reach") >= fewest_shared)
+    rivals = top_per_group(rivals, ["item", "signature"], ["size", "owner"], limit + 1, "place")
+    strangers = (
+        tiled_join(seekers, _as_side(rivals.drop("signature", "place"), "b"), "item")
+        .where(F.col("a") != F.col("b"))
+        .where(can_place(F.least("reach_a", "reach_b")))
+    )
     return acquainted.select(*_PAIR).union(strangers.select(*_PAIR))
 
 
 def _best(overlaps: DataFrame, limit: int, fewest_shared: int) -> DataFrame:
-    scored = overlaps.where(f"shared >= {fewest_shared}").withColumn("jaccard", F.expr(_jaccard()))
-    return top_per_group(scored, ["a"], "jaccard DESC, b", limit, "rank")
+    shared = F.col("shared")
+    scored = overlaps.where(shared >= fewest_shared).withColumn("jaccard", _jaccard(shared))
+    return top_per_group(scored, ["a"], [F.desc("jaccard"), "b"], limit, "rank")
 
 
-def _jaccard(shared: str = "shared", size_b: str = "size_b") -> str:
-    return f"{shared} / (size_a + {size_b} - {shared})"
+def _jaccard(shared: Column, size_b: str = "size_b") -> Column:
+    return shared / (F.col("size_a") + F.col(size_b) - shared)
 
 
 def _as_side(entries: DataFrame, side: str) -> DataFrame:

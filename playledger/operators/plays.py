@@ -1,11 +1,13 @@
-"""The views of raw plays that every job starts from. Each is a filter and a projection.
+"""The views of raw plays that every job starts from. None of them needs a shuffle.
 
 Columns that a step does not mention, such as the collector's ids, pass through.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.functions import dates, rules
+from playledger.functions.columns import all_of, computed_once
 
 # A track and an album are identified by name: plays carry no catalogue ids.
 TRACK = ("artist_name", "track_name")
@@ -14,17 +16,17 @@ ALBUM = ("artist_name", "album_name")
 
 def without_headers(raw: DataFrame) -> DataFrame:
     """All raw records, however incomplete, but not the header lines among them."""
-    return raw.where(f"NOT {rules.IS_HEADER}")
+    return raw.where(~rules.is_header())
 
 
 def clean_plays(raw: DataFrame) -> DataFrame:
     """Listens only: no headers, no skips of 30 seconds or less. Adds ``bpm``."""
-    return raw.where(rules.IS_LISTEN).withColumn("bpm", rules.pseudo_bpm())
+    return raw.where(rules.is_listen()).withColumn("bpm", rules.pseudo_bpm())
 
 
 def as_facts(cleaned: DataFrame) -> DataFrame:
     """Cleaned plays that have a year, with the ``year`` and ``month`` they are filed under."""
-    dated = cleaned.where("end_year IS NOT NULL")
+    dated = with_known(cleaned, "end_year")
     return dated.withColumnsRenamed({"end_year": "year", "end_month": "month"})
 
 
@@ -35,12 +37,8 @@ def fact_plays(raw: DataFrame) -> DataFrame:
 
 def with_real_time(rows: DataFrame) -> DataFrame:
     """Rows whose ``end_time`` is a real, well-formed time. Adds ``ended_at`` and ``play_day``."""
-    return (
-        rows.where(dates.HAS_TIME_FORM)
-        .selectExpr("*", f"{dates.END_TIME_VALUE} AS ended_at")
-        .where("ended_at IS NOT NULL")
-        .selectExpr("*", "date(ended_at) AS play_day")
-    )
+    parsed = rows.withColumn("ended_at", computed_once(dates.parsed_end_time()))
+    return with_known(parsed, "ended_at").withColumn("play_day", F.to_date("ended_at"))
 
 
 def timed_plays(raw: DataFrame) -> DataFrame:
@@ -50,4 +48,4 @@ def timed_plays(raw: DataFrame) -> DataFrame:
 
 def with_known(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in which none of the columns is null. Unlike ``dropna`` this reaches the file scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return rows.where(all_of(F.isnotnull(column) for column in columns))

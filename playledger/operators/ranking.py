@@ -2,41 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import lookup
+from playledger.operators.joins import lookup
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: str, limit: int, rank: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
-    """The first ``limit`` rows of each group in SQL ``order``, numbered in column ``rank``.
+    """The first ``limit`` rows of each group in ``order``, numbered in the column ``rank``.
 
     Spark plans this as a partial ``WindowGroupLimit``: every task keeps only its own best rows of
     a group before the shuffle, so a hot group never gathers in one task.
     """
-    window = f"PARTITION BY {', '.join(group)} ORDER BY {order}"
-    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
-    return numbered.where(f"{rank} <= {limit}")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def most_frequent(value: str, count: str, among: str = "true") -> Column:
+def most_frequent(value: Column, count: str) -> Column:
     """Aggregate over pre-counted values: the non-null one counted most, the lowest on a tie."""
-    best = f"min(named_struct('fewer', -({count}), 'value', {value}))"
-    return F.expr(f"({best} FILTER (WHERE {value} IS NOT NULL AND {among})).value")
+    entry = F.struct((-F.col(count)).alias("fewer"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), entry))["value"]
+
+
+def rank_histogram(rows: DataFrame, value: str) -> DataFrame:
+    """Each level of ``value`` with its ``rank``: 1 plus the rows that have a higher value.
+
+    Only the levels are sorted, so there must be few of them: counts that add up to N have fewer
+    than sqrt(2N) levels, and percentages with two decimals at most 10,001.
+    """
+    at_least = F.sum("count").over(Window.orderBy(F.desc(value)))
+    return rows.groupBy(value).count().select(value, (at_least - F.col("count") + 1).alias("rank"))
 
 
 def with_descending_rank(rows: DataFrame, **ranked_by: str) -> DataFrame:
-    """Add a rank for each ``rank_column="value_column"``: 1 plus the rows with a higher value.
+    """Add a rank by :func:`rank_histogram` for each ``rank_column="value_column"``.
 
-    Only the histogram of a value is sorted, so the value must have few distinct levels: counts
-    that add up to N have fewer than sqrt(2N), percentages with two decimals at most 10,001.
     ``rows`` is read more than once.
     """
     ranked = rows
     for rank, value in ranked_by.items():
-        higher = f"sum(count) OVER (ORDER BY {value} DESC) - count"
-        levels = rows.groupBy(value).count().selectExpr(value, f"1 + {higher} AS {rank}")
+        levels = rank_histogram(rows, value).withColumnRenamed("rank", rank)
         ranked = lookup(ranked, levels, [value])
     return ranked.select(*rows.columns, *ranked_by)

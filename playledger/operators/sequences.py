@@ -1,102 +1,147 @@
 """``lag`` and running totals for groups that may be too large for one task.
 
-A window puts each group into a single task. Here the hot groups are first cut into consecutive
-slices of about equal size; windows run within slices, and one carried value per slice joins them
-up again. Without hot groups this is one plain window.
+A window puts each group into a single task. Here only the ordinary groups go through a plain
+window. The hot groups are cut into consecutive slices of about equal size; windows run within the
+slices, and one carried value per slice joins them up again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
 from playledger.operators.lineage import checkpoint
 from playledger.operators.skew import HotKeys
 
-_SLICE = "_slice"
-_UNCUT = -1
+_SLICE, _CARRIED = "_slice", "_carried"
+
+# A transformation that treats every group on its own, such as an aggregation within groups.
+GroupStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Sequences:
     """Rows in ascending ``order`` within groups. Rows that tie must be interchangeable."""
 
-    sliced: DataFrame
     hot: HotKeys
     order: tuple[str, ...]
+    whole: DataFrame
+    """The rows of the ordinary groups."""
+    sliced: DataFrame | None = None
+    """The rows of the hot groups, each with the number of its slice."""
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Sequences":
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
         """Arrange ``rows``. Finding the hot groups reads the group columns one more time."""
-        return cls._cut(rows, HotKeys.find(rows, group), order)
-
-    def regrouped(self, rows: DataFrame, order: Sequence[str]) -> "Sequences":
-        """Arrange rows derived from these sequences, reusing the hot groups already found."""
-        return self._cut(rows, self.hot, order)
+        return cls.split_by(HotKeys.find(rows, group), rows, order)
 
     @classmethod
-    def _cut(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "Sequences":
-        if hot:
-            # The input partition as the last sort key lets a slice end within a mass of copies.
-            # Range bounds come from a sample, so the checkpoint is needed to fix them for good.
-            slices = checkpoint(
-                rows.where(hot.condition)
-                .withColumn(_SLICE, F.spark_partition_id())
-                .repartitionByRange(hot.lanes, *hot.columns, *order, _SLICE)
-                .withColumn(_SLICE, F.spark_partition_id())
-            )
-            uncut = rows.where(f"NOT {hot.condition}").withColumn(_SLICE, F.lit(_UNCUT))
-            rows = uncut.unionByName(slices)
-        return cls(rows, hot, tuple(order))
+    def split_by(cls, hot: HotKeys, rows: DataFrame, order: Sequence[str]) -> Self:
+        """Arrange ``rows`` whose hot groups are already known."""
+        if not hot:
+            return cls(hot, tuple(order), rows)
+        return cls(hot, tuple(order), hot.other_rows(rows), _cut(hot.hot_rows(rows), hot, order))
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE) if self.hot else self.sliced
-
-    def with_previous(self, *columns: str) -> "Sequences":
+        """All rows, with the columns added so far."""
+        return self.apply(lambda rows: rows)
+
+    def apply(self, step: GroupStep) -> DataFrame:
+        """The result of ``step``. Ordinary groups are already in place and need no new shuffle."""
+        if self.sliced is None:
+            return step(self.whole)
+        return step(self.whole).unionByName(step(self.sliced.drop(_SLICE)))
+
+    def derive(self, step: GroupStep, order: Sequence[str]) -> Self:
+        """The result of ``step`` as sequences of the same groups, in a new order."""
+        derived = replace(self, order=tuple(order), whole=step(self.whole))
+        if self.sliced is None:
+            return derived
+        return replace(derived, sliced=_cut(step(self.sliced.drop(_SLICE)), self.hot, order))
+
+    def with_previous(self, *columns: str) -> Self:
         """Add ``previous``, a struct of these columns in the row before; null for the first row."""
-        value = f"struct({', '.join(columns)})"
-        rows = self.sliced.selectExpr("*", f"lag({value}) OVER ({self._window}) AS previous")
-        if self.hot:
-            last = f"max_by({value}, struct({', '.join(self.order)}))"
-            rows = self._carry(rows, "previous", last, "last", "ifnull(previous, _carried)")
-        return replace(self, sliced=rows)
-
-    def with_running_total(self, name: str, amount: str) -> "Sequences":
+        value = F.struct(*columns)
+        return self._with_column(
+            "previous",
+            within_slice=F.lag(value),
+            slice_summary=F.max_by(value, F.struct(*self.order)),
+            across_slices=F.last,
+            corrected=F.coalesce("previous", _CARRIED),
+        )
+
+    def with_running_total(self, name: str, amount: Column) -> Self:
         """Add the sum of ``amount`` up to each row, including the row and those tied with it."""
-        rows = self.sliced.selectExpr("*", f"sum({amount}) OVER ({self._window}) AS {name}")
-        if self.hot:
-            rows = self._carry(rows, name, f"sum({amount})", "sum", f"{name} + ifnull(_carried, 0)")
-        return replace(self, sliced=rows)
+        return self._with_column(
+            name,
+            within_slice=F.sum(amount),
+            slice_summary=F.sum(amount),
+            across_slices=F.sum,
+            corrected=F.col(name) + or_zero(_CARRIED),
+        )
 
-    def with_position(self, name: str) -> "Sequences":
+    def with_position(self, name: str) -> Self:
         """Add each row's number in its group, from 1. The order must be free of ties."""
-        return self.with_running_total(name, "1")
-
-    @property
-    def _window(self) -> str:
-        unit = [*self.hot.columns, _SLICE] if self.hot else self.hot.columns
-        return f"PARTITION BY {', '.join(unit)} ORDER BY {', '.join(self.order)}"
-
-    def _carry(
-        self, rows: DataFrame, name: str, per_slice: str, over_slices: str, corrected: str
-    ) -> DataFrame:
-        """Correct column ``name`` by ``_carried``, which sums up a group's earlier slices."""
-        group = ", ".join(self.hot.columns)
+        return self.with_running_total(name, F.lit(1))
+
+    def with_stretch_number(self, name: str, continues: Column) -> Self:
+        """Number stretches of rows from 1; a new one opens wherever ``continues`` is not true."""
+        return self.with_running_total(name, F.when(continues, 0).otherwise(1))
+
+    def _with_column(
+        self,
+        name: str,
+        within_slice: Column,
+        slice_summary: Column,
+        across_slices: Callable[[str], Column],
+        corrected: Column,
+    ) -> Self:
+        """Add a window function as column ``name``, and correct it where groups were cut.
+
+        ``slice_summary`` reduces a slice to one value, ``across_slices`` reduces the values of a
+        group's earlier slices to the carried one, and ``corrected`` applies that to the column.
+        """
+        whole = self.whole.withColumn(name, within_slice.over(self._window()))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+
+        group = self.hot.columns
         # Structs compare equal on null fields, so a null group is stitched like any other.
-        unit = f"struct({group}, {_SLICE}) AS _unit"
-        earlier = (
-            f"PARTITION BY {group} ORDER BY {_SLICE} "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        )
+        unit = F.struct(*group, _SLICE).alias("_unit")
+        earlier = Window.partitionBy(*group).orderBy(_SLICE)
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.sliced.where(f"{_SLICE} != {_UNCUT}")
-            .groupBy(*self.hot.columns, _SLICE)
-            .agg(F.expr(f"{per_slice} AS _summary"))
-            .selectExpr(unit, f"{over_slices}(_summary) OVER ({earlier}) AS _carried")
+            self.sliced.groupBy(*group, _SLICE)
+            .agg(slice_summary.alias("_summary"))
+            .select(unit, across_slices("_summary").over(earlier).alias(_CARRIED))
         )
         # At most one row per slice plus one per hot key: bounded by the shuffle's task count.
-        stitched = rows.selectExpr("*", unit).join(F.broadcast(carried), "_unit", "left")
-        return stitched.withColumn(name, F.expr(corrected)).drop("_unit", "_carried")
+        sliced = (
+            self.sliced.select("*", within_slice.over(self._window(_SLICE)).alias(name), unit)
+            .join(F.broadcast(carried), "_unit", "left")
+            .withColumn(name, corrected)
+            .drop("_unit", _CARRIED)
+        )
+        return replace(self, whole=whole, sliced=sliced)
+
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.hot.columns, *within).orderBy(*self.order)
+
+
+def _cut(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number the rows of hot groups by slice.
+
+    Range partitioning reads its input twice, hence the first checkpoint. Its bounds come from a
+    sample, so the second is needed to fix them for good. The input partition as the last sort key
+    lets a slice end within a mass of copies.
+    """
+    return checkpoint(
+        checkpoint(rows)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionByRange(hot.lanes, *hot.columns, *order, _SLICE)
+        .withColumn(_SLICE, F.spark_partition_id())
+    )

@@ -1,25 +1,28 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Finding the keys that are too frequent for one task, and salting joins on them.
 
 Spark's adaptive skew handling applies only where both sides of a join come straight from a
-shuffle, which is not so when one side is an aggregate on the join key. These joins do not depend
-on it.
+shuffle, which is not so when one side is an aggregate on the join key, and never to windows.
 """
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
+from playledger.functions.columns import or_zero
 from playledger.operators.lineage import checkpoint_measuring
+from playledger.operators.totals import overall
 
 # A key with no more rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.playledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-_LANE = "_lane"
+# Lanes are hashed to tasks, so they must be well below a task's size for the tasks to even out.
+_LANES_PER_TASK = 8
+
+_KEY, _LANES, _LANE = "_key", "_lanes", "_lane"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,62 +32,59 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of some key columns that are too frequent for one task.
+    """The values of some key columns that fill over half of an average task; false if none does.
+
+    Each gets lanes in proportion to its rows. There are fewer than two hot keys and ten lanes per
+    shuffle partition however large the data is, which is why ``keys`` may be broadcast.
 
-    They are held as hashes, which covers nulls and keys of any length. An ordinary key that shares
+    Keys are held as hashes, which covers nulls and keys of any length. An ordinary key that shares
     a hash is merely split without need.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    keys: DataFrame
     lanes: int
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Count rows per key and keep the keys that fill over half of an average task.
-
-        There are fewer than two such keys per shuffle partition, however large the data is.
-        """
+    def find(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """Count the rows per key, reading no other columns, and keep the hot keys."""
         spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
         least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        sizes = rows.groupBy(F.expr(f"xxhash64({', '.join(columns)}) AS key")).count()
-        # All small keys are folded into one row, so that a single pass also gives the total.
-        folded = sizes.groupBy(F.expr(f"IF(count > {least_rows}, key, NULL) AS key")).agg(
-            F.expr("sum(count) AS size")
+        sizes = rows.groupBy(F.xxhash64(*columns).alias(_KEY)).count()
+        tasks_filled = F.col("count") / overall(sizes, F.sum("count") / shuffle_partitions(spark))
+        hot = sizes.where((F.col("count") > least_rows) & (tasks_filled > 0.5))
+        keys, measured = checkpoint_measuring(
+            hot.select(_KEY, F.ceil(tasks_filled * _LANES_PER_TASK).alias(_LANES)),
+            lanes=or_zero(F.sum(_LANES)),
         )
-        large, measured = checkpoint_measuring(folded, total="sum(size)", keys="count(key)")
-        hashes = ()
-        if measured["keys"]:
-            hot = large.where(f"key IS NOT NULL AND size > {measured['total'] // (2 * partitions)}")
-            hashes = tuple(row.key for row in hot.collect())
-        return cls(tuple(columns), hashes, lanes=4 * partitions)
+        return cls(tuple(columns), keys, measured["lanes"])
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def condition(self) -> str:
-        """SQL that is true for the rows of hot keys."""
-        if not self:
-            return "false"
-        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hashes))})"
+        return self.lanes > 0
 
     @property
     def join_columns(self) -> list[str]:
-        """The columns on which spread rows meet their replicated partners."""
+        """The columns on which spread rows meet their repeated partners."""
         return [*self.columns, _LANE] if self else list(self.columns)
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._matched(rows, "semi")
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that have no hot key."""
+        return self._matched(rows, "anti")
+
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of hot keys out over lanes.
+        """Deal the rows of hot keys out over their lanes, ready for :meth:`join`.
 
         The lane follows from a row's content and input partition, never from chance or row order,
         so that a recomputed task deals its rows the same way, and even exact copies are spread.
         """
         if not self:
             return rows
-        lane = f"int(pmod(xxhash64(spark_partition_id(), *), {self.lanes}))"
-        return rows.selectExpr("*", f"IF({self.condition}, {lane}, 0) AS {_LANE}")
+        lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _LANES)
+        return self._matched(rows, "left").select(*rows.columns, or_zero(lane).alias(_LANE))
 
     def join(self, spread_rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
         """Join spread rows to ``partners``, repeating the partners of hot keys in every lane."""
@@ -93,96 +93,9 @@ class HotKeys:
         for column in self.columns:
             if spread_rows.schema[column].dataType != partners.schema[column].dataType:
                 raise TypeError(f"{column} must have the same type on both sides of the join")
-        last_lane = f"IF({self.condition}, {self.lanes - 1}, 0)"
-        repeated = partners.selectExpr("*", f"explode(sequence(0, {last_lane})) AS {_LANE}")
+        every_lane = F.explode(F.sequence(F.lit(0), or_zero(F.col(_LANES) - 1))).alias(_LANE)
+        repeated = self._matched(partners, "left").select(*partners.columns, every_lane)
         return spread_rows.join(repeated, self.join_columns, how).drop(_LANE)
 
-
-@dataclass(frozen=True)
-class LookupTable:
-    """A table with one row per key, computed once and measured, for other rows to be matched to."""
-
-    rows: DataFrame
-    row_count: int
-    size_bytes: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "LookupTable":
-        """Compute and measure ``rows``."""
-        stored, measured = checkpoint_measuring(
-            rows, row_count="count(*)", size_bytes=f"ifnull(sum({_row_bytes(rows.schema)}), 0)"
-        )
-        return cls(stored, **measured)
-
-    def renamed(self, **names: str) -> "LookupTable":
-        """The same table with columns renamed, given as ``old="new"``."""
-        return replace(self, rows=self.rows.withColumnsRenamed(names))
-
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-        """Match ``rows`` to the table in an inner, left, semi or anti join.
-
-        The table is broadcast only if its measured size is within the session's limit. Otherwise
-        both sides are shuffled with the hot keys of ``rows`` salted; finding those keys reads the
-        key columns of ``rows`` one more time.
-        """
-        if self.row_count == 0 or self.size_bytes <= _broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(self.rows), list(on), how)
-        hot = HotKeys.find(rows, on)
-        return hot.join(hot.spread(rows), self.rows.hint("merge"), how)
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Match possibly skewed ``rows`` to a ``table`` of any size that has one row per key."""
-    return LookupTable.of(table).join_to(rows, on, how)
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 2_000) -> DataFrame:
-    """An inner join for keys that are frequent on both sides.
-
-    Such a key's rows are cut into tiles of about ``tile_rows`` rows a side, and each tile is a
-    join key of its own, so that the work of one key is shared by many tasks. Both sides are read
-    twice and must not hold exact copies.
-    """
-    sides = left.selectExpr(on, "true AS is_left").union(right.selectExpr(on, "false"))
-    grids = LookupTable.of(
-        sides.groupBy(on)
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS _down"),
-            F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS _across"),
-        )
-        .where("_down * _across > 1")
-    )
-    if grids.row_count == 0:
-        return left.join(right, on)
-
-    def in_tiles(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        return grids.join_to(rows, [on]).selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64(*), ifnull({own_axis}, 1)) AS {own_axis}",
-            f"explode(sequence(0L, ifnull({other_axis}, 1) - 1)) AS {other_axis}",
-        )
-
-    tile = [on, "_down", "_across"]
-    # A fixed task count: few input bytes can mean much work here, so tasks must not be merged.
-    tasks = shuffle_partitions(left.sparkSession)
-    left_tiles = in_tiles(left, "_down", "_across").repartition(tasks, *tile)
-    right_tiles = in_tiles(right, "_across", "_down").repartition(tasks, *tile)
-    return left_tiles.join(right_tiles, tile).drop("_down", "_across")
-
-
-def _row_bytes(schema: StructType) -> str:
-    """SQL for a generous estimate of a row's size in memory."""
-    terms = [f"{16 * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"ifnull(octet_length({field.name}), 0)")
-        elif isinstance(field.dataType, (ArrayType, StructType)):
-            terms.append(f"ifnull(4L * octet_length(string({field.name})), 0)")
-    return " + ".join(terms)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.keys), F.xxhash64(*self.columns) == F.col(_KEY), how)

@@ -12,8 +12,8 @@ ALBUM_TRACK_KEY = ("release_year", "album_type", "album_name", "track_name")
 def hourly_totals(facts: DataFrame) -> DataFrame:
     """Plays and milliseconds per hour as the export labels it. Totals of parts can be added up."""
     return facts.groupBy(
-        F.expr("year AS end_year"),
-        F.expr("month AS end_month"),
+        F.col("year").alias("end_year"),
+        F.col("month").alias("end_month"),
         dates.written_day_of_month().alias("end_date"),
         "end_day",
         "end_hour_utc",
@@ -43,13 +43,14 @@ def hourly_summary(facts: DataFrame) -> DataFrame:
 
 def album_summary(facts: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS) -> DataFrame:
     """The rows of ``dim_albums``: plays, listening time and completion per track on an album."""
+    ms, plays = F.sum("played_ms"), F.count("*")
     return facts.groupBy(*ALBUM_TRACK_KEY).agg(
         rules.pseudo_bpm().alias("bpm"),
-        F.count("*").alias("number_of_streams"),
-        ratios.minutes("sum(played_ms)").alias("total_time_played"),
-        ratios.hours("sum(played_ms)").alias("total_time_played_h"),
-        F.expr("sum(played_ms) / count(*) AS average_ms_played"),
-        ratios.minutes("sum(played_ms)", "count(*)").alias("average_ms_played_min"),
+        plays.alias("number_of_streams"),
+        ratios.minutes(ms).alias("total_time_played"),
+        ratios.hours(ms).alias("total_time_played_h"),
+        (ms / plays).alias("average_ms_played"),
+        ratios.minutes(ms, plays).alias("average_ms_played_min"),
         F.lit(rules.DISPLAYED_SONG_LENGTH).alias("song_length_min"),
         rules.mean_completion(track_length_ms).alias("avg_percent_song_played"),
     )

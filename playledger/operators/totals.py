@@ -1,14 +1,25 @@
-"""Putting a table-wide figure beside every row, without a cross join or a single-task window."""
+"""Table-wide figures, without a cross join or a single-task window."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def with_overall(rows: DataFrame, source: DataFrame | None = None, **aggregates: str) -> DataFrame:
-    """Add SQL aggregates over all of ``source``, by default over ``rows``, as constant columns.
 
-    They become scalar subqueries, so a source that is costly to compute should be checkpointed.
+def overall(source: DataFrame, aggregate: Column) -> Column:
+    """An aggregate over all of ``source``, as a constant for use in any other DataFrame.
+
+    It is a scalar subquery. Spark shares a shuffle between the subquery and the main query only if
+    both need the same columns of it; otherwise checkpoint a ``source`` that is costly to compute.
     """
-    source = rows if source is None else source
-    return rows.withColumns(
-        {name: source.selectExpr(aggregate).scalar() for name, aggregate in aggregates.items()}
+    return source.agg(aggregate).scalar()
+
+
+def row_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each named ``dataset``, all counted in one query."""
+    counts = (
+        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+        for name, rows in datasets.items()
     )
+    return reduce(DataFrame.union, counts)

@@ -2,14 +2,21 @@
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import ratios, rules
+from playledger.functions.columns import or_zero
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 
+RAW, CLEANED = "raw", "cleaned"
+
+# How many steps each layer lies from the raw input. A layer is made from the one a step before it.
+_DEPTHS = {RAW: 0, CLEANED: 1, FACT: 2, TIME_COUNTS: 3, ALBUM_SUMMARY: 3}
+
 
 class AuditError(RuntimeError):
     """Two layers that should hold the same plays do not."""
@@ -23,9 +30,10 @@ class Audit:
     failures: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, name: str) -> "Audit":
-        """Evaluate a report that has a boolean column ``ok``; ``name`` is SQL naming a row."""
-        rows, measured = checkpoint_measuring(rows, failures=f"collect_set(IF(ok, NULL, {name}))")
+    def of(cls, rows: DataFrame, name: Column) -> Self:
+        """Evaluate a report that has one row per month or layer and a boolean column ``ok``."""
+        failed = F.collect_set(F.when(~F.col("ok"), name))
+        rows, measured = checkpoint_measuring(rows, failures=failed)
         return cls(rows, tuple(sorted(measured["failures"])))
 
     @property
@@ -46,23 +54,25 @@ def reconcile_months(facts: DataFrame, time_counts: DataFrame) -> Audit:
     The sides are stacked and summed rather than joined. So a month that one side lacks shows with
     zeros, a null month meets a null month, and no fact row is shuffled.
     """
-    totals = ("detail_streams", "detail_ms", "snapshot_streams", "snapshot_ms")
-    detail = facts.selectExpr("year", "month", "1L", "played_ms", "0L", "0L")
-    snapshot = time_counts.selectExpr(
-        "end_year", "end_month", "0L", "0L", "number_of_streams", "total_time_played_ms"
+    detail = facts.select(
+        "year", "month", F.lit(1).alias("detail_streams"), F.col("played_ms").alias("detail_ms")
     )
+    snapshot = time_counts.select(
+        F.col("end_year").alias("year"),
+        F.col("end_month").alias("month"),
+        F.col("number_of_streams").alias("snapshot_streams"),
+        F.col("total_time_played_ms").alias("snapshot_ms"),
+    )
+    totals = ("detail_streams", "detail_ms", "snapshot_streams", "snapshot_ms")
+    same_count = F.col("detail_streams") == F.col("snapshot_streams")
     months = (
-        detail.union(snapshot)
-        .toDF("year", "month", *totals)
+        detail.unionByName(snapshot, allowMissingColumns=True)
         .groupBy("year", "month")
-        .agg(*(F.sum(total).alias(total) for total in totals))
-        .selectExpr(
-            "*",
-            "detail_ms - snapshot_ms AS difference_ms",
-            "detail_ms <=> snapshot_ms AND detail_streams <=> snapshot_streams AS ok",
-        )
+        .agg(*(or_zero(F.sum(total)).alias(total) for total in totals))
+        .withColumn("difference_ms", F.col("detail_ms") - F.col("snapshot_ms"))
+        .withColumn("ok", same_count & (F.col("difference_ms") == 0))
     )
-    return Audit.of(months, "format_string('%d-%02d', year, month)")
+    return Audit.of(months, F.format_string("%d-%02d", "year", "month"))
 
 
 def reconcile_warehouse(warehouse: Warehouse) -> Audit:
@@ -75,7 +85,7 @@ def minutes_report(months: DataFrame) -> DataFrame:
     return months.select(
         "year",
         "month",
-        F.expr("detail_streams AS fact_rows"),
+        F.col("detail_streams").alias("fact_rows"),
         ratios.minutes("detail_ms").alias("detail_calculated_minutes"),
         ratios.minutes("snapshot_ms").alias("snapshot_recorded_minutes"),
     )
@@ -83,23 +93,21 @@ def minutes_report(months: DataFrame) -> DataFrame:
 
 def matched_minutes(months: DataFrame) -> DataFrame:
     """Both sides in minutes for the known months that both layers hold, in calendar order."""
-    matched = months.where("month IS NOT NULL AND detail_streams > 0 AND snapshot_streams > 0")
+    on_both_sides = (F.col("detail_streams") > 0) & (F.col("snapshot_streams") > 0)
+    matched = months.where(F.isnotnull("month") & on_both_sides)
     return minutes_report(matched).drop("fact_rows").orderBy("year", "month")
 
 
 def count_layers(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The plays that each stored layer covers, and how many of them the next layer is owed."""
-    return reduce(
-        DataFrame.union,
-        [
-            _layer(cleaned, "cleaned", "raw", "count(*)", "count(end_year)"),
-            _layer(warehouse.read(FACT), FACT, "cleaned", "count(*)", "count(*)"),
-            *(
-                _layer(warehouse.read(name), name, FACT, "ifnull(sum(number_of_streams), 0)", "0")
-                for name in (TIME_COUNTS, ALBUM_SUMMARY)
-            ),
-        ],
-    )
+    """The plays that each stored layer covers, and how many of them the next layer is ``owed``."""
+    summarised = or_zero(F.sum("number_of_streams"))
+    layers = [
+        _layer(CLEANED, cleaned, F.count("*"), owed=F.count("end_year")),
+        _layer(FACT, warehouse.read(FACT), F.count("*"), owed=F.count("*")),
+        _layer(TIME_COUNTS, warehouse.read(TIME_COUNTS), summarised, owed=F.lit(0)),
+        _layer(ALBUM_SUMMARY, warehouse.read(ALBUM_SUMMARY), summarised, owed=F.lit(0)),
+    ]
+    return reduce(DataFrame.unionByName, layers)
 
 
 def audit_layers(cleaned: DataFrame, warehouse: Warehouse, raw: DataFrame | None = None) -> Audit:
@@ -109,19 +117,24 @@ def audit_layers(cleaned: DataFrame, warehouse: Warehouse, raw: DataFrame | None
     """
     layers = count_layers(cleaned, warehouse)
     if raw is not None:
-        layers = _layer(raw, "raw", "", "count(*)", f"count_if({rules.IS_LISTEN})").union(layers)
+        listens = F.count_if(rules.is_listen())
+        layers = layers.unionByName(_layer(RAW, raw, F.count("*"), owed=listens))
     # The window spans one row per layer, five at most.
-    by_name = "map_from_entries(collect_list(struct(layer, struct(play_count, owed))) OVER ())"
-    report = layers.selectExpr("*", f"{by_name}[source] AS upstream").selectExpr(
+    source = Window.orderBy("depth").rangeBetween(-1, -1)
+    plays = F.col("play_count")
+    report = layers.select(
         "layer",
-        "play_count",
-        "ifnull(upstream.play_count - play_count, 0) AS removed",
-        "upstream IS NULL OR upstream.owed = play_count AS ok",
+        plays,
+        or_zero(F.max(plays).over(source) - plays).alias("removed"),
+        (F.coalesce(F.max("owed").over(source), plays) == plays).alias("ok"),
     )
-    return Audit.of(report, "layer")
+    return Audit.of(report, F.col("layer"))
 
 
-def _layer(rows: DataFrame, name: str, source: str, plays: str, owed: str) -> DataFrame:
-    return rows.selectExpr(
-        f"'{name}' AS layer", f"'{source}' AS source", f"{plays} AS play_count", f"{owed} AS owed"
+def _layer(name: str, rows: DataFrame, plays: Column, owed: Column) -> DataFrame:
+    return rows.agg(
+        F.lit(name).alias("layer"),
+        F.lit(_DEPTHS[name]).alias("depth"),
+        plays.alias("play_count"),
+        owed.alias("owed"),
     )

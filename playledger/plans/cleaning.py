@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger import schemas
 from playledger.operators.plays import clean_plays
 from playledger.sources.exports import Dialect, read_exports, write_plain_text
+from playledger.sources.files import require_outside
 from playledger.sources.stored import StoredTable
 
 
@@ -17,6 +18,7 @@ def clean_exports(
     spark: SparkSession, raw_path: str, output_path: str, dialect: Dialect = Dialect.QUOTED
 ) -> DataFrame:
     """Clean raw exports into a Parquet folder, replacing earlier output; returns what is stored."""
+    require_outside(spark, raw_path, output_path)
     cleaned = cleaned_table(spark, output_path)
     cleaned.replace(clean_plays(read_exports(spark, raw_path, dialect)))
     return cleaned.read()
@@ -28,5 +30,6 @@ def clean_exports_as_text(spark: SparkSession, raw_path: str, output_path: str)
     Lines are split at every comma, so no value holds one and the text reads back unchanged. The
     output has no header, and no line is skipped on reading it.
     """
+    require_outside(spark, raw_path, output_path)
     write_plain_text(clean_plays(read_exports(spark, raw_path, Dialect.PLAIN)), output_path)
     return read_exports(spark, output_path, Dialect.PLAIN, schemas.CLEANED)

@@ -3,6 +3,7 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.operators import plays, summaries
@@ -13,7 +14,7 @@ from playledger.plans.workflow import Workflow, WorkflowHalted
 from playledger.reports import trends
 from playledger.sources.exports import land_lines
 from playledger.sources.files import fresh_folder
-from playledger.sources.tables import read_table
+from playledger.sources.tables import read_fact_plays, read_table
 
 
 def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +43,13 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly summary as a table and read it back."""
-    summary = summaries.hourly_summary(plays.as_facts(_cleaned(spark, data_dir)))
+    summary = summaries.hourly_summary(read_fact_plays(spark, data_dir))
     return _stored_as(TIME_COUNTS, summary)
 
 
 def dim_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the album summary as a table and read it back."""
-    summary = summaries.album_summary(plays.as_facts(_cleaned(spark, data_dir)))
+    summary = summaries.album_summary(read_fact_plays(spark, data_dir))
     return _stored_as(ALBUM_SUMMARY, summary)
 
 
@@ -64,12 +65,12 @@ def rebuild_on_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     warehouse.build(_cleaned(spark, data_dir))
     warehouse.build(_cleaned(spark, data_dir, "new_plays"))
-    return audit.reconcile_warehouse(warehouse).rows.selectExpr(
+    return audit.reconcile_warehouse(warehouse).rows.select(
         "year",
         "month",
-        "detail_streams AS fact_rows",
-        "detail_ms AS total_played_ms",
-        "snapshot_streams AS summary_streams",
+        F.col("detail_streams").alias("fact_rows"),
+        F.col("detail_ms").alias("total_played_ms"),
+        F.col("snapshot_streams").alias("summary_streams"),
     )
 
 
@@ -92,8 +93,8 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which months the hourly summary has gone stale once the next delivery is loaded."""
-    earlier = plays.as_facts(_cleaned(spark, data_dir))
-    grown = earlier.union(plays.as_facts(_cleaned(spark, data_dir, "new_plays")))
+    earlier = read_fact_plays(spark, data_dir)
+    grown = earlier.unionByName(read_fact_plays(spark, data_dir, "new_plays"))
     return audit.reconcile_months(grown, summaries.hourly_summary(earlier)).rows
 
 

@@ -1,9 +1,11 @@
 """The reporting job: reconcile the warehouse, then publish the data behind the eight charts."""
 
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from playledger.operators.totals import row_counts
 from playledger.plans import audit
 from playledger.plans.concurrency import run_together
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, Warehouse
@@ -28,12 +30,15 @@ def chart_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def write_chart_datasets(warehouse: Warehouse, folder: str) -> dict[str, StoredTable]:
-    """Write each chart dataset to a subfolder of its name, replacing earlier output."""
-    datasets = chart_datasets(warehouse)
-    tables = {name: _dataset_table(folder, name, rows) for name, rows in datasets.items()}
-    writes = [partial(tables[name].replace, rows) for name, rows in datasets.items()]
-    run_together(warehouse.spark, writes)
+def write_datasets(
+    spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str
+) -> dict[str, StoredTable]:
+    """Write each dataset to a subfolder of its name, replacing earlier output."""
+    tables = {
+        name: StoredTable(spark, f"{folder}/{name}", rows.schema.toNullable())
+        for name, rows in datasets.items()
+    }
+    run_together(spark, [partial(tables[name].replace, rows) for name, rows in datasets.items()])
     return tables
 
 
@@ -44,15 +49,6 @@ def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
     :class:`~playledger.plans.audit.AuditError` and writes nothing.
     """
     report = audit.matched_minutes(audit.reconcile_warehouse(warehouse).require_pass())
-    report_table = _dataset_table(folder, RECONCILIATION, report)
-    report_table.replace(report)
-    tables = {RECONCILIATION: report_table, **write_chart_datasets(warehouse, folder)}
-    counts = (
-        table.read().selectExpr(f"'{name}' AS dataset", "count(*) AS row_count")
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.union, counts)
-
-
-def _dataset_table(folder: str, name: str, rows: DataFrame) -> StoredTable:
-    return StoredTable(rows.sparkSession, f"{folder}/{name}", rows.schema.toNullable())
+    datasets = {RECONCILIATION: report, **chart_datasets(warehouse)}
+    tables = write_datasets(warehouse.spark, datasets, folder)
+    return row_counts({name: table.read() for name, table in tables.items()})

@@ -2,12 +2,14 @@
 
 import re
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import schemas
 from playledger.operators.plays import as_facts
 from playledger.operators.summaries import album_summary, hourly_summary
+from playledger.operators.totals import row_counts
 from playledger.plans.concurrency import run_together
 from playledger.sources.files import fresh_folder
 from playledger.sources.stored import StoredTable
@@ -40,7 +42,7 @@ class Warehouse:
             raise ValueError(f"not a valid namespace: {self.namespace!r}")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, named: bool = False) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, named: bool = False) -> Self:
         """An empty warehouse in the shared folder; if ``named``, with a namespace of its own."""
         root = fresh_folder(spark, "warehouse")
         return cls(spark, root, root.rpartition("/")[2].replace("-", "_") if named else None)
@@ -81,13 +83,8 @@ class Warehouse:
 
     def summary_row_counts(self) -> DataFrame:
         """The number of stored rows in each summary."""
-        albums, hours = (
-            self.read(name).selectExpr(
-                f"'{name}' AS table_verification", "count(*) AS total_records"
-            )
-            for name in (ALBUM_SUMMARY, TIME_COUNTS)
-        )
-        return albums.union(hours)
+        summaries = {name: self.read(name) for name in (ALBUM_SUMMARY, TIME_COUNTS)}
+        return row_counts(summaries).toDF("table_verification", "total_records")
 
     def attach(self) -> None:
         """Point the namespace at the tables already stored under ``root``, as after a restart."""

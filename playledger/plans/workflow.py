@@ -5,17 +5,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.plans import audit
 from playledger.plans.cleaning import clean_exports, cleaned_table
-from playledger.plans.reporting import write_chart_datasets
+from playledger.plans.reporting import chart_datasets, write_datasets
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 from playledger.schemas import DOUBLE, INT, LONG, schema_of
 from playledger.sources import files
 from playledger.sources.exports import Dialect
 from playledger.sources.stored import StoredTable
 
-STAGES = ("cleaned", FACT, TIME_COUNTS, ALBUM_SUMMARY, "audit", "charts")
+AUDIT, CHARTS = "audit", "charts"
+
+# The stages in the order in which they run, each named after what it writes.
+STAGES = (audit.CLEANED, FACT, TIME_COUNTS, ALBUM_SUMMARY, AUDIT, CHARTS)
 
 _AUDIT_REPORT = schema_of(
     year=INT,
@@ -57,6 +61,11 @@ class Workflow:
         """Each month's plays and minutes, as of the last audit that passed."""
         return StoredTable(self.spark, f"{self.output_root}/audit", _AUDIT_REPORT)
 
+    @property
+    def charts_folder(self) -> str:
+        """Where the eight chart datasets go, each in a subfolder of its name."""
+        return f"{self.output_root}/charts"
+
     def run(self, resume: bool = False, halt_after: str | None = None) -> DataFrame:
         """Run the stages in order, stopping at the first error, and return the audit report.
 
@@ -67,12 +76,15 @@ class Workflow:
         """
         if halt_after is not None and halt_after not in STAGES:
             raise ValueError(f"unknown stage {halt_after!r}; the stages are {', '.join(STAGES)}")
+        for output in (self.warehouse.root, self.audit_report.path, self.charts_folder):
+            files.require_outside(self.spark, self.raw_path, output)
         journal = self._open_journal(resume)
         self.warehouse.attach()
-        for stage, action in zip(STAGES, self._actions(), strict=True):
+        actions = self._actions()
+        for stage in STAGES:
             if stage not in journal["finished"]:
                 log.info("run %d: starting stage %s", journal["run"], stage)
-                action()
+                actions[stage]()
                 journal["finished"][stage] = journal["run"]
                 files.write_record(self.spark, self._journal_path, journal)
             if stage == halt_after:
@@ -86,26 +98,35 @@ class Workflow:
 
     def layer_status(self) -> DataFrame:
         """The plays that each stored layer covers, and the run that wrote it."""
-        runs = ", ".join(f"'{stage}', {run}" for stage, run in self.finished_stages().items())
+        finished = self.finished_stages()
+        runs = F.map_from_arrays(F.lit(list(finished)), F.lit(list(finished.values())))
         layers = audit.count_layers(self.cleaned.read(), self.warehouse)
-        return layers.selectExpr("layer", "play_count", f"map({runs})[layer] AS written_in_run")
-
-    def _actions(self) -> tuple[Callable[[], object], ...]:
-        """What each of the ``STAGES`` does."""
-        return (
-            lambda: clean_exports(self.spark, self.raw_path, self.cleaned.path, self.dialect),
-            lambda: self.warehouse.load_facts(self.cleaned.read()),
-            self.warehouse.summarise_hours,
-            self.warehouse.summarise_albums,
-            self._audit,
-            lambda: write_chart_datasets(self.warehouse, f"{self.output_root}/charts"),
-        )
+        return layers.select("layer", "play_count", runs[F.col("layer")].alias("written_in_run"))
+
+    def _actions(self) -> dict[str, Callable[[], None]]:
+        return {
+            audit.CLEANED: self._clean,
+            FACT: self._load_facts,
+            TIME_COUNTS: self.warehouse.summarise_hours,
+            ALBUM_SUMMARY: self.warehouse.summarise_albums,
+            AUDIT: self._audit,
+            CHARTS: self._write_charts,
+        }
+
+    def _clean(self) -> None:
+        clean_exports(self.spark, self.raw_path, self.cleaned.path, self.dialect)
+
+    def _load_facts(self) -> None:
+        self.warehouse.load_facts(self.cleaned.read())
 
     def _audit(self) -> None:
         months = audit.reconcile_warehouse(self.warehouse).require_pass()
         audit.audit_layers(self.cleaned.read(), self.warehouse).require_pass()
         self.audit_report.replace(audit.minutes_report(months))
 
+    def _write_charts(self) -> None:
+        write_datasets(self.spark, chart_datasets(self.warehouse), self.charts_folder)
+
     def _open_journal(self, resume: bool) -> dict:
         """Start a new run's journal. It is stored first, so an earlier success cannot linger."""
         source = {"path": self.raw_path, "dialect": self.dialect.value}

@@ -5,38 +5,40 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions import rules
+from playledger.functions.columns import any_of, computed_once
 from playledger.schemas import LONG, TEXT, schema_of
-from playledger.sources.exports import field_count, parse_line, parse_lines
+from playledger.sources.exports import field_count, is_plainly_sound, parse_line, parse_lines
 from playledger.sources.stored import StoredTable
 
 QUARANTINE = schema_of(file_id=LONG, line_no=LONG, reason=TEXT, line_text=TEXT)
 
+LINE_CLASSES = ("empty", "header", "unusable", "short", "kept")
+
 _EXPORT_AS_TEXT = schema_of(**dict.fromkeys(schemas.EXPORT.names, TEXT))
+_INTEGER_FIELDS = [field.name for field in schemas.EXPORT if field.dataType != TEXT]
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit the export schema, each with the first reason that applies.
 
-    Empty lines, headers and short plays are not malformed.
+    Empty lines, headers and short plays are not malformed. One pattern match clears most lines;
+    only the rest are parsed, both typed and as text, to see which values the types lose.
     """
-    unreadable = " OR ".join(
-        f"written.{field.name} IS NOT NULL AND typed.{field.name} IS NULL"
-        for field in schemas.EXPORT
-        if field.dataType != TEXT
+    suspects = lines.where((F.col("line_text") != "") & ~is_plainly_sound("line_text"))
+    parsed = parse_lines(suspects).withColumns(
+        {"fields": field_count("line_text"), "written": parse_line("line_text", _EXPORT_AS_TEXT)}
+    )
+    unreadable = any_of(F.isnull(name) & F.isnotnull(f"written.{name}") for name in _INTEGER_FIELDS)
+    reason = (
+        F.when(F.col("fields") < len(schemas.EXPORT), "too_few_fields")
+        .when(F.col("fields") > len(schemas.EXPORT), "too_many_fields")
+        .when(unreadable, "bad_integer")
     )
-    reasons = f"""CASE WHEN typed.end_time = '{rules.HEADER_MARK}' THEN NULL
-                       WHEN fields < {len(schemas.EXPORT)} THEN array('too_few_fields')
-                       WHEN fields > {len(schemas.EXPORT)} THEN array('too_many_fields')
-                       WHEN {unreadable} THEN array('bad_integer') END"""
-    parsed = lines.where("line_text != ''").withColumns(
-        {
-            "fields": field_count("line_text"),
-            "written": parse_line("line_text", _EXPORT_AS_TEXT),
-            "typed": parse_line("line_text"),
-        }
+    return (
+        parsed.where(~rules.is_header())
+        .select("file_id", "line_no", computed_once(reason).alias("reason"), "line_text")
+        .where(F.isnotnull("reason"))
     )
-    # A filter on the reason would be pushed below the parsing and repeat it for every field.
-    return parsed.selectExpr("file_id", "line_no", f"explode({reasons}) AS reason", "line_text")
 
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
@@ -48,14 +50,11 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
 
 def file_outcomes(lines: DataFrame) -> DataFrame:
     """Per export file, how many lines are empty, headers, unusable, too short or kept."""
-    verdict = F.when(F.expr("line_text = ''"), "empty").otherwise(rules.cleaning_verdict())
-    classes = ("empty", "header", "unusable", "short", "kept")
+    verdict = F.when(F.col("line_text") == "", "empty").otherwise(rules.cleaning_verdict())
+    counts = (F.count_if(F.col("verdict") == name).alias(f"{name}_lines") for name in LINE_CLASSES)
     return (
         parse_lines(lines)
         .select("file_id", verdict.alias("verdict"))
         .groupBy("file_id")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            *(F.expr(f"count_if(verdict = '{name}') AS {name}_lines") for name in classes),
-        )
+        .agg(F.count("*").alias("line_count"), *counts)
     )

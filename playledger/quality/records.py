@@ -1,13 +1,17 @@
 """Quality measures over raw play records. Each reads its input once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions import dates, ratios, rules, text
+from playledger.functions.columns import or_zero
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import TRACK, with_known, with_real_time, without_headers
-from playledger.operators.skew import lookup
+from playledger.operators.ranking import most_frequent
 
 # Exports give the Pacific hour as eight hours behind UTC all year.
 PACIFIC_OFFSET_HOURS = -8
@@ -15,73 +19,69 @@ PACIFIC_OFFSET_HOURS = -8
 
 def missing_values(raw: DataFrame) -> DataFrame:
     """Nulls and empty texts per export field. Blanks and placeholders such as 'NA' are values."""
-    per_field = (
-        f"""named_struct(
-            'field_name', '{name}',
-            'null_count', count(*) - count({name}),
-            'empty_count', count({name}) - count_if({_is_given(name)}),
-            'record_count', count(*))"""
+    counts = {
+        name: {
+            "null_count": F.count_if(F.isnull(name)),
+            "empty_count": F.count_if(_is_empty(name)),
+            "record_count": F.count("*"),
+        }
         for name in schemas.EXPORT.names
-    )
-    return without_headers(raw).selectExpr(f"inline(array({', '.join(per_field)}))")
+    }
+    return _row_per_field(without_headers(raw), counts)
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """How many records repeat another of the same listener in all export fields."""
+    copies = F.col("count")
     return (
         without_headers(raw)
         .groupBy("listener_id", *schemas.EXPORT.names)
         .count()
-        .selectExpr(
-            "ifnull(sum(count), 0) AS record_count",
-            "count(*) AS distinct_records",
-            "ifnull(sum(count - 1), 0) AS duplicate_records",
-            "count_if(count > 1) AS repeated_groups",
+        .agg(
+            or_zero(F.sum(copies)).alias("record_count"),
+            F.count("*").alias("distinct_records"),
+            or_zero(F.sum(copies - 1)).alias("duplicate_records"),
+            F.count_if(copies > 1).alias("repeated_groups"),
         )
     )
 
 
 def cleaning_outcome(raw: DataFrame) -> DataFrame:
     """How many records cleaning retains and removes, with skips apart from unusable records."""
-    counts = raw.select(rules.cleaning_verdict().alias("verdict")).selectExpr(
-        "count_if(verdict != 'header') AS raw_records",
-        "count_if(verdict = 'unusable') AS removed_unusable",
-        "count_if(verdict = 'short') AS removed_short",
-        "count_if(verdict = 'kept') AS retained",
-    )
-    return counts.withColumns(
-        {
-            "removed_pct": ratios.rounded_percent("raw_records - retained", "raw_records"),
-            "retained_pct": ratios.rounded_percent("retained", "raw_records"),
-        }
+    verdict = F.col("verdict")
+    records, retained = F.count_if(verdict != "header"), F.count_if(verdict == "kept")
+    return raw.select(rules.cleaning_verdict().alias("verdict")).agg(
+        records.alias("raw_records"),
+        F.count_if(verdict == "unusable").alias("removed_unusable"),
+        F.count_if(verdict == "short").alias("removed_short"),
+        retained.alias("retained"),
+        ratios.rounded_percent(records - retained, records).alias("removed_pct"),
+        ratios.rounded_percent(retained, records).alias("retained_pct"),
     )
 
 
 def derived_field_check(raw: DataFrame) -> DataFrame:
     """Check the redundant calendar and duration fields against the values they derive from."""
-    checks = {
-        "end_year": F.expr("end_year = year(ended_at)"),
-        "end_month": F.expr("end_month = month(ended_at)"),
-        "end_date": F.expr("end_date = day(ended_at)"),
-        "end_day": F.expr(f"end_day = {dates.WEEKDAY_ARRAY}[weekday(ended_at)]"),
-        "end_hour_utc": F.expr("end_hour_utc = hour(ended_at)"),
-        "end_hour_pst": F.expr(f"end_hour_pst = pmod(hour(ended_at) + {PACIFIC_OFFSET_HOURS}, 24)"),
+    expected = {
+        "end_year": F.year("play_day"),
+        "end_month": F.month("play_day"),
+        "end_date": F.day("play_day"),
+        "end_day": F.get(dates.weekday_names(), F.weekday("play_day")),
+        "end_hour_utc": F.hour("ended_at"),
+        "end_hour_pst": F.pmod(F.hour("ended_at") + PACIFIC_OFFSET_HOURS, 24),
+    }
+    checks = {name: F.col(name) == value for name, value in expected.items()} | {
         "played_min": text.states_duration("played_min", "played_ms", ratios.MS_PER_MINUTE),
         "played_h": text.states_duration("played_h", "played_ms", ratios.MS_PER_HOUR),
     }
-    per_field = (
-        f"""named_struct(
-            'field_name', '{name}',
-            'ok_count', count_if({name}_ok),
-            'wrong_count', count_if({_is_given(name)}) - count_if({name}_ok),
-            'missing_count', count(*) - count_if({_is_given(name)}))"""
-        for name in checks
-    )
-    return (
-        with_real_time(raw.where("played_ms >= 0"))
-        .withColumns({f"{name}_ok": check for name, check in checks.items()})
-        .selectExpr(f"inline(array({', '.join(per_field)}))")
-    )
+
+    def counts(name: str) -> dict[str, Column]:
+        ok, missing = F.count_if(checks[name]), F.count_if(F.isnull(name) | _is_empty(name))
+        wrong = F.count("*") - ok - missing
+        return {"ok_count": ok, "wrong_count": wrong, "missing_count": missing}
+
+    checked = with_real_time(raw.where(F.col("played_ms") >= 0))
+    return _row_per_field(checked, {name: counts(name) for name in checks})
 
 
 def title_variants(facts: DataFrame) -> DataFrame:
@@ -99,16 +99,27 @@ def title_variants(facts: DataFrame) -> DataFrame:
     disputed = (
         spellings.groupBy("artist_name", "title")
         .agg(
-            F.expr("count(*) AS variants"),
-            F.expr("sum(play_count) AS group_plays"),
-            F.expr("min_by(track_name, struct(-play_count, track_name)) AS preferred_name"),
+            F.count("*").alias("variants"),
+            F.sum("play_count").alias("group_plays"),
+            most_frequent(F.col("track_name"), "play_count").alias("preferred_name"),
         )
-        .where("variants > 1")
+        .where(F.col("variants") > 1)
     )
     return lookup(spellings, disputed, ["artist_name", "title"], "inner").drop("title", "variants")
 
 
-def _is_given(field: str) -> str:
-    """SQL that is true where an export field is neither null nor empty text."""
-    is_text = schemas.EXPORT[field].dataType == schemas.TEXT
-    return f"{field} != ''" if is_text else f"{field} IS NOT NULL"
+def _row_per_field(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Evaluate each field's named aggregates, all in one pass, as a row per ``field_name``."""
+    fields = (
+        F.struct(
+            F.lit(field).alias("field_name"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+        for field, aggregates in measures.items()
+    )
+    return rows.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+
+
+def _is_empty(field: str) -> Column:
+    """Whether an export field is text of length zero."""
+    return F.col(field) == "" if schemas.EXPORT[field].dataType == schemas.TEXT else F.lit(False)

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import dates, ratios, rules
-from playledger.operators.lineage import checkpoint
-from playledger.operators.totals import with_overall
+from playledger.operators.plays import with_known
+from playledger.operators.totals import overall
 
 TOP_TRACKS = 15
 TOP_HITS = 8
 
 
-def release_mix(album_summary: DataFrame) -> DataFrame:
-    """How the mix of formats changed: distinct titles per release year and format."""
+def release_mix(tracks: DataFrame) -> DataFrame:
+    """How the mix of formats changed: distinct titles per release year and format.
+
+    ``tracks`` is the album summary or, with the same result, the fact table.
+    """
     return (
-        album_summary.where("release_year IS NOT NULL")
+        with_known(tracks, "release_year")
         .groupBy("release_year", "album_type")
         .agg(F.count_distinct("track_name").alias("song_count"))
         .orderBy("release_year", "album_type")
@@ -35,14 +38,13 @@ def weekday_bpm(facts: DataFrame) -> DataFrame:
 
 def country_footprint(facts: DataFrame) -> DataFrame:
     """Where albums come out: distinct album names per country and each country's share."""
-    countries = checkpoint(
-        facts.where("release_country != ''")
+    countries = (
+        facts.where(F.col("release_country") != "")
         .groupBy("release_country")
         .agg(F.count_distinct("album_name").alias("cnt"))
     )
-    return with_overall(countries, total="sum(cnt)").select(
-        "release_country", "cnt", ratios.rounded_percent("cnt", "total", places=1).alias("pct")
-    )
+    total = overall(countries, F.sum("cnt"))
+    return countries.withColumn("pct", ratios.rounded_percent("cnt", total, places=1))
 
 
 def top_tracks(facts: DataFrame, limit: int = TOP_TRACKS) -> DataFrame:
@@ -63,9 +65,11 @@ def top_hits_completion(album_summary: DataFrame, limit: int = TOP_HITS) -> Data
 
 def album_type_volume(album_summary: DataFrame) -> DataFrame:
     """Plays per album format, most played first."""
-    formats = album_summary.groupBy("album_type")
-    totals = formats.agg(F.sum("number_of_streams").alias("total_streams"))
-    return totals.orderBy(F.desc("total_streams"), "album_type")
+    return (
+        album_summary.groupBy("album_type")
+        .agg(F.sum("number_of_streams").alias("total_streams"))
+        .orderBy(F.desc("total_streams"), "album_type")
+    )
 
 
 def duration_zones(facts: DataFrame) -> DataFrame:

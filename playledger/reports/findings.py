@@ -1,13 +1,14 @@
 """The measures that turn the charts into findings: formats, markets, retention and tempo."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import dates, ratios, rules
-from playledger.operators.lineage import checkpoint
+from playledger.functions.columns import quotient
+from playledger.operators.lineage import checkpoint, checkpoint_measuring
 from playledger.operators.plays import TRACK, with_known
-from playledger.operators.ranking import top_per_group, with_descending_rank
-from playledger.operators.totals import with_overall
+from playledger.operators.ranking import rank_histogram, top_per_group, with_descending_rank
+from playledger.operators.totals import overall
 
 # A track heard at least this completely, 100 in whole percent, suits full-length playlists.
 EDITORIAL_COMPLETION_PCT = 99.5
@@ -23,13 +24,13 @@ def artist_market_concentration(facts: DataFrame, markets: int = 2) -> DataFrame
     """Each artist's leading release countries, with their shares of the artist's albums."""
     countries = (
         with_known(facts, "artist_name", "album_name")
-        .where("release_country != ''")
+        .where(F.col("release_country") != "")
         .groupBy("artist_name", "release_country")
         .agg(F.count_distinct("album_name").alias("album_count"))
         # One row per country is all that an artist brings to this window.
-        .selectExpr("*", "sum(album_count) OVER (PARTITION BY artist_name) AS all_albums")
+        .withColumn("all_albums", F.sum("album_count").over(Window.partitionBy("artist_name")))
     )
-    order = "album_count DESC, release_country"
+    order = [F.desc("album_count"), "release_country"]
     return top_per_group(countries, ["artist_name"], order, markets, "market_rank").select(
         "artist_name",
         "market_rank",
@@ -41,12 +42,11 @@ def artist_market_concentration(facts: DataFrame, markets: int = 2) -> DataFrame
 
 def two_minute_share(facts: DataFrame) -> DataFrame:
     """The share of listens that reach the two-minute mark."""
-    counts = facts.selectExpr(
-        "count(*) AS play_count",
-        f"count_if(played_ms >= {rules.CONVERSION_MS}) AS two_minute_plays",
-    )
-    return counts.withColumn(
-        "two_minute_pct", ratios.rounded_percent("two_minute_plays", "play_count", places=1)
+    conversions = F.count_if(F.col("played_ms") >= rules.CONVERSION_MS)
+    return facts.agg(
+        F.count("*").alias("play_count"),
+        conversions.alias("two_minute_plays"),
+        ratios.rounded_percent(conversions, F.count("*"), places=1).alias("two_minute_pct"),
     )
 
 
@@ -56,28 +56,30 @@ def duration_zones_raw(raw: DataFrame) -> DataFrame:
     Plays of unknown length fall in the last zone; ``unknown_cnt`` says how many those are.
     """
     return (
-        raw.where(rules.HAS_END_TIME)
+        raw.where(rules.has_end_time())
         .groupBy(rules.duration_zone().alias("duration_zone"))
-        .agg(F.expr("count(*) AS log_cnt"), F.expr("count_if(played_ms IS NULL) AS unknown_cnt"))
+        .agg(F.count("*").alias("log_cnt"), F.count_if(F.isnull("played_ms")).alias("unknown_cnt"))
     )
 
 
-def retention_curve(raw: DataFrame, step_seconds: int = 10, steps: int = 30) -> DataFrame:
+def retention_curve(raw: DataFrame, step_seconds: int = 10, last_second: int = 300) -> DataFrame:
     """Per format, the share of started plays, skips included, still running at each mark.
 
-    Plays are counted by the last mark that they reach; only those counts are spread over marks.
+    Plays are counted by the last second that they reach; only those counts are spread over marks.
     """
-    last_step = f"least(played_ms DIV {step_seconds * 1000}, {steps}) AS last_step"
-    reaching = "sum(IF(step <= last_step, count, 0))"
+    seconds = F.least(quotient("played_ms", 1_000), F.lit(last_second))
+    marks = F.sequence(F.lit(0), F.lit(last_second), F.lit(step_seconds))
+    is_running = F.col("seconds") >= F.col("second_mark")
+    reaching = F.sum(F.when(is_running, F.col("count")).otherwise(0))
     return (
-        raw.where(f"{rules.HAS_END_TIME} AND played_ms >= 0")
-        .groupBy("album_type", F.expr(last_step))
+        raw.where(rules.has_end_time() & (F.col("played_ms") >= 0))
+        .groupBy("album_type", seconds.alias("seconds"))
         .count()
-        .selectExpr("*", f"explode(sequence(0, {steps})) AS step")
-        .groupBy("album_type", F.expr(f"step * {step_seconds} AS second_mark"))
+        .withColumn("second_mark", F.explode(marks))
+        .groupBy("album_type", "second_mark")
         .agg(
-            F.expr(f"{reaching} AS plays_reaching"),
-            ratios.percent(reaching, "sum(count)").alias("reaching_pct"),
+            reaching.alias("plays_reaching"),
+            ratios.percent(reaching, F.sum("count")).alias("reaching_pct"),
         )
     )
 
@@ -90,65 +92,86 @@ def frequency_vs_completion(facts: DataFrame) -> DataFrame:
     )
 
 
+def completion_by_popularity(facts: DataFrame) -> DataFrame:
+    """Whether much-played tracks are also heard more fully, over the whole catalogue.
+
+    Tracks are banded by their plays, each band starting at twice the one before: 1, 2-3, 4-7 and
+    so on. A band's completion is the mean over all its plays.
+    """
+    highest_bit = F.length(F.bin("plays")) - 1
+    return (
+        with_known(facts, *TRACK)
+        .groupBy(*TRACK)
+        .agg(F.count("*").alias("plays"), F.sum(rules.heard_ms()).alias("heard"))
+        .groupBy(F.pow(2, highest_bit).cast("long").alias("fewest_plays"))
+        .agg(
+            F.count("*").alias("track_count"),
+            F.sum("plays").alias("play_count"),
+            rules.completion_from_totals(F.sum("heard"), F.sum("plays")).alias("completion_pct"),
+        )
+    )
+
+
 def placement_candidates(facts: DataFrame, top_percent: int = 10) -> DataFrame:
     """The most played tracks, split by completion into editorial and short-form placements.
 
     A track qualifies if fewer than ``top_percent`` of all tracks are played more, so ties stay
-    together. The cut is read off the histogram of play counts, which for N plays has fewer than
-    sqrt(2N) rows.
+    together. The cut is read off the histogram of play counts; the tracks are never sorted.
     """
-    tracks = checkpoint(_plays_and_completion(with_known(facts, *TRACK), *TRACK))
-    qualifying_counts = (
-        tracks.groupBy("play_count")
-        .count()
-        .selectExpr(
-            "play_count",
-            "sum(count) OVER (ORDER BY play_count DESC) - count AS played_more",
-            "sum(count) OVER () AS all_tracks",
-        )
-        .where(f"played_more * 100 < all_tracks * {top_percent}")
+    tracks, measured = checkpoint_measuring(
+        _plays_and_completion(with_known(facts, *TRACK), *TRACK), tracks=F.count("*")
     )
-    placement = f"IF(completion_pct >= {EDITORIAL_COMPLETION_PCT}, 'editorial', 'short_form')"
-    return (
-        with_overall(tracks, qualifying_counts, fewest_plays="min(play_count)")
-        .where("play_count >= fewest_plays")
-        .selectExpr(*tracks.columns, f"{placement} AS placement")
+    played_more = F.col("rank") - 1
+    qualifying = rank_histogram(tracks, "play_count").where(
+        played_more * 100 < measured["tracks"] * top_percent
+    )
+    is_heard_out = F.col("completion_pct") >= EDITORIAL_COMPLETION_PCT
+    frequent = tracks.where(F.col("play_count") >= overall(qualifying, F.min("play_count")))
+    return frequent.withColumn(
+        "placement", F.when(is_heard_out, "editorial").otherwise("short_form")
     )
 
 
 def weekday_bpm_flatness(facts: DataFrame) -> DataFrame:
-    """Whether an artist's pseudo-BPM is flat over the week: a one-way analysis of variance.
-
-    Differences are taken between whole numbers before anything is divided. So equal weekday means
-    give an F of exactly 0, and a constant tempo gives null rather than rounding noise.
-    """
+    """Whether an artist's pseudo-BPM is flat over the week: a one-way analysis of variance."""
+    week = Window.partitionBy("artist_name")
     days = (
         with_known(facts, *TRACK)
         .where(F.col("end_day").isin(*dates.WEEKDAYS))
         .groupBy("artist_name", "end_day")
         .agg(
-            F.expr("CAST(count(*) AS DECIMAL(15, 0)) AS n"),
-            F.expr("CAST(sum(bpm) AS DECIMAL(18, 0)) AS total"),
-            F.expr("CAST(sum(bpm * bpm) AS DECIMAL(20, 0)) AS squares"),
-        )
-        .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY artist_name) AS week_n",
-            "sum(total) OVER (PARTITION BY artist_name) AS week_total",
+            F.count("*").alias("plays"),
+            F.sum("bpm").alias("total"),
+            F.sum(F.col("bpm") * F.col("bpm")).alias("squares"),
         )
+        # An artist brings at most seven rows to this window.
+        .withColumn("week_plays", F.sum("plays").over(week))
+        .withColumn("week_total", F.sum("total").over(week))
     )
-    between = "sum(pow(double(total * week_n - week_total * n) / double(week_n), 2) / double(n))"
-    within = "sum(double(n * squares - total * total) / double(n))"
-    f_statistic = f"({between} / (count(*) - 1)) / ({within} / double(sum(n) - count(*)))"
+    day_mean = F.col("total") / F.col("plays")
+    excess = _exact_difference(("total", "week_plays"), ("week_total", "plays"))
+    between = F.sum((excess / F.col("week_plays")) ** 2 / F.col("plays"))
+    within = F.sum(_exact_difference(("squares", "plays"), ("total", "total")) / F.col("plays"))
+    play_count, day_count = F.sum("plays"), F.count("*")
+    f_statistic = (between / (day_count - 1)) / (within / (play_count - day_count))
     return days.groupBy("artist_name").agg(
-        F.expr("bigint(sum(n)) AS play_count"),
-        F.expr("int(count(*)) AS day_count"),
-        F.expr("min(double(total) / double(n)) AS lowest_day_bpm"),
-        F.expr("max(double(total) / double(n)) AS highest_day_bpm"),
-        F.expr(f"IF(count(*) > 1 AND {within} > 0, {f_statistic}, NULL) AS f_statistic"),
+        play_count.alias("play_count"),
+        day_count.cast("int").alias("day_count"),
+        F.min(day_mean).alias("lowest_day_bpm"),
+        F.max(day_mean).alias("highest_day_bpm"),
+        F.when((day_count > 1) & (within > 0), f_statistic).alias("f_statistic"),
     )
 
 
+def _exact_difference(plus: tuple[str, str], minus: tuple[str, str]) -> Column:
+    """One product of whole numbers minus another, made a double only afterwards.
+
+    So equal weekday means give an F of exactly 0, and a constant tempo gives no rounding noise.
+    """
+    first, second = (F.col(a).cast("decimal(19, 0)") * F.col(b) for a, b in (plus, minus))
+    return (first - second).cast("double")
+
+
 def _plays_and_completion(facts: DataFrame, *key: str) -> DataFrame:
     return facts.groupBy(*key).agg(
         F.count("*").alias("play_count"), rules.mean_completion().alias("completion_pct")

@@ -77,6 +77,11 @@ def frequency_vs_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.frequency_vs_completion(read_fact_plays(spark, data_dir))
 
 
+def completion_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion of rarely and of often played tracks, in bands of doubling plays."""
+    return findings.completion_by_popularity(read_fact_plays(spark, data_dir))
+
+
 def placement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top tenth of tracks, assigned to editorial playlists or short-form placements."""
     return findings.placement_candidates(read_fact_plays(spark, data_dir))
@@ -97,6 +102,11 @@ def peak_trough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.peak_trough_month(read_fact_plays(spark, data_dir))
 
 
+def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month number's plays per observed day, relative to the whole period."""
+    return trends.seasonal_index(read_timed_plays(spark, data_dir))
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays in each of the week's 168 hours."""
     return trends.weekday_hour_profile(summaries.hourly_totals(read_fact_plays(spark, data_dir)))

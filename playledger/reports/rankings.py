@@ -1,36 +1,42 @@
 """Title charts for every month and for every listener."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import dates
+from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
+from playledger.operators.plays import with_known
 from playledger.operators.ranking import top_per_group
-from playledger.operators.skew import lookup
 from playledger.reports.charts import TOP_TRACKS
 
-CHART_ORDER = "freq DESC, track_name"
+
+def chart_order() -> list[Column]:
+    """Most played first; ties in title order, with an unknown title ahead of all others."""
+    return [F.desc("freq"), F.asc("track_name")]
 
 
 def listener_top_tracks(facts: DataFrame, limit: int = TOP_TRACKS) -> DataFrame:
-    """Each listener's most played titles, ties in title order."""
+    """Each listener's most played titles."""
     titles = facts.groupBy("listener_id", "track_name").agg(F.count("*").alias("freq"))
-    chart = top_per_group(titles, ["listener_id"], CHART_ORDER, limit, "chart_rank")
+    chart = top_per_group(titles, ["listener_id"], chart_order(), limit, "chart_rank")
     return chart.select("listener_id", "chart_rank", "track_name", "freq")
 
 
 def monthly_track_chart(facts: DataFrame, limit: int = TOP_TRACKS) -> DataFrame:
     """Each month's most played titles with their place in the month before, however low."""
     titles = checkpoint(
-        facts.where("month BETWEEN 1 AND 12 AND track_name IS NOT NULL")
+        with_known(facts, "track_name")
+        .where(F.col("month").between(1, 12))
         .groupBy("year", "month", "track_name")
         .agg(F.count("*").alias("freq"), dates.month_index().alias("period"))
     )
-    chart = checkpoint(top_per_group(titles, ["period"], CHART_ORDER, limit, "chart_rank"))
-    wanted = chart.selectExpr("period - 1 AS period", "track_name")
-    previous = _places(titles, wanted).selectExpr(
-        "period + 1 AS period", "track_name", "place AS previous_rank"
+    chart = checkpoint(
+        top_per_group(titles, ["period"], chart_order(), limit, "chart_rank")
+        # From here on, a chart entry is matched with the month before its own.
+        .withColumn("period", F.col("period") - 1)
     )
+    previous = _places(titles, chart).withColumnRenamed("place", "previous_rank")
     return chart.join(previous, ["period", "track_name"], "left").select(
         "year", "month", "chart_rank", "track_name", "freq", "previous_rank"
     )
@@ -40,17 +46,19 @@ def _places(titles: DataFrame, wanted: DataFrame) -> DataFrame:
     """The places of a few wanted titles per period, found by counting the titles up to each.
 
     This takes one scan with a partial aggregate, where numbering a whole month would sort all its
-    titles in one task.
+    titles in one task. A period has no more wanted titles than a chart has places.
     """
     marks = (
-        titles.join(wanted, ["period", "track_name"], "semi")
+        lookup(titles, wanted.select("period", "track_name"), ["period", "track_name"], "semi")
         .groupBy("period")
-        .agg(F.expr("collect_list(struct(track_name, freq)) AS marks"))
+        .agg(F.collect_list(F.struct("track_name", "freq")).alias("marks"))
     )
+    lead = F.col("freq") - F.col("mark.freq")
+    is_not_later = F.col("track_name") <= F.col("mark.track_name")
     return (
         lookup(titles.select("period", "track_name", "freq"), marks, ["period"], "inner")
-        .selectExpr("period", "track_name", "freq", "explode(marks) AS mark")
-        .where("freq > mark.freq OR freq = mark.freq AND track_name <= mark.track_name")
+        .withColumn("mark", F.explode("marks"))
+        .where((lead > 0) | ((lead == 0) & is_not_later))
         .groupBy("period", "mark.track_name")
         .agg(F.count("*").alias("place"))
     )

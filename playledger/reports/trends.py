@@ -4,24 +4,26 @@ Plays are first counted per period. A window then sees at most one row per perio
 its size is bounded by the calendar however many plays the key has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import dates, ratios
 from playledger.operators.plays import TRACK, with_known
+from playledger.operators.series import daily_counts, with_quiet_days
+
+HOURS_PER_DAY = 24
 
 
 def year_month_volume(facts: DataFrame) -> DataFrame:
     """Plays per year and month, with the change on the calendar month directly before."""
-    month_before = "ORDER BY month_index RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    previous = f"IF(month_index IS NULL, NULL, sum(stream_velocity) OVER ({month_before}))"
+    index = dates.month_index()
+    month_before = F.sum("stream_velocity").over(Window.orderBy(index).rangeBetween(-1, -1))
+    change = F.col("stream_velocity") - F.col("previous_velocity")
     return (
         facts.groupBy("year", "month")
-        .agg(F.count("*").alias("stream_velocity"), dates.month_index().alias("month_index"))
-        .selectExpr("year", "month", "stream_velocity", f"{previous} AS previous_velocity")
-        .withColumn(
-            "change_pct", ratios.percent("stream_velocity - previous_velocity", "previous_velocity")
-        )
+        .agg(F.count("*").alias("stream_velocity"))
+        .withColumn("previous_velocity", F.when(index.isNotNull(), month_before))
+        .withColumn("change_pct", ratios.percent(change, "previous_velocity"))
     )
 
 
@@ -30,18 +32,38 @@ def peak_trough_month(facts: DataFrame) -> DataFrame:
 
     The two can differ, because a month that the data covers twice is doubled when years merge.
     """
-    period = "struct(year, month, count)"
+    period = F.struct("year", "month", "play_count")
     return (
-        facts.where("month BETWEEN 1 AND 12")
-        .groupingSets([("month",), ("year", "month")], "year", "month")
+        facts.where(F.col("month").between(1, 12))
+        .groupBy("year", "month")
         .count()
-        .groupBy(F.expr("IF(year IS NULL, 'month', 'year_month') AS basis"))
+        .groupingSets([("month",), ("year", "month")], "year", "month")
+        .agg(F.sum("count").alias("play_count"))
+        .groupBy(F.when(F.isnull("year"), "month").otherwise("year_month").alias("basis"))
         .agg(
-            F.expr(f"min_by({period}, struct(-count, year, month)) AS peak"),
-            F.expr(f"min_by({period}, struct(count, year, month)) AS trough"),
+            F.min_by(period, F.struct(-F.col("play_count"), "year", "month")).alias("peak"),
+            F.min_by(period, F.struct("play_count", "year", "month")).alias("trough"),
         )
         .unpivot("basis", ["peak", "trough"], "extreme", "period")
-        .selectExpr("basis", "extreme", "period.year", "period.month", "period.count AS play_count")
+        .select("basis", "extreme", "period.*")
+    )
+
+
+def seasonal_index(timed: DataFrame) -> DataFrame:
+    """Whether listening is seasonal: each month number's plays per day, against the overall mean.
+
+    Dividing by the days observed, from the first play to the last, puts a long month, a partly
+    covered month and a month that occurs in two years on an equal footing.
+    """
+    plays, days = F.col("play_count"), F.col("day_count")
+    all_months = Window.partitionBy()
+    mean = F.sum(plays).over(all_months) / F.sum(days).over(all_months)
+    return (
+        with_quiet_days(daily_counts(timed))
+        .groupBy(F.month("play_day").alias("month"))
+        .agg(F.count("*").alias("day_count"), F.sum(plays).alias("play_count"))
+        .withColumn("plays_per_day", plays / days)
+        .withColumn("seasonal_index", F.col("plays_per_day") / mean)
     )
 
 
@@ -55,73 +77,63 @@ def formats_in_months(facts: DataFrame, first: tuple[int, int], last: tuple[int,
         facts.where(dates.month_index().between(start, end))
         .groupBy("year", "month", "album_type")
         .agg(
-            F.count("*").alias("play_count"), ratios.hours("sum(played_ms)").alias("total_played_h")
+            F.count("*").alias("play_count"),
+            ratios.hours(F.sum("played_ms")).alias("total_played_h"),
         )
     )
 
 
 def weekday_hour_profile(time_counts: DataFrame) -> DataFrame:
     """When listening happens: all 168 hours of the week, rolled up from the hourly summary."""
-    heard = time_counts.where(
-        f"array_contains({dates.WEEKDAY_ARRAY}, end_day) AND end_hour_utc BETWEEN 0 AND 23"
-    ).select("end_day", "end_hour_utc", "number_of_streams", "total_time_played_ms")
-    silent_week = time_counts.sparkSession.range(24, numPartitions=1).selectExpr(
-        f"explode({dates.WEEKDAY_ARRAY})", "int(id)", "0L", "0L"
+    heard = (
+        time_counts.where(F.col("end_day").isin(*dates.WEEKDAYS))
+        .where(F.col("end_hour_utc").between(0, HOURS_PER_DAY - 1))
+        .select("end_day", "end_hour_utc", "number_of_streams", "total_time_played_ms")
+    )
+    silent_week = time_counts.sparkSession.range(HOURS_PER_DAY, numPartitions=1).select(
+        F.explode(dates.weekday_names()), F.col("id").cast("int"), F.lit(0), F.lit(0)
     )
-    day_plays = "sum(play_count) OVER (PARTITION BY end_day) AS day_plays"
+    plays = F.sum("number_of_streams")
+    day_plays = F.sum("play_count").over(Window.partitionBy("end_day"))
     return (
         heard.union(silent_week)
         .groupBy("end_day", "end_hour_utc")
         .agg(
-            F.sum("number_of_streams").alias("play_count"), F.sum("total_time_played_ms").alias("ms")
-        )
-        .selectExpr("*", day_plays)
-        .select(
-            "end_day",
-            "end_hour_utc",
-            "play_count",
-            ratios.minutes("ms", "play_count").alias("average_min_played"),
-            ratios.percent("play_count", "day_plays").alias("day_pct"),
+            plays.alias("play_count"),
+            ratios.minutes(F.sum("total_time_played_ms"), plays).alias("average_min_played"),
         )
+        .withColumn("day_pct", ratios.percent("play_count", day_plays))
     )
 
 
 def daily_volume_trend(timed: DataFrame) -> DataFrame:
     """Each artist's plays on every day from first to last, with a 7-day mean and running total."""
-    by_day = "PARTITION BY artist_name ORDER BY play_day"
-    return (
-        with_known(timed, "artist_name")
-        .groupBy("artist_name", "play_day")
-        .count()
-        .selectExpr("*", f"ifnull(lead(play_day) OVER ({by_day}) - 1, play_day) AS quiet_until")
-        .selectExpr(
-            "artist_name", "count", "posexplode(sequence(play_day, quiet_until)) AS (gap, play_day)"
-        )
-        .selectExpr("artist_name", "play_day", "IF(gap = 0, count, 0) AS play_count")
-        .selectExpr(
-            "*",
-            f"avg(play_count) OVER ({by_day} ROWS 6 PRECEDING) AS mean_7d",
-            f"sum(play_count) OVER ({by_day}) AS running_plays",
-        )
+    daily = daily_counts(with_known(timed, "artist_name"), "artist_name")
+    by_day = Window.partitionBy("artist_name").orderBy("play_day")
+    return with_quiet_days(daily, "artist_name").withColumns(
+        {
+            "mean_7d": F.avg("play_count").over(by_day.rowsBetween(-6, 0)),
+            "running_plays": F.sum("play_count").over(by_day),
+        }
     )
 
 
 def track_lifespan(timed: DataFrame) -> DataFrame:
     """Each track's first, peak and last day, and the day by which half its plays had happened."""
-    track = f"PARTITION BY {', '.join(TRACK)}"
-    past_half = f"2 * sum(count) OVER ({track} ORDER BY play_day) >= sum(count) OVER ({track})"
+    plays, day = F.col("play_count"), F.col("play_day")
+    so_far = Window.partitionBy(*TRACK).orderBy(day)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        with_known(timed, *TRACK)
-        .groupBy(*TRACK, "play_day")
-        .count()
-        .selectExpr("*", f"{past_half} AS past_half", f"max(count) OVER ({track}) AS peak")
+        daily_counts(with_known(timed, *TRACK), *TRACK)
+        .withColumn("is_past_half", 2 * F.sum(plays).over(so_far) >= F.sum(plays).over(ever))
+        .withColumn("is_peak", plays == F.max(plays).over(ever))
         .groupBy(*TRACK)
         .agg(
-            F.expr("sum(count) AS play_count"),
-            F.expr("count(*) AS active_days"),
-            F.expr("min(play_day) AS first_day"),
-            F.expr("min(play_day) FILTER (WHERE count = peak) AS peak_day"),
-            F.expr("min(play_day) FILTER (WHERE past_half) AS half_day"),
-            F.expr("max(play_day) AS last_day"),
+            F.sum(plays).alias("play_count"),
+            F.count("*").alias("active_days"),
+            F.min(day).alias("first_day"),
+            F.min(F.when(F.col("is_peak"), day)).alias("peak_day"),
+            F.min(F.when(F.col("is_past_half"), day)).alias("half_day"),
+            F.max(day).alias("last_day"),
         )
     )

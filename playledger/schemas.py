@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs and of the warehouse tables. Nothing is ever inferred from data."""
+"""Declared schemas of the inputs and of the warehouse tables. None is inferred from data."""
 
 from pyspark.sql.types import (
     DataType,

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger import schemas
+from playledger.functions.columns import computed_once
 
-# A quoted stretch may hold commas and doubled quotes, and runs to the line's end if unclosed.
-_QUOTED = '"(?:[^"]++|"")*+"?+'
-_FIELD = f"(?:{_QUOTED})?+[^,]*+"
+# The inside of a quoted field: anything but a quote, or a doubled quote.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
+# Any field of the quoted dialect. An unclosed quote runs to the line's end.
+_FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+
+# Fields that are certain to be read as they were meant.
+_SOUND_TEXT = f'(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+'
+_SOUND_INTEGER = r"(?:-?\d{1,9})?+"
 
 # Spark's CSV parser fails the job on a line with more fields than this.
 _PARSER_FIELD_LIMIT = 20_480
@@ -31,47 +38,6 @@ class Dialect(Enum):
     """Every comma separates; quotes are ordinary characters."""
 
 
-def parse_line(
-    line: str, schema: StructType = schemas.EXPORT, dialect: Dialect = Dialect.QUOTED
-) -> Column:
-    """The text column ``line`` as a struct of the schema's fields.
-
-    Two rare kinds of line are trimmed before Spark's parser sees them: those long enough to exceed
-    its field limit, and those cut off right after an opening quote, which it would take for text.
-    """
-    quoted = dialect is Dialect.QUOTED
-    # A line cannot hold a line break, so using one as the quote turns quoting off.
-    quote = '"' if quoted else "\n"
-    field = rf'(?!"\z){_FIELD}' if quoted else "[^,]*+"
-    declared_fields = f"^(?:{field},){{0,{len(schema) - 1}}}+(?:{field})?"
-    trimmed = F.expr(
-        f"""IF(octet_length({line}) >= {_PARSER_FIELD_LIMIT} OR endswith({line}, '"')
-                   AND right({line}, 2) IN (',"', '"'),
-               regexp_extract({line}, r'{declared_fields}', 0), {line})"""
-    )
-    options = {"mode": "PERMISSIVE", "quote": quote, "escape": quote}
-    return F.from_csv(trimmed, schema.simpleString(), options)
-
-
-def field_count(line: str) -> Column:
-    """The number of fields on a line of the quoted dialect, empty ones included."""
-    return F.expr(f"regexp_count(concat(',', {line}), r',{_FIELD}')")
-
-
-def parse_lines(
-    lines: DataFrame,
-    line: str = "line_text",
-    schema: StructType = schemas.EXPORT,
-    dialect: Dialect = Dialect.QUOTED,
-) -> DataFrame:
-    """Add the schema's fields to each line.
-
-    The fields come from a generator, below which no filter is pushed, so a line is parsed once
-    rather than once more for every condition on its fields.
-    """
-    return lines.select("*", F.inline(F.array(parse_line(line, schema, dialect))))
-
-
 def read_exports(
     spark: SparkSession,
     path: str,
@@ -89,8 +55,8 @@ def stream_exports(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 def write_plain_text(rows: DataFrame, path: str) -> None:
     """Store rows as comma-separated text without header or quoting, replacing earlier output."""
-    fields = ", ".join(f"ifnull(string(`{name}`), '')" for name in rows.columns)
-    rows.selectExpr(f"concat_ws(',', {fields})").write.mode("overwrite").text(path)
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
+    rows.select(F.concat_ws(",", *fields)).write.mode("overwrite").text(path)
 
 
 def land_lines(lines: DataFrame, path: str) -> None:
@@ -100,3 +66,51 @@ def land_lines(lines: DataFrame, path: str) -> None:
     saves a shuffle and keeps one huge export from becoming one huge task.
     """
     lines.select("line_text").write.mode("append").text(path)
+
+
+def parse_lines(
+    lines: DataFrame,
+    line: str = "line_text",
+    schema: StructType = schemas.EXPORT,
+    dialect: Dialect = Dialect.QUOTED,
+) -> DataFrame:
+    """Add the schema's fields to each row, parsed from its text column ``line``."""
+    parsed = lines.withColumn("record", computed_once(parse_line(line, schema, dialect)))
+    return parsed.select(*lines.columns, "record.*")
+
+
+def parse_line(
+    line: str, schema: StructType = schemas.EXPORT, dialect: Dialect = Dialect.QUOTED
+) -> Column:
+    """The text column ``line`` as a struct of the schema's fields."""
+    # A line cannot hold a line break, so using one as the quote turns quoting off.
+    quote = '"' if dialect is Dialect.QUOTED else "\n"
+    options = {"mode": "PERMISSIVE", "quote": quote, "escape": quote}
+    return F.from_csv(_parsable(F.col(line), len(schema), dialect), schema.simpleString(), options)
+
+
+def field_count(line: str) -> Column:
+    """The number of fields on a line of the quoted dialect, empty ones included."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
+
+
+def is_plainly_sound(line: str) -> Column:
+    """A quick test that nearly all good export lines pass and no malformed line does."""
+    fields = (
+        _SOUND_TEXT if field.dataType == schemas.TEXT else _SOUND_INTEGER
+        for field in schemas.EXPORT
+    )
+    return F.col(line).rlike(rf"^{','.join(fields)}\z")
+
+
+def _parsable(line: Column, fields: int, dialect: Dialect) -> Column:
+    """The line, cut down to its declared fields in the two cases that Spark's parser gets wrong.
+
+    It fails on a line that exceeds its field limit, and takes an opening quote for text if the
+    line is cut off right after it.
+    """
+    field = rf'(?!"\z){_FIELD}' if dialect is Dialect.QUOTED else "[^,]*+"
+    declared = F.regexp_extract(line, f"^(?:{field},){{0,{fields - 1}}}+(?:{field})?", 0)
+    is_overlong = F.octet_length(line) >= _PARSER_FIELD_LIMIT
+    ends_in_opening_quote = line.endswith(',"') | (line == '"')
+    return F.when(is_overlong | ends_in_opening_quote, declared).otherwise(line)

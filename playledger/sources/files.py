@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,6 +51,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, source_path = _locate(spark, source)
+    _, target_path = _locate(spark, target)
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def require_outside(spark: SparkSession, source: str, output: str) -> None:
+    """Raise if replacing the folder ``output`` would destroy the input at ``source``."""
+    if _qualified(spark, source).startswith(_qualified(spark, output)):
+        raise ValueError(f"the output folder {output} holds the input {source}")
+
+
 def write_record(spark: SparkSession, location: str, record: dict) -> None:
     """Store a small JSON record, replacing an earlier one."""
     file_system, path = _locate(spark, location)
@@ -74,6 +95,13 @@ def read_record(spark: SparkSession, location: str) -> dict | None:
         stream.close()
 
 
-def _locate(spark: SparkSession, location: str):
+def _qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and absolute path, ending in a slash."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/") + "/"
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

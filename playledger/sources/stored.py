@@ -41,6 +41,10 @@ class StoredTable:
         """Whether the table's folder is there."""
         return files.exists(self.spark, self.path)
 
+    def create_if_missing(self) -> None:
+        """Make the table readable, as an empty one if nothing was stored yet."""
+        files.make_folder(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows, with the columns in declared order."""
         return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
@@ -53,17 +57,13 @@ class StoredTable:
         """Replace the partitions that ``rows`` falls in. ``rows`` must not read this table."""
         self._write(self._balanced(rows), self.path, "dynamic")
 
-    def partition_name(self) -> Column:
-        """The partition a row belongs to, named like its folder: ``year=2025/month=4``."""
-        parts = (
-            f"concat('{column}=', ifnull(string({column}), '{_NULL_PARTITION}'))"
-            for column in self.partition_by
-        )
-        return F.expr(f"concat_ws('/', {', '.join(parts)})")
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that ``rows`` fall in: one short text per folder."""
-        return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
+    def partition_name(self, record: Column | None = None) -> Column:
+        """The partition of a row, or of the struct ``record``, named like ``year=2025/month=4``."""
+        parts = []
+        for name in self.partition_by:
+            value = (F.col(name) if record is None else record[name]).cast("string")
+            parts.append(F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(_NULL_PARTITION))))
+        return F.concat_ws("/", *parts)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of the named partitions. The files of all others are not opened."""

@@ -1,46 +1,40 @@
 """Feeding archived rows through a streaming job, to give it its history before it goes live."""
 
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.totals import overall
+from playledger.sources import files
 from playledger.streaming.job import StreamJob
 
 
-def land_plays(plays: DataFrame, inbox: str) -> None:
-    """Add raw plays to an inbox as Parquet files."""
-    plays.write.mode("append").parquet(inbox)
+def backfill(job: StreamJob, archive: DataFrame, arrival: Column, instalments: int) -> None:
+    """Deliver an archive to ``<root>/inbox`` in instalments, in order of the number ``arrival``.
 
-
-def instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """Split rows into about ``count`` equal, consecutive parts by a non-null whole number in SQL."""
-    levels = [part / count for part in range(count)]
-    (quantiles,) = rows.select(F.percentile_approx(F.expr(position), levels, 100)).first()
-    parts = []
-    for start, end in pairwise([None, *sorted(set(quantiles or ()))[1:], None]):
-        part = rows if start is None else rows.where(f"{position} >= {start}")
-        parts.append(part if end is None else part.where(f"{position} < {end}"))
-    return parts
-
-
-def in_arrival_order(plays: DataFrame, count: int) -> list[DataFrame]:
-    """Split plays into instalments by their day of arrival, so late plays come late again."""
-    return instalments(plays, "unix_date(date(received_at))", count)
-
-
-def backfill(
-    job: StreamJob,
-    parts: Iterable[DataFrame],
-    land: Callable[[DataFrame, str], None] = land_plays,
-) -> DataFrame:
-    """Land each part in ``<root>/inbox`` and let the job catch up; returns the job's result.
-
-    The job stops after every part and restarts from its checkpoint for the next.
+    One pass over the archive writes the columns that the job needs aside, a folder per instalment.
+    Each folder is then moved into the inbox whole, and the job restarts from its checkpoint, works
+    it off and stops. The job can afterwards be started on the same inbox for live arrivals.
     """
-    inbox = f"{job.root}/inbox"
-    for part in parts:
-        land(part, inbox)
-        job.catch_up(inbox)
-    return job.read()
+    spark, inbox = job.spark, f"{job.root}/inbox"
+    files.make_folder(spark, inbox)
+    instalment = instalment_number(archive, arrival, instalments).alias("instalment")
+    with files.staging_folder(spark, job.root) as staged:
+        writer = archive.select(*job.input_columns, instalment).write.partitionBy("instalment")
+        writer.format(job.input_format).mode("append").save(staged)
+        for number in range(1, instalments + 1):
+            if files.exists(spark, folder := f"{staged}/instalment={number}"):
+                files.move(spark, folder, f"{inbox}/backfill-{uuid.uuid4().hex}")
+            job.catch_up(inbox)
+
+
+def backfill_plays(job: StreamJob, plays: DataFrame, instalments: int) -> None:
+    """:func:`backfill` by day of arrival, so that plays that came late come late again."""
+    backfill(job, plays, F.unix_date(F.to_date("received_at")), instalments)
+
+
+def instalment_number(rows: DataFrame, position: Column, count: int) -> Column:
+    """Which of ``count`` equal spans of the positions in ``rows`` a row falls in, from 1."""
+    bounds = overall(rows, F.array(F.min(position), F.max(position)))
+    return F.least(F.width_bucket(position, bounds[0], bounds[1], count), F.lit(count))

@@ -7,7 +7,7 @@ batch adds its increments to the periods that it touches, and old periods cost n
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,19 +16,27 @@ from playledger.functions import ratios, rules
 from playledger.operators import upserts
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import ALBUM, fact_plays, timed_plays, with_known
+from playledger.operators.series import daily_counts
+from playledger.operators.skew import shuffle_partitions
 from playledger.reports.charts import TOP_TRACKS
-from playledger.reports.rankings import CHART_ORDER
+from playledger.reports.rankings import chart_order
 from playledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from playledger.sources.stored import Change, StoredTable
-from playledger.streaming.job import PeriodicTableJob, StreamJob, change_id
+from playledger.sources.stored import StoredTable
+from playledger.streaming.job import RULE_COLUMNS, PeriodicTableJob, StreamJob, change_id
+
+WEEK_DAYS = 7
+
+# A year has under 9,000 hours, so more state stores than this would only add files to commit.
+_HOUR_STATE_STORES = 4
 
 
 class HourlyTotals(PeriodicTableJob):
     """Plays and listening time per clock hour. A late play counts in the hour in which it ended."""
 
+    input_columns = RULE_COLUMNS
+
     @property
     def table(self) -> StoredTable:
-        """The totals per hour."""
         return self.periodic_table(
             "hourly_totals",
             hour_start=TIME,
@@ -37,23 +45,26 @@ class HourlyTotals(PeriodicTableJob):
             average_min_played=DOUBLE,
         )
 
+    def settings(self) -> dict[str, str]:
+        stores = min(shuffle_partitions(self.spark), _HOUR_STATE_STORES)
+        return {"spark.sql.shuffle.partitions": str(stores)}
+
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        plays, ms = F.count("*"), F.sum("played_ms")
         hours = (
             timed_plays(arriving)
-            .groupBy(F.expr("ended_at - make_dt_interval(0, 0, minute(ended_at)) AS hour_start"))
+            .groupBy(F.window("ended_at", "1 hour"))
             .agg(
-                F.count("*").alias("number_of_streams"),
-                F.sum("played_ms").alias("total_time_played_ms"),
-                ratios.minutes("sum(played_ms)", "count(*)").alias("average_min_played"),
+                plays.alias("number_of_streams"),
+                ms.alias("total_time_played_ms"),
+                ratios.minutes(ms, plays).alias("average_min_played"),
             )
-            .select("*", self.period_of("date(hour_start)"))
+            .withColumn("hour_start", F.col("window.start"))
+            .withColumn("period", self.period_of("hour_start"))
+            .drop("window")
         )
         return hours.writeStream.outputMode("update").foreachBatch(self._store)
 
-    def read(self) -> DataFrame:
-        """The totals per hour."""
-        return self.table.read().drop("period")
-
     def _store(self, changed_hours: DataFrame, batch_id: int) -> None:
         upserts.replace_rows(self.table, change_id(batch_id), changed_hours, ["hour_start"])
 
@@ -62,63 +73,48 @@ class HourlyTotals(PeriodicTableJob):
 class LiveChart(StreamJob):
     """The most played titles so far, with their completion, published after every batch.
 
-    Counts only grow, so the new chart lies within the old chart and the titles that the batch
-    changed. The other titles' totals stay in the state store and are not read.
+    Each state store offers only its own best titles, so the full counts are never sorted or moved.
     """
 
     size: int = TOP_TRACKS
 
+    input_columns = (*RULE_COLUMNS, "track_name")
+
     @property
     def table(self) -> StoredTable:
-        """The published chart, as a single partition."""
-        schema = schema_of(
-            chart_rank=INT, track_name=TEXT, freq=LONG, completion_pct=DOUBLE, chart_size=INT
-        )
-        return StoredTable(self.spark, f"{self.root}/chart", schema, ("chart_size",))
+        schema = schema_of(chart_rank=INT, track_name=TEXT, freq=LONG, completion_pct=DOUBLE)
+        return StoredTable(self.spark, f"{self.root}/chart", schema)
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        titles = (
+        leaders = (
             fact_plays(arriving)
             .groupBy("track_name")
             .agg(F.count("*").alias("freq"), rules.mean_completion().alias("completion_pct"))
+            .orderBy(chart_order())
+            .limit(self.size)
         )
-        return titles.writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def read(self) -> DataFrame:
-        """The current chart."""
-        return self.table.read().drop("chart_size")
-
-    def _publish(self, changed_titles: DataFrame, batch_id: int) -> None:
-        climbers = checkpoint(changed_titles.orderBy(F.desc("freq"), "track_name").limit(self.size))
-
-        def plan() -> Change:
-            # An old entry whose title changed but is no climber is outranked by all the climbers.
-            chart = (
-                climbers.unionByName(self.read().drop("chart_rank"))
-                .groupBy("track_name")
-                .agg(
-                    F.expr("max(freq) AS freq"),
-                    F.expr("max_by(completion_pct, freq) AS completion_pct"),
-                )
-                .selectExpr("*", f"row_number() OVER (ORDER BY {CHART_ORDER}) AS chart_rank")
-                .where(f"chart_rank <= {self.size}")
-                .withColumn("chart_size", F.lit(self.size))
-            )
-            return Change([f"chart_size={self.size}"], chart)
+        return leaders.writeStream.outputMode("complete").foreachBatch(self._publish)
 
-        self.table.change_once(change_id(batch_id), plan)
+    def _publish(self, leaders: DataFrame, _batch_id: int) -> None:
+        chart = leaders.withColumn("chart_rank", F.row_number().over(Window.orderBy(chart_order())))
+        # Worked out first, so that the old chart stays in place until the new one is ready.
+        self.table.replace(checkpoint(chart))
 
 
 @dataclass(frozen=True)
 class TrendingArtists(PeriodicTableJob):
-    """Spots surges: sliding weeks in which an artist's plays multiplied on the week before."""
+    """Spots surges: sliding weeks in which an artist's plays multiplied on the week before.
+
+    Its table holds every artist's plays in the week from each day, and in the week before that.
+    """
 
     fewest_previous_plays: int = 10
     growth: int = 2
 
+    input_columns = (*RULE_COLUMNS, "artist_name")
+
     @property
     def table(self) -> StoredTable:
-        """Every artist's plays in the week from each day, and in the week before it."""
         return self.periodic_table(
             "windows", artist_name=TEXT, window_start=DATE, play_count=LONG, previous_count=LONG
         )
@@ -129,29 +125,27 @@ class TrendingArtists(PeriodicTableJob):
 
     def read(self) -> DataFrame:
         """The windows that show a surge."""
-        return (
-            self.table.read()
-            .where(f"previous_count >= {self.fewest_previous_plays}")
-            .where(f"play_count >= {self.growth} * previous_count")
-            .drop("period")
-        )
+        previous = F.col("previous_count")
+        has_grown = F.col("play_count") >= self.growth * previous
+        return super().read().where((previous >= self.fewest_previous_plays) & has_grown)
 
     def _add(self, plays: DataFrame, batch_id: int) -> None:
         # A day lies in the seven windows that start up to it, and precedes the next seven.
-        windows = (
-            plays.groupBy("artist_name", "play_day")
-            .count()
-            .selectExpr("*", "explode(sequence(play_day - 6, play_day + 7)) AS window_start")
-            .selectExpr(
+        offsets = F.sequence(F.lit(1 - WEEK_DAYS), F.lit(WEEK_DAYS))
+        is_inside, count = F.col("offset") <= 0, F.col("play_count")
+        increments = (
+            daily_counts(plays, "artist_name")
+            .withColumn("offset", F.explode(offsets))
+            .select(
                 "artist_name",
-                "window_start",
-                "IF(window_start <= play_day, count, 0) AS play_count",
-                "IF(window_start > play_day, count, 0) AS previous_count",
+                F.date_add("play_day", "offset").alias("window_start"),
+                F.when(is_inside, count).otherwise(0).alias("play_count"),
+                F.when(~is_inside, count).otherwise(0).alias("previous_count"),
             )
-            .select("*", self.period_of("window_start"))
+            .withColumn("period", self.period_of("window_start"))
         )
         key = ["artist_name", "window_start", "period"]
-        upserts.add_totals(self.table, change_id(batch_id), windows, key)
+        upserts.add_totals(self.table, change_id(batch_id), increments, key)
 
 
 @dataclass(frozen=True)
@@ -160,9 +154,10 @@ class ReleaseWeeks(PeriodicTableJob):
 
     albums: DataFrame = field(kw_only=True)
 
+    input_columns = (*RULE_COLUMNS, *ALBUM)
+
     @property
     def table(self) -> StoredTable:
-        """The totals per album and day since release."""
         return self.periodic_table(
             "release_weeks",
             artist_name=TEXT,
@@ -176,14 +171,12 @@ class ReleaseWeeks(PeriodicTableJob):
         plays = timed_plays(arriving).select(*ALBUM, "play_day", "played_ms")
         return plays.writeStream.foreachBatch(self._add)
 
-    def read(self) -> DataFrame:
-        """The totals per album and day since release."""
-        return self.table.read().drop("period")
-
     def _add(self, plays: DataFrame, batch_id: int) -> None:
-        days = (
+        key = [*ALBUM, "day_no", "period"]
+        increments = (
             daily_plays_since_release(plays, release_dates(self.albums))
-            .where("day_no BETWEEN 0 AND 6")
-            .select(*ALBUM, "day_no", "play_count", "total_played_ms", self.period_of("play_day"))
+            .where(F.col("day_no").between(0, WEEK_DAYS - 1))
+            .withColumn("period", self.period_of("play_day"))
+            .select(*key, "play_count", "total_played_ms")
         )
-        upserts.add_totals(self.table, change_id(batch_id), days, [*ALBUM, "day_no", "period"])
+        upserts.add_totals(self.table, change_id(batch_id), increments, key)

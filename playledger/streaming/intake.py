@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playledger import schemas
 from playledger.functions import dates, rules
+from playledger.functions.columns import computed_once
 from playledger.operators import upserts
 from playledger.operators.plays import fact_plays
+from playledger.plans.warehouse import FACT, Warehouse
 from playledger.schemas import DATE, LONG, schema_of
 from playledger.sources.exports import stream_exports
 from playledger.sources.stored import StoredTable
@@ -20,18 +22,29 @@ PLAY_IDENTITY = ("play_id", "listener_id", "end_time", "artist_name", "track_nam
 
 ARRIVAL_CLASSES = ("removed", "untimed", "late", "on_time")
 
+# Settings for state that grows with the plays and must therefore not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class ExportsToFact(StreamJob):
     """Cleans raw CSV files as they land and appends their plays to a partitioned fact table.
 
-    Spark's file sink logs the files of each finished batch, and readers see no others.
+    Spark's file sink logs the files of each finished batch, and readers see no others. The table
+    lies where a :class:`~playledger.plans.warehouse.Warehouse` at ``root`` expects it.
     """
 
+    input_format = "text"
+    input_columns = ("line_text",)
+
     @property
     def table(self) -> StoredTable:
-        """The fact table."""
-        path = f"{self.root}/fact_streams_detail"
-        return StoredTable(self.spark, path, schemas.FACT, ("year", "month"))
+        return Warehouse(self.spark, self.root).table(FACT)
 
     def source(self, inbox: str, **options: str) -> DataFrame:
         return stream_exports(self.spark, inbox, **options)
@@ -47,9 +60,9 @@ class ExportsToFact(StreamJob):
             self.table.read()
             .groupBy("year", "month")
             .agg(
-                F.expr("count(*) AS fact_rows"),
-                F.expr("sum(played_ms) AS total_played_ms"),
-                F.expr("avg(bpm) AS avg_bpm"),
+                F.count("*").alias("fact_rows"),
+                F.sum("played_ms").alias("total_played_ms"),
+                F.avg("bpm").alias("avg_bpm"),
             )
         )
 
@@ -59,22 +72,27 @@ class FirstSightings(StreamJob):
 
     The memory of what was seen is an aggregation rather than ``dropDuplicates``, because only an
     aggregation merges copies before the shuffle; a play re-sent a billion times would otherwise
-    land on one task. The state grows with the plays, so run this on the RocksDB state store.
+    land on one task. Plays are filed under the batch that first saw them.
     """
 
+    input_columns = (*PLAY_IDENTITY, "end_year")
+
     @property
     def table(self) -> StoredTable:
-        """The plays passed on, filed under the batch that first saw them."""
         schema = schema_of(*(schemas.PLAY[name] for name in PLAY_IDENTITY), batch_id=LONG)
         return StoredTable(self.spark, f"{self.root}/plays", schema, ("batch_id",))
 
+    def settings(self) -> dict[str, str]:
+        """RocksDB holds the state, unless the session has made a choice of its own."""
+        return {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         # In a stream the current time is that of the batch, and stays the same if it is replayed.
         sightings = (
             fact_plays(arriving)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(*PLAY_IDENTITY)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
         )
         return sightings.where("is_first").writeStream.outputMode("update").foreachBatch(self._add)
 
@@ -94,7 +112,6 @@ class IntakeMonitor(PeriodicTableJob):
 
     @property
     def table(self) -> StoredTable:
-        """The counts per day of arrival."""
         counts = {f"{name}_rows": LONG for name in ARRIVAL_CLASSES}
         return self.periodic_table("daily_counts", received_day=DATE, row_count=LONG, **counts)
 
@@ -105,27 +122,34 @@ class IntakeMonitor(PeriodicTableJob):
         return StoredTable(self.spark, f"{self.root}/late_plays", schema, ("batch_id",))
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        arrival = f"""CASE WHEN {rules.IS_LISTEN} IS NOT TRUE THEN 'removed'
-                           WHEN ended_at IS NULL THEN 'untimed'
-                           WHEN received_at > ended_at + INTERVAL {self.late_after_hours} HOURS
-                               THEN 'late'
-                           ELSE 'on_time' END AS arrival"""
-        timed = arriving.withColumn("ended_at", dates.parsed_end_time())
-        return timed.selectExpr("*", arrival).writeStream.foreachBatch(self._add)
+        # Only late rows keep their content, which makes a batch small enough to cache.
+        classified = arriving.withColumn("arrival", computed_once(self._arrival_class())).select(
+            F.to_date("received_at").alias("received_day"),
+            "arrival",
+            F.when(F.col("arrival") == "late", F.struct(*schemas.PLAY.names)).alias("late_play"),
+        )
+        return classified.writeStream.foreachBatch(self._add)
 
-    def read(self) -> DataFrame:
-        """The counts per day of arrival."""
-        return self.table.read().drop("period")
+    def _arrival_class(self) -> Column:
+        deadline = dates.parsed_end_time() + F.make_dt_interval(hours=F.lit(self.late_after_hours))
+        return (
+            F.when(rules.cleaning_verdict() != "kept", "removed")
+            .when(F.col("received_at") <= deadline, "on_time")
+            .when(deadline.isNull(), "untimed")
+            .otherwise("late")
+        )
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
-        late = rows.where("arrival = 'late'").withColumn("batch_id", F.lit(batch_id))
-        self.late_plays.replace_partitions(late)
+        late = rows.where(F.col("arrival") == "late").select("late_play.*")
+        classes = (F.count_if(F.col("arrival") == c).alias(f"{c}_rows") for c in ARRIVAL_CLASSES)
         counts = (
-            rows.groupBy(F.expr("date(received_at) AS received_day"))
-            .agg(
-                F.expr("count(*) AS row_count"),
-                *(F.expr(f"count_if(arrival = '{name}') AS {name}_rows") for name in ARRIVAL_CLASSES),
-            )
-            .select("*", self.period_of("received_day"))
+            rows.groupBy("received_day")
+            .agg(F.count("*").alias("row_count"), *classes)
+            .withColumn("period", self.period_of("received_day"))
         )
-        upserts.add_totals(self.table, change_id(batch_id), counts, ["received_day", "period"])
+        rows.persist()
+        try:
+            self.late_plays.replace_partitions(late.withColumn("batch_id", F.lit(batch_id)))
+            upserts.add_totals(self.table, change_id(batch_id), counts, ["received_day", "period"])
+        finally:
+            rows.unpersist()

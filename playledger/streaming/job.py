@@ -2,6 +2,8 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from threading import Lock
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DataType
 
 from playledger import schemas
+from playledger.session import overridden
 from playledger.sources.stored import StoredTable
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 
+# The columns that decide whether a row is a fact play.
+RULE_COLUMNS = ("end_time", "end_year", "played_ms")
+
+# A query copies the session's settings as it starts, so no two jobs may start at the same moment.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """Follows the files that land in an inbox folder.
+    """Follows the files that land in an inbox folder or its subfolders.
 
     The checkpoint and the output both lie under ``root``, and are only valid together.
     """
@@ -24,17 +33,30 @@ class StreamJob(ABC):
     spark: SparkSession
     root: str
 
-    def source(self, inbox: str, **options: str) -> DataFrame:
-        """The arriving rows; unless overridden, Parquet files of raw plays."""
-        return self.spark.readStream.schema(schemas.PLAY).options(**options).parquet(inbox)
+    input_format: ClassVar[str] = "parquet"
+    input_columns: ClassVar[tuple[str, ...]] = tuple(schemas.PLAY.names)
+    """The columns that the arriving files must have."""
+
+    @property
+    @abstractmethod
+    def table(self) -> StoredTable:
+        """The table that the job keeps current."""
 
     @abstractmethod
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         """What the job does with the arriving rows."""
 
-    @abstractmethod
+    def source(self, inbox: str, **options: str) -> DataFrame:
+        """The arriving rows; unless overridden, Parquet files of raw plays."""
+        return self.spark.readStream.schema(schemas.PLAY).options(**options).parquet(inbox)
+
+    def settings(self) -> dict[str, str]:
+        """Session settings that apply to this job alone."""
+        return {}
+
     def read(self) -> DataFrame:
         """The job's result so far, from what it has stored."""
+        return self.table.read()
 
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int = 10_000
@@ -44,11 +66,18 @@ class StreamJob(ABC):
         With ``every``, such as ``"1 minute"``, it keeps watching the inbox. Otherwise it works off
         the files that are there and stops.
         """
-        # Spark would by default ignore files that are stamped a week older than the newest one.
-        arriving = self.source(inbox, maxFilesPerTrigger=str(files_per_batch), maxFileAge="36500d")
+        self.table.create_if_missing()
+        arriving = self.source(
+            inbox,
+            maxFilesPerTrigger=str(files_per_batch),
+            recursiveFileLookup="true",
+            # Spark would by default ignore files that are stamped a week older than the newest.
+            maxFileAge="36500d",
+        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _STARTING, overridden(self.spark, self.settings()):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int = 10_000) -> None:
         """Process the files that have landed since the last run, and wait until that is done."""
@@ -69,10 +98,14 @@ class PeriodicTableJob(StreamJob):
         if self.period not in PERIODS:
             raise ValueError(f"period must be one of {', '.join(PERIODS)}")
 
-    def period_of(self, day: str) -> Column:
-        """The first day of the period in which a date, given as SQL, falls."""
-        start = day if self.period == "day" else f"trunc({day}, '{self.period}')"
-        return F.expr(f"{start} AS period")
+    def read(self) -> DataFrame:
+        """The table's rows, without the period that they are filed under."""
+        return self.table.read().drop("period")
+
+    def period_of(self, time: Column | str) -> Column:
+        """The first day of the period in which a date or time falls."""
+        day = F.to_date(time)
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def periodic_table(self, name: str, **columns: DataType) -> StoredTable:
         """A table under ``root`` with these columns, partitioned by a further one, ``period``."""

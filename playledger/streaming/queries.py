@@ -1,32 +1,35 @@
 """The streaming jobs, backfilled from a folder of input tables into a fresh shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playledger.sources.exports import land_lines
 from playledger.sources.files import fresh_folder
 from playledger.sources.tables import read_table
-from playledger.streaming.backfill import backfill, in_arrival_order, instalments
+from playledger.streaming.backfill import backfill, backfill_plays
 from playledger.streaming.counters import HourlyTotals, LiveChart, ReleaseWeeks, TrendingArtists
 from playledger.streaming.intake import ExportsToFact, FirstSightings, IntakeMonitor
 from playledger.streaming.job import StreamJob
 from playledger.streaming.sessions import LiveSessions
 
-# An archive is fed in as this many batches. Each spans months, and tables are partitioned to suit.
+# An archive is fed in as this many instalments, with a restart between them. Each spans months,
+# and the tables are partitioned to suit.
 INSTALMENTS = 3
 PERIOD = "quarter"
 
 
 def stream_exports_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw CSV exports into a fact table, and summarise its months."""
-    parts = instalments(read_table(spark, data_dir, "export_lines"), "file_id", INSTALMENTS)
-    return backfill(ExportsToFact(spark, fresh_folder(spark, "stream")), parts, land_lines)
+    job = ExportsToFact(spark, fresh_folder(spark, "stream"))
+    backfill(job, read_table(spark, data_dir, "export_lines"), F.col("file_id"), INSTALMENTS)
+    return job.read()
 
 
 def stream_drop_resent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the plays and then the next delivery, passing each distinct listen on once."""
-    earlier = in_arrival_order(read_table(spark, data_dir, "plays"), INSTALMENTS - 1)
-    parts = [*earlier, read_table(spark, data_dir, "new_plays")]
-    return backfill(FirstSightings(spark, fresh_folder(spark, "stream")), parts)
+    job = FirstSightings(spark, fresh_folder(spark, "stream"))
+    backfill_plays(job, read_table(spark, data_dir, "plays"), INSTALMENTS - 1)
+    backfill_plays(job, read_table(spark, data_dir, "new_plays"), instalments=1)
+    return job.read()
 
 
 def stream_intake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +65,5 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _over_plays(job: StreamJob, data_dir: str) -> DataFrame:
-    return backfill(job, in_arrival_order(read_table(job.spark, data_dir, "plays"), INSTALMENTS))
+    backfill_plays(job, read_table(job.spark, data_dir, "plays"), INSTALMENTS)
+    return job.read()

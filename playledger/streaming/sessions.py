@@ -5,25 +5,32 @@ sessions. So the stored sessions are the state: each batch reads those near its
 with the plays, and replaces them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.audience.sessions import SESSION_GAP, SESSION_GAP_MINUTES
+from playledger.functions import rules
+from playledger.functions.columns import quotient
+from playledger.operators.joins import LookupTable
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import timed_plays
 from playledger.operators.upserts import with_partitions
 from playledger.schemas import LONG, TIME
 from playledger.sources.stored import Change, StoredTable
-from playledger.streaming.job import PeriodicTableJob, change_id
+from playledger.streaming.job import RULE_COLUMNS, PeriodicTableJob, change_id
 
 
 class LiveSessions(PeriodicTableJob):
-    """Every listener's sessions, open ones included, filed under the period of their last play."""
+    """Every listener's sessions, open ones included, filed under the period of their last play.
+
+    However much an account plays, it has at most 48 sessions or pieces of sessions a day. So its
+    share of every join and window here is bounded by the calendar.
+    """
+
+    input_columns = (*RULE_COLUMNS, "listener_id")
 
     @property
     def table(self) -> StoredTable:
-        """The sessions."""
         return self.periodic_table(
             "sessions",
             listener_id=LONG,
@@ -37,71 +44,77 @@ class LiveSessions(PeriodicTableJob):
         plays = timed_plays(arriving).select("listener_id", "ended_at", "played_ms")
         return plays.writeStream.foreachBatch(self._add)
 
-    def read(self) -> DataFrame:
-        """The sessions."""
-        return self.table.read().drop("period")
-
     def _add(self, plays: DataFrame, batch_id: int) -> None:
         self.table.change_once(change_id(batch_id), lambda: self._merged_with(plays))
 
     def _merged_with(self, plays: DataFrame) -> Change:
-        period = self.period_of("date(last_end)")
+        period = self.period_of("last_end")
+        first_in_reach = self.period_of(F.col("first_end") - rules.session_gap())
         pieces, batch = checkpoint_measuring(
-            _session_pieces(plays).select("*", period),
+            _session_pieces(plays).withColumn("period", period),
             partitions=F.collect_set(self.table.partition_name()),
-            earliest=F.min(self.period_of(f"date(first_end - {SESSION_GAP})")).cast("string"),
-        )
-        spans = pieces.groupBy("listener_id").agg(
-            F.expr(f"min(first_end) - {SESSION_GAP} AS reach_from"),
-            F.expr(f"max(last_end) + {SESSION_GAP} AS reach_to"),
-        )
-        nearby, nearby_partitions = with_partitions(
-            self.table,
-            self.table.read()
-            .where(F.col("period") >= F.lit(batch["earliest"]))
-            .join(spans, "listener_id")
-            .where("last_end >= reach_from AND first_end <= reach_to")
-            .drop("reach_from", "reach_to"),
+            earliest_period=F.min(first_in_reach).cast("string"),
         )
+        recent = self.table.read().where(F.col("period") >= F.lit(batch["earliest_period"]))
+        nearby, nearby_partitions = with_partitions(self.table, _within_reach(recent, pieces))
+
         touched = nearby_partitions.union(batch["partitions"])
-        apart = self.table.read_partitions(touched).join(nearby, ["listener_id", "first_end"], "anti")
-        merged = _join_up(nearby.unionByName(pieces)).select("*", period)
-        return Change(touched, apart.unionByName(merged))
+        stored = self.table.read_partitions(touched)
+        unaffected = stored.join(nearby, ["listener_id", "first_end"], "anti")
+        merged = _join_up(nearby.unionByName(pieces)).withColumn("period", period)
+        return Change(touched, unaffected.unionByName(merged))
 
 
 def _session_pieces(plays: DataFrame) -> DataFrame:
-    """Plays summed per listener and half hour of the clock, within which no session can end.
+    """Plays summed per listener and half hour of the clock, within which no session can end."""
+    ended = F.col("ended_at")
+    hour = F.unix_date(F.to_date(ended)).cast("long") * 24 + F.hour(ended)
+    return _summed_by_part(
+        plays.select(
+            "listener_id",
+            quotient(hour * 60 + F.minute(ended), rules.SESSION_GAP_MINUTES).alias("part"),
+            ended.alias("first_end"),
+            ended.alias("last_end"),
+            F.lit(1).alias("play_count"),
+            F.col("played_ms").alias("total_played_ms"),
+        )
+    )
 
-    However much an account plays, it has at most 48 pieces a day.
-    """
-    slot = f"(hour(first_end) * 60 + minute(first_end)) DIV {SESSION_GAP_MINUTES}"
-    singles = plays.selectExpr(
-        "listener_id",
-        "ended_at AS first_end",
-        "ended_at AS last_end",
-        "1 AS play_count",
-        "played_ms AS total_played_ms",
+
+def _within_reach(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The sessions that come near the span of time that their listener's new pieces cover."""
+    spans = LookupTable.of(
+        pieces.groupBy("listener_id").agg(
+            (F.min("first_end") - rules.session_gap()).alias("reach_from"),
+            (F.max("last_end") + rules.session_gap()).alias("reach_to"),
+        )
+    )
+    return (
+        sessions.join(spans.join_side, "listener_id")
+        .where(F.col("last_end") >= F.col("reach_from"))
+        .where(F.col("first_end") <= F.col("reach_to"))
+        .select(sessions.columns)
     )
-    return _combine(singles.selectExpr("*", f"unix_date(date(first_end)) * 1440L + {slot} AS part"))
 
 
 def _join_up(pieces: DataFrame) -> DataFrame:
     """Merge each listener's pieces that overlap or lie within the session gap of each other."""
-    in_order = "PARTITION BY listener_id ORDER BY first_end"
-    reached = f"max(last_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = pieces.selectExpr("*", f"IF(first_end <= {reached} + {SESSION_GAP}, 0, 1) AS opens")
-    return _combine(marked.selectExpr("*", f"sum(opens) OVER ({in_order}) AS part"))
+    in_order = Window.partitionBy("listener_id").orderBy("first_end")
+    reached = F.max("last_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_end") <= reached + rules.session_gap()
+    marked = pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return _summed_by_part(marked.withColumn("part", F.sum("opens").over(in_order)))
 
 
-def _combine(pieces: DataFrame) -> DataFrame:
+def _summed_by_part(pieces: DataFrame) -> DataFrame:
     """One piece for each listener and ``part``."""
     return (
         pieces.groupBy("listener_id", "part")
         .agg(
-            F.expr("min(first_end) AS first_end"),
-            F.expr("max(last_end) AS last_end"),
-            F.expr("sum(play_count) AS play_count"),
-            F.expr("sum(total_played_ms) AS total_played_ms"),
+            F.min("first_end").alias("first_end"),
+            F.max("last_end").alias("last_end"),
+            F.sum("play_count").alias("play_count"),
+            F.sum("total_played_ms").alias("total_played_ms"),
         )
         .drop("part")
     )

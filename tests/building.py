@@ -1,7 +1,6 @@
 """Building small inputs. All artists, titles and listeners in the tests are made up."""
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -50,7 +49,8 @@ def play(at: str | datetime = "2025-04-13 09:05", **overrides: object) -> dict:
 def line(at: str = "2025-04-13 09:05", **overrides: object) -> str:
     """A :func:`play` as an export line. Values are written as given, without quoting."""
     fields = play(at, **overrides)
-    return ",".join("" if fields[name] is None else str(fields[name]) for name in schemas.EXPORT.names)
+    values = (fields[name] for name in schemas.EXPORT.names)
+    return ",".join("" if value is None else str(value) for value in values)
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -87,22 +87,6 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

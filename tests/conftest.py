@@ -4,9 +4,12 @@ from pathlib import Path
 import pytest
 
 from playledger.operators.skew import HOT_KEY_ROWS_SETTING
-from playledger.session import build_session
+from playledger.session import build_session, overridden
 from tests.awkward import write_awkward_tables
-from tests.building import settings
+from tests.building import write_tables
+
+# Makes small data take the paths meant for large data: keys are hot, and nothing is broadcast.
+AT_SCALE = {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -45,8 +48,23 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """All five tables, without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A second session that always has the ``AT_SCALE`` settings."""
+    session = spark.newSession()
+    for name, value in AT_SCALE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def at_scale(spark):
-    """Make small data take the paths meant for large data: keys are hot, nothing is broadcast."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Give the main session the ``AT_SCALE`` settings for one test."""
+    with overridden(spark, AT_SCALE):
         yield

@@ -21,7 +21,7 @@ def assert_close_counts(pairs: list[tuple[int, int]]) -> None:
 
 
 def test_artist_reach(spark, data_dir):
-    found = {artist: rest for artist, *rest in rows_of(queries.approx_artist_reach(spark, data_dir))}
+    found = {row[0]: row[1:] for row in rows_of(queries.approx_artist_reach(spark, data_dir))}
     artists = fact_plays(data_dir).groupby("artist_name", dropna=False)
     assert len(found) == artists.ngroups
     for artist, plays in artists:
@@ -49,7 +49,8 @@ def test_rolling_listeners(spark, data_dir):
 
 
 def test_duration_quantiles(spark, data_dir):
-    found = {row[:3]: row[3:] for row in rows_of(queries.approx_duration_quantiles(spark, data_dir))}
+    rows = rows_of(queries.approx_duration_quantiles(spark, data_dir))
+    found = {row[:3]: row[3:] for row in rows}
     groups = fact_plays(data_dir).groupby(["end_year", "end_month", "album_type"], dropna=False)
     assert len(found) == groups.ngroups
     for key, plays in groups:

@@ -1,6 +1,9 @@
 """Reading, cleaning and quarantining raw CSV. The broken lines are made up for these tests."""
 
 import gzip
+from pathlib import Path
+
+import pytest
 
 from playledger import schemas
 from playledger.plans.cleaning import clean_exports, clean_exports_as_text
@@ -11,7 +14,7 @@ from tests.comparing import rows_of
 
 
 def lines_frame(spark, texts):
-    return frame(spark, schemas.EXPORT_LINE, [(1, number, text) for number, text in enumerate(texts)])
+    return frame(spark, schemas.EXPORT_LINE, [(1, *numbered) for numbered in enumerate(texts)])
 
 
 def raw_file(tmp_path, *lines: str) -> str:
@@ -74,6 +77,14 @@ def test_cleaning_keeps_first_lines_and_repeats_and_replaces_its_output(spark, t
         assert rows_of(cleaned.select("track_name", "bpm")) == [("Title", 95)] * 2
 
 
+@pytest.mark.parametrize("clean", [clean_exports, clean_exports_as_text])
+def test_cleaning_never_overwrites_its_own_input(spark, tmp_path, clean):
+    raw = raw_file(tmp_path, line())
+    with pytest.raises(ValueError, match="holds the input"):
+        clean(spark, raw, f"file://{tmp_path}/")
+    assert Path(raw).exists()
+
+
 def test_text_output_is_the_input_line_and_its_bpm(spark, tmp_path):
     kept = line(track_name=' "a\\" ', album_name=None, end_year=None)
     raw, output = raw_file(tmp_path, kept, HEADER_LINE), tmp_path / "cleaned"

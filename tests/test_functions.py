@@ -83,7 +83,8 @@ def test_canonical_title_composes_lowers_and_squeezes_plain_spaces(spark):
     titles = {
         "  CAFÉ   Noir ": "café noir",
         unicodedata.normalize("NFD", "한글"): "한글",
-        "\tA  B": "\ta  b",
+        "\tA  B": "\ta b",
+        "A\u00a0\u00a0B": "a\u00a0\u00a0b",
         " ": "",
         None: None,
     }

@@ -1,4 +1,4 @@
-"""The models: held-out accuracy, brute-force checks, and blindness to anything after the cut-off."""
+"""The models: held-out accuracy, brute-force checks, and blindness to plays after the cut-off."""
 
 from collections import Counter
 from datetime import date, timedelta
@@ -27,7 +27,7 @@ def as_pandas(rows) -> pd.DataFrame:
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_titles_lie_nearest_to_the_centre_of_their_mode(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    titles = as_pandas(queries.listening_modes(spark, data_dir)).set_index("track_name").sort_index()
+    titles = as_pandas(queries.listening_modes(spark, data_dir)).set_index("track_name")
     plays = exact.fact_plays(data_dir)
     completion = (plays.played_ms.clip(upper=180_000) / 1_800).groupby(plays.track_name)
     assert titles.play_count.to_dict() == completion.size().to_dict()
@@ -37,7 +37,7 @@ def test_titles_lie_nearest_to_the_centre_of_their_mode(spark, request, tables):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     is_deliberate = (titles.listening_mode == "deliberate").to_numpy()
     deliberate, background = points[is_deliberate].mean(axis=0), points[~is_deliberate].mean(axis=0)
-    nearer = np.linalg.norm(points - deliberate, axis=1) < np.linalg.norm(points - background, axis=1)
+    nearer = np.hypot(*(points - deliberate).T) < np.hypot(*(points - background).T)
     assert deliberate[1] > background[1] and (nearer == is_deliberate).mean() >= 0.99
 
 
@@ -127,7 +127,7 @@ def test_recommendations_beat_the_most_popular_tracks(spark, sample_dir):
     wanted = set(zip(later.listener_id, later.track))
     listeners = Counter(track for tracks in played.values() for track in tracks)
     popular = sorted(listeners, key=lambda track: (-listeners[track], track))
-    baseline = {who: [track for track in popular if track not in played[who]][:10] for who in played}
+    baseline = {who: [hit for hit in popular if hit not in played[who]][:10] for who in played}
 
     def hits(lists: dict) -> int:
         return sum((who, track) in wanted for who, tracks in lists.items() for track in tracks)
@@ -197,7 +197,8 @@ def test_influence_is_within_one_percent_of_the_limit(spark, request, tables):
 
 
 def test_embeddings_foresee_transitions_that_never_happened_before(spark, sample_dir):
-    history = read_timed_plays(spark, sample_dir).where(F.col("play_day") < CUT_OFF)
+    raw = read_table(spark, sample_dir, "plays")
+    history = with_real_time(raw).where(F.col("play_day") < CUT_OFF).select(raw.columns)
     learned = rows_of(networks.track_embeddings(transition_counts(history)))
     vectors = {(artist, title): np.array(vector) for artist, title, vector in learned}
     steps = exact.transitions(sample_dir)

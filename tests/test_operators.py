@@ -1,18 +1,22 @@
 """The skew-safe operators against plain Spark or brute force, with every size limit set low."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.operators import graphs, overlap
 from playledger.operators.components import connected_components
+from playledger.operators.joins import lookup, tiled_join
 from playledger.operators.sequences import Sequences
-from playledger.operators.skew import HotKeys, lookup, tiled_join
-from tests.building import frame, physical_plan, settings
+from playledger.operators.skew import HotKeys
+from playledger.session import overridden
+from tests.building import frame, physical_plan
 from tests.comparing import assert_same_rows, rows_of
 
 LINKS = "src long, dst long, weight double"
@@ -27,10 +31,16 @@ def skewed(spark):
 
 def test_hot_keys_are_found_and_dealt_out_evenly(skewed, at_scale):
     hot = HotKeys.find(skewed, ["key"])
-    assert set(rows_of(skewed.where(hot.condition).select("key"))) == {("hot",), (None,)}
+    assert set(rows_of(hot.hot_rows(skewed).select("key"))) == {("hot",), (None,)}
     assert max(Counter(rows_of(hot.spread(skewed).select(hot.join_columns))).values()) < 40
 
 
+def test_a_hot_key_gets_lanes_in_proportion_to_its_rows(spark, at_scale):
+    key = "CASE WHEN id < 400 THEN -1 WHEN id < 500 THEN -2 ELSE id END AS key"
+    hot = HotKeys.find(spark.range(800).selectExpr(key), ["key"])
+    assert sorted(lanes for _, lanes in rows_of(hot.keys)) == [8, 32] and hot.lanes == 40
+
+
 def test_small_inputs_have_no_hot_keys(skewed):
     assert not HotKeys.find(skewed, ["key"])
 
@@ -39,14 +49,19 @@ def test_small_inputs_have_no_hot_keys(skewed):
 def test_salted_lookup_equals_a_plain_join(spark, skewed, at_scale, how):
     table = frame(spark, "key string, label int", [("hot", 1), ("key 2", 2), (None, 3), ("x", 4)])
     salted = lookup(skewed, table, ["key"], how)
-    assert "_lane" in physical_plan(salted) and "Broadcast" not in physical_plan(salted)
+    joins = re.findall(r"(\w+Join) (.*)", physical_plan(salted))
+    # The table itself is shuffled by lane; only the bounded list of hot keys is broadcast.
+    assert [kind for kind, keys in joins if "_key#" not in keys] == ["SortMergeJoin"]
+    assert all("_lane#" in keys for kind, keys in joins if kind == "SortMergeJoin")
     assert_same_rows(rows_of(salted), rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("note", ["note", "struct(note)", "array(struct(note))"])
 @pytest.mark.parametrize("text_length, is_broadcast", [(10, True), (3_000, False)])
-def test_lookup_broadcasts_by_measured_bytes(spark, skewed, text_length, is_broadcast):
+def test_lookup_broadcasts_by_measured_bytes(spark, skewed, note, text_length, is_broadcast):
     table = frame(spark, "key string, note string", [("hot", "x" * text_length)])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
+    table = table.withColumn("note", F.expr(note))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
         assert ("Broadcast" in physical_plan(lookup(skewed, table, ["key"]))) == is_broadcast
 
 
@@ -60,10 +75,11 @@ def test_tiled_join_equals_a_plain_join(skewed, at_scale):
 def test_sliced_sequences_equal_plain_windows(skewed, at_scale):
     sequences = Sequences.of(skewed, ["key"], ["time"])
     assert max(Counter(rows_of(sequences.sliced.select("key", "_slice"))).values()) < 60
-    stitched = sequences.with_previous("amount").with_running_total("total", "amount")
+    stitched = sequences.with_previous("amount").with_running_total("total", F.col("amount"))
+    numbered = stitched.with_position("nth").rows
     window = "OVER (PARTITION BY key ORDER BY time)"
     assert_same_rows(
-        rows_of(stitched.with_position("nth").rows.select("time", "previous.amount", "total", "nth")),
+        rows_of(numbered.select("time", "previous.amount", "total", "nth")),
         rows_of(
             skewed.selectExpr(
                 "time", f"lag(amount) {window}", f"sum(amount) {window}", f"row_number() {window}"

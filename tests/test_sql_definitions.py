@@ -1,11 +1,11 @@
 """Every query that has a SQL definition must return exactly what that definition gives."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from playledger.registry import TOPICS, all_queries, sql_definition
-from tests.building import write_tables
 from tests.comparing import assert_matches_sql, database
 
 QUERIES = all_queries()
@@ -28,54 +28,56 @@ SIZE_SENSITIVE = [
     "fill_release_fields",
     "frequency_vs_completion",
     "listening_sessions",
+    "merge_new_plays",
     "monthly_track_chart",
     "next_track_transitions",
     "related_artists",
     "release_lift",
     "repeat_runs",
     "similar_listeners",
+    "stream_sessions",
     "title_variants",
     "true_length_completion",
+    "upsert_album_summary",
 ]
 
-# The queries that return rows even when there is no input.
-NEVER_EMPTY = [
-    "audit_and_chart_data",
-    "build_warehouse",
-    "cleaning_outcome",
-    "derived_field_check",
-    "duplicate_rows",
-    "layer_loss_audit",
-    "missing_values",
-    "resume_workflow",
-    "two_minute_share",
-    "weekday_hour_profile",
+# A query, and the fixtures that give its session and its tables.
+CASES = [
+    *((name, "spark_at_scale", "awkward_dir") for name in SIZE_SENSITIVE),
+    *((name, "spark", "sample_dir") for name in DEFINED),
+    *((name, "spark", "awkward_dir") for name in DEFINED),
+    *((name, "spark", "empty_dir") for name in DEFINED),
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def compare(name: str, spark, data_dir: str) -> None:
     query = QUERIES[name]
     assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir, name in ORDERED)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_supplied_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def outcomes(request) -> dict[tuple, Future]:
+    """Runs the selected cases several at a time, as one small query leaves most cores idle."""
+    selected = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if "outcomes" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, *fixtures): pool.submit(compare, name, *map(request.getfixturevalue, fixtures))
+            for name, *fixtures in selected
+        }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(outcomes, case):
+    outcomes[case].result()
 
 
-@pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_with_hot_keys_and_no_broadcasts(spark, awkward_dir, at_scale, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", NEVER_EMPTY)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_estimates_and_models_cope_with_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == (28 if name == "daily_volume_forecast" else 0)
 
 
 def test_awkward_tables_give_every_query_something_to_return(awkward_dir):

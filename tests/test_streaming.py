@@ -3,13 +3,15 @@
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from playledger import schemas
-from playledger.streaming.backfill import instalments
+from playledger.streaming.backfill import backfill_plays, instalment_number
 from playledger.streaming.counters import HourlyTotals, LiveChart, ReleaseWeeks, TrendingArtists
 from playledger.streaming.intake import ExportsToFact, FirstSightings, IntakeMonitor
 from playledger.streaming.job import StreamJob
 from playledger.streaming.sessions import LiveSessions
-from tests.building import HEADER_LINE, data_files, frame, line, play, write_parquet
+from tests.building import HEADER_LINE, data_files, frame, line, play, plays_frame, write_parquet
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -116,8 +118,30 @@ def test_a_late_play_joins_sessions_across_partitions(spark, tmp_path):
     )
 
 
-def test_instalments_cover_every_row_once(spark):
-    rows = spark.range(90).selectExpr("id", "greatest(id, 50) AS position")
-    parts = [rows_of(part) for part in instalments(rows, "position", 4)]
-    assert len(parts) == 2 and all(parts)
-    assert_same_rows(sum(parts, []), rows_of(rows))
+def test_instalments_cover_every_row_once_and_in_order(spark):
+    def numbers(positions: list[int]) -> list[int]:
+        rows = frame(spark, "position long", zip(positions))
+        return [n for (n,) in rows_of(rows.select(instalment_number(rows, F.col("position"), 3)))]
+
+    assert numbers([0, 29, 30, 59, 60, 90]) == [1, 1, 2, 2, 3, 3]
+    assert numbers([-(2**63), 0, 2**63 - 1]) == [1, 2, 3]
+    assert numbers([7, 7]) == [3, 3]
+
+
+def test_a_backfilled_job_ran_a_batch_per_instalment_and_carries_on_live(spark, tmp_path):
+    job = LiveChart(spark, str(tmp_path))
+    archive = [play(f"2025-0{month}-01 12:00") for month in (4, 5, 6)]
+    backfill_plays(job, plays_frame(spark, archive), instalments=3)
+    assert len(list(Path(job.root, "checkpoint", "commits").glob("[0-9]*"))) == 3
+    assert not list(tmp_path.glob("staging-*"))
+    assert feed(job, [play()]) == [(1, "Title", 4, 100.0)]
+
+
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    before, inbox = spark.conf.getAll, tmp_path / "inbox"
+    inbox.mkdir()
+    write_parquet(inbox / "plays", schemas.PLAY, [play()])
+    query = FirstSightings(spark, str(tmp_path)).start(str(inbox))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before

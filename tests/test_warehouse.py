@@ -11,8 +11,9 @@ from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehou
 from playledger.plans.workflow import STAGES, Workflow, WorkflowHalted
 from playledger.registry import all_queries, sql_definition
 from playledger.reports.trends import formats_in_months
+from playledger.session import overridden
 from playledger.sources.tables import read_table
-from tests.building import HEADER_LINE, data_files, frame, line, play, plays_frame, settings
+from tests.building import HEADER_LINE, data_files, frame, line, play, plays_frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 TABLES = (FACT, TIME_COUNTS, ALBUM_SUMMARY)
@@ -36,7 +37,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def workflow(spark, tmp_path) -> Workflow:
     raw = tmp_path / "raw.csv"
-    raw.write_text("\n".join([HEADER_LINE, line(), line(), line(end_month=None), line(played_ms=9)]))
+    lines = [HEADER_LINE, line(), line(), line(end_month=None), line(played_ms=9)]
+    raw.write_text("\n".join(lines))
     return Workflow(spark, str(raw), str(tmp_path / "out"), "nightly")
 
 
@@ -59,7 +61,7 @@ def test_tables_can_be_queried_by_name_and_a_second_build_changes_nothing(spark,
 
 def test_a_rebuild_leaves_nothing_behind_whatever_the_overwrite_setting(spark, warehouse):
     before = data_files(warehouse.root)
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         warehouse.build(clean_plays(plays_frame(spark, [play("2026-01-01 00:00")])))
     assert not before & data_files(warehouse.root)
     assert rows_of(spark.sql(f"SHOW PARTITIONS listening.{FACT}")) == [("year=2026/month=1",)]
