@@ -1,4 +1,4 @@
-"""Artists with overlapping audiences, and listeners with overlapping tastes. Both are exact."""
+"""Artists with overlapping audiences, and listeners with overlapping tastes."""
 
 from fractions import Fraction
 
@@ -24,6 +24,7 @@ def similar_listeners(
 ) -> DataFrame:
     """The pairs of listeners whose sets of tracks have at least the given Jaccard similarity.
 
+    See :func:`~playledger.operators.overlap.similar_pairs` for when a few pairs may be missed.
     Tracks travel as 64-bit hashes of their names, which keeps long titles out of every shuffle.
     """
     tastes = with_known(facts, *TRACK).select(

@@ -96,7 +96,10 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the fact table and both summaries from cleaned plays."""
     require_outside(spark, options.cleaned, options.warehouse)
     warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    warehouse.build(cleaning.cleaned_table(spark, options.cleaned).read())
+    if options.text:
+        warehouse.build(cleaning.staged_text(spark, options.cleaned))
+    else:
+        warehouse.build(cleaning.cleaned_table(spark, options.cleaned).read())
     return warehouse.summary_row_counts()
 
 
@@ -146,6 +149,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAM_JOBS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from the list command"},
     "--dialect": {"choices": [dialect.value for dialect in Dialect], "default": "quoted"},
+    "--text": {"action": "store_true", "help": "the cleaned plays come from clean-text"},
     "--namespace": {"help": "also name the tables in this catalog namespace"},
     "--resume": {"action": "store_true", "help": "skip the stages that an earlier run finished"},
     "--halt-after": {"choices": STAGES, "help": "stop after this stage"},
@@ -161,7 +165,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "workflow": (_workflow, "raw output --dialect --namespace --resume --halt-after"),
     "clean": (_clean, "raw output --dialect"),
     "clean-text": (_clean_text, "raw output"),
-    "build": (_build, "cleaned warehouse --namespace"),
+    "build": (_build, "cleaned warehouse --text --namespace"),
     "deliver": (_deliver, "raw warehouse --id --dialect --namespace"),
     "report": (_report, "warehouse output"),
     "stream": (_stream, "job inbox output --every --period --albums"),

@@ -95,8 +95,8 @@ class CurrentPlays:
             .join(known, "play_id", "left")
             .where(stored.isNull() | (F.col("received_at") >= stored["received_at"]))
             .withColumn("origin", F.when(stored.isNull(), "new").otherwise("replaced")),
-            entered=F.collect_set(table.partition_name()),
-            left=F.collect_set(F.when(stored.isNotNull(), table.partition_name(stored))),
+            entered=table.partitions_hit(),
+            left=table.partitions_hit(stored),
         )
         replaced_ids = LookupTable.of(winners.where(stored.isNotNull()).select("play_id")).join_side
         touched = {*partitions["entered"], *partitions["left"]}

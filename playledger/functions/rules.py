@@ -9,6 +9,9 @@ from playledger.functions.ratios import rounded_percent
 # A header line that is read as data holds its column's name in the first field.
 HEADER_MARK = "end_time"
 
+# What cleaning can make of a row.
+VERDICTS = ("header", "unusable", "short", "kept")
+
 # Plays of up to this length are skips, not listens.
 SKIP_LIMIT_MS = 30_000
 
@@ -58,7 +61,7 @@ def is_listen() -> Column:
 
 
 def cleaning_verdict() -> Column:
-    """What cleaning does with a row, and why: 'header', 'unusable', 'short' or 'kept'."""
+    """What cleaning does with a row, and why: the first of ``VERDICTS`` that fits."""
     return (
         F.when(is_header(), "header")
         .when(F.isnull("end_time") | F.isnull("played_ms"), "unusable")

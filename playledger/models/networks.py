@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.audience.sessions import NEXT_TRACK
+from playledger.audience.similarity import related_artists
 from playledger.functions import vectors
 from playledger.operators import graphs
-from playledger.operators.joins import lookup
+from playledger.operators.joins import LookupTable, lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import TRACK, with_known
+from playledger.operators.ranking import most_frequent
 
 
 def track_influence_rank(transitions: DataFrame) -> DataFrame:
@@ -45,20 +47,26 @@ def tracks_like(embeddings: DataFrame, artist: str, title: str, limit: int = 20)
     )
 
 
-def artist_communities(facts: DataFrame, related: DataFrame) -> DataFrame:
-    """Every played artist's scene, given each artist's ``related`` artists by shared audience.
+def artist_communities(facts: DataFrame) -> DataFrame:
+    """Every played artist's scene, named after its first member by name, and the scene's size.
 
-    Artists adopt the scene that prevails among their related artists. A scene is named after its
-    first member by name, and an artist without related artists is a scene alone.
+    Artists adopt the scene that prevails among the artists with the most similar audiences. One
+    with too few listeners to have any such joins the scene that its listeners play most, or else
+    is a scene alone.
     """
-    links = related.select("related_artist", "artist_name", "jaccard").toDF("src", "dst", "weight")
-    labels = graphs.propagate_labels(checkpoint(links)).toDF("artist_name", "label")
+    plays = with_known(facts, "artist_name")
+    fans = checkpoint(plays.groupBy("artist_name", "listener_id").count())
+    links = related_artists(fans).select("related_artist", "artist_name", "jaccard")
+    labels = graphs.propagate_labels(checkpoint(links.toDF("src", "dst", "weight")))
+    settled = LookupTable.of(labels.toDF("artist_name", "label"))
+
+    fans = settled.join_to(fans, ["artist_name"])
+    home_scenes = _most_played_label(with_known(fans, "label"), "listener_id")
+    unsettled = lookup(fans.where(F.isnull("label")).drop("label"), home_scenes, ["listener_id"])
     members = checkpoint(
-        with_known(facts, "artist_name")
-        .select("artist_name")
-        .distinct()
-        .join(labels, "artist_name", "left")
+        _most_played_label(unsettled, "artist_name")
         .withColumn("label", F.coalesce("label", "artist_name"))
+        .unionByName(settled.rows)
     )
     scenes = members.groupBy("label").agg(
         F.min("artist_name").alias("community"), F.count("*").alias("community_size")
@@ -66,6 +74,11 @@ def artist_communities(facts: DataFrame, related: DataFrame) -> DataFrame:
     return lookup(members, scenes, ["label"]).drop("label")
 
 
+def _most_played_label(fans: DataFrame, key: str) -> DataFrame:
+    plays = fans.groupBy(key, "label").agg(F.sum("count").alias("plays"))
+    return plays.groupBy(key).agg(most_frequent(F.col("label"), "plays").alias("label"))
+
+
 def _track_graph(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tracks and their links. Nodes are 64-bit hashes, to keep titles out of the iterations."""
     transitions = checkpoint(transitions)

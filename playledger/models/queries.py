@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.audience import sessions, similarity
+from playledger.audience import sessions
 from playledger.models import forecast, lapses, modes, networks, recommendations, skips
 from playledger.sources.tables import read_fact_plays, read_table, read_timed_plays
 
@@ -58,8 +58,7 @@ def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists grouped into scenes by the listeners they share."""
-    facts = read_fact_plays(spark, data_dir)
-    return networks.artist_communities(facts, similarity.related_artists(facts))
+    return networks.artist_communities(read_fact_plays(spark, data_dir))
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from playledger.operators.skew import HotKeys
 
 STEPS_PER_CHECKPOINT = 6
 
+# Far more than PageRank needs at the usual damping, for a graph of any size.
+_MOST_PAGERANK_STEPS = 600
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -41,8 +44,9 @@ class Graph:
     def send(self, values: DataFrame) -> DataFrame:
         """Each link, as ``node`` for its destination, with the values of its source node."""
         # Values leave a step partitioned by node, so a hash join needs no shuffle or sort of them.
-        sources = values.withColumnRenamed("node", "src").hint("shuffle_hash")
-        return self.hubs.join(self.links, sources).withColumnRenamed("dst", "node")
+        sources = values.withColumnRenamed("node", "src")
+        joined = self.hubs.join(self.links, sources, "inner", strategy="shuffle_hash")
+        return joined.withColumnRenamed("dst", "node")
 
 
 def both_ways(pairs: DataFrame, **opposites: str) -> DataFrame:
@@ -67,7 +71,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     own_score = F.sum(F.when(F.isnull("weight"), score))
 
     scores = graph.nodes.withColumn("score", F.lit(1 / (1 - damping)))
-    while True:
+    for _ in range(0, _MOST_PAGERANK_STEPS, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
             arrivals = graph.send(scores).groupBy("node")
             scores = arrivals.agg((1 + damping * inflow).alias("score"), own_score.alias("before"))
@@ -82,6 +86,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
             return scores.select("node", (before / last_step["total"]).alias("score"))
         # Rescaling removes the drift that all scores share, which is the slowest to fade.
         scores = scores.select("node", (score / (1 - last_step["drift"])).alias("score"))
+    raise RuntimeError(f"PageRank did not converge in {_MOST_PAGERANK_STEPS} steps")
 
 
 def propagate_labels(links: DataFrame, most_steps: int = 30) -> DataFrame:

@@ -57,7 +57,7 @@ class LookupTable:
         if self.is_small:
             return rows.join(self.join_side, list(on), how)
         hot = HotKeys.find(rows, on)
-        return hot.join(hot.spread(rows), self.join_side, how)
+        return hot.join(hot.spread(rows), self.rows, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

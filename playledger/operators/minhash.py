@@ -1,0 +1,43 @@
+"""Finding the pairs of sets that are likely to be similar, by MinHash banding (Broder, 1997).
+
+Two sets have the same lowest item hash with a probability equal to their Jaccard similarity. A band
+is several such minima under different hash functions. Similar sets are likely to agree in at least
+one of many bands, and unrelated sets very unlikely, however popular their items are.
+"""
+
+import math
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playledger.operators.skew import shuffle_partitions
+
+HASHES_PER_BAND = 5
+
+# The chance of finding a pair that lies exactly on the threshold. It is higher for all others.
+RECALL = 0.97
+
+# A set is hashed in pieces of about this many items, so that a huge one is shared among tasks.
+_PIECE_ITEMS = 4_096
+
+
+def band_count(threshold: Fraction) -> int:
+    """The number of bands that gives ``RECALL`` at a similarity of ``threshold``."""
+    miss_per_band = 1 - threshold**HASHES_PER_BAND
+    return math.ceil(math.log(1 - RECALL, miss_per_band)) if miss_per_band else 1
+
+
+def buckets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """For rows of ``owner``, ``size`` and ``item``, each owner's ``bucket`` in every band."""
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _PIECE_ITEMS))
+    bands = F.sequence(F.lit(1), F.lit(band_count(threshold)))
+    minima = (F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(HASHES_PER_BAND))
+    return (
+        # With a set's items side by side, their copies per band are combined before the shuffle.
+        members.repartition(shuffle_partitions(members.sparkSession), "owner", piece)
+        .withColumn("band", F.explode(bands))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )

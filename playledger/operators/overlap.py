@@ -1,20 +1,22 @@
-"""Exact Jaccard similarity between sets, without comparing every set with every other.
+"""Jaccard similarity between sets, without comparing every set with every other.
 
 Sets come as distinct, non-null ``owner``, ``item`` rows. Results name two owners ``a`` and ``b``,
 the number of items ``shared`` and their ``jaccard`` similarity. A set, or the owners of an item,
-is only ever gathered in pieces of bounded size, and nothing is capped or sampled.
+is only ever gathered in pieces of bounded size. Nothing is capped, and every figure is exact.
 
 An item's *spread* is its number of owners. With each set ordered from its rarest item to its
 commonest, an item's *reach* is the number of items from it to the end: the most that the set can
 share with another if they share no rarer item.
 """
 
+import logging
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
+from playledger.operators import minhash
 from playledger.operators.graphs import both_ways
 from playledger.operators.joins import LookupTable, lookup, tiled_join
 from playledger.operators.lineage import checkpoint
@@ -23,37 +25,34 @@ from playledger.operators.sequences import Sequences
 
 _PAIR = ("a", "size_a", "b", "size_b")
 
+log = logging.getLogger(__name__)
 
-def similar_pairs(members: DataFrame, threshold: Fraction, fewest_items: int = 1) -> DataFrame:
-    """All pairs, with ``a < b``, whose similarity is at least ``threshold``.
 
-    This is prefix filtering with a positional bound (Xiao, Wang, Lin and Yu, WWW 2008). Two similar
-    sets must share an item that has a long reach in both. So only rare items are joined on, and
-    only the pairs that they turn up are counted exactly.
+def similar_pairs(
+    members: DataFrame, threshold: Fraction, fewest_items: int = 1, exact_budget: float = 100
+) -> DataFrame:
+    """The pairs, with ``a < b``, whose similarity is at least ``threshold``.
+
+    Two similar sets must share an item that has a long reach in both, so joining on those rare
+    items finds every pair (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008). The size of that
+    join is worked out beforehand. Where even the rare items are so popular that it exceeds
+    ``exact_budget`` rows per input row, candidates come from MinHash bands instead, which find the
+    share ``minhash.RECALL`` of the pairs or more. Pass ``math.inf`` to find all at any cost.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-
-    def is_enough(shared: Column, size: str, other_size: str) -> Column:
-        union = F.col(size) + F.col(other_size) - shared
-        return shared * threshold.denominator >= union * threshold.numerator
-
     members = _with_sizes(members, fewest_items)
-    ordered = _commonest_first(lookup(members, _spreads(members), ["item"])).with_position("reach")
-    reach = F.col("reach")
-    # The larger set of a pair does best against a subset of itself, the smaller against an equal.
-    as_larger = checkpoint(ordered.rows.drop("rarity").where(is_enough(reach, "size", "reach")))
-    as_smaller = as_larger.where(is_enough(reach, "size", "size"))
-    candidates = (
-        tiled_join(_as_side(as_smaller, "a"), _as_side(as_larger, "b"), "item")
-        .where(F.col("size_a") <= F.col("size_b"))
-        .where((F.col("size_a") < F.col("size_b")) | (F.col("a") < F.col("b")))
-        .where(is_enough(F.least("reach_a", "reach_b"), "size_a", "size_b"))
-    )
+    prefixes = _prefixes(members, threshold)
+    if _joined_rows(prefixes) <= exact_budget * max(members.count(), 1):
+        candidates = _prefix_candidates(prefixes, threshold)
+    else:
+        log.warning("items are too popular for an exhaustive search; a few pairs may be missed")
+        banded = checkpoint(minhash.buckets(members, threshold).withColumnRenamed("bucket", "item"))
+        candidates = _pairs_by_item(banded, banded)
     shared = F.col("shared")
     return (
-        count_shared(candidates, members)
-        .where(is_enough(shared, "size_a", "size_b"))
+        count_shared(candidates.where(_is_enough(F.col("size_a"), threshold)), members)
+        .where(_is_enough(shared, threshold))
         .select(
             F.least("a", "b").alias("a"),
             F.greatest("a", "b").alias("b"),
@@ -130,6 +129,39 @@ def _commonest_first(members: DataFrame) -> Sequences:
     return Sequences.of(rows, ["owner"], ["rarity", "item"])
 
 
+def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members whose reach is long enough for them to be the rarest item of a similar pair.
+
+    The larger set of a pair does best against a subset of itself. The smaller does best against a
+    set of equal size, which fewer of its items allow; ``serves_smaller`` marks those.
+    """
+    ordered = _commonest_first(lookup(members, _spreads(members), ["item"])).with_position("reach")
+    reach = F.col("reach")
+    return checkpoint(
+        ordered.rows.drop("rarity")
+        .where(_is_enough(reach, threshold, "size", "reach"))
+        .withColumn("serves_smaller", _is_enough(reach, threshold, "size", "size"))
+    )
+
+
+def _joined_rows(prefixes: DataFrame) -> float:
+    """The number of rows that :func:`_prefix_candidates` would have to look at."""
+    rows = F.count("*").cast("double") * F.count_if("serves_smaller")
+    return prefixes.groupBy("item").agg(rows.alias("rows")).agg(or_zero(F.sum("rows"))).first()[0]
+
+
+def _prefix_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = _pairs_by_item(prefixes.where("serves_smaller"), prefixes)
+    return pairs.where(_is_enough(F.least("reach_a", "reach_b"), threshold))
+
+
+def _pairs_by_item(as_smaller: DataFrame, as_larger: DataFrame) -> DataFrame:
+    """The owners that an item brings together, with the smaller set as ``a``."""
+    joined = tiled_join(_as_side(as_smaller, "a"), _as_side(as_larger, "b"), "item")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    return joined.where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+
+
 def _narrow_overlaps(members: DataFrame) -> DataFrame:
     """Shared items per pair, in both directions, for items with a bounded number of owners."""
     overlaps = (
@@ -191,6 +223,14 @@ def _best(overlaps: DataFrame, limit: int, fewest_shared: int) -> DataFrame:
     return top_per_group(scored, ["a"], [F.desc("jaccard"), "b"], limit, "rank")
 
 
+def _is_enough(
+    shared: Column, threshold: Fraction, size_a: str = "size_a", size_b: str = "size_b"
+) -> Column:
+    """Whether sets of these sizes reach the threshold with this many shared items."""
+    union = F.col(size_a) + F.col(size_b) - shared
+    return shared * threshold.denominator >= union * threshold.numerator
+
+
 def _jaccard(shared: Column, size_b: str = "size_b") -> Column:
     return shared / (F.col("size_a") + F.col(size_b) - shared)
 

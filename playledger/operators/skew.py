@@ -86,16 +86,17 @@ class HotKeys:
         lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _LANES)
         return self._matched(rows, "left").select(*rows.columns, or_zero(lane).alias(_LANE))
 
-    def join(self, spread_rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """Join spread rows to ``partners``, repeating the partners of hot keys in every lane."""
-        if not self:
-            return spread_rows.join(partners, self.join_columns, how)
-        for column in self.columns:
-            if spread_rows.schema[column].dataType != partners.schema[column].dataType:
-                raise TypeError(f"{column} must have the same type on both sides of the join")
-        every_lane = F.explode(F.sequence(F.lit(0), or_zero(F.col(_LANES) - 1))).alias(_LANE)
-        repeated = self._matched(partners, "left").select(*partners.columns, every_lane)
-        return spread_rows.join(repeated, self.join_columns, how).drop(_LANE)
+    def join(
+        self, spread_rows: DataFrame, partners: DataFrame, how: str, strategy: str = "merge"
+    ) -> DataFrame:
+        """Shuffle-join spread rows to ``partners``, repeating those of hot keys in every lane."""
+        if self:
+            for column in self.columns:
+                if spread_rows.schema[column].dataType != partners.schema[column].dataType:
+                    raise TypeError(f"{column} must have the same type on both sides of the join")
+            every_lane = F.explode(F.sequence(F.lit(0), or_zero(F.col(_LANES) - 1))).alias(_LANE)
+            partners = self._matched(partners, "left").select(*partners.columns, every_lane)
+        return spread_rows.join(partners.hint(strategy), self.join_columns, how).drop(_LANE)
 
     def _matched(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.keys), F.xxhash64(*self.columns) == F.col(_KEY), how)

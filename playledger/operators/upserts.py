@@ -53,7 +53,7 @@ def add_totals(
 
 def with_partitions(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, set[str]]:
     """``rows``, checkpointed, and the partitions of ``table`` that they fall in."""
-    rows, measured = checkpoint_measuring(rows, partitions=F.collect_set(table.partition_name()))
+    rows, measured = checkpoint_measuring(rows, partitions=table.partitions_hit())
     return rows, set(measured["partitions"])
 
 

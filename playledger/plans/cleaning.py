@@ -1,35 +1,56 @@
 """The cleaning job: raw CSV exports in, cleaned plays out, in one stage without a shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playledger import schemas
+from playledger.functions import rules
 from playledger.operators.plays import clean_plays
 from playledger.sources.exports import Dialect, read_exports, write_plain_text
 from playledger.sources.files import require_outside
 from playledger.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def cleaned_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored output of cleaning: the 16 export fields and ``bpm``."""
     return StoredTable(spark, path, schemas.CLEANED)
 
 
+def staged_text(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned plays that were stored as text. There is no header, so no line is skipped."""
+    return read_exports(spark, path, Dialect.PLAIN, schemas.CLEANED)
+
+
 def clean_exports(
     spark: SparkSession, raw_path: str, output_path: str, dialect: Dialect = Dialect.QUOTED
 ) -> DataFrame:
     """Clean raw exports into a Parquet folder, replacing earlier output; returns what is stored."""
     require_outside(spark, raw_path, output_path)
     cleaned = cleaned_table(spark, output_path)
-    cleaned.replace(clean_plays(read_exports(spark, raw_path, dialect)))
+    _clean(read_exports(spark, raw_path, dialect), cleaned.replace)
     return cleaned.read()
 
 
 def clean_exports_as_text(spark: SparkSession, raw_path: str, output_path: str) -> DataFrame:
     """Clean for consumers of plain comma-separated text; returns the output as a staging table.
 
-    Lines are split at every comma, so no value holds one and the text reads back unchanged. The
-    output has no header, and no line is skipped on reading it.
+    Lines are split at every comma, so no value holds one and the text reads back unchanged.
     """
     require_outside(spark, raw_path, output_path)
-    write_plain_text(clean_plays(read_exports(spark, raw_path, Dialect.PLAIN)), output_path)
-    return read_exports(spark, output_path, Dialect.PLAIN, schemas.CLEANED)
+    raw = read_exports(spark, raw_path, Dialect.PLAIN)
+    _clean(raw, lambda cleaned: write_plain_text(cleaned, output_path))
+    return staged_text(spark, output_path)
+
+
+def _clean(raw: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    """Store the cleaned plays, and log what became of the lines, as counted in the same pass."""
+    outcome = Observation()
+    counts = (F.count_if(F.col("verdict") == name).alias(name) for name in rules.VERDICTS)
+    judged = raw.withColumn("verdict", rules.cleaning_verdict()).observe(outcome, *counts)
+    store(clean_plays(judged.drop("verdict")))
+    log.info("lines: %s", ", ".join(f"{count} {name}" for name, count in outcome.get.items()))

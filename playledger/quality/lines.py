@@ -12,7 +12,7 @@ from playledger.sources.stored import StoredTable
 
 QUARANTINE = schema_of(file_id=LONG, line_no=LONG, reason=TEXT, line_text=TEXT)
 
-LINE_CLASSES = ("empty", "header", "unusable", "short", "kept")
+LINE_CLASSES = ("empty", *rules.VERDICTS)
 
 _EXPORT_AS_TEXT = schema_of(**dict.fromkeys(schemas.EXPORT.names, TEXT))
 _INTEGER_FIELDS = [field.name for field in schemas.EXPORT if field.dataType != TEXT]

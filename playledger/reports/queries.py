@@ -1,6 +1,7 @@
 """The listening reports, computed straight from a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators import summaries
 from playledger.reports import charts, findings, rankings, trends
@@ -33,8 +34,10 @@ def top_hits_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def album_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays per album format, rolled up from the album summary."""
-    return charts.album_type_volume(summaries.album_summary(read_fact_plays(spark, data_dir)))
+    """Plays per album format, most played first."""
+    # With no stored summary to roll up, each play stands for itself, which saves a shuffle.
+    plays = read_fact_plays(spark, data_dir).withColumn("number_of_streams", F.lit(1))
+    return charts.album_type_volume(plays)
 
 
 def duration_zones(spark: SparkSession, data_dir: str) -> DataFrame:

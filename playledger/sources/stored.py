@@ -51,11 +51,18 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; no earlier partition or recorded change survives."""
-        self._write(self._balanced(rows), self.path, "static")
+        self._write(self.balanced(rows), self.path, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` falls in. ``rows`` must not read this table."""
-        self._write(self._balanced(rows), self.path, "dynamic")
+        self._write(self.balanced(rows), self.path, "dynamic")
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for evenly sized files: Spark splits big partitions and merges the rest."""
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
+        rows = rows.to(self.schema)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def partition_name(self, record: Column | None = None) -> Column:
         """The partition of a row, or of the struct ``record``, named like ``year=2025/month=4``."""
@@ -65,6 +72,14 @@ class StoredTable:
             parts.append(F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(_NULL_PARTITION))))
         return F.concat_ws("/", *parts)
 
+    def partitions_hit(self, record: Column | None = None) -> Column:
+        """Aggregate: the names of the partitions of the rows, or of their non-null ``record``."""
+        values = F.struct(*self.partition_by)
+        if record is not None:
+            fields = (record[name].alias(name) for name in self.partition_by)
+            values = F.when(record.isNotNull(), F.struct(*fields))
+        return F.transform(F.collect_set(values), lambda found: self.partition_name(found))
+
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of the named partitions. The files of all others are not opened."""
         return self.read().where(self.partition_name().isin(list(partitions)))
@@ -82,7 +97,7 @@ class StoredTable:
         if record is None:
             with files.staging_folder(self.spark, self._log) as staged:
                 partitions, rows = plan()
-                self._write(self._balanced(rows), staged, "static")
+                self._write(self.balanced(rows), staged, "static")
                 record = {"id": change_id, "partitions": sorted(partitions), "staged": staged}
                 files.write_record(self.spark, self._pending_path, record)
                 self._publish(record)
@@ -104,13 +119,6 @@ class StoredTable:
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
         files.write_record(self.spark, self._applied_path(record["id"]), record)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged for evenly sized files: Spark splits big partitions and merges the rest."""
-        if missing := set(self.schema.names) - set(rows.columns):
-            raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        rows = rows.to(self.schema)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(path)

@@ -132,15 +132,16 @@ class TrendingArtists(PeriodicTableJob):
     def _add(self, plays: DataFrame, batch_id: int) -> None:
         # A day lies in the seven windows that start up to it, and precedes the next seven.
         offsets = F.sequence(F.lit(1 - WEEK_DAYS), F.lit(WEEK_DAYS))
-        is_inside, count = F.col("offset") <= 0, F.col("play_count")
+        inside = F.when(F.col("offset") <= 0, F.col("play_count")).otherwise(0)
         increments = (
             daily_counts(plays, "artist_name")
+            # An artist has one row per day here, and its windows are summed without a shuffle.
+            .repartition(shuffle_partitions(self.spark), "artist_name")
             .withColumn("offset", F.explode(offsets))
-            .select(
-                "artist_name",
-                F.date_add("play_day", "offset").alias("window_start"),
-                F.when(is_inside, count).otherwise(0).alias("play_count"),
-                F.when(~is_inside, count).otherwise(0).alias("previous_count"),
+            .groupBy("artist_name", F.date_add("play_day", "offset").alias("window_start"))
+            .agg(
+                F.sum(inside).alias("play_count"),
+                F.sum(F.col("play_count") - inside).alias("previous_count"),
             )
             .withColumn("period", self.period_of("window_start"))
         )

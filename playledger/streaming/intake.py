@@ -35,8 +35,8 @@ _STATE_ON_DISK = {
 class ExportsToFact(StreamJob):
     """Cleans raw CSV files as they land and appends their plays to a partitioned fact table.
 
-    Spark's file sink logs the files of each finished batch, and readers see no others. The table
-    lies where a :class:`~playledger.plans.warehouse.Warehouse` at ``root`` expects it.
+    Spark's file sink logs the files of each finished batch, and readers see no others. So a
+    warehouse at ``root`` can summarise and audit the table, but only this job may write to it.
     """
 
     input_format = "text"
@@ -50,7 +50,7 @@ class ExportsToFact(StreamJob):
         return stream_exports(self.spark, inbox, **options)
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        facts = fact_plays(arriving).select(*schemas.FACT.names)
+        facts = self.table.balanced(fact_plays(arriving))
         writer = facts.writeStream.format("parquet").partitionBy(*self.table.partition_by)
         return writer.option("path", self.table.path)
 

@@ -52,7 +52,7 @@ class LiveSessions(PeriodicTableJob):
         first_in_reach = self.period_of(F.col("first_end") - rules.session_gap())
         pieces, batch = checkpoint_measuring(
             _session_pieces(plays).withColumn("period", period),
-            partitions=F.collect_set(self.table.partition_name()),
+            partitions=self.table.partitions_hit(),
             earliest_period=F.min(first_in_reach).cast("string"),
         )
         recent = self.table.read().where(F.col("period") >= F.lit(batch["earliest_period"]))

@@ -44,9 +44,12 @@ def test_the_jobs_one_by_one_with_a_repeated_delivery(spark, run, raw, tmp_path)
     assert run("report", root, reports) == 1
 
 
-def test_cleaning_to_text(run, raw, tmp_path):
-    assert run("clean-text", raw, tmp_path / "text") == 0
-    assert [part.read_text() for part in (tmp_path / "text").glob("part-*")] == [f"{line()},95\n"]
+def test_a_warehouse_built_from_text_loses_no_first_line(spark, run, raw, tmp_path):
+    text, root = tmp_path / "text", tmp_path / "warehouse"
+    assert run("clean-text", raw, text) == 0
+    assert [part.read_text() for part in text.glob("part-*")] == [f"{line()},95\n"]
+    assert run("build", text, root, "--text") == 0
+    assert Warehouse(spark, str(root)).read(FACT).count() == 1
 
 
 def test_a_stream_works_off_its_inbox(run, tmp_path, capsys):

@@ -1,6 +1,8 @@
 """Reading, cleaning and quarantining raw CSV. The broken lines are made up for these tests."""
 
+import csv
 import gzip
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from playledger import schemas
 from playledger.plans.cleaning import clean_exports, clean_exports_as_text
 from playledger.quality.lines import quarantine
-from playledger.sources.exports import Dialect, parse_lines, read_exports
+from playledger.sources.exports import Dialect, field_count, parse_lines, read_exports
 from tests.building import HEADER_LINE, frame, line, physical_plan
 from tests.comparing import rows_of
 
@@ -58,6 +60,27 @@ def test_plain_dialect_keeps_quotes_and_lets_commas_shift_fields(spark):
     assert rows_of(parsed.select("track_name", "album_name", "played_ms")) == list(read_as.values())
 
 
+def test_every_short_line_is_cut_as_pythons_csv_reader_cuts_it(spark):
+    texts = ["".join(chars) for size in range(1, 7) for chars in product('a," \\', repeat=size)]
+    schema = schemas.schema_of(**{f"field_{number}": schemas.TEXT for number in range(7)})
+    parsed = parse_lines(lines_frame(spark, texts), schema=schema)
+    found = rows_of(parsed.select("line_text", field_count("line_text"), *schema.names))
+    for text, count, *fields in found:
+        (expected,) = csv.reader([text])
+        assert count == len(expected), text
+        if not has_text_after_a_closing_quote(text):
+            assert fields == [value or None for value in expected] + [None] * (7 - count), text
+
+
+def has_text_after_a_closing_quote(text: str) -> bool:
+    """CSV does not define what such a field holds, and parsers disagree."""
+    try:
+        next(csv.reader([text], strict=True))
+    except csv.Error as error:
+        return "expected after" in str(error)
+    return False
+
+
 def test_a_line_is_parsed_once_however_many_filters_follow(spark, tmp_path):
     rows = read_exports(spark, raw_file(tmp_path, line())).where("played_ms > 1 AND end_year > 1")
     assert physical_plan(rows).count("from_csv") == 1
@@ -77,6 +100,13 @@ def test_cleaning_keeps_first_lines_and_repeats_and_replaces_its_output(spark, t
         assert rows_of(cleaned.select("track_name", "bpm")) == [("Title", 95)] * 2
 
 
+def test_cleaning_logs_what_became_of_every_line(spark, tmp_path, caplog):
+    raw = raw_file(tmp_path, HEADER_LINE, line(), line(), line(played_ms=5), "junk")
+    with caplog.at_level("INFO", "playledger"):
+        clean_exports(spark, raw, str(tmp_path / "cleaned"))
+    assert "1 header, 1 unusable, 1 short, 2 kept" in caplog.text
+
+
 @pytest.mark.parametrize("clean", [clean_exports, clean_exports_as_text])
 def test_cleaning_never_overwrites_its_own_input(spark, tmp_path, clean):
     raw = raw_file(tmp_path, line())

@@ -223,6 +223,7 @@ def test_tracks_like_a_seed_come_in_order_of_cosine(spark):
 def test_scenes_are_recovered_despite_a_star_and_an_omnivore(spark, tmp_path):
     scenes = {scene: [f"{scene} {n}" for n in range(5)] for scene in ("folk", "jazz", "punk")}
     plays = [play(listener_id=900, artist_name=artist) for artist in ("loner", None)]
+    plays.append(play(listener_id=11, artist_name="newcomer"))
     for number, artists in enumerate(scenes.values()):
         plays += [play(listener_id=999, artist_name=artist) for artist in artists]
         for fan in range(10):
@@ -233,4 +234,4 @@ def test_scenes_are_recovered_despite_a_star_and_an_omnivore(spark, tmp_path):
     assert all(size == [*communities.values()].count(name) for _, name, size in found)
     del communities["star"]
     expected = {artist: artists[0] for artists in scenes.values() for artist in artists}
-    assert communities == expected | {"loner": "loner"}
+    assert communities == expected | {"loner": "loner", "newcomer": "jazz 0"}

@@ -139,6 +139,19 @@ def test_similar_pairs_equal_brute_force(spark, threshold):
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[3] >= float(threshold)])
 
 
+def test_sets_of_popular_items_only_are_paired_by_minhash_with_exact_figures(spark, caplog):
+    chance, sets = random.Random(7), {}
+    for owner in range(0, 1_500, 2):
+        items = chance.sample(range(60), 16)
+        # Twins that lie exactly on the threshold, where a pair is most easily missed.
+        sets |= {owner: set(items[:12]), owner + 1: set(items[4:])}
+    pairs = ((a, b, *overlap_of(sets, a, b)) for a, b in combinations(sets, 2))
+    similar = {pair for pair in pairs if pair[3] >= 0.5}
+    found = rows_of(overlap.similar_pairs(members_of(spark, sets), Fraction(1, 2)))
+    assert "may be missed" in caplog.text
+    assert len(set(found)) == len(found) >= 0.95 * len(similar) and set(found) <= similar
+
+
 @pytest.mark.parametrize("seed, narrow_item, fewest_shared", [(2, 0, 2), (3, 5, 2), (4, 20, 1)])
 def test_nearest_sets_equal_brute_force_however_many_items_are_wide(
     spark, seed, narrow_item, fewest_shared

@@ -29,7 +29,7 @@ def executed_plan(spark, name: str, data_dir: str) -> str:
     "name, columns",
     [
         ("top_tracks", {"track_name"}),
-        ("album_type_volume", {"release_year", "album_type", "album_name", "track_name"}),
+        ("album_type_volume", {"album_type"}),
         ("cohort_retention", {"listener_id"}),
         ("listening_sessions", {"listener_id", "track_name"}),
     ],
