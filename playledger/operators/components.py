@@ -1,13 +1,11 @@
 """Connected components of an undirected graph."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.graphs import both_ways
 from playledger.operators.joins import LookupTable, lookup
-from playledger.operators.lineage import checkpoint, checkpoint_measuring
+from playledger.operators.lineage import checkpoint, written_out
 
 
 def connected_components(links: DataFrame, small_scope: int = 256) -> DataFrame:
@@ -19,16 +17,21 @@ def connected_components(links: DataFrame, small_scope: int = 256) -> DataFrame:
     """
     links = checkpoint(_without_loops(links).select("scope", "a", "b").distinct())
     large = LookupTable.of(links.groupBy("scope").count().where(F.col("count") > small_scope))
-    solved = (
-        large.join_to(links, ["scope"], "anti")
-        .groupBy("scope")
+    solved = _within_rows(large.join_to(links, ["scope"], "anti"))
+    if large.row_count == 0:
+        return solved
+    rest = large.join_to(links, ["scope"], "semi").select("a", "b")
+    return solved.unionByName(_by_contraction(rest, small_scope))
+
+
+def _within_rows(links: DataFrame) -> DataFrame:
+    """Components for scopes that are known to have few links."""
+    return (
+        links.groupBy("scope")
         .agg(F.collect_list(F.array("a", "b")).alias("links"))
         .select(F.explode(_node_sets("links")).alias("nodes"))
         .select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("component"))
     )
-    if large.row_count == 0:
-        return solved
-    return solved.unionByName(_by_contraction(large.join_to(links, ["scope"], "semi")))
 
 
 def _node_sets(links: str) -> Column:
@@ -42,37 +45,44 @@ def _node_sets(links: str) -> Column:
     return F.aggregate(links, F.array().cast("array<array<bigint>>"), add_link)
 
 
-def _by_contraction(links: DataFrame) -> DataFrame:
-    """Components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
-    *levels, nodes = _contract(links.select("a", "b"))
-    # Going back from the smallest graph to the largest, every node learns its final leader.
-    for level in reversed(levels):
-        followed = lookup(level, nodes.toDF("leader", "final"), ["leader"])
-        nodes = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+def _by_contraction(links: DataFrame, small_graph: int) -> DataFrame:
+    """Components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+
+    The graph shrinks by a constant factor per pass until it has at most ``small_graph`` links, so
+    even a chain of n nodes takes about log n passes.
+    """
+    levels = []
+    links = _directed(links)
+    while links.count() > 2 * small_graph:
+        leaders, links = _contract(links, seed=len(levels))
+        levels.append(leaders)
+
+    nodes = _within_rows(links.where(F.col("a") < F.col("b")).withColumn("scope", F.lit("all")))
+    # Going back from the smallest graph to the largest, every node follows its leader.
+    for leaders in reversed(levels):
+        followed = lookup(leaders, nodes.withColumnRenamed("node", "leader"), ["leader"])
+        nodes = followed.select("node", F.coalesce("component", "leader").alias("component"))
+    nodes = checkpoint(nodes.toDF("node", "leader"))
     lowest = nodes.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(nodes, lowest, ["leader"]).drop("leader")
 
 
-def _contract(links: DataFrame) -> list[DataFrame]:
-    """Shrink a graph until no link is left; returns each pass's ``node`` and ``leader`` pairs.
+def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: each ``node`` with its ``leader``, and the links redrawn between the leaders.
 
-    In a pass every node joins whichever of itself and its neighbours hashes lowest, and the links
-    are redrawn between these leaders. The graph shrinks by a constant factor per pass, so even a
-    chain of n nodes takes about log n passes.
+    A node's leader is whichever of itself and its neighbours hashes lowest.
     """
-    levels = []
-    for seed in count():
-        directed = both_ways(_without_loops(links), a="b").distinct()
-        links, measured = checkpoint_measuring(directed, links=F.count("*"))
-        if not measured["links"]:
-            break
-        winner = F.least(_ticket("a", seed), F.min(_ticket("b", seed)))["node"]
-        leaders = LookupTable.of(links.groupBy("a").agg(winner).toDF("node", "leader"))
-        levels.append(leaders.rows)
-        for end in ("a", "b"):
-            moved = leaders.renamed(node=end).join_to(links, [end], "inner")
-            links = moved.drop(end).withColumnRenamed("leader", end)
-    return levels
+    winner = F.least(_ticket("a", seed), F.min(_ticket("b", seed)))["node"]
+    leaders = LookupTable.of(links.groupBy("a").agg(winner).toDF("node", "leader"))
+    for end in ("a", "b"):
+        moved = leaders.renamed(node=end).join_to(links, [end], "inner")
+        links = moved.drop(end).withColumnRenamed("leader", end)
+    return leaders.rows, _directed(links)
+
+
+def _directed(links: DataFrame) -> DataFrame:
+    """Every link between two different nodes, once in each direction."""
+    return written_out(both_ways(_without_loops(links), a="b").distinct())
 
 
 def _ticket(node: str, seed: int) -> Column:

@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from playledger.sources.files import shared_folder
+from playledger.sources.files import fresh_folder, shared_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -18,3 +18,15 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     aggregates = (measure.alias(name) for name, measure in measures.items())
     return checkpoint(rows.observe(observation, *aggregates)), observation.get
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the shared folder.
+
+    A checkpoint keeps its plan's size estimate, and a join multiplies the estimates of its sides.
+    A loop that joins a result with itself soon has an estimate with millions of digits, and
+    planning stalls. Such a loop needs this instead, which starts again from the real size.
+    """
+    folder = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.overlap.sets import CHUNK_ITEMS
 from playledger.operators.skew import shuffle_partitions
 
 HASHES_PER_BAND = 5
@@ -18,9 +19,6 @@ HASHES_PER_BAND = 5
 # The chance of finding a pair that lies exactly on the threshold. It is higher for all others.
 RECALL = 0.97
 
-# A set is hashed in pieces of about this many items, so that a huge one is shared among tasks.
-_PIECE_ITEMS = 4_096
-
 
 def band_count(threshold: Fraction) -> int:
     """The number of bands that gives ``RECALL`` at a similarity of ``threshold``."""
@@ -29,15 +27,15 @@ def band_count(threshold: Fraction) -> int:
 
 
 def buckets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """For rows of ``owner``, ``size`` and ``item``, each owner's ``bucket`` in every band."""
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _PIECE_ITEMS))
+    """Each owner's ``bucket`` in every band, with its ``size`` and any other columns it has."""
+    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / CHUNK_ITEMS))
     bands = F.sequence(F.lit(1), F.lit(band_count(threshold)))
     minima = (F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(HASHES_PER_BAND))
     return (
         # With a set's items side by side, their copies per band are combined before the shuffle.
-        members.repartition(shuffle_partitions(members.sparkSession), "owner", piece)
+        members.repartition(shuffle_partitions(members.sparkSession), "owner", chunk)
         .withColumn("band", F.explode(bands))
-        .groupBy("owner", "size", "band")
+        .groupBy(*members.drop("item").columns, "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )

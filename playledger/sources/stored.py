@@ -20,6 +20,9 @@ from playledger.sources import files
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark splits partitions by compressed size, which hides a mass of copies. So they are salted too.
+_WRITE_SALTS = 4
+
 
 class Change(NamedTuple):
     """Partitions to replace, and all the rows that they hold afterwards."""
@@ -62,7 +65,10 @@ class StoredTable:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         rows = rows.to(self.schema)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
+        return salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
 
     def partition_name(self, record: Column | None = None) -> Column:
         """The partition of a row, or of the struct ``record``, named like ``year=2025/month=4``."""

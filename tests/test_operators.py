@@ -106,6 +106,13 @@ def test_components_of_long_chains_stars_and_small_scopes(spark):
     assert_same_rows(rows_of(found), list(expected.items()))
 
 
+def test_planning_stays_cheap_however_many_passes_a_chain_needs(spark):
+    chain = spark.range(2_000).selectExpr("1 AS scope", "id AS a", "id + 1 AS b")
+    found = connected_components(chain, small_scope=1)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**500
+    assert sorted(rows_of(found)) == [(node, 0) for node in range(2_001)]
+
+
 def random_sets(seed: int) -> dict[int, set[int]]:
     """Sets with items of every popularity, some in nearly all sets; a few sets are equal."""
     chance = random.Random(seed)
@@ -152,7 +159,9 @@ def test_sets_of_popular_items_only_are_paired_by_minhash_with_exact_figures(spa
     assert len(set(found)) == len(found) >= 0.95 * len(similar) and set(found) <= similar
 
 
-@pytest.mark.parametrize("seed, narrow_item, fewest_shared", [(2, 0, 2), (3, 5, 2), (4, 20, 1)])
+@pytest.mark.parametrize(
+    "seed, narrow_item, fewest_shared", [(2, 0, 2), (3, 5, 2), (4, 20, 1), (5, 50, 3)]
+)
 def test_nearest_sets_equal_brute_force_however_many_items_are_wide(
     spark, seed, narrow_item, fewest_shared
 ):
