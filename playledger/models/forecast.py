@@ -63,10 +63,14 @@ def _recent_level(half_life_days: int) -> Column:
 
 
 def _smoothed() -> Column:
-    """The mean of the four weeks around a day; null unless all of them are known."""
+    """The mean of the four weeks around a day; null unless every day of them has plays.
+
+    So a stray old play cannot make the time before the records began look like a quiet season.
+    """
     half = SMOOTHING_DAYS // 2
     around = Window.orderBy("offset").rowsBetween(-half, half - 1)
-    return F.when(F.count("past").over(around) == SMOOTHING_DAYS, F.avg("past").over(around))
+    active_days = F.count_if(F.col("past") > 0).over(around)
+    return F.when(active_days == SMOOTHING_DAYS, F.avg("past").over(around))
 
 
 def _seasonal_factor() -> Column:

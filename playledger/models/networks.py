@@ -1,6 +1,8 @@
 """Models on the networks that listening forms: track to next track, and artist to like artist."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.audience.sessions import NEXT_TRACK
@@ -82,10 +84,21 @@ def _most_played_label(fans: DataFrame, key: str) -> DataFrame:
 def _track_graph(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tracks and their links. Nodes are 64-bit hashes, to keep titles out of the iterations."""
     transitions = checkpoint(transitions)
-    tracks = transitions.select(*TRACK).union(transitions.select(*NEXT_TRACK)).distinct()
+    ends = transitions.select(*TRACK).union(transitions.select(*NEXT_TRACK))
+    tracks = checkpoint(ends.distinct())
+    seed = _seed_without_collisions(tracks)
     links = transitions.select(
-        F.xxhash64(*TRACK).alias("src"),
-        F.xxhash64(*NEXT_TRACK).alias("dst"),
+        F.xxhash64(seed, *TRACK).alias("src"),
+        F.xxhash64(seed, *NEXT_TRACK).alias("dst"),
         F.col("transition_count").alias("weight"),
     )
-    return tracks.withColumn("node", F.xxhash64(*TRACK)), links
+    return tracks.withColumn("node", F.xxhash64(seed, *TRACK)), links
+
+
+def _seed_without_collisions(tracks: DataFrame) -> Column:
+    """A hash seed under which no two tracks become one node. Nearly always it is the first."""
+
+    def is_sound(seed: Column) -> bool:
+        return tracks.groupBy(F.xxhash64(seed, *TRACK)).count().where(F.col("count") > 1).isEmpty()
+
+    return next(seed for seed in map(F.lit, count()) if is_sound(seed))

@@ -11,7 +11,7 @@ from playledger.operators.plays import as_facts
 from playledger.operators.summaries import album_summary, hourly_summary
 from playledger.operators.totals import row_counts
 from playledger.plans.concurrency import run_together
-from playledger.sources.files import fresh_folder
+from playledger.sources.files import absolute, fresh_folder
 from playledger.sources.stored import StoredTable
 
 FACT = "fact_streams_detail"
@@ -107,10 +107,11 @@ class Warehouse:
             kinds = {table.tableType for table in catalog.listTables(self.namespace)}
             if foreign or "MANAGED" in kinds:
                 raise ValueError(f"namespace {self.namespace} may hold data of others")
-            self.spark.sql(f"DROP NAMESPACE {self.namespace} CASCADE")
+        self.spark.sql(f"DROP NAMESPACE IF EXISTS {self.namespace} CASCADE")
+        folder = absolute(self.spark, fresh_folder(self.spark, "namespace"))
         self.spark.sql(
             f"CREATE NAMESPACE {self.namespace} COMMENT :comment LOCATION :folder",
-            {"comment": _NAMESPACE_COMMENT, "folder": fresh_folder(self.spark, "namespace")},
+            {"comment": _NAMESPACE_COMMENT, "folder": folder},
         )
 
     def register(self, name: str) -> None:
@@ -118,12 +119,13 @@ class Warehouse:
         if self.namespace is None:
             return
         table, qualified = self.table(name), f"{self.namespace}.{name}"
-        partitions = ", ".join(table.partition_by)
+        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {qualified} ({table.schema.toDDL()}) USING parquet
-                {f"PARTITIONED BY ({partitions})" if partitions else ""} LOCATION :folder""",
-            {"folder": table.path},
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({table.schema.toDDL()}) "
+            f"USING parquet {layout} LOCATION :folder",
+            # The catalog would look for a relative path inside the namespace's folder.
+            {"folder": absolute(self.spark, table.path)},
         )
-        if partitions:
+        if table.partition_by:
             self.spark.sql(f"REPAIR TABLE {qualified} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(qualified)

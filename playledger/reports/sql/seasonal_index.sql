@@ -1,11 +1,5 @@
-WITH observed AS (
-    SELECT CAST(unnest(generate_series(min(play_day), max(play_day), INTERVAL 1 DAY)) AS DATE)
-               AS play_day
-    FROM timed
-)
 SELECT CAST(month(play_day) AS INT) AS month, count(DISTINCT play_day) AS day_count,
-       count(play_id) AS play_count, play_count / day_count AS plays_per_day,
-       plays_per_day * (SELECT count(*) FROM observed) / (SELECT count(*) FROM timed)
-           AS seasonal_index
-FROM observed LEFT JOIN timed USING (play_day)
+       count(*) AS play_count, play_count / day_count AS plays_per_day,
+       plays_per_day / (SELECT count(*) / count(DISTINCT play_day) FROM timed) AS seasonal_index
+FROM timed
 GROUP BY 1

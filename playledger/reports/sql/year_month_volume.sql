@@ -6,5 +6,5 @@ SELECT this.year, this.month, this.plays AS stream_velocity, earlier.plays AS pr
 FROM months AS this
 LEFT JOIN months AS earlier
     ON this.month BETWEEN 1 AND 12
-   AND earlier.year = if(this.month = 1, this.year - 1, this.year)
-   AND earlier.month = if(this.month = 1, 12, this.month - 1)
+   AND earlier.year = if(this.month = 1, CAST(this.year AS BIGINT) - 1, this.year)
+   AND earlier.month = if(this.month = 1, 12, CAST(this.month AS BIGINT) - 1)

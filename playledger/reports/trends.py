@@ -52,14 +52,14 @@ def peak_trough_month(facts: DataFrame) -> DataFrame:
 def seasonal_index(timed: DataFrame) -> DataFrame:
     """Whether listening is seasonal: each month number's plays per day, against the overall mean.
 
-    Dividing by the days observed, from the first play to the last, puts a long month, a partly
-    covered month and a month that occurs in two years on an equal footing.
+    Dividing by the days that have plays puts a long month, a partly covered month and a month that
+    occurs in two years on an equal footing.
     """
     plays, days = F.col("play_count"), F.col("day_count")
     all_months = Window.partitionBy()
     mean = F.sum(plays).over(all_months) / F.sum(days).over(all_months)
     return (
-        with_quiet_days(daily_counts(timed))
+        daily_counts(timed)
         .groupBy(F.month("play_day").alias("month"))
         .agg(F.count("*").alias("day_count"), F.sum(plays).alias("play_count"))
         .withColumn("plays_per_day", plays / days)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -65,9 +66,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its full path."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
     """Raise if replacing the folder ``output`` would destroy the input at ``source``."""
-    if _qualified(spark, source).startswith(_qualified(spark, output)):
+    if PurePosixPath(absolute(spark, source)).is_relative_to(absolute(spark, output)):
         raise ValueError(f"the output folder {output} holds the input {source}")
 
 
@@ -95,12 +102,6 @@ def read_record(spark: SparkSession, location: str) -> dict | None:
         stream.close()
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
-    """A location with its scheme and absolute path, ending in a slash."""
-    file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toString().rstrip("/") + "/"
-
-
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.functions import rules
-from playledger.functions.columns import quotient
 from playledger.operators.joins import LookupTable
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import timed_plays
@@ -68,11 +67,10 @@ class LiveSessions(PeriodicTableJob):
 def _session_pieces(plays: DataFrame) -> DataFrame:
     """Plays summed per listener and half hour of the clock, within which no session can end."""
     ended = F.col("ended_at")
-    hour = F.unix_date(F.to_date(ended)).cast("long") * 24 + F.hour(ended)
     return _summed_by_part(
         plays.select(
             "listener_id",
-            quotient(hour * 60 + F.minute(ended), rules.SESSION_GAP_MINUTES).alias("part"),
+            F.window(ended, f"{rules.SESSION_GAP_MINUTES} minutes")["start"].alias("part"),
             ended.alias("first_end"),
             ended.alias("last_end"),
             F.lit(1).alias("play_count"),

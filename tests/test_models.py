@@ -176,6 +176,11 @@ def test_forecast_expects_last_years_trough(spark):
     assert forecast_from(spark, history)[-1] == pytest.approx(5, rel=0.05)
 
 
+def test_a_stray_old_play_does_not_pass_for_a_season(spark):
+    history = dict.fromkeys(range(-371, 0), 20) | {-900: 1}
+    assert forecast_from(spark, history) == pytest.approx([20] * 28, rel=0.02)
+
+
 def test_forecast_without_history_is_zero(spark):
     assert forecast_from(spark, {}) == [0] * 28
 

@@ -118,6 +118,11 @@ def test_a_late_play_joins_sessions_across_partitions(spark, tmp_path):
     )
 
 
+def test_plays_either_side_of_the_epoch_stay_apart(spark, tmp_path):
+    plays = [play("1969-12-31 23:40"), play("1970-01-01 00:20")]
+    assert len(feed(LiveSessions(spark, str(tmp_path)), plays)) == 2
+
+
 def test_instalments_cover_every_row_once_and_in_order(spark):
     def numbers(positions: list[int]) -> list[int]:
         rows = frame(spark, "position long", zip(positions))

@@ -1,5 +1,6 @@
 """The warehouse, its audits, the reporting job and the workflow that ties them together."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -59,6 +60,12 @@ def test_tables_can_be_queried_by_name_and_a_second_build_changes_nothing(spark,
         assert_same_rows(rows_of(spark.table(f"listening.{name}")), rows)
 
 
+def test_tables_under_a_relative_root_are_found_by_name(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "team's warehouse")
+    Warehouse(spark, root, "nearby").build(clean_plays(plays_frame(spark, PLAYS)))
+    assert [spark.table(f"nearby.{name}").count() for name in TABLES] == [4, 3, 1]
+
+
 def test_a_rebuild_leaves_nothing_behind_whatever_the_overwrite_setting(spark, warehouse):
     before = data_files(warehouse.root)
     with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
