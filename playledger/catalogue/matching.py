@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import ratios, rules
-from playledger.functions.columns import any_of, or_zero
+from playledger.functions.columns import Operand, any_of, or_zero
 from playledger.functions.text import non_empty
 from playledger.operators.joins import lookup
-from playledger.operators.lineage import checkpoint_measuring
+from playledger.operators.lineage import checkpoint, checkpoint_measuring
 from playledger.operators.plays import ALBUM, with_known
 
 ENTRY = (*ALBUM, "track_name")
@@ -55,14 +55,21 @@ def true_length_completion(facts: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy(*ENTRY)
         .agg(F.max("length_ms").alias("length_ms"))
     )
-    plays = with_known(facts, *ENTRY).select(*ENTRY, "played_ms")
+    # Listens to the end all last the same time, so counting by duration leaves few rows to match.
+    durations = checkpoint(with_known(facts, *ENTRY).groupBy(*ENTRY, "played_ms").count())
+    plays = F.sum("count")
+
+    def completion(length: Operand) -> Column:
+        heard = F.sum(rules.heard_ms(length) * F.col("count"))
+        return rules.completion_from_totals(heard, plays, length)
+
     return (
-        lookup(plays, lengths, ENTRY)
+        lookup(durations, lengths, ENTRY)
         .groupBy(*ENTRY, "length_ms")
         .agg(
-            F.count("*").alias("play_count"),
-            rules.mean_completion().alias("nominal_pct"),
-            rules.mean_completion("length_ms").alias("true_pct"),
+            plays.alias("play_count"),
+            completion(rules.NOMINAL_LENGTH_MS).alias("nominal_pct"),
+            completion("length_ms").alias("true_pct"),
         )
         .select(*ENTRY, "play_count", "length_ms", "nominal_pct", "true_pct")
     )

@@ -50,13 +50,14 @@ class SkipRates:
         plays = or_zero("plays") + PRIOR_PLAYS
         if are_training:
             skips, plays = skips - F.col("skipped").cast("int"), plays - 1
+        rated = examples
         for name, table in self.tables.items():
-            examples = (
-                table.join_to(examples, [name])
+            rated = (
+                table.join_to(rated, [name], keys_from=examples)
                 .withColumn(f"{name}_odds", F.ln(skips / (plays - skips)))
                 .drop("skips", "plays")
             )
-        return examples
+        return rated
 
 
 @dataclass(frozen=True)

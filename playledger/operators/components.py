@@ -74,10 +74,11 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """
     winner = F.least(_ticket("a", seed), F.min(_ticket("b", seed)))["node"]
     leaders = LookupTable.of(links.groupBy("a").agg(winner).toDF("node", "leader"))
+    redrawn = links
     for end in ("a", "b"):
-        moved = leaders.renamed(node=end).join_to(links, [end], "inner")
-        links = moved.drop(end).withColumnRenamed("leader", end)
-    return leaders.rows, _directed(links)
+        led = leaders.renamed(node=end).join_to(redrawn, [end], "inner", keys_from=links)
+        redrawn = led.drop(end).withColumnRenamed("leader", end)
+    return leaders.rows, _directed(redrawn)
 
 
 def _directed(links: DataFrame) -> DataFrame:

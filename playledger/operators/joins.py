@@ -48,15 +48,22 @@ class LookupTable:
         """The same table with columns renamed, given as ``old="new"``."""
         return replace(self, rows=self.rows.withColumnsRenamed(names))
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
         """Match ``rows`` to the table in an inner, left, semi or anti join.
 
         If the table is too large to broadcast, both sides are shuffled with the hot keys of
-        ``rows`` salted. Finding those keys reads the key columns of ``rows`` one more time.
+        ``rows`` salted. Finding those takes one more pass over the key columns. In a chain of
+        joins, give the chain's input as ``keys_from`` so that the pass repeats no earlier join.
         """
         if self.is_small:
             return rows.join(self.join_side, list(on), how)
-        hot = HotKeys.find(rows, on)
+        hot = HotKeys.find(rows if keys_from is None else keys_from, on)
         return hot.join(hot.spread(rows), self.rows, how)
 
 

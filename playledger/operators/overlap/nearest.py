@@ -6,7 +6,7 @@ pairs that they could put into a top list. What is known so far gives the last p
 list a similarity, its *bar*; a pair is passed over only if it must stay below the bar.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,11 +85,12 @@ def _with_wide_items(narrow: DataFrame, wide: DataFrame, lists: _TopLists) -> Da
     """Of the pairs that share a narrow item, those that could make a list, with full counts."""
     bars = lists.bars(lists.of(narrow))
     owners = LookupTable.of(_wide_parts(wide).join(bars, "owner", "full"))
+    pairs = narrow
     for side in ("a", "b"):
-        of_side = replace(owners, rows=sets.as_side(owners.rows, side))
-        narrow = of_side.join_to(narrow, [side])
+        of_side = owners.renamed(**sets.side_names(owners.rows, side))
+        pairs = of_side.join_to(pairs, [side], keys_from=narrow)
     contenders = checkpoint(
-        narrow.fillna(0, ["wide_a", "wide_b"])
+        pairs.fillna(0, ["wide_a", "wide_b"])
         .where(lists.could_enter(F.col("shared") + sets.most_shared("wide_a", "wide_b")))
         .select(*PAIR, "shared")
     )

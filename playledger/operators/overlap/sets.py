@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import or_zero, quotient
+from playledger.functions.columns import Operand, as_column, or_zero, quotient
 from playledger.operators.joins import LookupTable, lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.sequences import Sequences
@@ -54,10 +54,15 @@ def with_reach(members: DataFrame) -> Sequences:
     return Sequences.of(rows, ["owner"], ["rarity", "item"]).with_position("reach")
 
 
+def side_names(entries: DataFrame, side: str) -> dict[str, str]:
+    """An owner's columns named after a side of a pair: ``owner`` is ``a``, ``size`` ``size_a``."""
+    suffixed = {column: f"{column}_{side}" for column in entries.columns if column != "item"}
+    return suffixed | {"owner": side}
+
+
 def as_side(entries: DataFrame, side: str) -> DataFrame:
-    """Name an owner's columns after one side of a pair: ``owner`` is ``a``, ``size`` ``size_a``."""
-    kept = {"item": "item", "owner": side}
-    return entries.toDF(*(kept.get(column, f"{column}_{side}") for column in entries.columns))
+    """The entries under their :func:`side_names`."""
+    return entries.withColumnsRenamed(side_names(entries, side))
 
 
 def count_shared(pairs: DataFrame, members: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
@@ -68,21 +73,23 @@ def count_shared(pairs: DataFrame, members: DataFrame, chunk_items: int = CHUNK_
     intersected chunk by chunk.
     """
 
-    def chunk_count(size: Column) -> Column:
-        doublings = F.greatest(F.ceil(F.log2(size / chunk_items)), F.lit(0))
+    def chunk_count(size: Operand) -> Column:
+        doublings = F.greatest(F.ceil(F.log2(as_column(size) / chunk_items)), F.lit(0))
         return F.pow(2, doublings).cast("long")
 
-    own_chunk = F.pmod(F.xxhash64("item"), chunk_count(F.col("size"))).alias("chunk")
+    own_chunk = F.pmod(F.xxhash64("item"), chunk_count("size")).alias("chunk")
     chunks = LookupTable.of(
         members.groupBy("owner", own_chunk).agg(F.collect_list("item").alias("items"))
     )
     every_part = F.explode(F.sequence(F.lit(0), chunk_count(F.greatest("size_a", "size_b")) - 1))
-    parts = pairs.select(*PAIR).distinct().withColumn("part", every_part)
+    chunk_of = {f"chunk_{side}": F.pmod("part", chunk_count(f"size_{side}")) for side in "ab"}
+    parts = pairs.select(*PAIR).distinct().withColumn("part", every_part).withColumns(chunk_of)
     if not chunks.is_small:
         # Without a broadcast, each of the two joins first looks for hot keys.
         parts = checkpoint(parts)
-    for side in ("a", "b"):
-        parts = parts.withColumn("chunk", F.pmod("part", chunk_count(F.col(f"size_{side}"))))
-        parts = chunks.renamed(owner=side, items=f"items_{side}").join_to(parts, [side, "chunk"])
+    filled = parts
+    for side in "ab":
+        of_side = chunks.renamed(**side_names(chunks.rows, side))
+        filled = of_side.join_to(filled, [side, f"chunk_{side}"], keys_from=parts)
     shared = F.array_size(F.array_intersect("items_a", "items_b"))
-    return parts.groupBy(*PAIR).agg(or_zero(F.sum(shared)).alias("shared"))
+    return filled.groupBy(*PAIR).agg(or_zero(F.sum(shared)).alias("shared"))

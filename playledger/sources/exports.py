@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from playledger import schemas
 from playledger.functions.columns import computed_once
+from playledger.sources.files import require_only_output
 
 # The inside of a quoted field: anything but a quote, or a doubled quote.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -55,6 +56,7 @@ def stream_exports(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 def write_plain_text(rows: DataFrame, path: str) -> None:
     """Store rows as comma-separated text without header or quoting, replacing earlier output."""
+    require_only_output(rows.sparkSession, path)
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
     rows.select(F.concat_ws(",", *fields)).write.mode("overwrite").text(path)
 

@@ -78,6 +78,17 @@ def require_outside(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the output folder {output} holds the input {source}")
 
 
+def require_only_output(spark: SparkSession, folder: str, *partition_columns: str) -> None:
+    """Raise if a folder that is about to be replaced holds anything but Spark's own output."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return
+    names = ["part-*", ".*.crc", ".spark-staging-*", "_*", *(f"{c}=*" for c in partition_columns)]
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(names) + "}")
+    if len(file_system.listStatus(path, is_output)) < len(file_system.listStatus(path)):
+        raise ValueError(f"{folder} holds other files, so it will not be replaced")
+
+
 def write_record(spark: SparkSession, location: str, record: dict) -> None:
     """Store a small JSON record, replacing an earlier one."""
     file_system, path = _locate(spark, location)

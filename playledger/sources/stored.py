@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.schemas import DATE, INT, LONG
 from playledger.sources import files
 
 # Spark's folder name for a null partition value.
@@ -40,6 +41,11 @@ class StoredTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        # Their values become folder names as they are, which would be unsafe for text.
+        if any(self.schema[name].dataType not in (INT, LONG, DATE) for name in self.partition_by):
+            raise TypeError("partition columns must be integers or dates")
+
     def exists(self) -> bool:
         """Whether the table's folder is there."""
         return files.exists(self.spark, self.path)
@@ -54,6 +60,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; no earlier partition or recorded change survives."""
+        files.require_only_output(self.spark, self.path, *self.partition_by)
         self._write(self.balanced(rows), self.path, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

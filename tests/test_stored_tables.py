@@ -79,6 +79,21 @@ def test_rows_that_lack_a_column_are_refused(spark, table):
     assert table.read().count() == len(ROWS)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".git"])
+def test_a_folder_that_holds_other_files_is_not_replaced(spark, table, name):
+    foreign = Path(table.path, name)
+    foreign.touch()
+    for target in (table, StoredTable(spark, str(foreign), SCHEMA)):
+        with pytest.raises(ValueError, match="other files"):
+            target.replace(frame(spark, SCHEMA, ROWS))
+    assert foreign.exists()
+
+
+def test_text_cannot_name_a_partition(spark, tmp_path):
+    with pytest.raises(TypeError):
+        StoredTable(spark, str(tmp_path), SCHEMA, ("title",))
+
+
 def test_a_half_written_record_counts_as_absent(spark, tmp_path):
     (tmp_path / "record.json").write_text('{"id": "Ma')
     assert files.read_record(spark, str(tmp_path / "record.json")) is None
