@@ -8,16 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import schemas
+from playledger.deliveries.corrections import CorrectedAlbumSummary
 from playledger.deliveries.loading import load_delivery
 from playledger.operators.plays import fact_plays
 from playledger.plans import audit, cleaning
 from playledger.plans.reporting import publish_reports
 from playledger.plans.warehouse import Warehouse
 from playledger.plans.workflow import STAGES, Workflow, WorkflowHalted
+from playledger.quality.lines import file_outcomes, quarantine
 from playledger.registry import all_queries
 from playledger.session import build_session
-from playledger.sources.exports import Dialect, read_exports
+from playledger.sources.exports import Dialect, read_exports, read_lines
 from playledger.sources.files import require_outside
+from playledger.sources.stored import store
 from playledger.streaming.counters import HourlyTotals, LiveChart, ReleaseWeeks, TrendingArtists
 from playledger.streaming.intake import ExportsToFact, FirstSightings, IntakeMonitor
 from playledger.streaming.job import PERIODS, PeriodicTableJob
@@ -71,7 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"playledger: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        result.show(PRINTED_ROWS, truncate=60)
+        result.show(PRINTED_ROWS, truncate=120)
     return 0
 
 
@@ -82,6 +85,15 @@ def _workflow(spark: SparkSession, options: Namespace) -> DataFrame:
     return workflow.run(options.resume, options.halt_after).orderBy("year", "month")
 
 
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Quarantine the malformed lines of raw exports, and count each file's lines by outcome."""
+    require_outside(spark, options.raw, options.output)
+    lines = read_lines(spark, options.raw)
+    quarantine(lines, f"{options.output}/quarantine")
+    outcomes = store(file_outcomes(lines), f"{options.output}/file_outcomes")
+    return outcomes.orderBy("unusable_lines", ascending=False)
+
+
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Clean raw exports into a Parquet folder."""
     cleaning.clean_exports(spark, options.raw, options.output, Dialect(options.dialect))
@@ -112,6 +124,12 @@ def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
     return audit.reconcile_warehouse(warehouse).require_pass().orderBy("year", "month")
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge new, re-sent and corrected plays into current versions and their album summary."""
+    delivery = spark.read.schema(schemas.PLAY).parquet(options.plays)
+    CorrectedAlbumSummary(spark, options.output).apply(delivery, options.id)
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Reconcile a warehouse and write the chart datasets."""
     return publish_reports(Warehouse(spark, options.warehouse), options.output)
@@ -141,6 +159,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
 # Every argument, described once for all the commands that take it.
 _ARGUMENTS = {
     "raw": {"help": "a CSV file, folder or glob"},
+    "plays": {"help": "Parquet files of the collector's plays"},
     "cleaned": {"help": "the output of the clean command"},
     "warehouse": {"help": "the warehouse's root folder"},
     "inbox": {"help": "the folder in which files land"},
@@ -163,10 +182,12 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "workflow": (_workflow, "raw output --dialect --namespace --resume --halt-after"),
+    "check": (_check, "raw output"),
     "clean": (_clean, "raw output --dialect"),
     "clean-text": (_clean_text, "raw output"),
     "build": (_build, "cleaned warehouse --text --namespace"),
     "deliver": (_deliver, "raw warehouse --id --dialect --namespace"),
+    "merge": (_merge, "plays output --id"),
     "report": (_report, "warehouse output"),
     "stream": (_stream, "job inbox output --every --period --albums"),
     "query": (_query, "query tables --save --format"),

@@ -85,6 +85,7 @@ class CurrentPlays:
         whole table, once. Whole rows are read only from the partitions that change.
         """
         table = self.table
+        table.create_if_missing()
         table.finish_pending_change()
         known = table.read().select(
             "play_id", F.struct("received_at", *table.partition_by).alias("stored")

@@ -7,9 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
-    """Run the actions at once and wait for all of them; then raise the first failure, if any."""
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run the actions at once and wait for all; returns their results or raises the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -10,7 +10,7 @@ from playledger.plans import audit
 from playledger.plans.concurrency import run_together
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, Warehouse
 from playledger.reports import charts
-from playledger.sources.stored import StoredTable
+from playledger.sources.stored import store
 
 RECONCILIATION = "monthly_reconciliation"
 
@@ -32,14 +32,10 @@ def chart_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def write_datasets(
     spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str
-) -> dict[str, StoredTable]:
-    """Write each dataset to a subfolder of its name, replacing earlier output."""
-    tables = {
-        name: StoredTable(spark, f"{folder}/{name}", rows.schema.toNullable())
-        for name, rows in datasets.items()
-    }
-    run_together(spark, [partial(tables[name].replace, rows) for name, rows in datasets.items()])
-    return tables
+) -> dict[str, DataFrame]:
+    """Replace the subfolder of each dataset's name with its rows; returns them as stored."""
+    writes = [partial(store, rows, f"{folder}/{name}") for name, rows in datasets.items()]
+    return dict(zip(datasets, run_together(spark, writes)))
 
 
 def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -50,5 +46,4 @@ def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     report = audit.matched_minutes(audit.reconcile_warehouse(warehouse).require_pass())
     datasets = {RECONCILIATION: report, **chart_datasets(warehouse)}
-    tables = write_datasets(warehouse.spark, datasets, folder)
-    return row_counts({name: table.read() for name, table in tables.items()})
+    return row_counts(write_datasets(warehouse.spark, datasets, folder))

@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.plans import audit
 from playledger.plans.cleaning import clean_exports, cleaned_table
+from playledger.plans.concurrency import run_together
 from playledger.plans.reporting import chart_datasets, write_datasets
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 from playledger.schemas import DOUBLE, INT, LONG, schema_of
@@ -120,9 +122,13 @@ class Workflow:
         self.warehouse.load_facts(self.cleaned.read())
 
     def _audit(self) -> None:
-        months = audit.reconcile_warehouse(self.warehouse).require_pass()
-        audit.audit_layers(self.cleaned.read(), self.warehouse).require_pass()
-        self.audit_report.replace(audit.minutes_report(months))
+        checks = [
+            partial(audit.reconcile_warehouse, self.warehouse),
+            partial(audit.audit_layers, self.cleaned.read(), self.warehouse),
+        ]
+        months, layers = run_together(self.spark, checks)
+        layers.require_pass()
+        self.audit_report.replace(audit.minutes_report(months.require_pass()))
 
     def _write_charts(self) -> None:
         write_datasets(self.spark, chart_datasets(self.warehouse), self.charts_folder)

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions import rules
 from playledger.functions.columns import any_of, computed_once
-from playledger.schemas import LONG, TEXT, schema_of
+from playledger.schemas import TEXT, schema_of
 from playledger.sources.exports import field_count, is_plainly_sound, parse_line, parse_lines
-from playledger.sources.stored import StoredTable
-
-QUARANTINE = schema_of(file_id=LONG, line_no=LONG, reason=TEXT, line_text=TEXT)
+from playledger.sources.stored import store
 
 LINE_CLASSES = ("empty", *rules.VERDICTS)
 
@@ -34,18 +32,17 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields") > len(schemas.EXPORT), "too_many_fields")
         .when(unreadable, "bad_integer")
     )
+    whereabouts = lines.drop("line_text").columns
     return (
         parsed.where(~rules.is_header())
-        .select("file_id", "line_no", computed_once(reason).alias("reason"), "line_text")
+        .select(*whereabouts, computed_once(reason).alias("reason"), "line_text")
         .where(F.isnotnull("reason"))
     )
 
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Set the malformed lines aside in ``folder``, replacing earlier output, and return them."""
-    table = StoredTable(lines.sparkSession, folder, QUARANTINE)
-    table.replace(malformed_lines(lines))
-    return table.read()
+    return store(malformed_lines(lines), folder)
 
 
 def file_outcomes(lines: DataFrame) -> DataFrame:

@@ -49,6 +49,11 @@ def read_exports(
     return parse_lines(spark.read.text(path), "value", schema, dialect).drop("value")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed ``line_text`` of raw files, each with its file's path as ``file_id``."""
+    return spark.read.text(path).select("_metadata.file_path", "value").toDF("file_id", "line_text")
+
+
 def stream_exports(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read CSV files as they land in a folder; ``options`` go to Spark's file source."""
     return parse_lines(spark.readStream.options(**options).text(path), "value").drop("value")

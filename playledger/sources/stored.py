@@ -147,3 +147,10 @@ class StoredTable:
 
     def _applied_path(self, change_id: str) -> str:
         return f"{self._log}/applied-{quote(change_id, safe='')}.json"
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the unpartitioned table in ``folder``, and return them as stored."""
+    table = StoredTable(rows.sparkSession, folder, rows.schema.toNullable())
+    table.replace(rows)
+    return table.read()

@@ -5,6 +5,7 @@ import pytest
 
 from playledger import schemas
 from playledger.cli import main
+from playledger.deliveries.corrections import CorrectedAlbumSummary
 from playledger.plans.warehouse import FACT, TIME_COUNTS, Warehouse
 from playledger.registry import all_queries
 from tests.building import HEADER_LINE, frame, line, play, write_parquet, write_tables
@@ -52,6 +53,31 @@ def test_a_warehouse_built_from_text_loses_no_first_line(spark, run, raw, tmp_pa
     assert Warehouse(spark, str(root)).read(FACT).count() == 1
 
 
+def test_raw_files_are_checked_under_their_own_names(spark, run, raw, tmp_path):
+    # A made-up export that was cut off.
+    broken = tmp_path / "broken.csv"
+    broken.write_text(line()[:30])
+    assert run("check", tmp_path / "*.csv", tmp_path / "checks") == 0
+    quarantined, outcomes = (
+        rows_of(spark.read.parquet(str(tmp_path / "checks" / name)))
+        for name in ("quarantine", "file_outcomes")
+    )
+    assert quarantined == [(f"file:{broken}", "too_few_fields", line()[:30])]
+    assert sorted(outcomes) == [
+        (f"file:{broken}", 1, 0, 0, 1, 0, 0),
+        (f"file:{raw}", 3, 0, 1, 0, 1, 1),
+    ]
+
+
+def test_merging_starts_from_nothing_and_applies_corrections(spark, run, tmp_path):
+    original = play()
+    write_tables(tmp_path, plays=[original], new_plays=[original | {"played_ms": 90_000}])
+    for name in ("plays", "new_plays", "plays"):
+        assert run("merge", tmp_path / f"{name}.parquet", tmp_path / "current", "--id", name) == 0
+    summary = CorrectedAlbumSummary(spark, str(tmp_path / "current"))
+    assert rows_of(summary.read()) == [(2024, "LP", "Album", "Title", 1, 1.5, 50.0)]
+
+
 def test_a_stream_works_off_its_inbox(run, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

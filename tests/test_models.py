@@ -217,6 +217,13 @@ def test_embeddings_foresee_transitions_that_never_happened_before(spark, sample
     assert ((sources * targets).sum(axis=1) > (sources * shuffled).sum(axis=1)).mean() > 0.63
 
 
+def test_every_track_in_a_transition_gets_one_unit_vector(spark, awkward_dir, at_scale):
+    steps = exact.transitions(awkward_dir)
+    learned = rows_of(queries.track_embeddings(spark, awkward_dir))
+    assert sorted(row[:2] for row in learned) == sorted({*steps.source, *steps.track})
+    assert all(np.linalg.norm(vector) == pytest.approx(1) for *_, vector in learned)
+
+
 def test_tracks_like_a_seed_come_in_order_of_cosine(spark):
     rows = [("A", "seed", [1, 0]), ("A", "far", [-1, 0]), ("B", "seed", [0.5, 0.75])]
     embeddings = frame(spark, "artist_name string, track_name string, embedding array<float>", rows)

@@ -35,6 +35,13 @@ def test_hot_keys_are_found_and_dealt_out_evenly(skewed, at_scale):
     assert max(Counter(rows_of(hot.spread(skewed).select(hot.join_columns))).values()) < 40
 
 
+def test_a_recomputed_task_deals_its_rows_the_same_way_in_any_order(skewed, at_scale):
+    hot = HotKeys.find(skewed, ["key"])
+    tasks = skewed.repartition(3, "time")
+    first, second = (hot.spread(tasks.sortWithinPartitions(F.rand(seed))) for seed in (1, 2))
+    assert_same_rows(rows_of(first), rows_of(second))
+
+
 def test_a_hot_key_gets_lanes_in_proportion_to_its_rows(spark, at_scale):
     key = "CASE WHEN id < 400 THEN -1 WHEN id < 500 THEN -2 ELSE id END AS key"
     hot = HotKeys.find(spark.range(800).selectExpr(key), ["key"])
