@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# The only form in which end_time is trusted, and a pattern for text of that form.
+# The only form in which end_time is trusted, and a pattern for that form with a real clock time.
 END_TIME_FORM = "MM/dd/yyyy HH:mm"
-_END_TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
+_END_TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
-def parsed_end_time() -> Column:
-    """``end_time`` as a timestamp; null unless it is a real time written MM/dd/yyyy HH:mm.
+def parsed_end_day() -> Column:
+    """The date of ``end_time``; null unless that is a real time written MM/dd/yyyy HH:mm.
 
     The value is assembled from its parts, because Spark's pattern parsers either raise on bad text
     or pass through the session's time zone.
     """
-    parts = [_written(part).cast("int") for part in ("yyyy", "MM", "dd", "HH", "mm")]
-    is_well_formed = F.col("end_time").rlike(_END_TIME_PATTERN)
-    return F.when(is_well_formed, F.try_make_timestamp_ntz(*parts, F.lit(0)))
+    iso_date = F.concat_ws("-", _written("yyyy"), _written("MM"), _written("dd"))
+    return F.when(F.col("end_time").rlike(_END_TIME_PATTERN), iso_date.try_cast("date"))
+
+
+def parsed_end_time(day: Column | None = None) -> Column:
+    """``end_time`` as a timestamp. Pass :func:`parsed_end_day` as ``day`` if it is at hand."""
+    midnight = (parsed_end_day() if day is None else day).cast("timestamp_ntz")
+    minutes = _written("HH").try_cast("int") * 60 + _written("mm").try_cast("int")
+    return midnight + minutes.cast("interval minute")
 
 
 def written_day_of_month() -> Column:

@@ -21,7 +21,7 @@ def track_influence_rank(transitions: DataFrame) -> DataFrame:
     return tracks.join(graphs.pagerank(links), "node").drop("node")
 
 
-def track_embeddings(transitions: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
+def track_embeddings(transitions: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """A unit vector for each track in a transition; tracks played in like company lie close.
 
     Counts are damped by a logarithm, so that one listener's loop does not define a track.

@@ -119,9 +119,7 @@ def propagate_labels(links: DataFrame, most_steps: int = 30) -> DataFrame:
     return labels.select("node", "label")
 
 
-def diffused_vectors(
-    links: DataFrame, dimensions: int, steps: int, stay: float = 0.25
-) -> DataFrame:
+def diffused_vectors(links: DataFrame, dimensions: int, steps: int, stay: float = 0.1) -> DataFrame:
     """A unit ``vector`` per node of a graph that has every link in both directions.
 
     Random vectors are repeatedly averaged over each node's neighbours, a node keeping the share

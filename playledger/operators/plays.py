@@ -37,8 +37,10 @@ def fact_plays(raw: DataFrame) -> DataFrame:
 
 def with_real_time(rows: DataFrame) -> DataFrame:
     """Rows whose ``end_time`` is a real, well-formed time. Adds ``ended_at`` and ``play_day``."""
-    parsed = rows.withColumn("ended_at", computed_once(dates.parsed_end_time()))
-    return with_known(parsed, "ended_at").withColumn("play_day", F.to_date("ended_at"))
+    parsed = rows.withColumn("play_day", computed_once(dates.parsed_end_day()))
+    # Most jobs need only the day, and Spark then drops the work for the time.
+    ended_at = dates.parsed_end_time(F.col("play_day"))
+    return with_known(parsed, "play_day").withColumn("ended_at", ended_at)
 
 
 def timed_plays(raw: DataFrame) -> DataFrame:
