@@ -8,6 +8,7 @@ change whose id is already recorded is skipped. One writer at a time is assumed.
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -111,7 +112,8 @@ class StoredTable:
             with files.staging_folder(self.spark, self._log) as staged:
                 partitions, rows = plan()
                 self._write(self.balanced(rows), staged, "static")
-                record = {"id": change_id, "partitions": sorted(partitions), "staged": staged}
+                name = PurePosixPath(staged).name
+                record = {"id": change_id, "partitions": sorted(partitions), "staged": name}
                 files.write_record(self.spark, self._pending_path, record)
                 self._publish(record)
         return record["partitions"]
@@ -123,11 +125,12 @@ class StoredTable:
             self._publish(pending)
 
     def _publish(self, record: dict) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(record["staged"])
+        folder = f"{self._log}/{record['staged']}"
+        staged = self.spark.read.schema(self.schema).parquet(folder)
         self._write(staged, self.path, "dynamic")
         # Dynamic overwrite passes over partitions that get no rows, so these are emptied by name.
         for partition in record["partitions"]:
-            if not files.exists(self.spark, f"{record['staged']}/{partition}"):
+            if not files.exists(self.spark, f"{folder}/{partition}"):
                 nothing = staged.drop(*self.partition_by).limit(0)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
         files.write_record(self.spark, self._applied_path(record["id"]), record)

@@ -6,6 +6,7 @@ batch adds its increments to the periods that it touches, and old periods cost n
 """
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,7 +152,10 @@ class TrendingArtists(PeriodicTableJob):
 
 @dataclass(frozen=True)
 class ReleaseWeeks(PeriodicTableJob):
-    """Each album's plays on its release day and the six days after, by the catalogue ``albums``."""
+    """Each album's plays on its release day and the six days after.
+
+    The catalogue ``albums`` is read as the job starts, so restart the job to add new releases.
+    """
 
     albums: DataFrame = field(kw_only=True)
 
@@ -170,12 +174,13 @@ class ReleaseWeeks(PeriodicTableJob):
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         plays = timed_plays(arriving).select(*ALBUM, "play_day", "played_ms")
-        return plays.writeStream.foreachBatch(self._add)
+        releases = checkpoint(release_dates(self.albums))
+        return plays.writeStream.foreachBatch(partial(self._add, releases))
 
-    def _add(self, plays: DataFrame, batch_id: int) -> None:
+    def _add(self, releases: DataFrame, plays: DataFrame, batch_id: int) -> None:
         key = [*ALBUM, "day_no", "period"]
         increments = (
-            daily_plays_since_release(plays, release_dates(self.albums))
+            daily_plays_since_release(plays, releases)
             .where(F.col("day_no").between(0, WEEK_DAYS - 1))
             .withColumn("period", self.period_of("play_day"))
             .select(*key, "play_count", "total_played_ms")

@@ -1,5 +1,8 @@
 """The command line, driven as an operator would use it."""
 
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -100,3 +103,8 @@ def test_every_query_is_listed_with_a_description(run, capsys):
     assert run("list") == 0
     listed = dict(row.split(maxsplit=1) for row in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_queries().keys() and "None" not in listed.values()
+
+
+def test_the_guide_covers_exactly_the_queries_that_exist():
+    guide = Path(__file__).parents[1].joinpath("QUERIES.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())

@@ -142,6 +142,22 @@ def test_a_backfilled_job_ran_a_batch_per_instalment_and_carries_on_live(spark,
     assert feed(job, [play()]) == [(1, "Title", 4, 100.0)]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job, inbox = LiveChart(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(str(inbox), every="100 milliseconds")
+    try:
+        for total in (1, 2):
+            write_parquet(tmp_path / "upload", schemas.PLAY, [play()])
+            (tmp_path / "upload").rename(inbox / f"file-{total}")
+            # The first call may return on a listing that began before the file had landed.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert rows_of(job.read()) == [(1, "Title", total, 100.0)]
+    finally:
+        query.stop()
+
+
 def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     before, inbox = spark.conf.getAll, tmp_path / "inbox"
     inbox.mkdir()
