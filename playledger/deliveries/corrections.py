@@ -81,13 +81,13 @@ class CurrentPlays:
     def revision(self, delivery: DataFrame) -> Revision:
         """Work out what a delivery changes. On a tie in arrival time the delivery wins.
 
-        A corrected play may be stored under any month, so ids and arrival times are read from the
-        whole table, once. Whole rows are read only from the partitions that change.
+        A corrected play may be stored under any month, so ids and arrival times are looked up in
+        all partitions, once. Whole rows are read only from the partitions that change.
         """
         table = self.table
         table.create_if_missing()
         table.finish_pending_change()
-        known = table.read().select(
+        known = self._possibly_resent(delivery).select(
             "play_id", F.struct("received_at", *table.partition_by).alias("stored")
         )
         stored = F.col("stored")
@@ -106,6 +106,16 @@ class CurrentPlays:
         staying = table.read_partitions(touched).join(replaced_ids, "play_id", "anti")
         return Revision(incoming, outgoing, Change(touched, staying.unionByName(incoming)))
 
+    def _possibly_resent(self, delivery: DataFrame) -> DataFrame:
+        """The stored rows, less those that can be ruled out without shuffling the table.
+
+        The range of the delivered ids reaches the scan, which then skips the files outside it.
+        """
+        ids = LookupTable.of(delivery.select("play_id").distinct())
+        lowest, highest = ids.rows.agg(F.min("play_id"), F.max("play_id")).first()
+        in_range = self.table.read().where(F.col("play_id").between(lowest, highest))
+        return in_range.join(ids.join_side, "play_id", "semi") if ids.is_small else in_range
+
 
 @dataclass(frozen=True)
 class CorrectedAlbumSummary:
