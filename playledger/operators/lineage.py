@@ -1,10 +1,17 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playledger.sources.files import fresh_folder, shared_folder
+from playledger.session import overridden
+from playledger.sources.files import shared_folder, staging_folder
+
+_FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -27,6 +34,28 @@ def written_out(rows: DataFrame) -> DataFrame:
     A loop that joins a result with itself soon has an estimate with millions of digits, and
     planning stalls. Such a loop needs this instead, which starts again from the real size.
     """
-    folder = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Workspace(shared_folder(rows.sparkSession)).store(rows)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A shared folder for the tables that a job passes from step to step."""
+
+    folder: str
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as a Parquet table in the folder."""
+        table = f"{self.folder}/step-{uuid.uuid4().hex}"
+        rows.write.parquet(table, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new workspace that is removed after the block; use :func:`written_out` for the result.
+
+    Within the block, a step's shuffle files are freed as soon as its table is written.
+    """
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        with overridden(spark, _FREE_FINISHED_SHUFFLES):
+            yield Workspace(folder)
