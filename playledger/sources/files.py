@@ -89,16 +89,21 @@ def require_only_output(spark: SparkSession, folder: str, *partition_columns: st
         raise ValueError(f"{folder} holds other files, so it will not be replaced")
 
 
-def write_record(spark: SparkSession, location: str, record: dict) -> None:
-    """Store a small JSON record, replacing an earlier one."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Store a small file, replacing an earlier one."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, location: str, record: dict) -> None:
+    """Store a small JSON record, replacing an earlier one."""
+    write_bytes(spark, location, json.dumps(record).encode())
+
+
 def read_record(spark: SparkSession, location: str) -> dict | None:
     """A stored JSON record; None if there is none or if its writer died before finishing it."""
     file_system, path = _locate(spark, location)
