@@ -46,7 +46,22 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Returns each value's number, and the place where each number first occurs.
     """
     numbers = pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
-    return numbers, np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    return numbers, first_places(numbers)
+
+
+def first_places(numbers: np.ndarray) -> np.ndarray:
+    """Where each number first occurs, given that they first occur in rising order."""
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
+
+
+def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct ``known`` ones, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 def to_binary(data: np.ndarray, edges: np.ndarray) -> pa.Array:
