@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.common.documents import read_documents
+from playledger.llm.common.documents import in_fold, read_documents, read_labels
 from playledger.llm.dedup.exact import find_exact_copies
 from playledger.llm.dedup.near import find_near_copies
 from playledger.llm.dedup.sketches import Similarity
 from playledger.llm.mixing import levelled_mixture, schedule_sources
+from playledger.llm.scoring.language_model import LanguageModel
+from playledger.llm.scoring.perplexity import classify_by_perplexity
+from playledger.llm.screening.lexicon_learning import learn_lexicon
 from playledger.llm.screening.licences import scan_licences
 from playledger.llm.screening.quality_rules import apply_rules
+from playledger.llm.screening.toxicity import score_toxicity
 from playledger.llm.tokens.encoding import default_vocabulary
 from playledger.llm.tokens.files import read_token_files, write_token_files
 from playledger.llm.tokens.packing import pack_documents
@@ -22,6 +26,12 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_sources(docs, levelled_mixture(docs)).drop("text_hash")
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity, kept up to the 99th percentile of trusted text in its language."""
+    trusted = read_labels(spark, data_dir).where(F.col("quality") == 1)
+    return classify_by_perplexity(read_documents(spark, data_dir), trusted)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens; id 1 ends a document."""
     docs = read_documents(spark, data_dir)
@@ -47,6 +57,19 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a lexicon learnt without the labels of a held-out quarter."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    lexicon = learn_lexicon(docs, read_labels(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("matches").alias("n_matches"),
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, with id 0 after each document, and checksum what they hold."""
     folder = fresh_folder(spark, "tokens")
@@ -72,3 +95,18 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first one with the same text apart from runs of white space."""
     return find_exact_copies(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all but a held-out seventh."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    model = LanguageModel.train(docs.where(~held_out), fresh_folder(spark, "language-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
