@@ -12,6 +12,11 @@ def edges_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_edges(values: np.ndarray) -> np.ndarray:
+    """The edges of the runs of equal values in a non-negative array."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-2))
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``lengths[i]`` consecutive numbers from ``starts[i]``, for every i in turn."""
     edges = edges_of(lengths)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import playledger
+from playledger.llm.common.arrays import run_edges
 from playledger.sources.files import fresh_folder, write_bytes
 
 # Result rows by column: each value is a list, or a NumPy or Arrow array.
@@ -84,7 +85,7 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
 
 def runs(values: np.ndarray) -> list[slice]:
     """The runs of equal values in a non-negative array."""
-    edges = np.flatnonzero(np.diff(values, prepend=-1, append=-1)).tolist()
+    edges = run_edges(values).tolist()
     return list(map(slice, edges, edges[1:]))
 
 

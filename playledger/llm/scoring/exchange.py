@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from playledger.llm.common.arrays import first_places, from_binary, narrowed, to_binary
+from playledger.llm.common.arrays import first_places, from_binary, narrowed, run_edges, to_binary
 from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups
 from playledger.llm.scoring import varints
 
@@ -40,7 +40,7 @@ class Inquiry(NamedTuple):
 def packed(rows: np.ndarray, shards: np.ndarray) -> Columns:
     """One ``payload`` for each ``shard``, with its rows in their order."""
     order = _by_shard(shards)
-    edges = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-1))
+    edges = run_edges(shards[order])
     return {"shard": shards[order[edges[:-1]]], "payload": _payloads(rows.take(order, 0), edges)}
 
 

@@ -126,13 +126,14 @@ class LanguageModel:
         spark = texts.sparkSession
         every_shard = spark.range(self.shards).select(F.col("id").cast("int").alias("shard"))
         blocks = map_texts(texts, self._tally, "shard int, payload binary")
-        hot = (
+        totals = (
             map_shard_pairs(blocks, every_shard, partial(self._draft, drafts), _NODES)
             .groupBy("depth", "context", "word")
             .agg(F.sum("occurrences").alias("occurrences"), F.sum("followers").alias("followers"))
             .toArrow()
         )
-        write_arrays(f"{drafts}/hot", {field: hot[field].to_numpy() for field in Nodes._fields})
+        hot = Nodes(*(totals[field].to_numpy() for field in Nodes._fields))
+        write_arrays(f"{drafts}/hot", hot._asdict() | {"followers": hot.followers + hot.children()})
         finished = map_batches(every_shard, partial(self._finish, drafts), "shard int")
         finished.write.format("noop").mode("append").save()
 
@@ -149,7 +150,9 @@ class LanguageModel:
         own = nodes.take(~is_hot & ((nodes.depth == 1) | (nodes.occurrences > self.discount)))
         small = {name: narrowed(getattr(own, name)) for name in ("depth", "occurrences", "followers")}
         write_arrays(f"{drafts}/{shard}", own._asdict() | small)
-        return nodes.take(is_hot)._asdict()
+        # A follower that is hot itself turns up in many shards, so it is counted after the sum.
+        hot = nodes.take(is_hot)
+        return hot._asdict() | {"followers": hot.followers - hot.children()}
 
     def _finish(self, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in batch["shard"].to_pylist()):

@@ -65,6 +65,11 @@ class Nodes(NamedTuple):
         """The hash of each whole n-gram."""
         return chained(self.context, self.word)
 
+    def children(self) -> np.ndarray:
+        """How many of these nodes extend each one by a word."""
+        parents = places_in(self.keys(), self.context)
+        return np.bincount(parents[parents >= 0], minlength=len(parents))
+
 
 def build_trie(nodes: Nodes, order: int, discount: float) -> Arrays:
     """The arrays of a trie under absolute discounting. Every node's context must be a node too."""
