@@ -21,7 +21,9 @@ _MAX_CANDIDATES = 100_000
 _MAX_INNOCENT_WORDS = 100_000
 _TERMS_PER_EXAMPLE = 5
 _LEAST_STRENGTH = 0.1
-_LEAST_TRUST = 0.3
+_LEAST_PURITY = 0.5
+
+_VARIANTS = "term string, word string, toxic boolean"
 
 
 def learn_lexicon(
@@ -83,23 +85,22 @@ def _terms(examples: DataFrame, base_rate: float, limit: int, work: Workspace) -
 def _with_misspellings(terms: dict[str, float], examples: DataFrame, work: Workspace) -> Lexicon:
     """Learn which words near the terms are innocent, and how far to trust the unseen ones.
 
-    Unseen variants of a term are expected to behave like those that were seen just once.
+    The more of a term's known variants are innocent, the likelier an unseen one is innocent too.
     """
-    schema = "term string, edits int, word string, toxic boolean"
-    uses = map_texts(examples, partial(_variants, tuple(terms)), schema)
-    variants = work.store(uses.groupBy("term", "edits", "word").agg(*_tally()))
-    innocent = variants.where(F.col("harmless") > F.col("toxic"))
-    innocent = innocent.orderBy(F.desc("harmless"), "word").limit(_MAX_INNOCENT_WORDS)
-    once = variants.where(F.col("toxic") + F.col("harmless") == 1).groupBy("term", "edits")
-    seen = {row[:2]: row[2:] for row in once.agg(F.sum("toxic"), F.count("*")).collect()}
+    uses = map_texts(examples, partial(_variants, tuple(terms)), _VARIANTS)
+    variants = work.store(uses.groupBy("term", "word").agg(*_tally()))
+    is_innocent = F.col("harmless") > F.col("toxic")
+    purity = (F.count_if(~is_innocent) + 1) / (F.count("*") + 1)
+    purities = dict(variants.groupBy("term").agg(purity).collect())
 
-    def trust(term: str, edits: int) -> float:
-        toxic, total = seen.get((term, edits), (0, 0))
-        estimate = (toxic + MISSPELLING_TRUST[edits - 1]) / (total + 1)
-        return estimate if estimate >= _LEAST_TRUST else 0.0
+    def strengths(term: str) -> tuple[float, ...]:
+        own = purities.get(term, 1)
+        trust = own * terms[term] if own >= _LEAST_PURITY else 0.0
+        return terms[term], *(trust * prior for prior in MISSPELLING_TRUST)
 
-    strengths = {term: (s, s * trust(term, 1), s * trust(term, 2)) for term, s in terms.items()}
-    return Lexicon(strengths, frozenset(row["word"] for row in innocent.select("word").collect()))
+    commonest = variants.where(is_innocent).orderBy(F.desc("harmless"), "word").select("word")
+    innocent = frozenset(word for (word,) in commonest.limit(_MAX_INNOCENT_WORDS).collect())
+    return Lexicon({term: strengths(term) for term in terms}, innocent)
 
 
 def _tally() -> list[Column]:
@@ -109,13 +110,12 @@ def _tally() -> list[Column]:
 def _variants(terms: tuple[str, ...], chunk: pa.RecordBatch) -> Columns:
     texts = chunk["text"].to_pylist()
     hits = {
-        (hit.row, texts[hit.row][hit.start : hit.end].lower()): hit
+        (hit.row, texts[hit.row][hit.start : hit.end].lower()): hit.term
         for hit in find_terms(texts, terms)
         if hit.edits
     }
     return {
-        "term": [hit.term for hit in hits.values()],
-        "edits": [hit.edits for hit in hits.values()],
+        "term": list(hits.values()),
         "word": [word for _, word in hits],
         "toxic": chunk["toxic"].take(pa.array([row for row, _ in hits], pa.int64())),
     }
