@@ -40,10 +40,16 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_definition(query: Query) -> str | None:
-    """A DuckDB statement for the query's result over the input tables, if there is one."""
+    """A DuckDB statement for the query's result over the input tables, if there is one.
+
+    The definitions in ``TOPICS`` build on shared views of the plays, which are put before them.
+    """
     package = query.__module__.rpartition(".")[0]
     definition = resources.files(package) / "sql" / f"{query.__name__}.sql"
     if not definition.is_file():
         return None
+    statement = definition.read_text("utf-8")
+    if package.rpartition(".")[2] not in TOPICS:
+        return statement
     views = resources.files("playledger.operators") / "sql" / "play_views.sql"
-    return f"{views.read_text('utf-8')}SELECT * FROM (\n{definition.read_text('utf-8')})"
+    return f"{views.read_text('utf-8')}SELECT * FROM (\n{statement})"
