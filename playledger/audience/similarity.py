@@ -5,16 +5,25 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import LookupTable
+from playledger.operators.lineage import checkpoint
 from playledger.operators.overlap import nearest_sets, similar_pairs
 from playledger.operators.plays import TRACK, with_known
 
 
 def related_artists(facts: DataFrame, limit: int = 10, fewest_listeners: int = 2) -> DataFrame:
-    """For each artist, the artists whose sets of listeners are most like its own."""
-    audiences = with_known(facts, "artist_name").select(
-        F.col("artist_name").alias("owner"), F.col("listener_id").alias("item")
-    )
-    return nearest_sets(audiences.distinct(), limit, fewest_listeners).toDF(
+    """For each artist, the artists whose sets of listeners are most like its own.
+
+    Artists travel as numbers that rise with their names, which keeps names out of the pairs.
+    """
+    fans = checkpoint(with_known(facts, "artist_name").select("artist_name", "listener_id").distinct())
+    names = fans.select("artist_name").distinct().orderBy("artist_name")
+    artists = LookupTable.of(names.withColumn("owner", F.monotonically_increasing_id()))
+    audiences = artists.join_to(fans, ["artist_name"]).select("owner", "listener_id")
+    named = listed = checkpoint(nearest_sets(audiences.toDF("owner", "item"), limit, fewest_listeners))
+    for side, name in (("a", "artist_name"), ("b", "related_artist")):
+        named = artists.renamed(owner=side, artist_name=name).join_to(named, [side], keys_from=listed)
+    return named.select("artist_name", "rank", "related_artist", "shared", "jaccard").toDF(
         "artist_name", "related_rank", "related_artist", "shared_listeners", "jaccard"
     )
 
@@ -22,9 +31,8 @@ def related_artists(facts: DataFrame, limit: int = 10, fewest_listeners: int = 2
 def similar_listeners(
     facts: DataFrame, threshold: Fraction = Fraction(1, 2), fewest_tracks: int = 10
 ) -> DataFrame:
-    """The pairs of listeners whose sets of tracks have at least the given Jaccard similarity.
+    """All pairs of listeners whose sets of tracks have at least the given Jaccard similarity.
 
-    See :func:`~playledger.operators.overlap.similar_pairs` for when a few pairs may be missed.
     Tracks travel as 64-bit hashes of their names, which keeps long titles out of every shuffle.
     """
     tastes = with_known(facts, *TRACK).select(

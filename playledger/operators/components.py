@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.graphs import both_ways
 from playledger.operators.joins import LookupTable, lookup
-from playledger.operators.lineage import checkpoint, written_out
+from playledger.operators.lineage import Workspace, checkpoint, workspace
 
 
 def connected_components(links: DataFrame, small_scope: int = 256) -> DataFrame:
@@ -52,12 +52,13 @@ def _by_contraction(links: DataFrame, small_graph: int) -> DataFrame:
     even a chain of n nodes takes about log n passes.
     """
     levels = []
-    links = _directed(links)
-    while links.count() > 2 * small_graph:
-        leaders, links = _contract(links, seed=len(levels))
-        levels.append(leaders)
+    with workspace(links.sparkSession) as work:
+        while (links := _directed(links, work)).count() > 2 * small_graph:
+            leaders, links = _contract(links, seed=len(levels))
+            levels.append(leaders)
+        rest = checkpoint(links.where(F.col("a") < F.col("b")))
 
-    nodes = _within_rows(links.where(F.col("a") < F.col("b")).withColumn("scope", F.lit("all")))
+    nodes = _within_rows(rest.withColumn("scope", F.lit("all")))
     # Going back from the smallest graph to the largest, every node follows its leader.
     for leaders in reversed(levels):
         followed = lookup(leaders, nodes.withColumnRenamed("node", "leader"), ["leader"])
@@ -78,12 +79,12 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     for end in ("a", "b"):
         led = leaders.renamed(node=end).join_to(redrawn, [end], "inner", keys_from=links)
         redrawn = led.drop(end).withColumnRenamed("leader", end)
-    return leaders.rows, _directed(redrawn)
+    return leaders.rows, redrawn
 
 
-def _directed(links: DataFrame) -> DataFrame:
+def _directed(links: DataFrame, work: Workspace) -> DataFrame:
     """Every link between two different nodes, once in each direction."""
-    return written_out(both_ways(_without_loops(links), a="b").distinct())
+    return work.store(both_ways(_without_loops(links), a="b").distinct())
 
 
 def _ticket(node: str, seed: int) -> Column:

@@ -7,20 +7,23 @@ links of a hub are spread over many tasks, and lineage is cut every few steps.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import vectors
 from playledger.functions.columns import or_zero
 from playledger.operators.joins import lookup
-from playledger.operators.lineage import checkpoint, checkpoint_measuring
-from playledger.operators.skew import HotKeys
+from playledger.operators.lineage import checkpoint, checkpoint_measuring, checkpoint_partitioned
+from playledger.operators.skew import HotKeys, shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 6
 
 # Far more than PageRank needs at the usual damping, for a graph of any size.
 _MOST_PAGERANK_STEPS = 600
 
+# The steps of label propagation in which all nodes move at once.
+_OPENING_STEPS = 6
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -31,10 +34,11 @@ class Graph:
 
     @classmethod
     def of(cls, links: DataFrame) -> Self:
-        """Compute the links once, with those of hubs dealt out over lanes."""
+        """Compute the links once, partitioned by source, with those of hubs dealt out over lanes."""
         links = checkpoint(links)
         hubs = HotKeys.find(links, ["src"])
-        return cls(checkpoint(hubs.spread(links)) if hubs else links, hubs)
+        tasks = shuffle_partitions(links.sparkSession)
+        return cls(checkpoint_partitioned(hubs.spread(links), tasks, hubs.join_columns), hubs)
 
     @property
     def nodes(self) -> DataFrame:
@@ -89,34 +93,61 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     raise RuntimeError(f"PageRank did not converge in {_MOST_PAGERANK_STEPS} steps")
 
 
-def propagate_labels(links: DataFrame, most_steps: int = 30) -> DataFrame:
-    """Each destination node's community ``label``, by label propagation (Raghavan et al., 2007).
+def propagate_labels(links: DataFrame, most_steps: int = 600) -> DataFrame:
+    """Each node's community ``label``, by label propagation (Raghavan et al., 2007).
+
+    Links count in both directions. In the result, no node has more weight towards another label than
+    towards its own; if ``most_steps`` do not get there, this raises an error.
 
-    Nodes start as their own label and repeatedly adopt the label with the greatest weight among
-    their sources, the lowest on a tie. A node also votes for its own label with the weight of its
-    strongest link, which stops neighbours from swapping labels for ever.
+    Nodes start as their own label and adopt the one with most weight among their neighbours. In the
+    opening steps all do so at once, which is fast but can go round in circles. From then on, each
+    step splits the labels into those that may only lose nodes and those that may only gain them. Every
+    move then adds to the total weight within communities, so no state can recur.
     """
+    links = both_ways(links, src="dst").where(F.col("src") != F.col("dst"))
+    # Decimal sums do not depend on their order, so ties break the same way in every run.
+    links = links.groupBy("src", "dst").agg(F.max("weight").cast("decimal(24, 9)").alias("weight"))
     strongest = links.groupBy("dst").agg(F.max("weight").alias("weight"))
     graph = Graph.of(links.unionByName(strongest.withColumn("src", F.col("dst"))))
-    # Decimal sums do not depend on their order, so ties break the same way in every run.
-    votes = F.sum(F.col("weight").cast("decimal(24, 9)"))
-    is_held = F.bool_or(F.col("src") == F.col("node"))
 
     labels = graph.nodes.withColumn("label", F.col("node"))
-    for step in range(1, most_steps + 1):
-        labels = (
-            graph.send(labels.select("node", "label"))
-            .groupBy("node", "label")
-            .agg(votes.alias("votes"), is_held.alias("is_held"))
-            .groupBy("node")
-            .agg(F.min(F.struct(-F.col("votes"), "label", "is_held")).alias("winner"))
-            .select("node", "winner.label", "winner.is_held")
+    for step in range(most_steps):
+        if step < _OPENING_STEPS:
+            labels = _votes(graph, labels, votes_for_itself=True).withColumn("label", F.col("best"))
+        else:
+            may_move = _may_gain("best", step) & ~_may_gain("held", step)
+            label = F.when(F.col("would_gain") & may_move, F.col("best")).otherwise(F.col("held"))
+            labels = _votes(graph, labels, votes_for_itself=False).withColumn("label", label)
+        if (step + 1) % (STEPS_PER_CHECKPOINT // 2) == 0:
+            labels, outcome = checkpoint_measuring(labels, restless=F.count_if("would_gain"))
+            if step >= _OPENING_STEPS and not outcome["restless"]:
+                return labels.select("node", "label")
+    raise RuntimeError(f"labels did not settle in {most_steps} steps")
+
+
+def _votes(graph: Graph, labels: DataFrame, votes_for_itself: bool) -> DataFrame:
+    """Each node's ``held`` and ``best`` label, the lowest on a tie, and if it ``would_gain``.
+
+    A node's link to itself has the weight of its strongest link.
+    """
+    is_own = F.col("src") == F.col("node")
+    votes = or_zero(F.sum(F.when(~is_own | votes_for_itself, F.col("weight"))))
+    return (
+        graph.send(labels.select("node", "label"))
+        .groupBy("node", "label")
+        .agg(votes.alias("votes"), F.bool_or(is_own).alias("is_held"))
+        .groupBy("node")
+        .agg(
+            F.max_by("label", "is_held").alias("held"),
+            F.min(F.struct(-F.col("votes"), "label"))["label"].alias("best"),
+            (F.max("votes") > F.max_by("votes", "is_held")).alias("would_gain"),
         )
-        if step % (STEPS_PER_CHECKPOINT // 2) == 0:
-            labels, outcome = checkpoint_measuring(labels, moved=F.count_if(~F.col("is_held")))
-            if not outcome["moved"]:
-                break
-    return labels.select("node", "label")
+    )
+
+
+def _may_gain(label: str, step: int) -> Column:
+    """A coin for each label that is tossed in one step and turned over in the next."""
+    return (F.xxhash64(label, F.lit(step // 2)) < 0) == bool(step % 2)
 
 
 def diffused_vectors(links: DataFrame, dimensions: int, steps: int, stay: float = 0.1) -> DataFrame:

@@ -72,12 +72,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return LookupTable.of(table).join_to(rows, on, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 2_000) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 500) -> DataFrame:
     """An inner join for keys that are frequent on both sides.
 
     Such a key's rows are cut into tiles of about ``tile_rows`` rows a side, and each tile is a
-    join key of its own, so that the work of one key is shared by many tasks. Both sides are read
-    twice and must not hold exact copies.
+    join key of its own. No join key then yields much over ``tile_rows`` squared pairs, and they are
+    spread over all tasks. Both sides are read twice and must not hold exact copies.
     """
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
     grids = LookupTable.of(
@@ -88,9 +88,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 2_00
         )
         .where(F.col("_down") * F.col("_across") > 1)
     )
-    if grids.row_count == 0:
-        return left.join(right, on)
-
     tile = [on, "_down", "_across"]
 
     def in_tiles(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:

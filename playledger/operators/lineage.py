@@ -1,7 +1,7 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +20,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_partitioned(rows: DataFrame, tasks: int, columns: Sequence[str]) -> DataFrame:
+    """Checkpoint ``rows`` so that later joins on these columns need not shuffle them again."""
+    # The checkpoint of an adaptive plan would forget how it is partitioned.
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartition(tasks, *columns))
+
+
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the named aggregates over them in the same pass."""
     observation = Observation()

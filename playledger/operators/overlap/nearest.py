@@ -4,14 +4,18 @@ A *narrow* item has few owners and is counted towards their overlaps directly, a
 input row. Doing that for a *wide* item would be quadratic, so wide items are counted only for the
 pairs that they could put into a top list. What is known so far gives the last place in an owner's
 list a similarity, its *bar*; a pair is passed over only if it must stay below the bar.
+
+The widest items of all form the *core*. Every owner carries its core items as an exact bitmap, so
+that a pair's share of them is counted within the join that turns the pair up.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import or_zero
+from playledger.functions.columns import all_of, or_zero, quotient
 from playledger.operators.graphs import both_ways
 from playledger.operators.joins import LookupTable, lookup, tiled_join
 from playledger.operators.lineage import checkpoint
@@ -21,18 +25,23 @@ from playledger.operators.ranking import top_per_group
 
 
 def nearest_sets(
-    members: DataFrame, limit: int, fewest_shared: int = 1, narrow_item: int = 256
+    members: DataFrame,
+    limit: int,
+    fewest_shared: int = 1,
+    narrow_item: int = 256,
+    core_items: int = 1_024,
 ) -> DataFrame:
     """For each owner ``a`` the ``limit`` most similar owners by ``rank``, ties in order of ``b``.
 
-    Items with more than ``narrow_item`` owners are wide. The result is the same for any value.
+    Items with more than ``narrow_item`` owners are wide, and the ``core_items`` widest of them are
+    the core. The result is the same for any values.
     """
     lists = _TopLists(limit, fewest_shared)
     members = sets.with_sizes(members, fewest_shared)
     wide_items = LookupTable.of(sets.spreads(members).where(F.col("spread") > narrow_item))
     overlaps = _narrow_overlaps(wide_items.join_to(members, ["item"], "anti"))
     if wide_items.row_count:
-        wide = checkpoint(wide_items.join_to(members, ["item"], "inner"))
+        wide = _WideItems.of(members, wide_items, core_items)
         overlaps = _with_wide_items(checkpoint(overlaps), wide, lists)
         if wide_items.row_count >= fewest_shared:
             overlaps = _with_strangers(checkpoint(lists.of(overlaps)), wide, lists)
@@ -62,6 +71,54 @@ class _TopLists:
         return (shared >= self.fewest_shared) & (sets.jaccard(shared, size_b) >= or_zero("bar_a"))
 
 
+@dataclass(frozen=True)
+class _WideItems:
+    """The members with a wide item. A core item has a ``slot``, from 0 for the commonest."""
+
+    members: DataFrame
+    words: int
+    all_in_core: bool
+
+    @classmethod
+    def of(cls, members: DataFrame, items: LookupTable, core_items: int) -> Self:
+        commonest = [F.desc("spread"), "item"]
+        slot = F.row_number().over(Window.orderBy(*commonest)) - 1
+        core = items.rows.orderBy(*commonest).limit(core_items).select("item", slot.alias("slot"))
+        wide = items.join_to(members, ["item"], "inner").join(F.broadcast(core), "item", "left")
+        words = -(-min(items.row_count, core_items) // 64)
+        return cls(checkpoint(wide), words, items.row_count <= core_items)
+
+    def owners(self) -> DataFrame:
+        """Each owner's core bitmap, and the number and fingerprint of its ``outer`` wide items."""
+        slot = F.col("slot")
+        bitmap = (
+            or_zero(F.bit_or(F.when(quotient(slot, 64) == n, sets.bits_from(slot)))).alias(f"core{n}")
+            for n in range(self.words)
+        )
+        outer = F.count_if(slot.isNull()).alias("outer"), sets.fingerprint(slot.isNull())
+        return self.members.groupBy("owner").agg(*bitmap, *outer)
+
+    def shared_in_core(self) -> Column:
+        """The number of core items that a pair shares."""
+        return sum(map(F.bit_count, self._shared_words()), F.lit(0).cast("long"))
+
+    def most_shared(self) -> Column:
+        """An upper bound on a pair's shared wide items, exact if they are all in the core."""
+        return self.shared_in_core() + sets.most_shared("outer_a", "outer_b")
+
+    def is_rarest_shared(self, slot: Column) -> Column:
+        """Whether a pair shares no core item beyond this slot."""
+
+        def beyond(word: int) -> Column:
+            within = F.when(slot < 64 * (word + 1), sets.bits_from(slot, -2)).otherwise(0)
+            return F.when(slot < 64 * word, -1).otherwise(within)
+
+        return all_of(bits.bitwiseAND(beyond(n)) == 0 for n, bits in enumerate(self._shared_words()))
+
+    def _shared_words(self) -> list[Column]:
+        return [F.col(f"core{n}_a").bitwiseAND(F.col(f"core{n}_b")) for n in range(self.words)]
+
+
 def _narrow_overlaps(members: DataFrame) -> DataFrame:
     """Shared items per pair, in both directions, for items with a bounded number of owners."""
     overlaps = (
@@ -76,36 +133,30 @@ def _narrow_overlaps(members: DataFrame) -> DataFrame:
     return both_ways(overlaps, a="b", size_a="size_b")
 
 
-def _wide_parts(wide: DataFrame) -> DataFrame:
-    """Each owner's number of ``wide`` items, and their fingerprint."""
-    return wide.groupBy("owner").agg(F.count("*").alias("wide"), sets.fingerprint())
-
-
-def _with_wide_items(narrow: DataFrame, wide: DataFrame, lists: _TopLists) -> DataFrame:
+def _with_wide_items(narrow: DataFrame, wide: _WideItems, lists: _TopLists) -> DataFrame:
     """Of the pairs that share a narrow item, those that could make a list, with full counts."""
-    bars = lists.bars(lists.of(narrow))
-    owners = LookupTable.of(_wide_parts(wide).join(bars, "owner", "full"))
+    owners = LookupTable.of(wide.owners().join(lists.bars(lists.of(narrow)), "owner", "full"))
     pairs = narrow
     for side in ("a", "b"):
         of_side = owners.renamed(**sets.side_names(owners.rows, side))
         pairs = of_side.join_to(pairs, [side], keys_from=narrow)
-    contenders = checkpoint(
-        pairs.fillna(0, ["wide_a", "wide_b"])
-        .where(lists.could_enter(F.col("shared") + sets.most_shared("wide_a", "wide_b")))
-        .select(*PAIR, "shared")
-    )
-    both_kinds = contenders.unionByName(sets.count_shared(contenders, wide))
+    at_most = F.col("shared") + wide.most_shared()
+    contenders = pairs.fillna(0).where(lists.could_enter(at_most))
+    if wide.all_in_core:
+        return contenders.select(*PAIR, at_most.alias("shared"))
+    contenders = checkpoint(contenders.select(*PAIR, "shared"))
+    both_kinds = contenders.unionByName(sets.count_shared(contenders, wide.members))
     return both_kinds.groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _with_strangers(listed: DataFrame, wide: DataFrame, lists: _TopLists) -> DataFrame:
+def _with_strangers(listed: DataFrame, wide: _WideItems, lists: _TopLists) -> DataFrame:
     """The pairs ``listed`` so far, and the best of those that share wide items only.
 
     Such strangers are found through the rarest item that they share. An owner's commonest items,
     which would pair it with nearly everyone, are too short of reach to be joined on.
     """
     entries = checkpoint(
-        sets.with_reach(lookup(wide, _wide_parts(wide), ["owner"]))
+        sets.with_reach(lookup(wide.members, wide.owners(), ["owner"]))
         .with_running_total("signature", F.xxhash64("item").cast("decimal(20, 0)"))
         .rows.drop("rarity")
     )
@@ -120,13 +171,20 @@ def _with_strangers(listed: DataFrame, wide: DataFrame, lists: _TopLists) -> Dat
         limit=lists.limit + 1,
         rank="place",
     )
-    at_most = F.least("reach_a", "reach_b", sets.most_shared("wide_a", "wide_b"))
-    candidates = (
-        tiled_join(seekers, sets.as_side(rivals.drop("signature", "place"), "b"), "item")
-        .where(lists.could_enter(at_most))
-        .where(F.col("a") != F.col("b"))
-    )
-    # A candidate that also shares narrow items is undercounted here. It is either listed already,
-    # with its full count, or outranked even with that.
-    both_kinds = listed.unionByName(lists.of(sets.count_shared(candidates, wide)))
-    return both_kinds.groupBy(*PAIR).agg(F.max("shared").alias("shared"))
+    rivals = sets.as_side(rivals.drop("signature", "place"), "b")
+
+    def meetings(in_core: bool) -> DataFrame:
+        ours = seekers.where(F.isnotnull("slot_a") == in_core)
+        theirs = rivals.where(F.isnotnull("slot_b") == in_core)
+        return tiled_join(ours, theirs, "item").where(F.col("a") != F.col("b"))
+
+    # In the core a pair is scored once, and only each task's best pairs are shuffled.
+    scored = meetings(in_core=True).where(wide.is_rarest_shared(F.col("slot_a")))
+    found = lists.of(scored.select(*PAIR, wide.shared_in_core().alias("shared")))
+    if not wide.all_in_core:
+        at_most = F.least("reach_a", "reach_b", wide.most_shared())
+        candidates = meetings(in_core=False).where(lists.could_enter(at_most))
+        found = found.unionByName(lists.of(sets.count_shared(candidates, wide.members)))
+    # A pair that also shares rarer items is undercounted here. It is either listed elsewhere, with
+    # its full count, or outranked even with that.
+    return listed.unionByName(found).groupBy(*PAIR).agg(F.max("shared").alias("shared"))

@@ -19,10 +19,14 @@ def jaccard(shared: Column, size_b: str = "size_b") -> Column:
     return shared / (F.col("size_a") + F.col(size_b) - shared)
 
 
-def fingerprint() -> Column:
-    """Aggregate: a set's items hashed onto 64 ``bits``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("item"), 64))
-    return F.bit_or(bit).alias("bits")
+def bits_from(place: Column, bits: int = 1) -> Column:
+    """A 64-bit word with ``bits`` moved up to ``place``, which counts modulo 64."""
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), place)
+
+
+def fingerprint(where: Column | bool = True) -> Column:
+    """Aggregate: a set's items, or those ``where`` a condition holds, hashed onto 64 ``bits``."""
+    return or_zero(F.bit_or(F.when(F.lit(where), bits_from(F.hash("item"))))).alias("bits")
 
 
 def most_shared(count_a: str, count_b: str) -> Column:

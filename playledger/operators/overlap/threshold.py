@@ -1,43 +1,27 @@
 """The pairs of sets whose similarity reaches a threshold."""
 
-import logging
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import or_zero
 from playledger.operators.joins import lookup, tiled_join
 from playledger.operators.lineage import checkpoint
-from playledger.operators.overlap import minhash, sets
+from playledger.operators.overlap import sets
 
-log = logging.getLogger(__name__)
 
-
-def similar_pairs(
-    members: DataFrame, threshold: Fraction, fewest_items: int = 1, exact_budget: float = 100
-) -> DataFrame:
-    """The pairs, with ``a < b``, whose similarity is at least ``threshold``.
+def similar_pairs(members: DataFrame, threshold: Fraction, fewest_items: int = 1) -> DataFrame:
+    """All pairs, with ``a < b``, whose similarity is at least ``threshold``.
 
     Two similar sets must share an item that has a long reach in both, so joining on those rare
-    items finds every pair (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008). The size of that
-    join is worked out beforehand. Where even the rare items are so popular that it exceeds
-    ``exact_budget`` rows per input row, candidates come from MinHash bands instead, which find the
-    share ``minhash.RECALL`` of the pairs or more. Pass ``math.inf`` to find all at any cost.
+    items finds every pair (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008).
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     members = sets.with_sizes(members, fewest_items, sets.fingerprint())
-    prefixes = _prefixes(members, threshold)
-    if _joined_rows(prefixes) <= exact_budget * max(members.count(), 1):
-        candidates = _prefix_candidates(prefixes, threshold)
-    else:
-        log.warning("items are too popular for an exhaustive search; a few pairs may be missed")
-        candidates = _minhash_candidates(members, threshold)
-    plausible = candidates.where(_is_enough(sets.most_shared("size_a", "size_b"), threshold))
     shared = F.col("shared")
     return (
-        sets.count_shared(plausible, members)
+        sets.count_shared(_candidates(_prefixes(members, threshold), threshold), members)
         .where(_is_enough(shared, threshold))
         .select(
             F.least("a", "b").alias("a"),
@@ -63,27 +47,16 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _joined_rows(prefixes: DataFrame) -> float:
-    """The number of rows that :func:`_prefix_candidates` would have to look at."""
-    rows = F.count("*").cast("double") * F.count_if("serves_smaller")
-    return prefixes.groupBy("item").agg(rows.alias("rows")).agg(or_zero(F.sum("rows"))).first()[0]
-
-
-def _prefix_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = _pairs_by_item(prefixes.where("serves_smaller"), prefixes)
-    return pairs.where(_is_enough(F.least("reach_a", "reach_b"), threshold))
-
-
-def _minhash_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    buckets = checkpoint(minhash.buckets(members, threshold).withColumnRenamed("bucket", "item"))
-    return _pairs_by_item(buckets, buckets)
-
-
-def _pairs_by_item(as_smaller: DataFrame, as_larger: DataFrame) -> DataFrame:
-    """The owners that an item brings together, with the smaller set as ``a``."""
-    joined = tiled_join(sets.as_side(as_smaller, "a"), sets.as_side(as_larger, "b"), "item")
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The owners that a rare item brings together and no bound rules out; ``a`` is the smaller."""
+    smaller, larger = sets.as_side(prefixes.where("serves_smaller"), "a"), sets.as_side(prefixes, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    return joined.where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+    at_most = F.least("reach_a", "reach_b", sets.most_shared("size_a", "size_b"))
+    return (
+        tiled_join(smaller, larger, "item")
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+        .where(_is_enough(at_most, threshold))
+    )
 
 
 def _is_enough(

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and overridden setting: its own value, then those of the blocks still open.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,15 +34,25 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change session settings for the length of a block. Blocks in several threads may overlap."""
+    with _overriding:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name, value in settings.items():
+                _withdraw(spark, name, value)
+
+
+def _withdraw(spark: SparkSession, name: str, value: str) -> None:
+    values = _overrides[spark, name]
+    del values[-1 - values[::-1].index(value)]
+    if values[-1] is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, values[-1])
+    if len(values) == 1:
+        del _overrides[spark, name]

@@ -1,7 +1,8 @@
 """Building small inputs. All artists, titles and listeners in the tests are made up."""
 
+import re
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -46,6 +47,18 @@ def play(at: str | datetime = "2025-04-13 09:05", **overrides: object) -> dict:
     } | overrides
 
 
+def plays_by(**values: object) -> list[dict]:
+    """One :func:`play` for each place in the lists among ``values``; the others apply to all."""
+    lists = {name: value for name, value in values.items() if isinstance(value, list)}
+    return [play(**values | dict(zip(lists, row))) for row in zip(*lists.values(), strict=True)]
+
+
+def album(album_id: int, released: str | None = "2024-01-01", **overrides: object) -> dict:
+    """An edition of the album that a :func:`play` names."""
+    release_date = released and date.fromisoformat(released)
+    return play() | {"album_id": album_id, "release_date": release_date} | overrides
+
+
 def line(at: str = "2025-04-13 09:05", **overrides: object) -> str:
     """A :func:`play` as an export line. Values are written as given, without quoting."""
     fields = play(at, **overrides)
@@ -87,6 +100,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(collected: DataFrame) -> list[int]:
+    """The rows in each shuffle that it took to collect a DataFrame."""
+    plan = collected.sparkSession._jvm.PythonSQLUtils.explainString(
+        collected._jdf.queryExecution(), "formatted"
+    )
+    return [int(float(rows)) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)]
+
+
 def _arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -2,6 +2,7 @@
 
 import math
 import unicodedata
+from contextlib import ExitStack
 from datetime import datetime
 from fractions import Fraction
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from playledger.functions import dates, ratios, rules, text
 from playledger.operators.plays import clean_plays
+from playledger.session import overridden
 from tests.building import frame, play, plays_frame
 from tests.comparing import rows_of
 
@@ -104,3 +106,14 @@ def test_stated_durations_are_compared_exactly_for_any_number_of_digits(spark, u
     expected = [abs(Fraction(said) - Fraction(ms, unit)) < Fraction(1, 100) for said, ms in cases]
     found = evaluate(spark, "said string, ms long", cases, text.states_duration("said", "ms", unit))
     assert [bool(agrees) for agrees in found] == expected
+
+
+def test_overlapping_overrides_leave_a_setting_as_it_was(spark):
+    name = "spark.playledger.anySetting"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(overridden(spark, {name: "1"}))
+    second.enter_context(overridden(spark, {name: "2"}))
+    first.close()
+    assert spark.conf.get(name) == "2"
+    second.close()
+    assert spark.conf.get(name, None) is None

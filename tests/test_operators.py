@@ -1,5 +1,6 @@
 """The skew-safe operators against plain Spark or brute force, with every size limit set low."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -16,7 +17,7 @@ from playledger.operators.joins import lookup, tiled_join
 from playledger.operators.sequences import Sequences
 from playledger.operators.skew import HotKeys
 from playledger.session import overridden
-from tests.building import frame, physical_plan
+from tests.building import frame, physical_plan, shuffled_rows
 from tests.comparing import assert_same_rows, rows_of
 
 LINKS = "src long, dst long, weight double"
@@ -153,7 +154,7 @@ def test_similar_pairs_equal_brute_force(spark, threshold):
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[3] >= float(threshold)])
 
 
-def test_sets_of_popular_items_only_are_paired_by_minhash_with_exact_figures(spark, caplog):
+def test_sets_of_popular_items_only_lose_no_pair(spark):
     chance, sets = random.Random(7), {}
     for owner in range(0, 1_500, 2):
         items = chance.sample(range(60), 16)
@@ -162,25 +163,51 @@ def test_sets_of_popular_items_only_are_paired_by_minhash_with_exact_figures(spa
     pairs = ((a, b, *overlap_of(sets, a, b)) for a, b in combinations(sets, 2))
     similar = {pair for pair in pairs if pair[3] >= 0.5}
     found = rows_of(overlap.similar_pairs(members_of(spark, sets), Fraction(1, 2)))
-    assert "may be missed" in caplog.text
-    assert len(set(found)) == len(found) >= 0.95 * len(similar) and set(found) <= similar
+    assert_same_rows(found, list(similar))
 
 
 @pytest.mark.parametrize(
-    "seed, narrow_item, fewest_shared", [(2, 0, 2), (3, 5, 2), (4, 20, 1), (5, 50, 3)]
+    "seed, narrow_item, core_items, fewest_shared",
+    [(2, 0, 64, 2), (2, 0, 5, 2), (3, 5, 3, 2), (4, 20, 64, 1), (4, 20, 1, 1), (5, 50, 64, 3)],
 )
 def test_nearest_sets_equal_brute_force_however_many_items_are_wide(
-    spark, seed, narrow_item, fewest_shared
+    spark, seed, narrow_item, core_items, fewest_shared
 ):
     sets, expected = random_sets(seed), []
     for a in sets:
         partners = [(b, *overlap_of(sets, a, b)) for b in sets if b != a]
         ranked = sorted((p for p in partners if p[1] >= fewest_shared), key=lambda p: (-p[2], p[0]))
         expected += [(a, rank, *partner) for rank, partner in enumerate(ranked[:3], 1)]
-    found = overlap.nearest_sets(members_of(spark, sets), 3, fewest_shared, narrow_item)
+    found = overlap.nearest_sets(members_of(spark, sets), 3, fewest_shared, narrow_item, core_items)
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("owners, items", [(2_000, 40), (400, 150)])
+def test_dense_sets_are_ranked_exactly_without_shuffling_their_pairs(spark, owners, items):
+    has = np.random.default_rng(1).random((owners, items)) < 0.8
+    shared, sizes = (has.astype(float) @ has.T).astype(int), has.sum(axis=1)
+    jaccard = shared / (sizes[:, None] + sizes - shared) - 2 * np.eye(owners)
+    nearest = np.argsort(-jaccard, axis=1, kind="stable")[:, :10].tolist()
+    expected = [
+        (a, rank, b, shared[a, b], jaccard[a, b])
+        for a in range(owners)
+        for rank, b in enumerate(nearest[a], 1)
+    ]
+    found = overlap.nearest_sets(frame(spark, "owner long, item long", np.argwhere(has)), 10, 2)
+    assert_same_rows(rows_of(found), expected)
+    # The largest shuffle is that of the members into their tiles.
+    assert max(shuffled_rows(found)) <= has.sum() * math.ceil(owners / 500)
+
+
+@pytest.mark.parametrize("keys, rows", [(1, 3_000), (60, 200)])
+def test_the_pairs_of_a_tiled_join_are_spread_over_all_tasks(spark, keys, rows):
+    side = spark.range(keys * rows).withColumn("key", F.col("id") % keys)
+    pairs = tiled_join(side, side.withColumnRenamed("id", "other"), "key")
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == keys * rows**2
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 3
+
+
 def test_sets_of_very_different_sizes_are_intersected_in_chunks(spark, at_scale):
     sets = {step: set(range(0, 400, step)) for step in (1, 3, 7, 150)}
     members = [(owner, len(items), item) for owner, items in sets.items() for item in items]
@@ -222,6 +249,27 @@ def test_labels_settle_on_the_cliques(spark):
     assert len(labels) == 14 and all(label == node // 10 * 10 for node, label in labels)
 
 
+def test_labels_settle_on_a_chain_a_one_way_ring_and_a_two_sided_graph(spark):
+    pairs = [(n, n + 1) for n in range(199)] + [(300 + n, 300 + (n + 1) % 9) for n in range(9)]
+    pairs += [(a, b) for a in range(400, 404) for b in range(410, 414)]
+    labels = dict(rows_of(graphs.propagate_labels(frame(spark, LINKS, [(*p, 1.0) for p in pairs]))))
+    assert len(labels) == 217
+    for node, label in labels.items():
+        votes = Counter(labels[sum(pair) - node] for pair in pairs if node in pair)
+        assert votes[label] == max(votes.values())
+
+
+def test_labels_that_have_not_settled_are_never_returned(spark):
+    chain = frame(spark, LINKS, [(n, n + 1, 1.0) for n in range(199)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graphs.propagate_labels(chain, most_steps=9)
+
+
+def test_a_graphs_links_are_not_shuffled_again_in_each_step(spark):
+    graph = graphs.Graph.of(bridged_cliques(spark))
+    assert physical_plan(graph.send(spark.range(30).toDF("node"))).count("Exchange") == 1
+
+
 def test_diffused_vectors_are_closest_within_cliques(spark):
     vectors = dict(rows_of(graphs.diffused_vectors(bridged_cliques(spark), 16, steps=3)))
     assert [np.linalg.norm(vector) for vector in vectors.values()] == pytest.approx([1] * 14)
