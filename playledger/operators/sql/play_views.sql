@@ -7,7 +7,7 @@ WITH deliveries AS NOT MATERIALIZED (
 ),
 delivered_facts AS NOT MATERIALIZED (
     SELECT *, end_year AS year, end_month AS month,
-           CAST(length(track_name) % 20 * 3 + 80 AS INT) AS bpm,
+           CAST(3 * length(track_name) % 60 + 80 AS INT) AS bpm,
            least(played_ms, 180000) AS heard_ms,
            CASE WHEN regexp_full_match(end_time[4:5], '[0-9]{2}')
                 THEN CAST(end_time[4:5] AS INT) END AS written_day
@@ -60,6 +60,7 @@ export_fields AS NOT MATERIALIZED (
     SELECT *, 'quoted' AS dialect,
            [CASE WHEN field LIKE '"%'
                  THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                      || regexp_extract(field, '^"(?:[^"]|"")*"?(.*)', 1)
                  ELSE field END
             FOR field IN regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
            ] AS fields
@@ -77,7 +78,7 @@ export_records AS NOT MATERIALIZED (
            try_cast(numbers[11] AS INT) AS release_year, texts[12] AS release_country,
            texts[13] AS album_type, try_cast(numbers[14] AS BIGINT) AS played_ms,
            texts[15] AS played_min, texts[16] AS played_h,
-           CAST(length(texts[9]) % 20 * 3 + 80 AS INT) AS bpm
+           CAST(3 * length(texts[9]) % 60 + 80 AS INT) AS bpm
     FROM (
         SELECT *, [nullif(field, '') FOR field IN fields] AS texts,
                [CASE WHEN regexp_full_match(field, '[+-]?[0-9]+') THEN field END

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions import rules
 from playledger.operators.plays import clean_plays
-from playledger.sources.exports import Dialect, read_exports, write_plain_text
+from playledger.sources.exports import Dialect, read_exports, write_text
 from playledger.sources.files import require_outside
 from playledger.sources.stored import StoredTable
 
@@ -43,7 +43,7 @@ def clean_exports_as_text(spark: SparkSession, raw_path: str, output_path: str)
     """
     require_outside(spark, raw_path, output_path)
     raw = read_exports(spark, raw_path, Dialect.PLAIN)
-    _clean(raw, lambda cleaned: write_plain_text(cleaned, output_path))
+    _clean(raw, lambda cleaned: write_text(cleaned, output_path, Dialect.PLAIN))
     return staged_text(spark, output_path)
 
 

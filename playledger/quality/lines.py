@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions import rules
 from playledger.functions.columns import any_of, computed_once
-from playledger.schemas import TEXT, schema_of
-from playledger.sources.exports import field_count, is_plainly_sound, parse_line, parse_lines
+from playledger.schemas import TEXT
+from playledger.sources.exports import field_count, field_texts, is_plainly_sound, parse_lines
 from playledger.sources.stored import store
 
 LINE_CLASSES = ("empty", *rules.VERDICTS)
 
-_EXPORT_AS_TEXT = schema_of(**dict.fromkeys(schemas.EXPORT.names, TEXT))
-_INTEGER_FIELDS = [field.name for field in schemas.EXPORT if field.dataType != TEXT]
+_INTEGER_FIELDS = {at: field.name for at, field in enumerate(schemas.EXPORT) if field.dataType != TEXT}
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -23,10 +22,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     only the rest are parsed, both typed and as text, to see which values the types lose.
     """
     suspects = lines.where((F.col("line_text") != "") & ~is_plainly_sound("line_text"))
-    parsed = parse_lines(suspects).withColumns(
-        {"fields": field_count("line_text"), "written": parse_line("line_text", _EXPORT_AS_TEXT)}
+    written = computed_once(field_texts("line_text", len(schemas.EXPORT)))
+    parsed = parse_lines(suspects).withColumns({"fields": field_count("line_text"), "written": written})
+    unreadable = any_of(
+        F.isnull(name) & (F.get("written", at) != "") for at, name in _INTEGER_FIELDS.items()
     )
-    unreadable = any_of(F.isnull(name) & F.isnotnull(f"written.{name}") for name in _INTEGER_FIELDS)
     reason = (
         F.when(F.col("fields") < len(schemas.EXPORT), "too_few_fields")
         .when(F.col("fields") > len(schemas.EXPORT), "too_many_fields")

@@ -3,13 +3,16 @@
 Reading never fails on content. Surplus fields are ignored; empty or missing fields and unreadable
 integers become null. No line is skipped as a header, because files may have none or several;
 cleaning recognises headers by their content.
+
+Lines are cut by ``split`` and patterns. Spark's CSV parser would fail the job on a line of very many
+commas, end a line at U+FFFF and drop the spaces after a closing quote.
 """
 
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from playledger import schemas
 from playledger.functions.columns import computed_once
@@ -25,20 +28,25 @@ _FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
 _SOUND_TEXT = f'(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+'
 _SOUND_INTEGER = r"(?:-?\d{1,9})?+"
 
-# Spark's CSV parser fails the job on a line with more fields than this.
-_PARSER_FIELD_LIMIT = 20_480
-
 
 class Dialect(Enum):
     """How a line is cut into fields."""
 
     QUOTED = "quoted"
-    """Fields in double quotes may hold commas and doubled quotes."""
+    """Fields in double quotes may hold commas and doubled quotes; text after the quotes stays."""
 
     PLAIN = "plain"
     """Every comma separates; quotes are ordinary characters."""
 
 
+# How a catalog table reads each dialect. With a null mark that no value has, only a field that is
+# empty and unquoted is null, and empty text stays empty.
+CSV_TABLE_OPTIONS = {
+    Dialect.QUOTED: {"escape": '"', "multiLine": "true", "lineSep": "\n", "nullValue": "\x1anull"},
+    Dialect.PLAIN: {"quote": ""},
+}
+
+
 def read_exports(
     spark: SparkSession,
     path: str,
@@ -59,11 +67,20 @@ def stream_exports(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return parse_lines(spark.readStream.options(**options).text(path), "value").drop("value")
 
 
-def write_plain_text(rows: DataFrame, path: str) -> None:
-    """Store rows as comma-separated text without header or quoting, replacing earlier output."""
+def write_text(rows: DataFrame, path: str, dialect: Dialect) -> None:
+    """Store rows as comma-separated text without a header, replacing earlier output.
+
+    The quoted dialect puts all text in quotes. In the plain one, no value may hold a comma.
+    """
     require_only_output(rows.sparkSession, path)
-    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
-    rows.select(F.concat_ws(",", *fields)).write.mode("overwrite").text(path)
+
+    def written(field: StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        if dialect is Dialect.QUOTED and field.dataType == schemas.TEXT:
+            text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(text, F.lit(""))
+
+    rows.select(F.concat_ws(",", *map(written, rows.schema))).write.mode("overwrite").text(path)
 
 
 def land_lines(lines: DataFrame, path: str) -> None:
@@ -82,18 +99,9 @@ def parse_lines(
     dialect: Dialect = Dialect.QUOTED,
 ) -> DataFrame:
     """Add the schema's fields to each row, parsed from its text column ``line``."""
-    parsed = lines.withColumn("record", computed_once(parse_line(line, schema, dialect)))
-    return parsed.select(*lines.columns, "record.*")
-
-
-def parse_line(
-    line: str, schema: StructType = schemas.EXPORT, dialect: Dialect = Dialect.QUOTED
-) -> Column:
-    """The text column ``line`` as a struct of the schema's fields."""
-    # A line cannot hold a line break, so using one as the quote turns quoting off.
-    quote = '"' if dialect is Dialect.QUOTED else "\n"
-    options = {"mode": "PERMISSIVE", "quote": quote, "escape": quote}
-    return F.from_csv(_parsable(F.col(line), len(schema), dialect), schema.simpleString(), options)
+    cut = lines.withColumn("fields", computed_once(field_texts(line, len(schema), dialect)))
+    values = (_typed(F.get("fields", place), field) for place, field in enumerate(schema))
+    return cut.select(*lines.columns, *values)
 
 
 def field_count(line: str) -> Column:
@@ -110,14 +118,22 @@ def is_plainly_sound(line: str) -> Column:
     return F.col(line).rlike(rf"^{','.join(fields)}\z")
 
 
-def _parsable(line: Column, fields: int, dialect: Dialect) -> Column:
-    """The line, cut down to its declared fields in the two cases that Spark's parser gets wrong.
+def field_texts(line: str, count: int, dialect: Dialect = Dialect.QUOTED) -> Column:
+    """An array that starts with the texts of a line's first ``count`` fields, as far as it has them."""
+    at_every_comma = F.split(line, ",", count + 1)
+    if dialect is Dialect.PLAIN:
+        return at_every_comma
 
-    It fails on a line that exceeds its field limit, and takes an opening quote for text if the
-    line is cut off right after it.
-    """
-    field = rf'(?!"\z){_FIELD}' if dialect is Dialect.QUOTED else "[^,]*+"
-    declared = F.regexp_extract(line, f"^(?:{field},){{0,{fields - 1}}}+(?:{field})?", 0)
-    is_overlong = F.octet_length(line) >= _PARSER_FIELD_LIMIT
-    ends_in_opening_quote = line.endswith(',"') | (line == '"')
-    return F.when(is_overlong | ends_in_opening_quote, declared).otherwise(line)
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), text).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(F.col(line).contains('"'), F.transform(fields, unquoted)).otherwise(at_every_comma)
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    # A cast alone would also accept a number with white space around it.
+    is_readable = text != "" if field.dataType == schemas.TEXT else text.rlike(r"^[+-]?\d++\z")
+    return F.when(is_readable, text.try_cast(field.dataType)).alias(field.name)

@@ -32,6 +32,9 @@ def test_quoted_dialect(spark):
         line(track_name='12" Mix'): ('12" Mix', 180_000),
         line(track_name='"back\\"'): ("back\\", 180_000),
         line(track_name="  spaced "): ("  spaced ", 180_000),
+        line(track_name='"Hi" '): ("Hi ", 180_000),
+        line(track_name="a\uffffb"): ("a\uffffb", 180_000),
+        line(track_name='"a,\uffff\x00b"'): ("a,\uffff\x00b", 180_000),
         line(track_name='""'): (None, 180_000),
         line(played_ms='"45000"'): ("Title", 45_000),
         line(played_ms="3:25"): ("Title", None),
@@ -51,6 +54,7 @@ def test_quoted_dialect(spark):
 def test_plain_dialect_keeps_quotes_and_lets_commas_shift_fields(spark):
     read_as = {
         line(track_name='"Hi"'): ('"Hi"', "Album", 180_000),
+        line(track_name='"a\uffffb" '): ('"a\uffffb" ', "Album", 180_000),
         line(track_name='"A, B"'): ('"A', ' B"', None),
         line(played_ms='"45000"'): ("Title", "Album", None),
         ',,,,,,,,"': ('"', None, None),
@@ -68,22 +72,12 @@ def test_every_short_line_is_cut_as_pythons_csv_reader_cuts_it(spark):
     for text, count, *fields in found:
         (expected,) = csv.reader([text])
         assert count == len(expected), text
-        if not has_text_after_a_closing_quote(text):
-            assert fields == [value or None for value in expected] + [None] * (7 - count), text
-
-
-def has_text_after_a_closing_quote(text: str) -> bool:
-    """CSV does not define what such a field holds, and parsers disagree."""
-    try:
-        next(csv.reader([text], strict=True))
-    except csv.Error as error:
-        return "expected after" in str(error)
-    return False
+        assert fields == [value or None for value in expected] + [None] * (7 - count), text
 
 
 def test_a_line_is_parsed_once_however_many_filters_follow(spark, tmp_path):
     rows = read_exports(spark, raw_file(tmp_path, line())).where("played_ms > 1 AND end_year > 1")
-    assert physical_plan(rows).count("from_csv") == 1
+    assert physical_plan(rows).count("split(") == 1
 
 
 def test_compressed_windows_files_with_a_byte_order_mark(spark, tmp_path):
