@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_AT_ONCE = 16
+
 
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at once and wait for all; returns their results or raises the first error."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -6,9 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,10 +64,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, source_path = _locate(spark, source)
     _, target_path = _locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
     if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
         raise OSError(f"could not move {source} to {target}")
 
 
+def data_files(spark: SparkSession, folder: str) -> list[PurePosixPath]:
+    """The files that a reader would see in a folder and its subfolders, relative to the folder."""
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
+    marker = f"/{PurePosixPath(folder).name}/"
+    return [PurePosixPath(unquote(uri).rpartition(marker)[2]) for uri in listed]
+
+
+def listing_fingerprint(spark: SparkSession, location: str) -> int | None:
+    """A hash of the names, sizes and change times of the files at a path or glob."""
+    entry = F.xxhash64("path", "length", "modificationTime")
+    return spark.read.load(location, "binaryFile").agg(F.bit_xor(entry)).first()[0]
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """A location with its scheme and its full path."""
     file_system, path = _locate(spark, location)
@@ -120,5 +136,5 @@ def read_record(spark: SparkSession, location: str) -> dict | None:
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

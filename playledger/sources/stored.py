@@ -1,13 +1,15 @@
 """A Parquet table that is replaced whole or changed partition by partition.
 
 Dynamic partition overwrite is not atomic, and a change that reads the partitions it replaces
-cannot simply be repeated. So the new partitions are first written aside and noted as pending, and
-only then published. After a crash the pending change is published again from that copy, and a
-change whose id is already recorded is skipped. One writer at a time is assumed.
+cannot simply be repeated. So the new rows are first written aside and noted as pending. Then the
+partitions to be replaced are emptied, and the new files are moved in as they are. After a crash the
+pending change is completed, and a change whose id is already recorded is skipped. One writer at a
+time is assumed.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import quote
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.plans.concurrency import run_together
 from playledger.schemas import DATE, INT, LONG
 from playledger.sources import files
 
@@ -27,10 +30,16 @@ _WRITE_SALTS = 4
 
 
 class Change(NamedTuple):
-    """Partitions to replace, and all the rows that they hold afterwards."""
+    """Partitions to empty, and rows to add after that, to these partitions or to any others.
+
+    ``is_arranged`` says that the rows already have the table's columns and lie in the tasks that are
+    to write them. No file will mix values of the further columns named in ``kept_apart``.
+    """
 
     partitions: Collection[str]
     rows: DataFrame
+    is_arranged: bool = False
+    kept_apart: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows, with the columns in declared order."""
-        return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; no earlier partition or recorded change survives."""
@@ -68,15 +77,15 @@ class StoredTable:
         """Replace the partitions that ``rows`` falls in. ``rows`` must not read this table."""
         self._write(self.balanced(rows), self.path, "dynamic")
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
+    def balanced(self, rows: DataFrame, kept_apart: tuple[str, ...] = ()) -> DataFrame:
         """Rows arranged for evenly sized files: Spark splits big partitions and merges the rest."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        rows = rows.to(self.schema)
+        rows = rows.to(StructType([*self.schema, *(rows.schema[name] for name in kept_apart)]))
         if not self.partition_by:
             return rows
         salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
-        return salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
+        return salted.hint("rebalance", *self.partition_by, *kept_apart, "_salt").drop("_salt")
 
     def partition_name(self, record: Column | None = None) -> Column:
         """The partition of a row, or of the struct ``record``, named like ``year=2025/month=4``."""
@@ -98,6 +107,15 @@ class StoredTable:
         """The rows of the named partitions. The files of all others are not opened."""
         return self.read().where(self.partition_name().isin(list(partitions)))
 
+    def file_totals(self) -> DataFrame:
+        """The number of data ``files`` in each ``partition`` and their ``bytes``; none is opened."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        depth = len(self.partition_by)
+        partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
+        return listing.groupBy(partition.alias("partition")).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
     def change_once(self, change_id: str, plan: Callable[[], Change]) -> list[str]:
         """Apply the change that ``plan`` works out, unless ``change_id`` was applied before.
 
@@ -110,34 +128,55 @@ class StoredTable:
         record = files.read_record(self.spark, self._applied_path(change_id))
         if record is None:
             with files.staging_folder(self.spark, self._log) as staged:
-                partitions, rows = plan()
-                self._write(self.balanced(rows), staged, "static")
+                partitions, rows, is_arranged, kept_apart = plan()
+                rows = rows if is_arranged else self.balanced(rows, kept_apart)
+                self._write(rows, staged, "static", kept_apart)
                 name = PurePosixPath(staged).name
                 record = {"id": change_id, "partitions": sorted(partitions), "staged": name}
                 files.write_record(self.spark, self._pending_path, record)
                 self._publish(record)
         return record["partitions"]
 
-    def finish_pending_change(self) -> None:
-        """Complete a change that was interrupted while it was being published."""
+    def has_applied(self, change_id: str) -> bool:
+        """Whether the change with this id is complete."""
+        return files.read_record(self.spark, self._applied_path(change_id)) is not None
+
+    def finish_pending_change(self) -> str | None:
+        """Complete the latest change if it was interrupted; returns its id, if there is one."""
         pending = files.read_record(self.spark, self._pending_path)
-        if pending and not files.read_record(self.spark, self._applied_path(pending["id"])):
+        if pending and not self.has_applied(pending["id"]):
             self._publish(pending)
+        return pending and pending["id"]
 
     def _publish(self, record: dict) -> None:
         folder = f"{self._log}/{record['staged']}"
-        staged = self.spark.read.schema(self.schema).parquet(folder)
-        self._write(staged, self.path, "dynamic")
-        # Dynamic overwrite passes over partitions that get no rows, so these are emptied by name.
-        for partition in record["partitions"]:
-            if not files.exists(self.spark, f"{folder}/{partition}"):
-                nothing = staged.drop(*self.partition_by).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        # Once a file has been moved in, its partition must never be emptied again.
+        if not files.exists(self.spark, emptied := f"{folder}/_emptied"):
+            self._empty(record["partitions"])
+            files.write_bytes(self.spark, emptied, b"")
+        depth = len(self.partition_by)
+        for file in files.data_files(self.spark, folder):
+            partition, name = "/".join(file.parts[:depth]), "-".join(file.parts[depth:])
+            files.move(self.spark, f"{folder}/{file}", f"{self.path}/{partition}/{name}")
         files.write_record(self.spark, self._applied_path(record["id"]), record)
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+    def _empty(self, partitions: list[str]) -> None:
+        """Overwrite the partitions with no rows, in a partitioned write, which then makes no file."""
+        nothing = self.spark.range(0).withColumn("part", F.lit(0))
+
+        def empty(folder: str) -> None:
+            if files.exists(self.spark, folder):
+                nothing.write.option("partitionOverwriteMode", "static").parquet(
+                    folder, mode="overwrite", partitionBy="part"
+                )
+
+        run_together(self.spark, [partial(empty, f"{self.path}/{name}") for name in partitions])
+
+    def _write(
+        self, rows: DataFrame, path: str, overwrite_mode: str, kept_apart: tuple[str, ...] = ()
+    ) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(path)
+        writer.partitionBy(*self.partition_by, *kept_apart).parquet(path)
 
     @property
     def _log(self) -> str:

@@ -35,6 +35,19 @@ def test_only_touched_partitions_are_rewritten_and_only_once(spark, table):
     assert not list(Path(table.path).rglob("staging-*"))
 
 
+def test_a_change_encodes_its_rows_once(spark, table, monkeypatch):
+    staged, publish = [], StoredTable._publish
+
+    def note_the_staged_files(self, record):
+        staged.extend(file.stat().st_ino for file in Path(table.path, "_changes").rglob("*.parquet"))
+        publish(self, record)
+
+    monkeypatch.setattr(StoredTable, "_publish", note_the_staged_files)
+    upserts.append_rows(table, "May", frame(spark, SCHEMA, [(1, "b", 1)]))
+    published = [file.stat().st_ino for file in Path(table.path, "month=1").glob("*.parquet")]
+    assert staged and sorted(published) == sorted(staged)
+
+
 def test_upserts_match_null_keys(spark, table):
     key = ["month", "title"]
     upserts.add_totals(table, "add", frame(spark, SCHEMA, [(1, None, 5), (None, "a", 5)]), key)
