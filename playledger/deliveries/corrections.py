@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.functions import ratios, rules
-from playledger.operators import upserts
+from playledger.operators import summaries, upserts
 from playledger.operators.joins import LookupTable
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import fact_plays
@@ -28,6 +27,10 @@ ALBUM_TOTALS = schema_of(
 )
 
 
+class UnfinishedDelivery(RuntimeError):
+    """An earlier delivery reached one of two tables but not the other."""
+
+
 def latest_versions(plays: DataFrame) -> DataFrame:
     """The last received row of each play."""
     return top_per_group(plays, ["play_id"], [F.desc("received_at")], 1, "recency").drop("recency")
@@ -51,7 +54,7 @@ class CurrentPlays:
 
     A version that fails the cleaning rules is stored too, as a tombstone: it is no longer read, but
     it keeps an older version that turns up later from bringing the play back. ``origin`` is 'base'
-    for the first load, and 'new' or 'replaced' for versions from a delivery.
+    for the first load, 'replaced' for later versions of its plays, and 'new' for all other plays.
     """
 
     spark: SparkSession
@@ -88,14 +91,15 @@ class CurrentPlays:
         table.create_if_missing()
         table.finish_pending_change()
         known = self._possibly_resent(delivery).select(
-            "play_id", F.struct("received_at", *table.partition_by).alias("stored")
+            "play_id", F.struct("received_at", "origin", *table.partition_by).alias("stored")
         )
         stored = F.col("stored")
+        came_with_base = stored["origin"] != "new"
         winners, partitions = checkpoint_measuring(
             latest_versions(delivery)
             .join(known, "play_id", "left")
             .where(stored.isNull() | (F.col("received_at") >= stored["received_at"]))
-            .withColumn("origin", F.when(stored.isNull(), "new").otherwise("replaced")),
+            .withColumn("origin", F.when(came_with_base, "replaced").otherwise("new")),
             entered=table.partitions_hit(),
             left=table.partitions_hit(stored),
         )
@@ -140,18 +144,26 @@ class CorrectedAlbumSummary:
     def load(self, plays: DataFrame) -> None:
         """Start over from raw plays."""
         self.plays.load(plays)
-        self.table.replace(_with_figures(_totals(self.plays.read())))
+        self.table.replace(summaries.album_summary(self.plays.read()))
 
     def apply(self, delivery: DataFrame, delivery_id: str) -> None:
         """Add a delivery's versions and take back the ones they replace.
 
-        The summary goes first, while the replaced versions are still stored. A delivery that was
-        interrupted must be applied again before the next one.
+        The summary goes first, while the replaced versions are still stored. If a delivery was
+        interrupted between the two, any other is refused until it has been applied again.
         """
+        self.plays.table.finish_pending_change()
+        latest = self.table.finish_pending_change()
+        if latest not in (None, delivery_id) and not self.plays.table.has_applied(latest):
+            raise UnfinishedDelivery(f"delivery {latest} was interrupted; apply it again first")
+        if self.plays.table.has_applied(delivery_id):
+            return
         revision = self.plays.revision(delivery)
-        added = _totals(fact_plays(revision.incoming))
-        taken_back = _totals(fact_plays(revision.outgoing), sign=-1)
-        increments = added.unionByName(taken_back)
+        added, removed = (
+            summaries.album_totals(fact_plays(rows)) for rows in (revision.incoming, revision.outgoing)
+        )
+        sums = removed.drop(*ALBUM_TRACK_KEY).columns
+        increments = added.union(removed.withColumns({name: -F.col(name) for name in sums}))
         upserts.add_totals(self.table, delivery_id, increments, ALBUM_TRACK_KEY, _with_figures)
         self.plays.store(revision, delivery_id)
 
@@ -160,19 +172,8 @@ class CorrectedAlbumSummary:
         return self.table.read().drop("total_played_ms", "total_heard_ms")
 
 
-def _totals(facts: DataFrame, sign: int = 1) -> DataFrame:
-    return facts.groupBy(*ALBUM_TRACK_KEY).agg(
-        (sign * F.count("*")).alias("number_of_streams"),
-        (sign * F.sum("played_ms")).alias("total_played_ms"),
-        (sign * F.sum(rules.heard_ms())).alias("total_heard_ms"),
-    )
-
-
 def _with_figures(totals: DataFrame) -> DataFrame:
     """The groups that still have plays, with their rounded figures."""
-    completion = rules.completion_from_totals("total_heard_ms", "number_of_streams")
-    return (
-        totals.where(F.col("number_of_streams") > 0)
-        .withColumn("total_time_played", ratios.minutes("total_played_ms"))
-        .withColumn("avg_percent_song_played", completion)
-    )
+    plays = F.col("number_of_streams")
+    out_of_step = F.raise_error("the summary lacks plays that the stored versions take back")
+    return summaries.with_album_figures(totals.where(F.when(plays >= 0, plays > 0).otherwise(out_of_step)))

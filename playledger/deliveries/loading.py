@@ -1,19 +1,28 @@
 """Adding a delivery to the warehouse. Like a full build, this counts a re-sent play again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
 from playledger.operators import summaries, upserts
-from playledger.plans.warehouse import FACT, TIME_COUNTS, Warehouse
+from playledger.operators.lineage import checkpoint
+from playledger.plans.concurrency import run_together
+from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 
 
 def load_delivery(warehouse: Warehouse, facts: DataFrame, delivery_id: str) -> None:
-    """Bring all three tables up to date. Rerunning it, also after a crash, doubles nothing."""
-    append_facts(warehouse, facts, delivery_id)
-    fold_into_time_counts(warehouse, facts, delivery_id)
-    # The album summary holds rounded figures only, which cannot be added to.
-    warehouse.summarise_albums()
+    """Bring all three tables up to date. Rerunning it, also after a crash, doubles nothing.
+
+    No fact partition is opened but those that the delivery touches. The fact table goes last, so that
+    a delivery which it holds is complete, even if the summaries have been derived afresh since.
+    """
+    if not warehouse.table(FACT).has_applied(delivery_id):
+        facts = checkpoint(facts.select(warehouse.table(FACT).schema.names))
+        folds = (fold_into_time_counts, fold_into_albums)
+        run_together(warehouse.spark, [partial(fold, warehouse, facts, delivery_id) for fold in folds])
+        append_facts(warehouse, facts, delivery_id)
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, delivery_id: str) -> list[str]:
@@ -35,6 +44,18 @@ def fold_into_time_counts(warehouse: Warehouse, facts: DataFrame, delivery_id: s
     warehouse.register(TIME_COUNTS)
 
 
+def fold_into_albums(warehouse: Warehouse, facts: DataFrame, delivery_id: str) -> None:
+    """Update the album summary from its own exact sums and the delivery, reading no earlier play."""
+    upserts.add_totals(
+        warehouse.table(ALBUM_SUMMARY),
+        delivery_id,
+        summaries.album_totals(facts),
+        summaries.ALBUM_TRACK_KEY,
+        summaries.with_album_figures,
+    )
+    warehouse.register(ALBUM_SUMMARY)
+
+
 def partition_report(warehouse: Warehouse, facts: DataFrame, rewritten: list[str]) -> DataFrame:
     """Each stored fact partition's size, what a delivery added to it and if it was rewritten."""
     stored = warehouse.read(FACT).select("year", "month", "played_ms")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.deliveries import loading
 from playledger.deliveries.corrections import CorrectedAlbumSummary, CurrentPlays
+from playledger.deliveries.history import PlayHistory
 from playledger.operators.plays import as_facts, clean_plays
 from playledger.operators.summaries import hourly_summary
 from playledger.plans.audit import audit_layers
@@ -67,3 +68,11 @@ def upsert_album_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.load(read_table(spark, data_dir, "plays"))
     summary.apply(read_table(spark, data_dir, DELIVERY), DELIVERY)
     return summary.read()
+
+
+def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each play, and explain how closed months have changed since."""
+    history = PlayHistory(spark, fresh_folder(spark, "history"))
+    for name in ("plays", DELIVERY):
+        history.add(read_table(spark, data_dir, name), name)
+    return history.restatement()

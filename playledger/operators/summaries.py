@@ -41,16 +41,32 @@ def hourly_summary(facts: DataFrame) -> DataFrame:
     return with_hourly_averages(hourly_totals(facts))
 
 
-def album_summary(facts: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS) -> DataFrame:
-    """The rows of ``dim_albums``: plays, listening time and completion per track on an album."""
-    ms, plays = F.sum("played_ms"), F.count("*")
+def album_totals(facts: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS) -> DataFrame:
+    """Plays and exact sums per track on an album. Totals of parts can be added up."""
     return facts.groupBy(*ALBUM_TRACK_KEY).agg(
-        rules.pseudo_bpm().alias("bpm"),
-        plays.alias("number_of_streams"),
-        ratios.minutes(ms).alias("total_time_played"),
-        ratios.hours(ms).alias("total_time_played_h"),
-        (ms / plays).alias("average_ms_played"),
-        ratios.minutes(ms, plays).alias("average_ms_played_min"),
-        F.lit(rules.DISPLAYED_SONG_LENGTH).alias("song_length_min"),
-        rules.mean_completion(track_length_ms).alias("avg_percent_song_played"),
+        F.count("*").alias("number_of_streams"),
+        F.sum("played_ms").alias("total_played_ms"),
+        F.sum(rules.heard_ms(track_length_ms)).alias("total_heard_ms"),
+    )
+
+
+def with_album_figures(totals: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS) -> DataFrame:
+    """Add the figures that follow from :func:`album_totals` of the same track length."""
+    ms, plays = "total_played_ms", "number_of_streams"
+    completion = rules.completion_from_totals("total_heard_ms", plays, track_length_ms)
+    return totals.withColumns(
+        {
+            "bpm": rules.pseudo_bpm(),
+            "total_time_played": ratios.minutes(ms),
+            "total_time_played_h": ratios.hours(ms),
+            "average_ms_played": F.col(ms) / F.col(plays),
+            "average_ms_played_min": ratios.minutes(ms, plays),
+            "song_length_min": F.lit(rules.DISPLAYED_SONG_LENGTH),
+            "avg_percent_song_played": completion,
+        }
     )
+
+
+def album_summary(facts: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS) -> DataFrame:
+    """The rows of ``dim_albums``: plays, listening time and completion per track on an album."""
+    return with_album_figures(album_totals(facts, track_length_ms), track_length_ms)

@@ -1,28 +1,32 @@
 """The warehouse: a fact table partitioned by year and month, and two summaries of it."""
 
+import json
 import re
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playledger import schemas
 from playledger.operators.plays import as_facts
 from playledger.operators.summaries import album_summary, hourly_summary
 from playledger.operators.totals import row_counts
 from playledger.plans.concurrency import run_together
+from playledger.sources.exports import CSV_TABLE_OPTIONS, Dialect
 from playledger.sources.files import absolute, fresh_folder
 from playledger.sources.stored import StoredTable
 
 FACT = "fact_streams_detail"
 TIME_COUNTS = "dim_time_counts"
 ALBUM_SUMMARY = "dim_albums"
+STAGING = "tmp_staging"
 
 # Each table's schema and partition columns.
 _LAYOUT = {
     FACT: (schemas.FACT, ("year", "month")),
     TIME_COUNTS: (schemas.TIME_COUNTS, ("end_year",)),
-    ALBUM_SUMMARY: (schemas.ALBUM_SUMMARY, ()),
+    ALBUM_SUMMARY: (schemas.STORED_ALBUM_SUMMARY, ("release_year",)),
 }
 
 # The comment by which a namespace is recognised as one that this class created.
@@ -31,11 +35,15 @@ _NAMESPACE_COMMENT = "playledger warehouse"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables under ``root``. With a ``namespace`` they are also named in the catalog."""
+    """Parquet tables under ``root``. With a ``namespace`` they are also named in the catalog.
+
+    ``with_listeners`` keeps ``listener_id`` in the fact table, for plays that come with one.
+    """
 
     spark: SparkSession
     root: str
     namespace: str | None = None
+    with_listeners: bool = False
 
     def __post_init__(self) -> None:
         if self.namespace is not None and not re.fullmatch(r"\w+", self.namespace, re.ASCII):
@@ -47,16 +55,26 @@ class Warehouse:
         root = fresh_folder(spark, "warehouse")
         return cls(spark, root, root.rpartition("/")[2].replace("-", "_") if named else None)
 
+    @classmethod
+    def named(cls, spark: SparkSession, namespace: str) -> Self:
+        """The warehouse that the catalog knows under this namespace."""
+        facts = f"{cls(spark, '', namespace).namespace}.{FACT}"
+        location = json.loads(spark.sql(f"DESCRIBE EXTENDED {facts} AS JSON").first()[0])["location"]
+        with_listeners = "listener_id" in spark.table(facts).columns
+        return cls(spark, location.removesuffix(f"/{FACT}"), namespace, with_listeners)
+
     def table(self, name: str) -> StoredTable:
         """The files of one of the three tables."""
-        return StoredTable(self.spark, f"{self.root}/{name}", *_LAYOUT[name])
+        schema, partition_by = _LAYOUT[name]
+        if name == FACT and self.with_listeners:
+            schema = schemas.FACT_WITH_LISTENERS
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table, through the catalog if there is a namespace."""
-        table = self.table(name)
-        if self.namespace is None:
-            return table.read()
-        return self.spark.table(f"{self.namespace}.{name}").to(table.schema)
+        in_catalog = self.namespace is not None
+        rows = self.spark.table(f"{self.namespace}.{name}") if in_catalog else self.table(name).read()
+        return rows.select(self._shown_schema(name).names)
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table entirely, so that no partition of an earlier load is left behind."""
@@ -67,12 +85,31 @@ class Warehouse:
         """Rebuild everything from cleaned plays. Running it again leaves the same tables."""
         self.reset_namespace()
         self.load_facts(cleaned)
-        run_together(self.spark, [self.summarise_hours, self.summarise_albums])
+        self.summarise()
+
+    def build_from_text(self, folder: str, dialect: Dialect) -> None:
+        """Name cleaned text files as the staging table, where they lie, and rebuild from that."""
+        if self.namespace is None:
+            raise ValueError("a staging table needs a namespace")
+        self.reset_namespace()
+        staging = self.spark.catalog.createTable(
+            f"{self.namespace}.{STAGING}",
+            absolute(self.spark, folder),
+            "csv",
+            schemas.CLEANED,
+            **CSV_TABLE_OPTIONS[dialect],
+        )
+        self.load_facts(staging)
+        self.summarise()
 
     def load_facts(self, cleaned: DataFrame) -> None:
         """Replace the fact table. Plays without a month get a partition of their own."""
         self.write(FACT, as_facts(cleaned))
 
+    def summarise(self) -> None:
+        """Derive both summaries from the stored fact table."""
+        run_together(self.spark, [self.summarise_hours, self.summarise_albums])
+
     def summarise_hours(self) -> None:
         """Derive the hourly summary from the stored fact table."""
         self.write(TIME_COUNTS, hourly_summary(self.read(FACT)))
@@ -121,7 +158,7 @@ class Warehouse:
         table, qualified = self.table(name), f"{self.namespace}.{name}"
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({table.schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({self._shown_schema(name).toDDL()}) "
             f"USING parquet {layout} LOCATION :folder",
             # The catalog would look for a relative path inside the namespace's folder.
             {"folder": absolute(self.spark, table.path)},
@@ -129,3 +166,7 @@ class Warehouse:
         if table.partition_by:
             self.spark.sql(f"REPAIR TABLE {qualified} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(qualified)
+
+    def _shown_schema(self, name: str) -> StructType:
+        """A table's columns, without the sums that are stored only for later deliveries."""
+        return schemas.ALBUM_SUMMARY if name == ALBUM_SUMMARY else self.table(name).schema

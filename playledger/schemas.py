@@ -69,6 +69,8 @@ FACT = schema_of(
     month=INT,
 )
 
+FACT_WITH_LISTENERS = schema_of(PLAY["listener_id"], *FACT)
+
 TIME_COUNTS = schema_of(
     end_year=INT,
     end_month=INT,
@@ -97,3 +99,6 @@ ALBUM_SUMMARY = schema_of(
     song_length_min=TEXT,
     avg_percent_song_played=DOUBLE,
 )
+
+# The album summary as it is stored, with the exact sums to which a delivery can be added.
+STORED_ALBUM_SUMMARY = schema_of(*ALBUM_SUMMARY, total_played_ms=LONG, total_heard_ms=LONG)

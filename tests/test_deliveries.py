@@ -4,8 +4,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from playledger.deliveries.corrections import CorrectedAlbumSummary, CurrentPlays
+from playledger.deliveries.corrections import CorrectedAlbumSummary, CurrentPlays, UnfinishedDelivery
+from playledger.deliveries.history import PlayHistory
 from playledger.deliveries.loading import load_delivery
 from playledger.operators.plays import clean_plays, fact_plays
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
@@ -34,6 +36,16 @@ def test_loading_a_delivery_twice_equals_one_build_of_everything(spark, tmp_path
     assert {str(Path(name).parent) for name in untouched} == {"year=2025/month=3"}
 
 
+def test_a_delivery_opens_no_fact_partition_that_it_does_not_touch(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.build(clean_plays(plays_frame(spark, [play("2025-03-01 10:00"), play()])))
+    for file in Path(warehouse.table(FACT).path).glob("year=2025/month=3/*.parquet"):
+        file.write_text("deliberately not Parquet")
+    load_delivery(warehouse, fact_plays(plays_frame(spark, [play(played_ms=45_000)])), "May")
+    figures = warehouse.read(ALBUM_SUMMARY).select("number_of_streams", "avg_percent_song_played")
+    assert rows_of(figures) == [(3, 75.0)]
+
+
 def test_corrections_move_remove_and_revive_plays(spark, tmp_path):
     moved, removed, revived, tied, outdated, unseen = range(6)
     current = CurrentPlays(spark, str(tmp_path))
@@ -57,6 +69,7 @@ def test_corrections_move_remove_and_revive_plays(spark, tmp_path):
     for _ in range(2):
         rewritten = current.merge(plays_frame(spark, delivered * 2), "first")
     assert "end_year=2025/end_month=9" not in rewritten
+    current.merge(plays_frame(spark, delivered), "the same under another id")
     current.merge(plays_frame(spark, [version(removed, 3)]), "straggler")
 
     assert_same_rows(
@@ -90,3 +103,54 @@ def test_album_summary_takes_back_replaced_plays_once_despite_a_crash(spark, tmp
         [(2024, "LP", "Album", "Title", 2, 4.5, 75.0), (2024, "LP", "Album", None, 1, 3.0, 100.0)],
     )
     assert summary.plays.read().count() == 3
+
+
+def test_an_interrupted_delivery_must_be_finished_before_another(spark, tmp_path, monkeypatch):
+    base, first, second = (plays_frame(spark, [version(1, n, track_name=t)]) for n, t in enumerate("ABC", 1))
+    summary = CorrectedAlbumSummary(spark, str(tmp_path))
+    summary.load(base)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CurrentPlays, "store", lambda *_: 1 / 0)
+        summary.apply(first, "first")
+    with pytest.raises(UnfinishedDelivery, match="first"):
+        summary.apply(second, "second")
+    for delivery, name in ((first, "first"), (second, "second"), (first, "first"), (second, "again")):
+        summary.apply(delivery, name)
+    assert rows_of(summary.read().select("track_name", "number_of_streams")) == [("C", 1)]
+
+
+def test_taking_back_a_play_that_the_summary_lacks_is_an_error(spark, tmp_path):
+    summary = CorrectedAlbumSummary(spark, str(tmp_path))
+    summary.plays.load(plays_frame(spark, [version(1, 1)]))
+    with pytest.raises(SparkRuntimeException, match="lacks plays"):
+        summary.apply(plays_frame(spark, [version(1, 2, track_name="B")]), "May")
+
+
+def test_closed_months_are_restated_from_the_history(spark, tmp_path):
+    def sent(play_id: int, received: str, at: str = "2025-04-13 09:05", **values) -> dict:
+        return play(at, play_id=play_id, received_at=datetime.fromisoformat(received), **values)
+
+    shortened, late, moved, revived, tied = range(5)
+    stored = [
+        sent(shortened, "2025-04-30 23:59:59"),
+        sent(late, "2025-05-01 00:00:00"),
+        sent(moved, "2025-04-14"),
+        sent(revived, "2025-04-14"),
+        sent(revived, "2025-04-15", played_ms=30_000),
+        sent(tied, "2025-04-14"),
+    ]
+    delivered = [
+        sent(shortened, "2025-06-01", played_ms=40_000),
+        sent(moved, "2025-06-01", "2025-05-01 00:00"),
+        sent(revived, "2025-06-01"),
+        sent(tied, "2025-04-14", end_month=13),
+    ]
+    history = PlayHistory(spark, str(tmp_path))
+    for rows, name in ((stored * 2, "stored"), (delivered, "June"), (delivered, "again")):
+        history.add(plays_frame(spark, rows), name)
+    assert sorted(rows_of(history.restatement())) == [
+        (2025, 4, 2, 360_000, 1, 1, 1, 3, 400_000),
+        (2025, 5, 0, 0, 0, 1, 0, 1, 180_000),
+    ]
+    at_closing = history.as_of(datetime(2025, 5, 1)).select("play_id", "played_ms")
+    assert dict(rows_of(at_closing)) == {shortened: 180_000, moved: 180_000, revived: 30_000, tied: 180_000}
