@@ -20,6 +20,7 @@ TOPICS = (
     "audience",
     "catalogue",
     "deliveries",
+    "upkeep",
     "streaming",
     "estimates",
     "models",

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from playledger.operators.skew import HOT_KEY_ROWS_SETTING
+from playledger.registry import all_queries
 from playledger.session import build_session, overridden
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
+from tests.comparing import assert_same_rows, rows_of
 
 # Makes small data take the paths meant for large data: keys are hot, and nothing is broadcast.
 AT_SCALE = {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,16 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables, with 30,000 plays."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The supplied tables, with 300,000 plays."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +77,24 @@ def at_scale(spark):
     """Give the main session the ``AT_SCALE`` settings for one test."""
     with overridden(spark, AT_SCALE):
         yield
+
+
+@pytest.fixture
+def result_of(spark, tmp_path_factory):
+    """The rows of a ready-made query over the given plays and other tables."""
+
+    def run(query: str, plays: list, **tables: list) -> list[tuple]:
+        data_dir = write_tables(tmp_path_factory.mktemp(query), plays=plays, **tables)
+        return rows_of(all_queries()[query](spark, data_dir))
+
+    return run
+
+
+@pytest.fixture
+def expect(result_of):
+    """Assert that a ready-made query gives these rows."""
+
+    def check(query: str, rows: list, plays: list, ordered: bool = False, **tables: list) -> None:
+        assert_same_rows(result_of(query, plays, **tables), rows, ordered)
+
+    return check
