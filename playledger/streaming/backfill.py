@@ -1,6 +1,7 @@
 """Feeding archived rows through a streaming job, to give it its history before it goes live."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from playledger.sources import files
 from playledger.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, archive: DataFrame, arrival: Column, instalments: int) -> None:
-    """Deliver an archive to ``<root>/inbox`` in instalments, in order of the number ``arrival``.
+def backfill(job: StreamJob, archive: DataFrame, arrival: Sequence[Column], instalments: int) -> None:
+    """Deliver an archive to ``<root>/inbox`` in instalments, in order of ``arrival``.
 
     One pass over the archive writes the columns that the job needs aside, a folder per instalment.
     Each folder is then moved into the inbox whole, and the job restarts from its checkpoint, works
@@ -30,11 +31,17 @@ def backfill(job: StreamJob, archive: DataFrame, arrival: Column, instalments: i
 
 
 def backfill_plays(job: StreamJob, plays: DataFrame, instalments: int) -> None:
-    """:func:`backfill` by day of arrival, so that plays that came late come late again."""
-    backfill(job, plays, F.unix_date(F.to_date("received_at")), instalments)
+    """:func:`backfill` by time of arrival, so that plays that came late come late again."""
+    received = F.col("received_at")
+    micros = F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), received)
+    backfill(job, plays, [micros, F.col("play_id")], instalments)
 
 
-def instalment_number(rows: DataFrame, position: Column, count: int) -> Column:
-    """Which of ``count`` equal spans of the positions in ``rows`` a row falls in, from 1."""
-    bounds = overall(rows, F.array(F.min(position), F.max(position)))
-    return F.least(F.width_bucket(position, bounds[0], bounds[1], count), F.lit(count))
+def instalment_number(rows: DataFrame, positions: Sequence[Column], count: int) -> Column:
+    """Which of ``count`` equal spans a row falls in, from 1.
+
+    ``positions`` are numbers from coarse to fine, and the first that varies in ``rows`` decides.
+    """
+    ends = overall(rows, F.array(*(F.array(F.min(place), F.max(place)) for place in positions)))
+    spans = (F.width_bucket(at, ends[n][0], ends[n][1], count) for n, at in enumerate(positions))
+    return F.least(F.coalesce(*spans), F.lit(count))

@@ -1,8 +1,8 @@
 """Live counts: hourly totals, the title chart, trending artists and release weeks.
 
-Hours and titles are few next to the plays, and their totals are held in Spark's state store. The
-counts per artist or album and day grow without end, so for these the stored table is the state: a
-batch adds its increments to the periods that it touches, and old periods cost nothing.
+The totals of hours and titles are held in Spark's state store. The counts per artist or album and day
+grow without end, so for these the stored table is the state: a batch adds its increments to the
+periods that it touches, and other periods cost nothing.
 """
 
 from dataclasses import dataclass, field
@@ -22,8 +22,9 @@ from playledger.operators.skew import shuffle_partitions
 from playledger.reports.charts import TOP_TRACKS
 from playledger.reports.rankings import chart_order
 from playledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from playledger.sources.stored import StoredTable
+from playledger.sources.stored import Change, StoredTable
 from playledger.streaming.job import RULE_COLUMNS, PeriodicTableJob, StreamJob, change_id
+from playledger.upkeep.compaction import fragmented, new_change_id
 
 WEEK_DAYS = 7
 
@@ -74,69 +75,74 @@ class HourlyTotals(PeriodicTableJob):
 class LiveChart(StreamJob):
     """The most played titles so far, with their completion, published after every batch.
 
-    Each state store offers only its own best titles, so the full counts are never sorted or moved.
+    The counts of all titles are kept on disk, and a batch passes on only those that it changed. Counts
+    never fall, so the new chart is exactly the best of the old chart and the changed titles. That
+    holds only while ``size`` does not grow for a ``root``.
     """
 
     size: int = TOP_TRACKS
 
     input_columns = (*RULE_COLUMNS, "track_name")
+    state_grows = True
 
     @property
     def table(self) -> StoredTable:
-        schema = schema_of(chart_rank=INT, track_name=TEXT, freq=LONG, completion_pct=DOUBLE)
-        return StoredTable(self.spark, f"{self.root}/chart", schema)
+        schema = schema_of(chart_rank=INT, track_name=TEXT, freq=LONG, completion_pct=DOUBLE, size=INT)
+        return StoredTable(self.spark, f"{self.root}/chart", schema, ("size",))
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        leaders = (
-            fact_plays(arriving)
+        titles = fact_plays(arriving).groupBy("track_name")
+        counts = titles.agg(F.count("*").alias("freq"), rules.mean_completion().alias("completion_pct"))
+        return counts.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def read(self) -> DataFrame:
+        """The current chart."""
+        return self.table.read().where(F.col("size") == self.size).drop("size")
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        # Computed even for a known id: a replayed micro-batch updates its state only if it is read.
+        risers = checkpoint(changed.orderBy(chart_order()).limit(self.size))
+        chart = (
+            risers.union(self.table.read().select(risers.columns))
             .groupBy("track_name")
-            .agg(F.count("*").alias("freq"), rules.mean_completion().alias("completion_pct"))
-            .orderBy(chart_order())
-            .limit(self.size)
+            .agg(F.max("freq").alias("freq"), F.max_by("completion_pct", "freq").alias("completion_pct"))
+            .withColumn("chart_rank", F.row_number().over(Window.orderBy(chart_order())))
+            .where(F.col("chart_rank") <= self.size)
+            .withColumn("size", F.lit(self.size))
         )
-        return leaders.writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, leaders: DataFrame, _batch_id: int) -> None:
-        chart = leaders.withColumn("chart_rank", F.row_number().over(Window.orderBy(chart_order())))
-        # Worked out first, so that the old chart stays in place until the new one is ready.
-        self.table.replace(checkpoint(chart))
+        self.table.change_once(change_id(batch_id), lambda: Change([f"size={self.size}"], chart))
 
 
 @dataclass(frozen=True)
 class TrendingArtists(PeriodicTableJob):
     """Spots surges: sliding weeks in which an artist's plays multiplied on the week before.
 
-    Its table holds every artist's plays in the week from each day, and in the week before that.
+    A batch appends its counts per artist and day and rewrites nothing, however late its plays are.
+    Once a period has gathered over ``spare_files`` small files, its counts are added up in place.
     """
 
     fewest_previous_plays: int = 10
     growth: int = 2
+    spare_files: int = 32
 
     input_columns = (*RULE_COLUMNS, "artist_name")
 
     @property
     def table(self) -> StoredTable:
-        return self.periodic_table(
-            "windows", artist_name=TEXT, window_start=DATE, play_count=LONG, previous_count=LONG
-        )
+        return self.periodic_table("daily_plays", artist_name=TEXT, play_day=DATE, play_count=LONG)
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         plays = with_known(timed_plays(arriving), "artist_name").select("artist_name", "play_day")
         return plays.writeStream.foreachBatch(self._add)
 
-    def read(self) -> DataFrame:
-        """The windows that show a surge."""
-        previous = F.col("previous_count")
-        has_grown = F.col("play_count") >= self.growth * previous
-        return super().read().where((previous >= self.fewest_previous_plays) & has_grown)
-
-    def _add(self, plays: DataFrame, batch_id: int) -> None:
+    def windows(self) -> DataFrame:
+        """Every artist's plays so far in the week from each day, and in the week before that."""
         # A day lies in the seven windows that start up to it, and precedes the next seven.
         offsets = F.sequence(F.lit(1 - WEEK_DAYS), F.lit(WEEK_DAYS))
         inside = F.when(F.col("offset") <= 0, F.col("play_count")).otherwise(0)
-        increments = (
-            daily_counts(plays, "artist_name")
-            # An artist has one row per day here, and its windows are summed without a shuffle.
+        return (
+            self.table.read()
+            # An artist has few rows per day here, and its windows are summed without a shuffle.
             .repartition(shuffle_partitions(self.spark), "artist_name")
             .withColumn("offset", F.explode(offsets))
             .groupBy("artist_name", F.date_add("play_day", "offset").alias("window_start"))
@@ -144,10 +150,21 @@ class TrendingArtists(PeriodicTableJob):
                 F.sum(inside).alias("play_count"),
                 F.sum(F.col("play_count") - inside).alias("previous_count"),
             )
-            .withColumn("period", self.period_of("window_start"))
         )
-        key = ["artist_name", "window_start", "period"]
-        upserts.add_totals(self.table, change_id(batch_id), increments, key)
+
+    def read(self) -> DataFrame:
+        """The windows that show a surge."""
+        previous = F.col("previous_count")
+        has_grown = F.col("play_count") >= self.growth * previous
+        return self.windows().where((previous >= self.fewest_previous_plays) & has_grown)
+
+    def _add(self, plays: DataFrame, batch_id: int) -> None:
+        counts = daily_counts(plays, "artist_name").withColumn("period", self.period_of("play_day"))
+        self.table.change_once(change_id(batch_id), lambda: Change([], counts))
+        if periods := fragmented(self.table, spare_files=self.spare_files):
+            days = self.table.read_partitions(periods).groupBy("artist_name", "play_day", "period")
+            added_up = days.agg(F.sum("play_count").alias("play_count"))
+            self.table.change_once(new_change_id(), lambda: Change(periods, added_up))
 
 
 @dataclass(frozen=True)

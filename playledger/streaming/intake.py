@@ -14,7 +14,7 @@ from playledger.operators.plays import fact_plays
 from playledger.plans.warehouse import FACT, Warehouse
 from playledger.schemas import DATE, LONG, schema_of
 from playledger.sources.exports import stream_exports
-from playledger.sources.stored import StoredTable
+from playledger.sources.stored import Change, StoredTable
 from playledger.streaming.job import PeriodicTableJob, StreamJob, change_id
 
 # Two deliveries are the same play if they agree in these columns.
@@ -22,21 +22,12 @@ PLAY_IDENTITY = ("play_id", "listener_id", "end_time", "artist_name", "track_nam
 
 ARRIVAL_CLASSES = ("removed", "untimed", "late", "on_time")
 
-# Settings for state that grows with the plays and must therefore not live on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class ExportsToFact(StreamJob):
     """Cleans raw CSV files as they land and appends their plays to a partitioned fact table.
 
-    Spark's file sink logs the files of each finished batch, and readers see no others. So a
-    warehouse at ``root`` can summarise and audit the table, but only this job may write to it.
+    Each batch adds files of its own and rewrites none. A warehouse at ``root`` can summarise and
+    audit the table, and while the job is stopped its files can be compacted.
     """
 
     input_format = "text"
@@ -50,9 +41,7 @@ class ExportsToFact(StreamJob):
         return stream_exports(self.spark, inbox, **options)
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        facts = self.table.balanced(fact_plays(arriving))
-        writer = facts.writeStream.format("parquet").partitionBy(*self.table.partition_by)
-        return writer.option("path", self.table.path)
+        return fact_plays(arriving).writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         """Plays, milliseconds and mean pseudo-BPM of each stored month."""
@@ -66,6 +55,9 @@ class ExportsToFact(StreamJob):
             )
         )
 
+    def _append(self, facts: DataFrame, batch_id: int) -> None:
+        self.table.change_once(change_id(batch_id), lambda: Change([], facts))
+
 
 class FirstSightings(StreamJob):
     """Passes each listen on once, however often and however late it is sent again.
@@ -76,16 +68,13 @@ class FirstSightings(StreamJob):
     """
 
     input_columns = (*PLAY_IDENTITY, "end_year")
+    state_grows = True
 
     @property
     def table(self) -> StoredTable:
         schema = schema_of(*(schemas.PLAY[name] for name in PLAY_IDENTITY), batch_id=LONG)
         return StoredTable(self.spark, f"{self.root}/plays", schema, ("batch_id",))
 
-    def settings(self) -> dict[str, str]:
-        """RocksDB holds the state, unless the session has made a choice of its own."""
-        return {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         # In a stream the current time is that of the batch, and stays the same if it is replayed.
         sightings = (

@@ -19,6 +19,15 @@ PERIODS = ("day", "week", "month", "quarter", "year")
 # The columns that decide whether a row is a fact play.
 RULE_COLUMNS = ("end_time", "end_year", "played_ms")
 
+# Settings for state that grows with the plays and must therefore not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # A query copies the session's settings as it starts, so no two jobs may start at the same moment.
 _STARTING = Lock()
 
@@ -36,6 +45,8 @@ class StreamJob(ABC):
     input_format: ClassVar[str] = "parquet"
     input_columns: ClassVar[tuple[str, ...]] = tuple(schemas.PLAY.names)
     """The columns that the arriving files must have."""
+    state_grows: ClassVar[bool] = False
+    """If so, RocksDB holds the state, unless the session has made a choice of its own."""
 
     @property
     @abstractmethod
@@ -52,7 +63,8 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Session settings that apply to this job alone."""
-        return {}
+        wanted = _STATE_ON_DISK if self.state_grows else {}
+        return {name: self.spark.conf.get(name, value) for name, value in wanted.items()}
 
     def read(self) -> DataFrame:
         """The job's result so far, from what it has stored."""
@@ -99,18 +111,18 @@ class PeriodicTableJob(StreamJob):
             raise ValueError(f"period must be one of {', '.join(PERIODS)}")
 
     def read(self) -> DataFrame:
-        """The table's rows, without the period that they are filed under."""
-        return self.table.read().drop("period")
+        """The table's rows, without the partition that they are filed under."""
+        return self.table.read().drop(*self.table.partition_by)
 
     def period_of(self, time: Column | str) -> Column:
         """The first day of the period in which a date or time falls."""
         day = F.to_date(time)
         return day if self.period == "day" else F.trunc(day, self.period)
 
-    def periodic_table(self, name: str, **columns: DataType) -> StoredTable:
+    def periodic_table(self, name: str, *subdivided_by: str, **columns: DataType) -> StoredTable:
         """A table under ``root`` with these columns, partitioned by a further one, ``period``."""
         schema = schemas.schema_of(**columns, period=schemas.DATE)
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, ("period",))
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, ("period", *subdivided_by))
 
 
 def change_id(batch_id: int) -> str:

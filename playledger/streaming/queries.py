@@ -11,16 +11,17 @@ from playledger.streaming.intake import ExportsToFact, FirstSightings, IntakeMon
 from playledger.streaming.job import StreamJob
 from playledger.streaming.sessions import LiveSessions
 
-# An archive is fed in as this many instalments, with a restart between them. Each spans months,
-# and the tables are partitioned to suit.
+# An archive is fed in as this many instalments, with a restart between them.
 INSTALMENTS = 3
-PERIOD = "quarter"
+PERIOD = "week"
+LISTENER_BUCKETS = 4
 
 
 def stream_exports_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw CSV exports into a fact table, and summarise its months."""
     job = ExportsToFact(spark, fresh_folder(spark, "stream"))
-    backfill(job, read_table(spark, data_dir, "export_lines"), F.col("file_id"), INSTALMENTS)
+    order = [F.col("file_id"), F.col("line_no")]
+    backfill(job, read_table(spark, data_dir, "export_lines"), order, INSTALMENTS)
     return job.read()
 
 
@@ -61,7 +62,8 @@ def stream_release_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the plays into listening sessions."""
-    return _over_plays(LiveSessions(spark, fresh_folder(spark, "stream"), PERIOD), data_dir)
+    job = LiveSessions(spark, fresh_folder(spark, "stream"), PERIOD, LISTENER_BUCKETS)
+    return _over_plays(job, data_dir)
 
 
 def _over_plays(job: StreamJob, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ sessions. So the stored sessions are the state: each batch reads those near its
 with the plays, and replaces them.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,29 +16,37 @@ from playledger.operators.joins import LookupTable
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import timed_plays
 from playledger.operators.upserts import with_partitions
-from playledger.schemas import LONG, TIME
+from playledger.schemas import INT, LONG, TIME
 from playledger.sources.stored import Change, StoredTable
 from playledger.streaming.job import RULE_COLUMNS, PeriodicTableJob, change_id
 
 
+@dataclass(frozen=True)
 class LiveSessions(PeriodicTableJob):
     """Every listener's sessions, open ones included, filed under the period of their last play.
 
+    Each period is divided into ``listener_buckets``, which must stay the same for a ``root``. A late
+    play then rewrites one bucket of one period, or of two if it joins sessions across their border.
+
     However much an account plays, it has at most 48 sessions or pieces of sessions a day. So its
     share of every join and window here is bounded by the calendar.
     """
 
+    listener_buckets: int = 16
+
     input_columns = (*RULE_COLUMNS, "listener_id")
 
     @property
     def table(self) -> StoredTable:
         return self.periodic_table(
             "sessions",
+            "bucket",
             listener_id=LONG,
             first_end=TIME,
             last_end=TIME,
             play_count=LONG,
             total_played_ms=LONG,
+            bucket=INT,
         )
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
@@ -47,20 +57,23 @@ class LiveSessions(PeriodicTableJob):
         self.table.change_once(change_id(batch_id), lambda: self._merged_with(plays))
 
     def _merged_with(self, plays: DataFrame) -> Change:
-        period = self.period_of("last_end")
+        bucket = F.pmod(F.xxhash64("listener_id"), F.lit(self.listener_buckets)).cast("int")
+        filing = {"period": self.period_of("last_end"), "bucket": bucket}
         first_in_reach = self.period_of(F.col("first_end") - rules.session_gap())
         pieces, batch = checkpoint_measuring(
-            _session_pieces(plays).withColumn("period", period),
+            _session_pieces(plays).withColumns(filing),
             partitions=self.table.partitions_hit(),
             earliest_period=F.min(first_in_reach).cast("string"),
+            buckets=F.collect_set("bucket"),
         )
-        recent = self.table.read().where(F.col("period") >= F.lit(batch["earliest_period"]))
+        is_recent = F.col("period") >= F.lit(batch["earliest_period"])
+        recent = self.table.read().where(is_recent & F.col("bucket").isin(batch["buckets"]))
         nearby, nearby_partitions = with_partitions(self.table, _within_reach(recent, pieces))
 
         touched = nearby_partitions.union(batch["partitions"])
         stored = self.table.read_partitions(touched)
         unaffected = stored.join(nearby, ["listener_id", "first_end"], "anti")
-        merged = _join_up(nearby.unionByName(pieces)).withColumn("period", period)
+        merged = _join_up(nearby.unionByName(pieces)).withColumns(filing)
         return Change(touched, unaffected.unionByName(merged))
 
 

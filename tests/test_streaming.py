@@ -3,14 +3,16 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from playledger import schemas
-from playledger.streaming.backfill import backfill_plays, instalment_number
+from playledger.streaming.backfill import backfill, backfill_plays, instalment_number
 from playledger.streaming.counters import HourlyTotals, LiveChart, ReleaseWeeks, TrendingArtists
 from playledger.streaming.intake import ExportsToFact, FirstSightings, IntakeMonitor
 from playledger.streaming.job import StreamJob
 from playledger.streaming.sessions import LiveSessions
+from playledger.upkeep.compaction import compact
 from tests.building import HEADER_LINE, data_files, frame, line, play, plays_frame, write_parquet
 from tests.comparing import assert_same_rows, rows_of
 
@@ -91,6 +93,33 @@ def test_a_title_enters_the_chart_with_its_earlier_plays(spark, tmp_path):
     assert_same_rows(chart, [(1, "B", 4, 100.0), (2, "A", 3, 100.0)])
 
 
+def test_a_batch_passes_on_only_the_titles_that_it_changed(spark, tmp_path, monkeypatch):
+    job, passed_on = LiveChart(spark, str(tmp_path)), []
+    feed(job, [play(track_name=title) for title in "ABC"])
+    monkeypatch.setattr(LiveChart, "_publish", lambda _, rows, __: passed_on.extend(rows_of(rows)))
+    feed(job, [play(track_name="B")])
+    assert passed_on == [("B", 2, 100.0)]
+
+
+def test_daily_counts_are_appended_and_added_up_from_time_to_time(spark, tmp_path):
+    job = TrendingArtists(spark, str(tmp_path), spare_files=1)
+    feed(job, [play(), play("2026-01-01 10:00")])
+    before = data_files(job.table.path)
+    feed(job, [play()])
+    assert before < data_files(job.table.path) and job.table.read().count() == 3
+    feed_with_crash(job, [play()])
+    assert sorted(rows_of(job.table.read().select("play_count"))) == [(1,), (3,)]
+    assert len(before & data_files(job.table.path)) == 1
+
+
+def test_one_late_play_rewrites_a_small_part_of_the_sessions(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path), listener_buckets=4)
+    feed(job, [play(f"2025-04-1{day} 12:00", listener_id=n) for day in range(5) for n in range(20)])
+    before = data_files(job.table.path)
+    assert len(feed(job, [play("2025-04-11 12:10")])) == 100
+    assert len(before) == 20 and len(before - data_files(job.table.path)) == 1
+
+
 def test_a_late_play_can_take_a_surge_back(spark, tmp_path):
     job = TrendingArtists(spark, str(tmp_path), "week")
     feed(job, [play("2025-04-14 12:00")] * 20)
@@ -125,12 +154,24 @@ def test_plays_either_side_of_the_epoch_stay_apart(spark, tmp_path):
 
 def test_instalments_cover_every_row_once_and_in_order(spark):
     def numbers(positions: list[int]) -> list[int]:
-        rows = frame(spark, "position long", zip(positions))
-        return [n for (n,) in rows_of(rows.select(instalment_number(rows, F.col("position"), 3)))]
+        rows = frame(spark, "finer long, position long", enumerate(positions))
+        number = instalment_number(rows, [F.col("position"), F.col("finer")], 3)
+        return [n for (n,) in rows_of(rows.select(number))]
 
     assert numbers([0, 29, 30, 59, 60, 90]) == [1, 1, 2, 2, 3, 3]
     assert numbers([-(2**63), 0, 2**63 - 1]) == [1, 2, 3]
-    assert numbers([7, 7]) == [3, 3]
+    assert numbers([7, 7, 7]) == [1, 2, 3]
+    assert numbers([7]) == [3]
+
+
+def test_an_archive_of_one_file_streams_in_several_batches_whose_files_can_be_merged(spark, tmp_path):
+    job = ExportsToFact(spark, str(tmp_path))
+    lines = frame(spark, schemas.EXPORT_LINE, [(1, number, line()) for number in (1, 2, 3)])
+    backfill(job, lines, [F.col("file_id"), F.col("line_no")], instalments=3)
+    assert len(data_files(job.table.path)) == 3
+    compact(job.table)
+    assert len(data_files(job.table.path)) == 1
+    assert feed(job, [line()]) == [(2025, 4, 4, 720_000, 95.0)]
 
 
 def test_a_backfilled_job_ran_a_batch_per_instalment_and_carries_on_live(spark, tmp_path):
@@ -158,11 +199,12 @@ def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
         query.stop()
 
 
-def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+@pytest.mark.parametrize("kind", [FirstSightings, LiveChart])
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, kind):
     before, inbox = spark.conf.getAll, tmp_path / "inbox"
     inbox.mkdir()
     write_parquet(inbox / "plays", schemas.PLAY, [play()])
-    query = FirstSightings(spark, str(tmp_path)).start(str(inbox))
+    query = kind(spark, str(tmp_path)).start(str(inbox))
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.getAll == before
