@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import schemas
-from playledger.deliveries.corrections import CorrectedAlbumSummary
+from playledger.deliveries.corrections import CorrectedAlbumSummary, UnfinishedDelivery
 from playledger.deliveries.loading import load_delivery
 from playledger.operators.plays import fact_plays
 from playledger.plans import audit, cleaning
 from playledger.plans.reporting import publish_reports
-from playledger.plans.warehouse import Warehouse
+from playledger.plans.warehouse import FACT, Warehouse
 from playledger.plans.workflow import STAGES, Workflow, WorkflowHalted
 from playledger.quality.lines import file_outcomes, quarantine
 from playledger.registry import all_queries
@@ -25,6 +25,7 @@ from playledger.streaming.counters import HourlyTotals, LiveChart, ReleaseWeeks,
 from playledger.streaming.intake import ExportsToFact, FirstSightings, IntakeMonitor
 from playledger.streaming.job import PERIODS, PeriodicTableJob
 from playledger.streaming.sessions import LiveSessions
+from playledger.upkeep.compaction import TARGET_FILE_BYTES, compact
 
 STREAM_JOBS = {
     "exports-to-fact": ExportsToFact,
@@ -65,12 +66,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if options.name == "stream" and options.job == "release-weeks" and not options.albums:
         parser.error("release-weeks needs --albums")
+    if options.name == "report" and (options.folder is None) == (options.namespace is None):
+        parser.error("report needs either the warehouse's folder or --namespace")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
     try:
         result = options.command(spark or build_session(options.master), options)
-    except (audit.AuditError, WorkflowHalted) as error:
+    except (audit.AuditError, UnfinishedDelivery, WorkflowHalted) as error:
         print(f"playledger: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -108,7 +111,9 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the fact table and both summaries from cleaned plays."""
     require_outside(spark, options.cleaned, options.warehouse)
     warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    if options.text:
+    if options.text and options.namespace:
+        warehouse.build_from_text(options.cleaned, Dialect.PLAIN)
+    elif options.text:
         warehouse.build(cleaning.staged_text(spark, options.cleaned))
     else:
         warehouse.build(cleaning.cleaned_table(spark, options.cleaned).read())
@@ -131,8 +136,17 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Reconcile a warehouse and write the chart datasets."""
-    return publish_reports(Warehouse(spark, options.warehouse), options.output)
+    """Reconcile a warehouse, given by folder or by namespace, and write the chart datasets."""
+    if options.folder is None:
+        return publish_reports(Warehouse.named(spark, options.namespace), options.output)
+    return publish_reports(Warehouse(spark, options.folder), options.output)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files in each month of a warehouse's fact table."""
+    facts = Warehouse(spark, options.warehouse).table(FACT)
+    compact(facts, options.target_mb << 20)
+    return facts.file_totals().orderBy("partition")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -162,6 +176,7 @@ _ARGUMENTS = {
     "plays": {"help": "Parquet files of the collector's plays"},
     "cleaned": {"help": "the output of the clean command"},
     "warehouse": {"help": "the warehouse's root folder"},
+    "folder": {"nargs": "?", "help": "the warehouse's root folder, unless --namespace is given"},
     "inbox": {"help": "the folder in which files land"},
     "output": {"help": "the folder that the job owns and writes to"},
     "tables": {"help": "the folder of input tables"},
@@ -169,10 +184,11 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from the list command"},
     "--dialect": {"choices": [dialect.value for dialect in Dialect], "default": "quoted"},
     "--text": {"action": "store_true", "help": "the cleaned plays come from clean-text"},
-    "--namespace": {"help": "also name the tables in this catalog namespace"},
+    "--namespace": {"help": "the catalog namespace that names the warehouse's tables"},
     "--resume": {"action": "store_true", "help": "skip the stages that an earlier run finished"},
     "--halt-after": {"choices": STAGES, "help": "stop after this stage"},
     "--id": {"required": True, "help": "names the delivery; one already loaded is skipped"},
+    "--target-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "a file's size"},
     "--every": {"help": "keep running with a batch this often, such as '5 minutes'"},
     "--period": {"choices": PERIODS, "default": "day", "help": "the output's partition size"},
     "--albums": {"help": "the catalogue as Parquet, for release-weeks"},
@@ -188,7 +204,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "build": (_build, "cleaned warehouse --text --namespace"),
     "deliver": (_deliver, "raw warehouse --id --dialect --namespace"),
     "merge": (_merge, "plays output --id"),
-    "report": (_report, "warehouse output"),
+    "report": (_report, "folder output --namespace"),
+    "compact": (_compact, "warehouse --target-mb"),
     "stream": (_stream, "job inbox output --every --period --albums"),
     "query": (_query, "query tables --save --format"),
 }

@@ -1,6 +1,7 @@
 """The batch jobs run over a folder of input tables, with their output in a fresh shared folder."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.operators import plays, summaries
 from playledger.plans import audit, cleaning
-from playledger.plans.reporting import publish_reports
+from playledger.plans.concurrency import run_together
+from playledger.plans.reporting import publish_reports, staged_and_reported
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 from playledger.plans.workflow import Workflow, WorkflowHalted
 from playledger.reports import trends
-from playledger.sources.exports import land_lines
+from playledger.sources.exports import Dialect, land_lines, write_text
 from playledger.sources.files import fresh_folder
 from playledger.sources.tables import read_fact_plays, read_table
 
@@ -115,6 +117,26 @@ def audit_and_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_reports(warehouse, fresh_folder(spark, "reports"))
 
 
+def report_from_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse per delivery over staged text, and report on each by its namespace alone."""
+
+    def build(source: str) -> str:
+        text, warehouse = fresh_folder(spark, "cleaned"), Warehouse.fresh(spark, named=True)
+        write_text(_cleaned(spark, data_dir, source).to(schemas.CLEANED), text, Dialect.QUOTED)
+        warehouse.build_from_text(text, Dialect.QUOTED)
+        return warehouse.namespace
+
+    def report(source: str, namespace: str) -> DataFrame:
+        folder = fresh_folder(spark, "reports")
+        publish_reports(Warehouse.named(spark, namespace), folder)
+        months = staged_and_reported(spark, namespace, folder)
+        return months.select(F.lit(source).alias("source"), "*")
+
+    sources = ("plays", "new_plays")
+    namespaces = run_together(spark, [partial(build, source) for source in sources])
+    return DataFrame.union(*map(report, sources, namespaces))
+
+
 def run_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from raw CSV files to chart datasets and return the audit report."""
     return Workflow(spark, _raw_files(spark, data_dir), fresh_folder(spark, "workflow")).run()

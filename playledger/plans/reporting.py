@@ -4,11 +4,13 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playledger.functions.text import non_empty
 from playledger.operators.totals import row_counts
 from playledger.plans import audit
 from playledger.plans.concurrency import run_together
-from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, Warehouse
+from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, STAGING, Warehouse
 from playledger.reports import charts
 from playledger.sources.stored import store
 
@@ -47,3 +49,19 @@ def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
     report = audit.matched_minutes(audit.reconcile_warehouse(warehouse).require_pass())
     datasets = {RECONCILIATION: report, **chart_datasets(warehouse)}
     return row_counts(write_datasets(warehouse.spark, datasets, folder))
+
+
+def staged_and_reported(spark: SparkSession, namespace: str, folder: str) -> DataFrame:
+    """Each month of a namespace's staging table, with the minutes that its published report gives."""
+    report = spark.read.parquet(f"{folder}/{RECONCILIATION}")
+    minutes = F.col("snapshot_recorded_minutes").alias("reported_minutes")
+    return (
+        spark.table(f"{namespace}.{STAGING}")
+        .groupBy(F.col("end_year").alias("year"), F.col("end_month").alias("month"))
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.sum("played_ms").alias("staged_ms"),
+            F.count_distinct(non_empty("track_name")).alias("title_count"),
+        )
+        .join(report.select("year", "month", minutes), ["year", "month"], "left")
+    )

@@ -72,7 +72,8 @@ class Workflow:
         """Run the stages in order, stopping at the first error, and return the audit report.
 
         Every stage replaces its own output and is entered in a journal once it has finished. With
-        ``resume``, the stages that the journal lists for the same input are skipped.
+        ``resume``, the stages that the journal lists are skipped, unless a raw file has been added,
+        removed or changed since.
         ``halt_after`` names a stage after which to stop with :class:`WorkflowHalted`, so that its
         output can be inspected before the run is resumed.
         """
@@ -135,7 +136,8 @@ class Workflow:
 
     def _open_journal(self, resume: bool) -> dict:
         """Start a new run's journal. It is stored first, so an earlier success cannot linger."""
-        source = {"path": self.raw_path, "dialect": self.dialect.value}
+        listing = files.listing_fingerprint(self.spark, self.raw_path)
+        source = {"path": self.raw_path, "dialect": self.dialect.value, "files": listing}
         journal = {"run": 1, "source": source, "finished": {}}
         if earlier := files.read_record(self.spark, self._journal_path):
             journal["run"] = earlier["run"] + 1

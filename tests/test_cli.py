@@ -56,6 +56,19 @@ def test_a_warehouse_built_from_text_loses_no_first_line(spark, run, raw, tmp_pa
     assert Warehouse(spark, str(root)).read(FACT).count() == 1
 
 
+def test_staging_and_reports_go_by_namespace(spark, run, tmp_path):
+    raw, text, root, reports = (tmp_path / name for name in ("raw", "text", "warehouse", "reports"))
+    raw.write_text(line(track_name='"Hi" \\'))
+    assert run("clean-text", raw, text) == 0
+    assert run("build", text, root, "--text", "--namespace", "by_name") == 0
+    assert rows_of(spark.table("by_name.tmp_staging").select("track_name")) == [('"Hi" \\',)]
+    assert run("compact", root) == 0
+    assert run("report", "--namespace", "by_name", reports) == 0
+    assert rows_of(spark.read.parquet(str(reports / "top_tracks"))) == [('"Hi" \\', 1)]
+    with pytest.raises(SystemExit):
+        run("report", reports)
+
+
 def test_raw_files_are_checked_under_their_own_names(spark, run, raw, tmp_path):
     # A made-up export that was cut off.
     broken = tmp_path / "broken.csv"

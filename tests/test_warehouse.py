@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from playledger import schemas
 from playledger.operators.plays import clean_plays
 from playledger.plans import audit
 from playledger.plans.reporting import chart_datasets, publish_reports
@@ -13,6 +14,7 @@ from playledger.plans.workflow import STAGES, Workflow, WorkflowHalted
 from playledger.registry import all_queries, sql_definition
 from playledger.reports.trends import formats_in_months
 from playledger.session import overridden
+from playledger.sources.exports import Dialect, write_text
 from playledger.sources.tables import read_table
 from tests.building import HEADER_LINE, data_files, frame, line, play, plays_frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -74,6 +76,19 @@ def test_a_rebuild_leaves_nothing_behind_whatever_the_overwrite_setting(spark, w
     assert rows_of(spark.sql(f"SHOW PARTITIONS listening.{FACT}")) == [("year=2026/month=1",)]
 
 
+def test_staged_text_is_a_table_of_unchanged_values_that_outlives_its_namespace(spark, tmp_path):
+    titles = ['a,"b"', '"', "\\", '\\"', " \t", "", None, "a\r\nb\nc\r", "\uffff\x00한😀", "\\N", "#"]
+    plays = plays_frame(spark, [play(track_name=title, end_time=title or "?") for title in titles])
+    cleaned, text = clean_plays(plays).to(schemas.CLEANED), tmp_path / "text"
+    write_text(cleaned, str(text), Dialect.QUOTED)
+    built = Warehouse(spark, str(tmp_path / "warehouse"), "staged")
+    built.build_from_text(str(text), Dialect.QUOTED)
+    assert_same_rows(rows_of(spark.table("staged.tmp_staging")), rows_of(cleaned))
+    assert Warehouse.named(spark, "staged").table(FACT).read().count() == len(titles)
+    built.reset_namespace()
+    assert not spark.catalog.tableExists("staged.tmp_staging") and list(text.glob("part-*"))
+
+
 def test_a_namespace_made_by_others_is_not_dropped(spark, tmp_path):
     spark.sql("CREATE NAMESPACE finance")
     with pytest.raises(ValueError, match="others"):
@@ -181,3 +196,12 @@ def test_stages_finished_for_another_input_are_not_resumed(spark, workflow, tmp_
         with pytest.raises(WorkflowHalted):
             run.run(resume=True, halt_after="cleaned")
     assert other.cleaned.read().count() == 1
+
+
+def test_resuming_starts_over_if_a_raw_file_was_added(spark, tmp_path):
+    (tmp_path / "first.csv").write_text(line())
+    workflow = Workflow(spark, str(tmp_path / "*.csv"), str(tmp_path / "out"))
+    with pytest.raises(WorkflowHalted):
+        workflow.run(halt_after=FACT)
+    (tmp_path / "second.csv").write_text(f"{line()}\n{line()}")
+    assert rows_of(workflow.run(resume=True)) == [(2025, 4, 3, 9.0, 9.0)]
