@@ -105,7 +105,8 @@ def format_supply_vs_listening(facts: DataFrame, albums: DataFrame) -> DataFrame
 def exclusive_release_plays(facts: DataFrame, albums: DataFrame) -> DataFrame:
     """Per country, how albums released only there are played beside those released elsewhere too.
 
-    An album's plays in a country are those that name it with that release country.
+    An album's plays in a country are those that name it with that release country. Exclusive
+    means released in one *known* country: editions whose country is null or empty are ignored.
     """
     edition = [*ALBUM, "release_country"]
     released = (

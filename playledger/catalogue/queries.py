@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.catalogue import families, matching, releases
+from playledger.catalogue import families, linking, matching, releases
+from playledger.sources.files import fresh_folder
+from playledger.sources.stored import store
 from playledger.sources.tables import read_fact_plays, read_table, read_timed_plays
 
 
@@ -11,6 +13,14 @@ def fill_release_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.fill_release_fields(read_fact_plays(spark, data_dir), _albums(spark, data_dir))
 
 
+def link_plays_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every play with the catalogue's album and track ids, and list the links."""
+    facts, tracks = read_fact_plays(spark, data_dir), read_table(spark, data_dir, "album_tracks")
+    linked = linking.link_plays(facts, _albums(spark, data_dir), tracks)
+    stored = store(linked, fresh_folder(spark, "linked-plays"))
+    return stored.select("play_id", "received_at", "album_id", "track_id", "match_kind")
+
+
 def true_length_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each played track's completion against its real length and against three minutes."""
     facts = read_fact_plays(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.quality import lines, records
+from playledger.functions import rules
+from playledger.quality import lines, records, times
 from playledger.sources.files import fresh_folder
 from playledger.sources.tables import read_fact_plays, read_table
 
@@ -27,6 +28,14 @@ def derived_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.derived_field_check(read_table(spark, data_dir, "plays"))
 
 
+def normalise_play_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the listens with repaired times and calendar fields, and quarantine the unreadable."""
+    listens = read_table(spark, data_dir, "plays").where(rules.is_listen())
+    stored = times.store_repaired(listens, fresh_folder(spark, "repaired"))
+    calendar = [name for name in stored.columns if name.startswith("end_")]
+    return stored.select("play_id", "received_at", *calendar, "status")
+
+
 def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose plays are split over several spellings, with the spelling to prefer."""
     return records.title_variants(read_fact_plays(spark, data_dir))

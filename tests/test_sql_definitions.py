@@ -1,5 +1,6 @@
 """Every query that has a SQL definition must return exactly what that definition gives."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import resources
 
@@ -25,8 +26,10 @@ ORDERED = {
 # The queries that work differently once keys are hot or tables are too large to broadcast.
 SIZE_SENSITIVE = [
     "album_families",
+    "erase_inactive_listeners",
     "fill_release_fields",
     "frequency_vs_completion",
+    "link_plays_to_catalogue",
     "listening_sessions",
     "merge_new_plays",
     "monthly_track_chart",
@@ -61,7 +64,7 @@ def outcomes(request) -> dict[tuple, Future]:
     selected = [
         item.callspec.params["case"]
         for item in request.session.items
-        if "outcomes" in item.fixturenames
+        if "outcomes" in item.fixturenames and not item.get_closest_marker("skip")
     ]
     with ThreadPoolExecutor(4) as pool:
         return {
@@ -70,7 +73,12 @@ def outcomes(request) -> dict[tuple, Future]:
         }
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
+def unless_data_is_missing(case: tuple):
+    is_missing = "sample_dir" in case and "TEST_DATA_DIR" not in os.environ
+    return pytest.param(case, marks=[pytest.mark.skip("TEST_DATA_DIR is not set")] * is_missing)
+
+
+@pytest.mark.parametrize("case", list(map(unless_data_is_missing, CASES)), ids="-".join)
 def test_query_matches_its_definition(outcomes, case):
     outcomes[case].result()
 
