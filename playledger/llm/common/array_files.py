@@ -1,8 +1,8 @@
 """Binary files of named arrays, which tasks write to shared storage and map into memory.
 
 A file is the 8 bytes of ``MAGIC``, the length of a JSON header as 8 little-endian bytes, the header
-with each array's name, type and shape, and the arrays. Each part is padded to a multiple of 8 bytes.
-Locations are paths or URIs that Arrow can open: mounted folders, HDFS, S3, GCS or Azure.
+with each array's name, type and shape, and the arrays. Each part is padded to a multiple of 8
+bytes. Locations are paths or URIs that Arrow can open: mounted folders, HDFS, S3, GCS or Azure.
 """
 
 import json

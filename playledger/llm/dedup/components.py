@@ -17,8 +17,8 @@ def components(links: DataFrame, work: Workspace, task_links: int = 250_000) ->
 
     ``links`` is a stored table with the same two columns. Every pass deals the links out in lots of
     about ``task_links``, turns each lot into stars, and points the nodes at their centre's centre.
-    Links are dealt by their outer end, so a large star is never gathered. Paths halve with each pass,
-    and passes go on until only separate stars are left.
+    Links are dealt by their outer end, so a large star is never gathered. Paths halve with each
+    pass, and passes go on until only separate stars are left.
     """
     lots = max(-(-links.count() // task_links), 1)
     # At first any node may have any number of links; afterwards it has one per lot at most.
@@ -36,7 +36,7 @@ def components(links: DataFrame, work: Workspace, task_links: int = 250_000) ->
 
 
 def _are_separate(stars: DataFrame) -> bool:
-    """Whether no node is on the rim of two stars, or on the rim of one and the centre of another."""
+    """Whether no node belongs to two stars, be it on their rim or as their centre."""
     roles = stars.select("node").union(stars.select("component").distinct())
     return roles.groupBy("node").count().where(F.col("count") > 1).count() == 0
 

@@ -38,7 +38,7 @@ class Similarity:
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("shingle_words must be at least 1, and threshold in (0, 1]")
 
     @cached_property
     def banding(self) -> tuple[int, int]:

@@ -5,8 +5,8 @@ released at slot floor(j / w) and due before slot ceil((j + 1) / w). Giving ever
 released block with the earliest deadline meets all deadlines, so after any number of slots each
 source is less than one block from its share (Baruah et al., 1996).
 
-That choice is sequential, but with whole-number shares it repeats after as many slots as they add up
-to. One period is scheduled, and each block then finds its slot by arithmetic, wherever it is.
+That choice is sequential, but with whole-number shares it repeats after as many slots as they add
+up to. One period is scheduled, and each block then finds its slot by arithmetic, wherever it is.
 """
 
 import math
@@ -147,7 +147,8 @@ def _timetable(spark: SparkSession, shares: list[int]) -> DataFrame:
             return F.when((share > 0) & (_release(turn, share, period) <= slot), bid)
 
         def grant(winner: Column) -> Column:
-            taken = F.transform(so_far["taken"], lambda n, i: n + (i == winner["stream"]).cast("int"))
+            stream = winner["stream"]
+            taken = F.transform(so_far["taken"], lambda turns, i: turns + (i == stream).cast("int"))
             return state(taken, F.array_append(so_far["turns"], winner.dropFields("due")))
 
         return let(F.array_min(F.transform(F.lit(shares), claim)), grant)

@@ -27,7 +27,7 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity, kept up to the 99th percentile of trusted text in its language."""
+    """Each document's perplexity, kept up to the 99th percentile of its language's trusted text."""
     trusted = read_labels(spark, data_dir).where(F.col("quality") == 1)
     return classify_by_perplexity(read_documents(spark, data_dir), trusted)
 
@@ -71,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token files, with id 0 after each document, and checksum what they hold."""
+    """Write the corpus as token files, with id 0 after each document, and read them back."""
     folder = fresh_folder(spark, "tokens")
     write_token_files(read_documents(spark, data_dir), folder, default_vocabulary(), end_id=0)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -1,8 +1,8 @@
 """Elias-Fano coding of a non-decreasing sequence, searched without unpacking it.
 
 The low bits of each value are packed side by side. For the high bits, value number i sets the bit
-``high + i + 1`` of a bit vector, so ones mark values and zeros mark steps of the high part. That takes
-about 2 + log2(largest / length) bits a value. Every method answers a whole array of queries.
+``high + i + 1`` of a bit vector, so ones mark values and zeros mark steps of the high part. That
+takes about 2 + log2(largest / length) bits a value. Every method answers a whole array of queries.
 """
 
 from typing import NamedTuple, Self
@@ -38,7 +38,8 @@ class EliasFano(NamedTuple):
         bits[(values >> low_bits) + np.arange(length) + 1] = True
         high = np.packbits(bits, bitorder="little").view("<u8")
         ones = np.cumulative_sum(np.bitwise_count(high), dtype="<i4", include_initial=True)
-        return cls(np.array(low_bits), low, high, ones, 64 * np.arange(len(ones), dtype="<i4") - ones)
+        zeros = 64 * np.arange(len(ones), dtype="<i4") - ones
+        return cls(np.array(low_bits), low, high, ones, zeros)
 
     def values_at(self, places: np.ndarray) -> np.ndarray:
         """The values with these numbers."""

@@ -98,7 +98,7 @@ def receive(
 
 
 def _note(inquiry: Inquiry, shards: int) -> bytes:
-    """Records the shard for a question's first use, and ``shards`` plus its number for a later one."""
+    """Notes a question's first use by its shard, and a later one by ``shards`` plus its number."""
     routes = inquiry.uses + shards
     routes[first_places(inquiry.uses)] = inquiry.shards
     return zlib.compress(pickle.dumps((inquiry.about, shards, varints.encode(routes)[0])), 1)

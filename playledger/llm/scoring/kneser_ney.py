@@ -6,8 +6,8 @@ an order, and h' for the context h less its first word::
     P(w | h) = (a(h w) - D) / a(h) + g(h) * P(w | h')      g(h) = (sum of D after h) / a(h)
 
 In logarithms this falls apart into one weight per known n-gram: what it adds to backing off, plus
-log g where it is a context. A text's log probability is the sum of the weights of its n-grams of all
-lengths, so each can be looked up by itself, in whichever shard its hash names.
+log g where it is a context. A text's log probability is the sum of the weights of its n-grams of
+all lengths, so each can be looked up by itself, in whichever shard its hash names.
 """
 
 import math
@@ -101,7 +101,8 @@ class KneserNeyModel:
         shard = F.pmod("gram", F.lit(shards)).cast("int").alias("shard")
         table = self.grams.select(shard, "gram", "weight")
         replies = map_shard_pairs(questions, table, _join_shard, exchange.MESSAGES)
-        result = texts.drop("text").schema.add("n_tokens", "long").add("log10_probability", "double")
+        result = texts.drop("text").schema
+        result.add("n_tokens", "long").add("log10_probability", "double")
         return exchange.receive(replies, 1, partial(_conclude, self.unknown_log10), result.toDDL())
 
 
@@ -115,7 +116,7 @@ def modified_discounts(profile: Mapping[int, int]) -> tuple[float, ...]:
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Each ``gram`` of each ``length``, its ``context``, ``suffix``, ``count`` and ``frequency``."""
+    """Each ``gram`` with its adjusted ``count``, its plain ``frequency`` and its two parts."""
 
     def keys(length: int) -> list[str]:
         return [f"{part}{n}" for n in range(1, length + 1) for part in ("gram", "context")]
@@ -136,7 +137,8 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
 def _counts_of_counts(counts: DataFrame, order: int) -> list[dict[int, int]]:
     """For each length, how many n-grams have the counts 1, 2, 3, 4, and 5 or more."""
     profiles = [{} for _ in range(order)]
-    for length, count, grams in counts.groupBy("length", F.least("count", F.lit(5))).count().collect():
+    tallies = counts.groupBy("length", F.least("count", F.lit(5))).count()
+    for length, count, grams in tallies.collect():
         profiles[length - 1][count] = grams
     return profiles
 
@@ -149,7 +151,7 @@ def _interpolated(level: DataFrame) -> DataFrame:
 
 
 def _weights(levels: list[DataFrame], contexts: DataFrame) -> DataFrame:
-    as_context = contexts.where(F.col("context") != 0).select("context", F.log10("backoff"), "total")
+    as_context = contexts.where("context != 0").select("context", F.log10("backoff"), "total")
     parts = reduce(DataFrame.union, levels).drop("probability").union(as_context)
     return parts.groupBy("gram").agg(
         F.round(F.sum("log10") * _UNITS).cast("long").alias("weight"),

@@ -22,7 +22,14 @@ from playledger.functions.columns import or_zero
 from playledger.llm.common.array_files import map_arrays, write_arrays
 from playledger.llm.common.arrays import edges_of, narrowed, ranges, sums
 from playledger.llm.common.documents import doc_id, whole_text
-from playledger.llm.common.tasks import Columns, chunks, map_batches, map_shard_pairs, map_texts, runs
+from playledger.llm.common.tasks import (
+    Columns,
+    chunks,
+    map_batches,
+    map_shard_pairs,
+    map_texts,
+    runs,
+)
 from playledger.llm.scoring import exchange
 from playledger.llm.scoring.routing import NGrams, Routing, prefix_counts
 from playledger.llm.scoring.trie import (
@@ -67,11 +74,11 @@ class LanguageModel:
         discount: float = 1.0,
         shard_tokens: int = 1 << 20,
     ) -> Self:
-        """Count all n-grams of all texts, and store the model in a ``folder`` that is not there yet.
+        """Count all n-grams of all texts, and store the model in a new ``folder``.
 
-        The default discount takes one whole occurrence from every n-gram. A training text then gains
-        nothing from phrases that it alone has, and such phrases need no room in the trie. Raise
-        ``shard_tokens`` as far as a task's memory allows, at about 200 bytes a token.
+        The default discount takes one whole occurrence from every n-gram. A training text then
+        gains nothing from phrases that it alone has, and such phrases need no room in the trie.
+        Raise ``shard_tokens`` as far as a task's memory allows, at about 200 bytes a token.
 
         A null text is empty, repeated rows count each time, and an empty table gives a model in
         which every text has probability 1. Only the column ``text`` is read.
@@ -100,7 +107,7 @@ class LanguageModel:
         return cls(**record | {"folder": absolute(spark, folder)})
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and log10 probabilities of the whole text.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the whole text's log10 probability.
 
         ``score`` is the model's, and ``unigram_score`` that of its exact, unquantised lowest level.
         A null or empty text is just its end. Rows are scored one by one, so null ids and repeated
@@ -108,7 +115,9 @@ class LanguageModel:
         """
         questions = exchange.send(docs.select(doc_id(), whole_text()), self._ask, self.shards)
         by_shard = questions.repartition(shuffle_partitions(docs.sparkSession), "shard")
-        replies = map_batches(by_shard.sortWithinPartitions("shard"), self._reply, exchange.MESSAGES)
+        replies = map_batches(
+            by_shard.sortWithinPartitions("shard"), self._reply, exchange.MESSAGES
+        )
         return exchange.receive(replies, 2, self._conclude, _SCORES)
 
     @property
@@ -148,7 +157,9 @@ class LanguageModel:
         nodes = Nodes.counted(routing.word_hashes(rows[:, :-1]), rows[:, -1])
         is_hot = routing.is_hot(nodes.keys())
         own = nodes.take(~is_hot & ((nodes.depth == 1) | (nodes.occurrences > self.discount)))
-        small = {name: narrowed(getattr(own, name)) for name in ("depth", "occurrences", "followers")}
+        small = {
+            name: narrowed(getattr(own, name)) for name in ("depth", "occurrences", "followers")
+        }
         write_arrays(f"{drafts}/{shard}", own._asdict() | small)
         # A follower that is hot itself turns up in many shards, so it is counted after the sum.
         hot = nodes.take(is_hot)

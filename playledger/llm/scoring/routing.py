@@ -1,8 +1,8 @@
 """Which shard of a trie model an n-gram belongs to, and how its words travel there.
 
 An n-gram goes to the shard of its first word, which so holds that word's whole subtree. A *hot*
-prefix, one with a sizeable part of a shard's tokens, is split: the next word decides as well. Common
-words travel as their rank and all others as their hash. Neither choice affects any score.
+prefix, one with a sizeable part of a shard's tokens, is split: the next word decides as well.
+Common words travel as their rank and all others as their hash. Neither choice affects any score.
 """
 
 from dataclasses import dataclass
@@ -32,8 +32,8 @@ class NGrams:
     """The n-gram that starts at each token of a chunk, as one array of word numbers per word.
 
     One mark stands for both ends of a text, so a text of n words has n + 1 n-grams: one from the
-    mark before it and one from each word, filled up with marks. Counting their first words therefore
-    counts every word once, and one end for each text.
+    mark before it and one from each word, filled up with marks. Counting their first words
+    therefore counts every word once, and one end for each text.
     """
 
     columns: list[np.ndarray]
@@ -57,7 +57,7 @@ class NGrams:
 
 
 class Routing(NamedTuple):
-    """The hashes of the commonest words by rank, the ranks in order of hash, and the hot prefixes."""
+    """The commonest words' hashes by rank, their ranks in order of hash, and the hot prefixes."""
 
     ranked_words: np.ndarray
     ranks_by_hash: np.ndarray
@@ -66,10 +66,10 @@ class Routing(NamedTuple):
     @classmethod
     def of(cls, counts: DataFrame, tokens: int, shards: int) -> Self:
         """Choose from the :func:`prefix_counts` of a corpus of so many tokens."""
-        # Each filter bounds its result, since the counts of one length add up to ``tokens`` at most.
+        # Each filter bounds its result, as the counts of one length add up to ``tokens`` at most.
         hot_from = tokens // min(shards * _PREFIXES_PER_SHARD, MAX_HOT_PREFIXES)
         hot = counts.where(F.col("count") > max(hot_from, 1))
-        common = counts.where(F.col("is_word") & (F.col("count") > tokens // MAX_RANKED_WORDS // 32))
+        common = counts.where("is_word").where(F.col("count") > tokens // MAX_RANKED_WORDS // 32)
         ranked = common.orderBy(F.desc("count"), "hash").limit(MAX_RANKED_WORDS)
 
         hot, words = hot.toArrow(), ranked.select("hash").toArrow()["hash"].to_numpy()

@@ -1,9 +1,9 @@
 """One shard of an n-gram model as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
 The first level is the shard's sorted vocabulary. On each further level, monotone *pointers* give
-every parent its range of children. A child is stored as its word's number plus the last value before
-that range, which makes the whole level monotone as well: finding a child is one successor search,
-relative to its context. Probabilities and back-off weights take one byte each.
+every parent its range of children. A child is stored as its word's number plus the last value
+before that range, which makes the whole level monotone as well: finding a child is one successor
+search, relative to its context. Probabilities and back-off weights take one byte each.
 """
 
 from collections.abc import Iterable
@@ -23,7 +23,7 @@ PROBABILITY_OF_CODE = np.append(0, BACKOFF_OF_CODE[1:])
 
 
 class Nodes(NamedTuple):
-    """Counted n-grams: each one's length, the hash of all but its last word, and that word's hash."""
+    """Counted n-grams: each one's length, and the hashes of its context and of its last word."""
 
     depth: np.ndarray
     context: np.ndarray

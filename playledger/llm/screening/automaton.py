@@ -1,9 +1,10 @@
 """Finding the words that are within a few edits of a lexicon's terms.
 
-The Levenshtein automaton is intersected with the trie of all terms: a state is the set of trie nodes
-that the letters so far can have reached, each with the fewest edits it took (Schulz and Mihov, 2002).
-States are made the first time that they are needed and kept in a table, so that reading a letter
-is one lookup, done for all words at once. Swapping two neighbouring letters counts as one edit.
+The Levenshtein automaton is intersected with the trie of all terms: a state is the set of trie
+nodes that the letters so far can have reached, each with the fewest edits it took (Schulz and
+Mihov, 2002). States are made the first time that they are needed and kept in a table, so that
+reading a letter is one lookup, done for all words at once. Swapping two neighbouring letters counts
+as one edit.
 """
 
 import sys
@@ -36,7 +37,8 @@ class LexiconAutomaton:
         self._width = len(letters) + 1
         self._symbols = np.full(sys.maxunicode + 1, _OTHER, np.int32)
         for symbol, letter in enumerate(letters, 1):
-            self._symbols[[ord(form) for form in (letter, letter.upper()) if len(form) == 1]] = symbol
+            forms = [ord(form) for form in (letter, letter.upper()) if len(form) == 1]
+            self._symbols[forms] = symbol
 
         # The trie: each node's children by symbol, and the most edits that a term below it allows.
         self._children, self._budget, self._terms = [{}], [0], {}

@@ -31,9 +31,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """The strongest ``max_terms`` terms in a sample of at most ``max_labels`` labelled ids.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); the sample goes by a hash of the id. Labels with
-    a null are ignored. Equal texts count once, as toxic if any of their labels says so. Without both
-    toxic and harmless examples the lexicon is empty.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); the sample goes by a hash of the id. Labels
+    with a null are ignored. Equal texts count once, as toxic if any of their labels says so.
+    Without both toxic and harmless examples the lexicon is empty.
     """
     toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     known = labels.select(doc_id(), "toxic").dropna().groupBy("doc_id").agg(toxic)
@@ -52,7 +52,8 @@ def _terms(examples: DataFrame, base_rate: float, limit: int, work: Workspace) -
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     uses = examples.select(F.xxhash64("text").alias("example"), "toxic", words.alias("words"))
     uses = uses.select("example", "toxic", F.explode_outer(F.array_distinct("words")).alias("word"))
-    counts = work.store(uses.where(F.length("word") <= _MAX_TERM_CHARS).groupBy("word").agg(*_tally()))
+    uses = uses.where(F.length("word") <= _MAX_TERM_CHARS)
+    counts = work.store(uses.groupBy("word").agg(*_tally()))
 
     # The log odds that a word is a term rather than unrelated to the label.
     toxic, harmless = F.col("toxic"), F.col("harmless")

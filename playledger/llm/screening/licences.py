@@ -87,7 +87,7 @@ class _Index:
                     start.alias("start"),
                     entry["label"].alias("label"),
                     entry["drift"].alias("drift"),
-                    F.when(_lines_up(words, start, entry), _score(words, start, entry)).alias("score"),
+                    _score(words, start, entry).alias("score"),
                 ),
             )
 
@@ -120,7 +120,7 @@ def _lines_up(words: Column, start: Column, entry: Column) -> Column:
 
 
 def _score(words: Column, start: Column, entry: Column) -> Column:
-    """The weighted share of the template's words in the passage; null if a phrase is missing."""
+    """The weighted share of the template's words that are there; null if it is no match."""
 
     def total(weights: Column) -> Column:
         return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight["idf"])
@@ -132,7 +132,8 @@ def _score(words: Column, start: Column, entry: Column) -> Column:
 
     places = F.sequence(start - entry["drift"], start + entry["length"] - 1 + entry["drift"])
     around = F.transform(places, lambda place: F.get(words, place))
-    return let(F.concat_ws(" ", F.lit(""), around, F.lit("")), score)
+    spaced = F.concat_ws(" ", F.lit(""), around, F.lit(""))
+    return F.when(_lines_up(words, start, entry), let(spaced, score))
 
 
 def _one_per_passage(found: Column) -> Column:

@@ -65,7 +65,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Rows are judged one by one, so null ids and repeated rows come out as they went in, and an empty
     table gives no rows. A null text is empty: its counts are 0. Texts of any length are read whole.
     A value on a threshold passes. A rule is skipped where its ratio has a zero denominator, and the
-    stop-word rule where ``lang`` is absent, null or not in ``STOP_WORDS``. Other columns are ignored.
+    stop-word rule where ``lang`` is absent, null or not in ``STOP_WORDS``. Other columns are
+    ignored.
     """
     counted = docs.select(doc_id(), _counts(docs).alias("counts"))
     failed = _failed_rules(F.col("counts"), rules)

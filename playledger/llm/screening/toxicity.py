@@ -30,8 +30,10 @@ MISSPELLING_TRUST = (0.8, 0.4)
 QUOTATION_WEIGHT = 0.2
 WINDOW_CHARS = 120
 
-# What a term's own line may show before and after it. Cue words are English, German, French, Spanish.
-_OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?=\S))(?:[^"'”“»’]|(?<=\w)['’](?=\w))*$""")
+# What a term's line may show before and after it, in English, German, French or Spanish.
+_OPEN_QUOTE = re.compile(
+    r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?=\S))(?:[^"'”“»’]|(?<=\w)['’](?=\w))*$"""
+)
 _CLOSING_QUOTE = re.compile(r"""[”“»]|(?<!\s)["'’](?!\w)""")
 _REPORTED = re.compile(
     r"\b(?:said|says|wrote|called (?:him|her|them|me|us)|the (?:word|term|insult)s?"
@@ -52,14 +54,17 @@ _SCORES = """doc_id long, score double, matches array<struct<
 class Lexicon:
     """Lower-case terms, and ordinary words that merely look like misspellings of them.
 
-    ``strengths`` gives the chance that a use shows toxicity, for a term spelled with 0, 1 or 2 edits.
+    ``strengths`` gives the chance that a use shows toxicity, for a term spelled with 0, 1 or 2
+    edits.
     """
 
     strengths: Mapping[str, tuple[float, ...]]
     innocent_words: frozenset[str] = frozenset()
 
     @classmethod
-    def of(cls, terms: Iterable[str], innocent_words: Iterable[str] = (), strength: float = 0.9) -> Self:
+    def of(
+        cls, terms: Iterable[str], innocent_words: Iterable[str] = (), strength: float = 0.9
+    ) -> Self:
         """A lexicon from word lists."""
         strengths = (strength, *(strength * trust for trust in MISSPELLING_TRUST))
         innocent = frozenset(map(str.lower, innocent_words))
@@ -80,9 +85,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and all the ``matches`` behind it.
 
     A match's ``context`` is ``directed``, ``plain`` or ``quoted``. Texts are read whole; a null or
-    empty one scores 0, as does any under an empty lexicon. A word equally close to several terms goes
-    to the first. Rows are scored one by one, so null ids and repeated rows come out as they went in,
-    and an empty table gives no rows. Other columns are ignored.
+    empty one scores 0, as does any under an empty lexicon. A word equally close to several terms
+    goes to the first. Rows are scored one by one, so null ids and repeated rows come out as they
+    went in, and an empty table gives no rows. Other columns are ignored.
     """
     return map_texts(docs.select(doc_id(), whole_text()), partial(_score, lexicon), _SCORES)
 
@@ -100,7 +105,8 @@ def find_terms(texts: list[str], terms: tuple[str, ...]) -> Iterator[Hit]:
     text_starts = edges_of(np.array([len(text) + 1 for text in texts])) + 1
     rows = np.searchsorted(text_starts, starts[found], "right") - 1
     spans = ((edge[found] - text_starts[rows]).tolist() for edge in (starts, ends))
-    return map(Hit, rows.tolist(), *spans, (terms[n] for n in numbers[found]), edits[found].tolist())
+    closest = (terms[number] for number in numbers[found])
+    return map(Hit, rows.tolist(), *spans, closest, edits[found].tolist())
 
 
 def context_of(text: str, start: int, end: int) -> str:
@@ -122,7 +128,9 @@ def _score(lexicon: Lexicon, chunk: pa.RecordBatch) -> Columns:
     for row, start, end, term, edits in find_terms(texts, tuple(lexicon.strengths)):
         strength = lexicon.strengths[term][edits]
         if strength and texts[row][start:end].lower() not in lexicon.innocent_words:
-            matches[row].append((start, end, term, edits, context_of(texts[row], start, end), strength))
+            matches[row].append(
+                (start, end, term, edits, context_of(texts[row], start, end), strength)
+            )
     return {"doc_id": chunk["doc_id"], "score": list(map(_combined, matches)), "matches": matches}
 
 

@@ -1,9 +1,9 @@
 """A corpus as Simple-8b files of token ids, in order of ``doc_id``.
 
 Each ``.s8b`` file holds the arrays of :class:`~playledger.llm.tokens.simple8b.Coded`, and
-``doc_ids``, ``id_is_null`` and ``doc_edges`` for its documents. The Parquet table ``manifest`` lists
-the files, each with the number of ids before it. It is written last and is all that readers trust,
-so files of failed or repeated tasks do no harm.
+``doc_ids``, ``id_is_null`` and ``doc_edges`` for its documents. The Parquet table ``manifest``
+lists the files, each with the number of ids before it. It is written last and is all that readers
+trust, so files of failed or repeated tasks do no harm.
 """
 
 from collections.abc import Iterator
@@ -36,9 +36,10 @@ def write_token_files(
 ) -> None:
     """Encode every row's whole text and ``end_id`` into a ``folder`` that must not exist yet.
 
-    A file is closed once it has about ``file_ids`` ids, and never within a document. A null or empty
-    text is just its end id. Null ids come last. Rows with the same id are all written, in an order
-    that a hash of the text decides. An empty table gives an empty manifest. Other columns are ignored.
+    A file is closed once it has about ``file_ids`` ids, and never within a document. A null or
+    empty text is just its end id. Null ids come last. Rows with the same id are all written, in an
+    order that a hash of the text decides. An empty table gives an empty manifest. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     if exists(spark, folder):

@@ -26,7 +26,9 @@ from playledger.operators.lineage import written_out
 MAX_UNITS = 256
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_RUNS = pa.schema(dict.fromkeys(["of_units", "first_rank", "times", "first_id", "slot"], pa.int64()))
+_RUNS = pa.schema(
+    dict.fromkeys(["of_units", "first_rank", "times", "first_id", "slot"], pa.int64())
+)
 
 
 @dataclass(frozen=True)

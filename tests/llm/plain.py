@@ -27,7 +27,7 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 
 def near_copy_rows(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
-    """Per row its id, set size, smallest reachable id and whether that is its own, over all pairs."""
+    """Per row: its id, set size, smallest id reachable over all pairs, and if that is its own."""
     sets, least = [shingles(row[1], width) for row in rows], Fraction(threshold)
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):

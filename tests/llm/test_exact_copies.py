@@ -49,8 +49,9 @@ def test_the_filter_overflows_only_when_nearly_full():
 def test_copies_match_their_sql_definition(request, session, tables):
     spark, data_dir = map(request.getfixturevalue, (session, tables))
     path = Path(data_dir, "documents.parquet")
+    files = path / "*.parquet" if path.is_dir() else path
     with duckdb.connect() as database:
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view("documents")
+        database.read_parquet(str(files)).to_view("documents")
         expected = database.sql(sql_definition(queries.exact_copies)).fetchall()
     assert_same_rows(rows_of(queries.exact_copies(spark, data_dir)), expected)
 
@@ -63,13 +64,17 @@ def test_one_row_stays_of_a_hot_group_and_of_repeated_rows(spark, at_scale):
 
 
 def test_texts_are_live_from_insertion_to_deletion(spark):
-    index, first = TextIndex.empty(spark, 10).insert(documents(spark, [(5, "a"), (6, "b"), (7, "a")]))
+    index, first = TextIndex.empty(spark, 10).insert(
+        documents(spark, [(5, "a"), (6, "b"), (7, "a")])
+    )
     assert verdicts(first) == [(5, 5, True), (6, 6, True), (7, 5, False)]
     later = documents(spark, [(1, "a"), (2, "b"), (3, "c")])
     assert verdicts(index.review(later)) == [(1, 5, False), (2, 6, False), (3, 3, True)]
     index = index.delete(documents(spark, [(0, "a"), (0, "a"), (0, "never live")]))
     assert verdicts(index.review(later)) == [(1, 1, True), (2, 6, False), (3, 3, True)]
-    held = [slot for row in index.filters.collect() for slot in CuckooFilter(row.slots).slots if slot]
+    held = [
+        slot for row in index.filters.collect() for slot in CuckooFilter(row.slots).slots if slot
+    ]
     assert len(held) == 1
 
 

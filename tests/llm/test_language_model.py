@@ -15,7 +15,9 @@ from playledger.llm.scoring.language_model import LanguageModel
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
-numbers = st.integers(0, 63).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1), max_size=200))
+numbers = st.integers(0, 63).flatmap(
+    lambda bits: st.lists(st.integers(0, 2**bits - 1), max_size=200)
+)
 
 
 def quantised(value: float, least_code: int = 0) -> float:
@@ -84,7 +86,9 @@ def test_scores_match_brute_force(spark, tmp_path, order, discount, shard_tokens
     training = [*(prose(seed % 30) for seed in range(40)), hot, "", None, "the"]
     unseen = [prose(77), "of the unheard of the", "", training[0], hot]
     folder = str(tmp_path / "model")
-    LanguageModel.train(documents(spark, enumerate(training)), folder, order, discount, shard_tokens)
+    LanguageModel.train(
+        documents(spark, enumerate(training)), folder, order, discount, shard_tokens
+    )
     scores = LanguageModel.load(spark, folder).score(documents(spark, enumerate(unseen)))
 
     plain = PlainModel(training, order, discount)

@@ -33,7 +33,7 @@ def matches_in(spark, *texts: str, **options) -> list[list]:
 
 def test_key_phrases_match_brute_force(spark, tmp_path):
     draw = random.Random(1)
-    pieces = ["cc ", "CC-", "by ", "By_", "general public\n", "license.", "all rights ", "reserved", "é"]
+    pieces = "cc |CC-|by |By_|general public\n|license.|all rights |reserved|é".split("|")
     rows = ODD_ROWS + [(100 + n, "".join(draw.choices(pieces, k=n))) for n in range(150)]
     rows.append((99, "cc by " * 20_000))
     result = queries.licence_labels(spark, write_corpus(tmp_path, documents(spark, rows)))
@@ -51,7 +51,8 @@ def test_every_notice_is_found_where_it_was_planted(spark):
 
 
 def test_a_reworded_notice_is_found_once_with_a_lower_score(spark):
-    reworded = GRANT.replace("any person", "any natural or legal person").replace("associated", "its")
+    reworded = GRANT.replace("any person", "any natural or legal person")
+    reworded = reworded.replace("associated", "its")
     [[match]] = matches_in(spark, "/* " + reworded.replace(", ", ",\n * "))
     assert match.label == "mit" and 0.8 < match.score < 1
 
@@ -72,12 +73,15 @@ def test_look_alikes_are_left_alone(spark, text):
 
 def test_all_licences_of_a_text_are_listed(spark, tmp_path):
     text = "CC BY-NC 4.0. Code: GNU General Public License, version 3, or the MIT license."
-    row = queries.licence_labels(spark, write_corpus(tmp_path, documents(spark, [(1, text)]))).first()
+    data_dir = write_corpus(tmp_path, documents(spark, [(1, text)]))
+    row = queries.licence_labels(spark, data_dir).first()
     assert (row.base_labels, row.labels) == ("cc-by,gpl", "cc-by,cc-by-nc,gpl,gpl-3.0,mit")
 
 
 def test_own_templates_replace_the_built_in_ones(spark):
-    found = matches_in(spark, "MIT License. Confidential!", templates=[Template("own", "confidential")])
+    found = matches_in(
+        spark, "MIT License. Confidential!", templates=[Template("own", "confidential")]
+    )
     assert found == [[(2, "own", 1.0, True)]]
 
 

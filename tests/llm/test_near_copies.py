@@ -59,7 +59,8 @@ def test_a_pair_on_the_threshold_is_linked_and_one_just_below_is_not(spark):
     def first_words(stem: str, count: int) -> str:
         return " ".join(f"{stem}{number}" for number in range(count))
 
-    texts = [first_words("a", 102), first_words("a", 87), first_words("b", 102), first_words("b", 86)]
+    texts = [first_words("a", 102), first_words("a", 87)]
+    texts += [first_words("b", 102), first_words("b", 86)]
     found = find_near_copies(documents(spark, enumerate(texts)), Similarity(3, 0.85))
     assert sorted(rows_of(found.drop("kept"))) == [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)]
 

@@ -64,7 +64,8 @@ def test_each_language_is_held_to_a_quantile_of_its_own(spark):
     def foreign(seed: int) -> str:
         return " ".join(f"{word}{place % 9}" for place, word in enumerate(prose(seed).split()))
 
-    rows = [(n, prose(n), "en") for n in range(200)] + [(n, foreign(n), "xx") for n in range(200, 300)]
+    rows = [(n, prose(n), "en") for n in range(200)]
+    rows += [(n, foreign(n), "xx") for n in range(200, 300)]
     # The same unfamiliar text passes in its own language, but not where it claims to be English.
     rows += [(900, foreign(1), "xx"), (901, foreign(1), "en"), (902, prose(902), None)]
     trusted = spark.range(300).toDF("doc_id")

@@ -84,7 +84,9 @@ def test_the_window_tells_quotation_from_abuse(text, context):
 
 
 def test_scores_rank_abuse_over_misspelling_over_quotation(spark):
-    texts = ["you nitwit", f"{prose(1, 50_000)} nitwit", "a n1twit", '"nitwit" ' * 50, "a bolt", None]
+    texts = [
+        "you nitwit", f"{prose(1, 50_000)} nitwit", "a n1twit", '"nitwit" ' * 50, "a bolt", None
+    ]
     directed, plain, misspelt, quoted, innocent, empty = scores_of(spark, texts)
     assert 1 >= directed > plain > misspelt > 0.3 > quoted > innocent == empty == 0
 
@@ -93,10 +95,14 @@ def test_learning_finds_the_terms_and_not_what_merely_comes_with_them(spark):
     draw, insults = random.Random(1), ["nitwit", "blockhead", "dolt"]
     bystanders = " ".join(f"bystander{letter * 3}" for letter in "abcdefghijklmnopqrst")
     toxic = [f"{prose(seed)} {draw.choice(insults)}" for seed in range(40)]
-    toxic += [f"{edited(prose(99), 1, seed)} {bystanders} {' '.join(insults)}" for seed in range(15)]
+    toxic += [
+        f"{edited(prose(99), 1, seed)} {bystanders} {' '.join(insults)}" for seed in range(15)
+    ]
     harmless = [f"{prose(seed)} {draw.choice(['bolt', ''])}" for seed in range(100, 400)]
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + harmless))]
-    lexicon = learn_lexicon(documents(spark, enumerate(toxic + harmless)), frame(spark, LABELS, labels))
+    lexicon = learn_lexicon(
+        documents(spark, enumerate(toxic + harmless)), frame(spark, LABELS, labels)
+    )
 
     assert set(list(lexicon.strengths)[:3]) == set(insults) and "bolt" in lexicon.innocent_words
     assert sum(term.startswith("bystander") for term in lexicon.strengths) <= 2
@@ -105,7 +111,9 @@ def test_learning_finds_the_terms_and_not_what_merely_comes_with_them(spark):
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
-    held_out = {row.doc_id for row in spark.range(200).toDF("doc_id").where(in_fold(2, 4)).collect()}
+    held_out = {
+        row.doc_id for row in spark.range(200).toDF("doc_id").where(in_fold(2, 4)).collect()
+    }
     docs = documents(spark, [(n, prose(n) + " nitwit" * (n in held_out)) for n in range(200)])
     data_dir = write_corpus(tmp_path, docs, [(n, 1, int(n in held_out)) for n in range(200)])
     result = queries.toxicity_scores(spark, data_dir).select("doc_id", "held_out", "score")
