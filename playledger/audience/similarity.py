@@ -16,13 +16,15 @@ def related_artists(facts: DataFrame, limit: int = 10, fewest_listeners: int = 2
 
     Artists travel as numbers that rise with their names, which keeps names out of the pairs.
     """
-    fans = checkpoint(with_known(facts, "artist_name").select("artist_name", "listener_id").distinct())
+    plays = with_known(facts, "artist_name")
+    fans = checkpoint(plays.select("artist_name", F.col("listener_id").alias("item")).distinct())
     names = fans.select("artist_name").distinct().orderBy("artist_name")
     artists = LookupTable.of(names.withColumn("owner", F.monotonically_increasing_id()))
-    audiences = artists.join_to(fans, ["artist_name"]).select("owner", "listener_id")
-    named = listed = checkpoint(nearest_sets(audiences.toDF("owner", "item"), limit, fewest_listeners))
+    audiences = artists.join_to(fans, ["artist_name"]).select("owner", "item")
+    named = listed = checkpoint(nearest_sets(audiences, limit, fewest_listeners))
     for side, name in (("a", "artist_name"), ("b", "related_artist")):
-        named = artists.renamed(owner=side, artist_name=name).join_to(named, [side], keys_from=listed)
+        of_side = artists.renamed(owner=side, artist_name=name)
+        named = of_side.join_to(named, [side], keys_from=listed)
     return named.select("artist_name", "rank", "related_artist", "shared", "jaccard").toDF(
         "artist_name", "related_rank", "related_artist", "shared_listeners", "jaccard"
     )

@@ -16,8 +16,8 @@ def link_plays(facts: DataFrame, albums: DataFrame, album_tracks: DataFrame) ->
 
     A listing fits if artist, album and title agree apart from case, spaces and Unicode form. The
     best is one spelled 'exact'ly like the play rather than a 'variant', then one from the play's
-    release country, then the earliest released, then that with the lowest id. If none fits, the play
-    is 'unmatched'. Names are compared once per distinct spelling, not once per play.
+    release country, then the earliest released, then that with the lowest id. If none fits, the
+    play is 'unmatched'. Names are compared once per distinct spelling, not once per play.
     """
     listings = lookup(album_tracks, albums, ["album_id"], "inner")
     seniority = F.struct(F.isnull("release_date"), "release_date", "track_id", "album_id")
@@ -44,11 +44,11 @@ def link_plays(facts: DataFrame, albums: DataFrame, album_tracks: DataFrame) ->
 
 
 def _by_each_key(rows: DataFrame) -> DataFrame:
-    """The rows under each ``key`` that can match: names as written or not, in their country or any."""
+    """The rows under each ``key``: names as written or canonical, in their country or in any."""
     canonical = computed_once(F.array(*map(canonical_title, ENTRY)))
     keys = (
-        F.struct(F.lit(is_variant).alias("is_variant"), names.alias("names"), where.alias("country"))
-        for is_variant, names in ((False, F.array(*ENTRY)), (True, F.col("canonical")))
+        F.struct(F.lit(variant).alias("is_variant"), names.alias("names"), where.alias("country"))
+        for variant, names in ((False, F.array(*ENTRY)), (True, F.col("canonical")))
         for where in (non_empty("release_country"), F.lit(None).cast("string"))
     )
     named = with_known(rows, *ENTRY).withColumn("canonical", canonical)

@@ -159,9 +159,8 @@ class CorrectedAlbumSummary:
         if self.plays.table.has_applied(delivery_id):
             return
         revision = self.plays.revision(delivery)
-        added, removed = (
-            summaries.album_totals(fact_plays(rows)) for rows in (revision.incoming, revision.outgoing)
-        )
+        added = summaries.album_totals(fact_plays(revision.incoming))
+        removed = summaries.album_totals(fact_plays(revision.outgoing))
         sums = removed.drop(*ALBUM_TRACK_KEY).columns
         increments = added.union(removed.withColumns({name: -F.col(name) for name in sums}))
         upserts.add_totals(self.table, delivery_id, increments, ALBUM_TRACK_KEY, _with_figures)
@@ -176,4 +175,5 @@ def _with_figures(totals: DataFrame) -> DataFrame:
     """The groups that still have plays, with their rounded figures."""
     plays = F.col("number_of_streams")
     out_of_step = F.raise_error("the summary lacks plays that the stored versions take back")
-    return summaries.with_album_figures(totals.where(F.when(plays >= 0, plays > 0).otherwise(out_of_step)))
+    has_plays = F.when(plays >= 0, plays > 0).otherwise(out_of_step)
+    return summaries.with_album_figures(totals.where(has_plays))

@@ -69,7 +69,7 @@ class PlayHistory:
         )
 
     def _standings(self) -> DataFrame:
-        """Per play and month that it ``counts_in`` or did at closing, its milliseconds at each time."""
+        """Each play's milliseconds in the month that it ``counts_in``, at closing and now."""
         year, month = F.col("end_year"), F.col("end_month")
         counts = rules.is_listen() & year.between(1, _LAST_YEAR) & month.between(1, 12)
         version = F.struct(
@@ -79,7 +79,8 @@ class PlayHistory:
         # is sent, it brings one row per month to the window.
         in_order = Window.partitionBy("play_id").orderBy("received_month")
         counts_in, is_current = F.col("counts_in"), F.isnull("replaced_in")
-        closed = (F.col("received_month") <= counts_in) & (is_current | (F.col("replaced_in") > counts_in))
+        outlasted_month = is_current | (F.col("replaced_in") > counts_in)
+        closed = (F.col("received_month") <= counts_in) & outlasted_month
         return (
             self.table.read()
             .groupBy("play_id", "received_month")

@@ -15,13 +15,15 @@ from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehou
 def load_delivery(warehouse: Warehouse, facts: DataFrame, delivery_id: str) -> None:
     """Bring all three tables up to date. Rerunning it, also after a crash, doubles nothing.
 
-    No fact partition is opened but those that the delivery touches. The fact table goes last, so that
-    a delivery which it holds is complete, even if the summaries have been derived afresh since.
+    No fact partition is opened but those that the delivery touches. The fact table goes last, so
+    that a delivery which it holds is complete, even if the summaries have been derived afresh
+    since.
     """
     if not warehouse.table(FACT).has_applied(delivery_id):
         facts = checkpoint(facts.select(warehouse.table(FACT).schema.names))
         folds = (fold_into_time_counts, fold_into_albums)
-        run_together(warehouse.spark, [partial(fold, warehouse, facts, delivery_id) for fold in folds])
+        updates = [partial(fold, warehouse, facts, delivery_id) for fold in folds]
+        run_together(warehouse.spark, updates)
         append_facts(warehouse, facts, delivery_id)
 
 
@@ -45,7 +47,7 @@ def fold_into_time_counts(warehouse: Warehouse, facts: DataFrame, delivery_id: s
 
 
 def fold_into_albums(warehouse: Warehouse, facts: DataFrame, delivery_id: str) -> None:
-    """Update the album summary from its own exact sums and the delivery, reading no earlier play."""
+    """Update the album summary from its own sums and the delivery, reading no earlier play."""
     upserts.add_totals(
         warehouse.table(ALBUM_SUMMARY),
         delivery_id,

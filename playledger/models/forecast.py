@@ -22,8 +22,8 @@ def forecast_daily_plays(
     """Forecast and actual plays for the days from ``cut_off``, learned from earlier plays only.
 
     The forecast is the recent level times a weekday factor times a seasonal factor. The model sees
-    only the column ``past``, which is null from the cut-off on. The seasonal factor needs a year and
-    four weeks of history; with less it is 1.
+    only the column ``past``, which is null from the cut-off on. The seasonal factor needs a year
+    and four weeks of history; with less it is 1.
     """
     offset = F.col("offset")
     forecast = F.col("level") * F.col("weekday") * F.col("season")

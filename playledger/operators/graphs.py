@@ -34,7 +34,7 @@ class Graph:
 
     @classmethod
     def of(cls, links: DataFrame) -> Self:
-        """Compute the links once, partitioned by source, with those of hubs dealt out over lanes."""
+        """Compute the links once, partitioned by source, with those of hubs dealt over lanes."""
         links = checkpoint(links)
         hubs = HotKeys.find(links, ["src"])
         tasks = shuffle_partitions(links.sparkSession)
@@ -96,13 +96,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 def propagate_labels(links: DataFrame, most_steps: int = 600) -> DataFrame:
     """Each node's community ``label``, by label propagation (Raghavan et al., 2007).
 
-    Links count in both directions. In the result, no node has more weight towards another label than
-    towards its own; if ``most_steps`` do not get there, this raises an error.
+    Links count in both directions. In the result, no node has more weight towards another label
+    than towards its own; if ``most_steps`` do not get there, this raises an error.
 
     Nodes start as their own label and adopt the one with most weight among their neighbours. In the
     opening steps all do so at once, which is fast but can go round in circles. From then on, each
-    step splits the labels into those that may only lose nodes and those that may only gain them. Every
-    move then adds to the total weight within communities, so no state can recur.
+    step splits the labels into those that may only lose nodes and those that may only gain them.
+    Every move then adds to the total weight within communities, so no state can recur.
     """
     links = both_ways(links, src="dst").where(F.col("src") != F.col("dst"))
     # Decimal sums do not depend on their order, so ties break the same way in every run.

@@ -90,9 +90,9 @@ class _WideItems:
 
     def owners(self) -> DataFrame:
         """Each owner's core bitmap, and the number and fingerprint of its ``outer`` wide items."""
-        slot = F.col("slot")
+        slot, bit = F.col("slot"), sets.bits_from(F.col("slot"))
         bitmap = (
-            or_zero(F.bit_or(F.when(quotient(slot, 64) == n, sets.bits_from(slot)))).alias(f"core{n}")
+            or_zero(F.bit_or(F.when(quotient(slot, 64) == n, bit))).alias(f"core{n}")
             for n in range(self.words)
         )
         outer = F.count_if(slot.isNull()).alias("outer"), sets.fingerprint(slot.isNull())
@@ -113,7 +113,9 @@ class _WideItems:
             within = F.when(slot < 64 * (word + 1), sets.bits_from(slot, -2)).otherwise(0)
             return F.when(slot < 64 * word, -1).otherwise(within)
 
-        return all_of(bits.bitwiseAND(beyond(n)) == 0 for n, bits in enumerate(self._shared_words()))
+        return all_of(
+            bits.bitwiseAND(beyond(n)) == 0 for n, bits in enumerate(self._shared_words())
+        )
 
     def _shared_words(self) -> list[Column]:
         return [F.col(f"core{n}_a").bitwiseAND(F.col(f"core{n}_b")) for n in range(self.words)]

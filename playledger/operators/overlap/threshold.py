@@ -49,7 +49,8 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """The owners that a rare item brings together and no bound rules out; ``a`` is the smaller."""
-    smaller, larger = sets.as_side(prefixes.where("serves_smaller"), "a"), sets.as_side(prefixes, "b")
+    smaller = sets.as_side(prefixes.where("serves_smaller"), "a")
+    larger = sets.as_side(prefixes, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     at_most = F.least("reach_a", "reach_b", sets.most_shared("size_a", "size_b"))
     return (

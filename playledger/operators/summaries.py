@@ -50,7 +50,9 @@ def album_totals(facts: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_M
     )
 
 
-def with_album_figures(totals: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS) -> DataFrame:
+def with_album_figures(
+    totals: DataFrame, track_length_ms: int = rules.NOMINAL_LENGTH_MS
+) -> DataFrame:
     """Add the figures that follow from :func:`album_totals` of the same track length."""
     ms, plays = "total_played_ms", "number_of_streams"
     completion = rules.completion_from_totals("total_heard_ms", plays, track_length_ms)

@@ -118,7 +118,7 @@ def audit_and_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_from_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse per delivery over staged text, and report on each by its namespace alone."""
+    """Build a warehouse per delivery over staged text, and report on each by its namespace."""
 
     def build(source: str) -> str:
         text, warehouse = fresh_folder(spark, "cleaned"), Warehouse.fresh(spark, named=True)

@@ -52,7 +52,7 @@ def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def staged_and_reported(spark: SparkSession, namespace: str, folder: str) -> DataFrame:
-    """Each month of a namespace's staging table, with the minutes that its published report gives."""
+    """Each month of a namespace's staging table, with the minutes in its published report."""
     report = spark.read.parquet(f"{folder}/{RECONCILIATION}")
     minutes = F.col("snapshot_recorded_minutes").alias("reported_minutes")
     return (

@@ -58,10 +58,10 @@ class Warehouse:
     @classmethod
     def named(cls, spark: SparkSession, namespace: str) -> Self:
         """The warehouse that the catalog knows under this namespace."""
-        facts = f"{cls(spark, '', namespace).namespace}.{FACT}"
-        location = json.loads(spark.sql(f"DESCRIBE EXTENDED {facts} AS JSON").first()[0])["location"]
-        with_listeners = "listener_id" in spark.table(facts).columns
-        return cls(spark, location.removesuffix(f"/{FACT}"), namespace, with_listeners)
+        facts = f"{namespace}.{FACT}"
+        described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:facts) AS JSON", {"facts": facts})
+        root = json.loads(described.first()[0])["location"].removesuffix(f"/{FACT}")
+        return cls(spark, root, namespace, "listener_id" in spark.table(facts).columns)
 
     def table(self, name: str) -> StoredTable:
         """The files of one of the three tables."""
@@ -72,9 +72,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table, through the catalog if there is a namespace."""
-        in_catalog = self.namespace is not None
-        rows = self.spark.table(f"{self.namespace}.{name}") if in_catalog else self.table(name).read()
-        return rows.select(self._shown_schema(name).names)
+        columns = self._shown_schema(name).names
+        if self.namespace is None:
+            return self.table(name).read().select(columns)
+        return self.spark.table(f"{self.namespace}.{name}").select(columns)
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table entirely, so that no partition of an earlier load is left behind."""

@@ -12,8 +12,6 @@ from playledger.sources.stored import store
 
 LINE_CLASSES = ("empty", *rules.VERDICTS)
 
-_INTEGER_FIELDS = {at: field.name for at, field in enumerate(schemas.EXPORT) if field.dataType != TEXT}
-
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit the export schema, each with the first reason that applies.
@@ -23,9 +21,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """
     suspects = lines.where((F.col("line_text") != "") & ~is_plainly_sound("line_text"))
     written = computed_once(field_texts("line_text", len(schemas.EXPORT)))
-    parsed = parse_lines(suspects).withColumns({"fields": field_count("line_text"), "written": written})
+    parsed = parse_lines(suspects).withColumns(
+        {"fields": field_count("line_text"), "written": written}
+    )
     unreadable = any_of(
-        F.isnull(name) & (F.get("written", at) != "") for at, name in _INTEGER_FIELDS.items()
+        F.isnull(field.name) & (F.get("written", place) != "")
+        for place, field in enumerate(schemas.EXPORT)
+        if field.dataType != TEXT
     )
     reason = (
         F.when(F.col("fields") < len(schemas.EXPORT), "too_few_fields")

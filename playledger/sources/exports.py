@@ -4,8 +4,8 @@ Reading never fails on content. Surplus fields are ignored; empty or missing fie
 integers become null. No line is skipped as a header, because files may have none or several;
 cleaning recognises headers by their content.
 
-Lines are cut by ``split`` and patterns. Spark's CSV parser would fail the job on a line of very many
-commas, end a line at U+FFFF and drop the spaces after a closing quote.
+Lines are cut by ``split`` and patterns. Spark's CSV parser would fail the job on a line of very
+many commas, end a line at U+FFFF and drop the spaces after a closing quote.
 """
 
 from enum import Enum
@@ -119,10 +119,10 @@ def is_plainly_sound(line: str) -> Column:
 
 
 def field_texts(line: str, count: int, dialect: Dialect = Dialect.QUOTED) -> Column:
-    """An array that starts with the texts of a line's first ``count`` fields, as far as it has them."""
-    at_every_comma = F.split(line, ",", count + 1)
+    """An array of the texts of a line's fields, reliable for the first ``count`` of them."""
+    at_commas = F.split(line, ",", count + 1)
     if dialect is Dialect.PLAIN:
-        return at_every_comma
+        return at_commas
 
     def unquoted(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
@@ -130,7 +130,7 @@ def field_texts(line: str, count: int, dialect: Dialect = Dialect.QUOTED) -> Col
         return F.when(field.startswith('"'), text).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(F.col(line).contains('"'), F.transform(fields, unquoted)).otherwise(at_every_comma)
+    return F.when(F.col(line).contains('"'), F.transform(fields, unquoted)).otherwise(at_commas)
 
 
 def _typed(text: Column, field: StructField) -> Column:

@@ -32,8 +32,8 @@ _WRITE_SALTS = 4
 class Change(NamedTuple):
     """Partitions to empty, and rows to add after that, to these partitions or to any others.
 
-    ``is_arranged`` says that the rows already have the table's columns and lie in the tasks that are
-    to write them. No file will mix values of the further columns named in ``kept_apart``.
+    ``is_arranged`` says that the rows already have the table's columns and lie in the tasks that
+    are to write them. No file will mix values of the further columns named in ``kept_apart``.
     """
 
     partitions: Collection[str]
@@ -108,7 +108,7 @@ class StoredTable:
         return self.read().where(self.partition_name().isin(list(partitions)))
 
     def file_totals(self) -> DataFrame:
-        """The number of data ``files`` in each ``partition`` and their ``bytes``; none is opened."""
+        """The number of data ``files`` in each ``partition`` and their ``bytes``."""
         listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         depth = len(self.partition_by)
         partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
@@ -161,7 +161,7 @@ class StoredTable:
         files.write_record(self.spark, self._applied_path(record["id"]), record)
 
     def _empty(self, partitions: list[str]) -> None:
-        """Overwrite the partitions with no rows, in a partitioned write, which then makes no file."""
+        """Overwrite the partitions with no rows; a partitioned write then makes no file."""
         nothing = self.spark.range(0).withColumn("part", F.lit(0))
 
         def empty(folder: str) -> None:

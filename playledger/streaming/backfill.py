@@ -11,7 +11,9 @@ from playledger.sources import files
 from playledger.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, archive: DataFrame, arrival: Sequence[Column], instalments: int) -> None:
+def backfill(
+    job: StreamJob, archive: DataFrame, arrival: Sequence[Column], instalments: int
+) -> None:
     """Deliver an archive to ``<root>/inbox`` in instalments, in order of ``arrival``.
 
     One pass over the archive writes the columns that the job needs aside, a folder per instalment.

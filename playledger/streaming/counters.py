@@ -1,7 +1,7 @@
 """Live counts: hourly totals, the title chart, trending artists and release weeks.
 
-The totals of hours and titles are held in Spark's state store. The counts per artist or album and day
-grow without end, so for these the stored table is the state: a batch adds its increments to the
+The totals of hours and titles are held in Spark's state store. The counts per artist or album and
+day grow without end, so for these the stored table is the state: a batch adds its increments to the
 periods that it touches, and other periods cost nothing.
 """
 
@@ -75,9 +75,9 @@ class HourlyTotals(PeriodicTableJob):
 class LiveChart(StreamJob):
     """The most played titles so far, with their completion, published after every batch.
 
-    The counts of all titles are kept on disk, and a batch passes on only those that it changed. Counts
-    never fall, so the new chart is exactly the best of the old chart and the changed titles. That
-    holds only while ``size`` does not grow for a ``root``.
+    The counts of all titles are kept on disk, and a batch passes on only those that it changed.
+    Counts never fall, so the new chart is exactly the best of the old chart and the changed titles.
+    That holds only while ``size`` does not grow for a ``root``.
     """
 
     size: int = TOP_TRACKS
@@ -87,12 +87,17 @@ class LiveChart(StreamJob):
 
     @property
     def table(self) -> StoredTable:
-        schema = schema_of(chart_rank=INT, track_name=TEXT, freq=LONG, completion_pct=DOUBLE, size=INT)
+        schema = schema_of(
+            chart_rank=INT, track_name=TEXT, freq=LONG, completion_pct=DOUBLE, size=INT
+        )
         return StoredTable(self.spark, f"{self.root}/chart", schema, ("size",))
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        titles = fact_plays(arriving).groupBy("track_name")
-        counts = titles.agg(F.count("*").alias("freq"), rules.mean_completion().alias("completion_pct"))
+        counts = (
+            fact_plays(arriving)
+            .groupBy("track_name")
+            .agg(F.count("*").alias("freq"), rules.mean_completion().alias("completion_pct"))
+        )
         return counts.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:
@@ -105,7 +110,8 @@ class LiveChart(StreamJob):
         chart = (
             risers.union(self.table.read().select(risers.columns))
             .groupBy("track_name")
-            .agg(F.max("freq").alias("freq"), F.max_by("completion_pct", "freq").alias("completion_pct"))
+            .agg(F.max(F.struct("freq", "completion_pct")).alias("latest"))
+            .select("track_name", "latest.*")
             .withColumn("chart_rank", F.row_number().over(Window.orderBy(chart_order())))
             .where(F.col("chart_rank") <= self.size)
             .withColumn("size", F.lit(self.size))

@@ -25,8 +25,9 @@ from playledger.streaming.job import RULE_COLUMNS, PeriodicTableJob, change_id
 class LiveSessions(PeriodicTableJob):
     """Every listener's sessions, open ones included, filed under the period of their last play.
 
-    Each period is divided into ``listener_buckets``, which must stay the same for a ``root``. A late
-    play then rewrites one bucket of one period, or of two if it joins sessions across their border.
+    Each period is divided into ``listener_buckets``, which must stay the same for a ``root``. A
+    late play then rewrites one bucket of one period, or of two if it joins sessions across their
+    border.
 
     However much an account plays, it has at most 48 sessions or pieces of sessions a day. So its
     share of every join and window here is bounded by the calendar.

@@ -30,9 +30,11 @@ def erase_listeners(warehouse: Warehouse, listeners: DataFrame) -> DataFrame:
     """
     if not warehouse.with_listeners:
         raise ValueError("the fact table does not say who played what")
-    facts, erased = warehouse.table(FACT), LookupTable.of(listeners.select("listener_id").distinct())
+    facts = warehouse.table(FACT)
     facts.finish_pending_change()
-    theirs = erased.join_to(facts.read().select("listener_id", "year", "month"), ["listener_id"], "semi")
+    erased = LookupTable.of(listeners.select("listener_id").distinct())
+    filed = facts.read().select("listener_id", "year", "month")
+    theirs = erased.join_to(filed, ["listener_id"], "semi")
     counts, measured = checkpoint_measuring(
         theirs.groupBy("year", "month").agg(F.count("*").alias("erased_rows")),
         months=facts.partitions_hit(),

@@ -6,7 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from playledger.deliveries.corrections import CorrectedAlbumSummary, CurrentPlays, UnfinishedDelivery
+from playledger.deliveries.corrections import (
+    CorrectedAlbumSummary,
+    CurrentPlays,
+    UnfinishedDelivery,
+)
 from playledger.deliveries.history import PlayHistory
 from playledger.deliveries.loading import load_delivery
 from playledger.operators.plays import clean_plays, fact_plays
@@ -106,7 +110,9 @@ def test_album_summary_takes_back_replaced_plays_once_despite_a_crash(spark, tmp
 
 
 def test_an_interrupted_delivery_must_be_finished_before_another(spark, tmp_path, monkeypatch):
-    base, first, second = (plays_frame(spark, [version(1, n, track_name=t)]) for n, t in enumerate("ABC", 1))
+    base, first, second = (
+        plays_frame(spark, [version(1, n, track_name=t)]) for n, t in enumerate("ABC", 1)
+    )
     summary = CorrectedAlbumSummary(spark, str(tmp_path))
     summary.load(base)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -114,7 +120,9 @@ def test_an_interrupted_delivery_must_be_finished_before_another(spark, tmp_path
         summary.apply(first, "first")
     with pytest.raises(UnfinishedDelivery, match="first"):
         summary.apply(second, "second")
-    for delivery, name in ((first, "first"), (second, "second"), (first, "first"), (second, "again")):
+    for delivery, name in (
+        (first, "first"), (second, "second"), (first, "first"), (second, "again")
+    ):
         summary.apply(delivery, name)
     assert rows_of(summary.read().select("track_name", "number_of_streams")) == [("C", 1)]
 
@@ -153,4 +161,6 @@ def test_closed_months_are_restated_from_the_history(spark, tmp_path):
         (2025, 5, 0, 0, 0, 1, 0, 1, 180_000),
     ]
     at_closing = history.as_of(datetime(2025, 5, 1)).select("play_id", "played_ms")
-    assert dict(rows_of(at_closing)) == {shortened: 180_000, moved: 180_000, revived: 30_000, tied: 180_000}
+    assert dict(rows_of(at_closing)) == {
+        shortened: 180_000, moved: 180_000, revived: 30_000, tied: 180_000
+    }

@@ -39,7 +39,9 @@ def test_a_change_encodes_its_rows_once(spark, table, monkeypatch):
     staged, publish = [], StoredTable._publish
 
     def note_the_staged_files(self, record):
-        staged.extend(file.stat().st_ino for file in Path(table.path, "_changes").rglob("*.parquet"))
+        staged.extend(
+            file.stat().st_ino for file in Path(table.path, "_changes").rglob("*.parquet")
+        )
         publish(self, record)
 
     monkeypatch.setattr(StoredTable, "_publish", note_the_staged_files)

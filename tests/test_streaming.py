@@ -164,7 +164,7 @@ def test_instalments_cover_every_row_once_and_in_order(spark):
     assert numbers([7]) == [3]
 
 
-def test_an_archive_of_one_file_streams_in_several_batches_whose_files_can_be_merged(spark, tmp_path):
+def test_one_archived_file_streams_in_several_batches_whose_files_can_be_merged(spark, tmp_path):
     job = ExportsToFact(spark, str(tmp_path))
     lines = frame(spark, schemas.EXPORT_LINE, [(1, number, line()) for number in (1, 2, 3)])
     backfill(job, lines, [F.col("file_id"), F.col("line_no")], instalments=3)

@@ -20,8 +20,10 @@ from tests.comparing import assert_same_rows, rows_of
 
 @pytest.fixture
 def appended(spark, tmp_path) -> StoredTable:
-    """Month 1 has many larger files, the null month many tiny ones with copies, month 2 one file."""
-    table = StoredTable(spark, str(tmp_path / "my table"), schema_of(month=INT, title=TEXT), ("month",))
+    """Month 1 has larger files, the null month tiny ones with copies, and month 2 just one."""
+    table = StoredTable(
+        spark, str(tmp_path / "my table"), schema_of(month=INT, title=TEXT), ("month",)
+    )
     large = spark.range(6_000).selectExpr("1 AS month", "md5(string(id)) AS title", "id % 6 AS day")
     tiny = spark.range(6).selectExpr("NULL", "'copy'", "id % 3")
     rows = large.union(tiny).union(spark.sql("SELECT 2, 'alone', 0"))
@@ -31,7 +33,9 @@ def appended(spark, tmp_path) -> StoredTable:
 
 def test_compaction_merges_to_the_target_size_and_keeps_every_row(appended):
     def sizes(month: object) -> list[int]:
-        return [file.stat().st_size for file in Path(appended.path).glob(f"month={month}/*.parquet")]
+        return [
+            file.stat().st_size for file in Path(appended.path).glob(f"month={month}/*.parquet")
+        ]
 
     rows, before, target = rows_of(appended.read()), data_files(appended.path), 80_000
     needed = math.ceil(sum(sizes(1)) / target)
@@ -43,7 +47,9 @@ def test_compaction_merges_to_the_target_size_and_keeps_every_row(appended):
 
 
 @pytest.mark.parametrize("moved_before_crash", [0, 2])
-def test_an_interrupted_compaction_is_completed_by_the_next(appended, monkeypatch, moved_before_crash):
+def test_an_interrupted_compaction_is_completed_by_the_next(
+    appended, monkeypatch, moved_before_crash
+):
     rows, moves = rows_of(appended.read()), [files.move] * moved_before_crash
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(files, "move", lambda *arguments: moves.pop()(*arguments))
@@ -64,11 +70,14 @@ def test_erasure_leaves_the_tables_of_a_build_without_those_listeners(spark, tmp
     limit = datetime(2026, 4, 1) - timedelta(days=180)
     staying = [play(received_at=limit), play(listener_id=2)]
     staying.append(play(listener_id=2, played_ms=5, received_at=datetime(2026, 4, 1)))
+    before = limit - timedelta(seconds=1)
     erased = plays_by(
-        end_month=[4, 1, None], listener_id=3, track_name="Private", received_at=limit - timedelta(seconds=1)
+        end_month=[4, 1, None], listener_id=3, track_name="Private", received_at=before
     )
     plays = plays_frame(spark, staying + erased)
-    kept, rebuilt = (Warehouse(spark, str(tmp_path / n), n, with_listeners=True) for n in ("kept", "anew"))
+    kept, rebuilt = (
+        Warehouse(spark, str(tmp_path / n), n, with_listeners=True) for n in ("kept", "anew")
+    )
     kept.build(clean_plays(plays))
     rebuilt.build(clean_plays(plays_frame(spark, staying)))
 
@@ -78,4 +87,6 @@ def test_erasure_leaves_the_tables_of_a_build_without_those_listeners(spark, tmp
     assert erase_listeners(kept, inactive_listeners(plays)).isEmpty()
     for name in (FACT, TIME_COUNTS, ALBUM_SUMMARY):
         assert_same_rows(rows_of(kept.read(name)), rows_of(rebuilt.read(name)))
-    assert not any("Private" in str(pq.ParquetFile(file).read()) for file in tmp_path.rglob("*.parquet"))
+    assert not any(
+        "Private" in str(pq.ParquetFile(file).read()) for file in tmp_path.rglob("*.parquet")
+    )

@@ -1,4 +1,4 @@
-"""Audience and catalogue queries on a few rows each, against results that were worked out by hand."""
+"""Audience and catalogue queries on a few rows each, against results worked out by hand."""
 
 from datetime import date, datetime
 
@@ -60,7 +60,8 @@ def test_listening_sessions(expect):
 def test_repeat_runs(expect):
     times = clock(*["09:00"] * 6, "12:00", "23:00", "23:00", "23:00", "23:01")
     plays = plays_by(at=times, track_name=["A", "A", None, None, None, *"AAABBB"])
-    rows = [(1, 1, "A", times[5], times[7], 3, 540_000), (1, 2, "B", times[8], times[10], 3, 540_000)]
+    rows = [(1, 1, "A", times[5], times[7], 3, 540_000)]
+    rows += [(1, 2, "B", times[8], times[10], 3, 540_000)]
     expect("repeat_runs", rows, plays[::-1])
 
 
@@ -79,7 +80,8 @@ def test_related_artists(expect):
 
 
 def test_fill_release_fields(expect):
-    albums = [album(1, None, release_country="Undated"), album(3, "2020-01-01", release_country="Tied")]
+    albums = [album(1, None, release_country="Undated")]
+    albums.append(album(3, "2020-01-01", release_country="Tied"))
     albums.append(album(2, "2020-01-01", release_country="First", album_type=""))
     plays = [
         play(play_id=1, release_year=None, release_country="", album_type=""),
@@ -96,18 +98,27 @@ def test_fill_release_fields(expect):
 
 
 def test_listed_lengths_and_coverage(expect):
-    listed = [(1, "A", 100_000), (2, "A", 240_000), (1, "B", 0), (1, "C", 5), (9, "D", 5), (1, None, 5)]
-    catalogue = {"albums": [album(1), album(2)], "album_tracks": [(n, *t) for n, t in enumerate(listed)]}
+    listed = [(1, "A", 100_000), (2, "A", 240_000), (1, "B", 0)]
+    listed += [(1, "C", 5), (9, "D", 5), (1, None, 5)]
+    tracks = [(number, *listing) for number, listing in enumerate(listed)]
+    catalogue = {"albums": [album(1), album(2)], "album_tracks": tracks}
     plays = plays_by(track_name=["A", "A", "B", "D", None], played_ms=[90_000, *[300_000] * 4])
-    rows = [("A", 2, 240_000, 75.0, 68.75), ("B", 1, None, 100.0, None), ("D", 1, None, 100.0, None)]
-    expect("true_length_completion", [("Artist", "Album", *row) for row in rows], plays, **catalogue)
+    rows = [
+        ("A", 2, 240_000, 75.0, 68.75), ("B", 1, None, 100.0, None), ("D", 1, None, 100.0, None)
+    ]
+    expect(
+        "true_length_completion", [("Artist", "Album", *row) for row in rows], plays, **catalogue
+    )
     rows = [("Artist", "Album", "C", "unplayed", 0), ("Artist", "Album", "D", "unlisted", 1)]
     expect("catalogue_coverage", rows, plays, **catalogue)
 
 
 def test_exclusivity_ignores_editions_of_unknown_country(expect):
-    editions = [("Album", "Norland"), ("Album", None), ("Album", ""), ("Wide", "Norland"), ("Wide", "Sud")]
-    albums = [album(n, album_name=name, release_country=at) for n, (name, at) in enumerate(editions)]
+    editions = [("Album", "Norland"), ("Album", None), ("Album", "")]
+    editions += [("Wide", "Norland"), ("Wide", "Sud")]
+    albums = [
+        album(n, album_name=name, release_country=at) for n, (name, at) in enumerate(editions)
+    ]
     rows = [("Norland", True, 1, 2, 2.0), ("Norland", False, 1, 1, 1.0), ("Sud", False, 1, 0, 0.0)]
     plays = plays_by(album_name=["Album", "Album", "Wide"])
     expect("exclusive_release_plays", rows, plays, albums=albums)
@@ -124,10 +135,12 @@ def test_decay_after_a_release(expect):
 
 
 def test_release_lift(expect):
-    albums = [album(1, "2025-04-29"), album(2, "2025-04-28"), album(3, "2025-04-30"), album(4, None)]
-    albums.append(album(5, "2025-04-29", artist_name="Unplayed"))
+    albums = [album(1, "2025-04-29"), album(2, "2025-04-28"), album(3, "2025-04-30")]
+    albums += [album(4, None), album(5, "2025-04-29", artist_name="Unplayed")]
     plays = plays_by(at=["2025-04-01", "2025-04-28", "2025-04-29", "2025-05-26", "2025-05-26"])
-    rows = [(1, "Artist", date(2025, 4, 29), 2, 3, 1.5), (5, "Unplayed", date(2025, 4, 29), 0, 0, None)]
+    rows = [
+        (1, "Artist", date(2025, 4, 29), 2, 3, 1.5), (5, "Unplayed", date(2025, 4, 29), 0, 0, None)
+    ]
     expect("release_lift", rows, plays, albums=albums)
 
 

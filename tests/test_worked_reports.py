@@ -38,7 +38,8 @@ def test_top_tracks(expect):
 
 
 def test_top_hits_completion(expect):
-    plays = plays_by(track_name="B", played_ms=[90_018, 999_999]) + plays_by(track_name=[*"HGFEDC", None])
+    plays = plays_by(track_name="B", played_ms=[90_018, 999_999])
+    plays += plays_by(track_name=[*"HGFEDC", None])
     plays.append(play(track_name="B", album_name=None, played_ms=45_000))
     rows = [("B", 2, 75.01), (None, 1, 100.0), ("B", 1, 25.0), *((t, 1, 100.0) for t in "CDEFG")]
     expect("top_hits_completion", rows, plays + NOT_FACTS, ordered=True)
@@ -50,7 +51,8 @@ def test_album_type_volume(expect):
 
 
 def test_duration_zones(expect):
-    plays = plays_by(played_ms=[-1, 9_999, 10_000, 30_000, 30_001, 119_999, 120_000, None]) + [HEADER]
+    plays = plays_by(played_ms=[-1, 9_999, 10_000, 30_000, 30_001, 119_999, 120_000, None])
+    plays.append(HEADER)
     expect("duration_zones", [("30s-2m (Dropout)", 2), ("2m+ (Conversion)", 1)], plays)
     short = [("0-10s (Bounce)", 2, 0), ("10-30s (Intro Filter)", 1, 0)]
     longer = [("30s-2m (Dropout)", 3, 0), ("2m+ (Conversion)", 2, 1)]
@@ -95,7 +97,8 @@ def test_frequency_against_completion(expect):
         track_name=["A", "A", "B", "B", None, "C"],
         played_ms=[90_000, 90_000, 180_000, 200_000, 179_999, 36_000],
     )
-    rows = [("A", 2, 50.0, 1, 3), ("B", 2, 100.0, 1, 1), (None, 1, 100.0, 3, 1), ("C", 1, 20.0, 3, 4)]
+    rows = [("A", 2, 50.0, 1, 3), ("B", 2, 100.0, 1, 1)]
+    rows += [(None, 1, 100.0, 3, 1), ("C", 1, 20.0, 3, 4)]
     expect("frequency_vs_completion", rows, plays)
     expect("completion_by_popularity", [(1, 1, 1, 20.0), (2, 2, 4, 75.0)], plays)
 
@@ -116,7 +119,9 @@ def test_weekday_bpm_flatness(expect):
 
 
 def test_weekday_hour_profile(result_of):
-    plays = plays_by(end_hour_utc=[0, 0, 0, 23, 24, None], played_ms=[*[60_300] * 3, *[180_000] * 3])
+    plays = plays_by(
+        end_hour_utc=[0, 0, 0, 23, 24, None], played_ms=[*[60_300] * 3, *[180_000] * 3]
+    )
     rows = {row[:2]: row[2:] for row in result_of("weekday_hour_profile", plays)}
     assert len(rows) == 168
     assert (rows["Sunday", 0], rows["Sunday", 23]) == ((3, 1.01, 75.0), (1, 3.0, 25.0))
@@ -124,11 +129,14 @@ def test_weekday_hour_profile(result_of):
 
 
 def test_daily_series(expect):
-    plays = [*map(play, ["2025-04-01 23:59"] * 2 + ["2025-04-08 00:00"] * 2), play(artist_name=None)]
+    plays = [*map(play, ["2025-04-01 23:59"] * 2 + ["2025-04-08 00:00"] * 2)]
+    plays.append(play(artist_name=None))
     rows = [("Artist", date(2025, 4, day), 2 * (day == 1), 2 / day, 2) for day in range(1, 8)]
     expect("daily_volume_trend", [*rows, ("Artist", date(2025, 4, 8), 2, 2 / 7, 4)], plays)
     first = date(2025, 4, 1)
-    expect("track_lifespan", [("Artist", "Title", 4, 2, first, first, first, date(2025, 4, 8))], plays)
+    expect(
+        "track_lifespan", [("Artist", "Title", 4, 2, first, first, first, date(2025, 4, 8))], plays
+    )
 
 
 def test_listener_top_tracks(expect):
@@ -147,7 +155,8 @@ def test_monthly_track_chart(expect):
 
 
 def test_missing_values(result_of):
-    plays = [*plays_by(track_name=[None, "", " ", "NA"]), play(end_time=None, played_ms=None), HEADER]
+    plays = plays_by(track_name=[None, "", " ", "NA"])
+    plays += [play(end_time=None, played_ms=None), HEADER]
     rows = {name: counts for name, *counts in result_of("missing_values", plays)}
     assert len(rows) == 16 and rows.pop("track_name") == [1, 1, 5]
     assert rows.pop("end_time") == rows.pop("played_ms") == [1, 0, 5]
@@ -155,12 +164,14 @@ def test_missing_values(result_of):
 
 
 def test_duplicate_rows(expect):
-    plays = plays_by(track_name=[None, None, None, "", "A", "a"]) + [play(track_name="A", listener_id=2)]
+    plays = plays_by(track_name=[None, None, None, "", "A", "a"])
+    plays.append(play(track_name="A", listener_id=2))
     expect("duplicate_rows", [(7, 5, 2, 1)], [*plays, HEADER, HEADER])
 
 
 def test_cleaning_outcome(expect):
-    plays = plays_by(played_ms=[None, -1, 30_000, 30_001, 30_001]) + [play(end_time=None, played_ms=5)]
+    plays = plays_by(played_ms=[None, -1, 30_000, 30_001, 30_001])
+    plays.append(play(end_time=None, played_ms=5))
     expect("cleaning_outcome", [(6, 2, 2, 2, 66.67, 33.33)], [*plays, HEADER])
 
 
