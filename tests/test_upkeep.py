@@ -61,7 +61,8 @@ def test_an_interrupted_compaction_is_completed_by_the_next(
 
 def test_days_of_arrival_start_in_files_of_their_own(expect):
     arrivals = [datetime(2025, 4, day) for day in (13, 13, 14, 15)]
-    plays = plays_by(received_at=arrivals, track_name=["A", "A", "a", None]) + [play(end_month=None)]
+    plays = plays_by(received_at=arrivals, track_name=["A", "A", "a", None])
+    plays.append(play(end_month=None))
     rows = [(2025, 4, 4, 720_000, 2, 3, 1), (2025, None, 1, 180_000, 1, 1, 1)]
     expect("compact_fact_table", rows, plays)
 

@@ -74,7 +74,7 @@ def test_next_track_transitions(expect):
 
 def test_related_artists(expect):
     audiences = {"a": [1, 2, 3], "Z": [1, 2], "한": [2, 3, 3], None: [1, 2, 3]}
-    plays = [row for name, ids in audiences.items() for row in plays_by(artist_name=name, listener_id=ids)]
+    plays = [play(artist_name=name, listener_id=n) for name in audiences for n in audiences[name]]
     rows = [("a", 1, "Z"), ("a", 2, "한"), ("Z", 1, "a"), ("한", 1, "a")]
     expect("related_artists", [(*row, 2, 2 / 3) for row in rows], plays)
 
