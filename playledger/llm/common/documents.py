@@ -26,8 +26,8 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The document's text, empty where it is null."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The document's text, empty where it is null, with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def text_hash() -> Column:

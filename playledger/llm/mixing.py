@@ -81,7 +81,8 @@ def schedule_sources(
     ``position`` is the number of its source's characters before it. ``block``, ``release``,
     ``deadline`` and ``slot`` describe the block in which it starts; a long document also takes up
     its source's next blocks. It is ``selected`` if it starts within its source's ``weight`` of the
-    budget. A source that runs dry leaves its later slots empty.
+    budget. A source that runs dry leaves its later slots empty. ``source`` is the mixture's name
+    for it, so null for all that share the weight under None.
 
     A document whose source has no weight is listed with null places and is not selected. A null or
     empty text counts as one character, and a null id like any other. Rows that repeat an id and a

@@ -1,9 +1,10 @@
-import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from playledger.llm import queries
+from playledger.llm.__main__ import QUERIES, main
 from playledger.operators.lineage import written_out
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, prose, write_corpus
@@ -39,7 +40,15 @@ def test_stages_pass_odd_rows_on_unchanged_whatever_their_columns(spark, odd_doc
 
 
 def test_empty_tables_give_empty_results(spark, no_docs_dir):
-    own = inspect.getmembers(queries, lambda member: inspect.getmodule(member) is queries)
-    jobs = [corpus_pipeline.run, *(query for _, query in own)]
+    jobs = [corpus_pipeline.run, *QUERIES.values()]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, no_docs_dir).collect(), jobs)) == [[]] * 11
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, tmp_path):
+    # A made-up text that was cut off within a character.
+    broken = F.when(F.col("doc_id") == 1, F.lit(b"caf\xc3").cast("string")).otherwise(F.col("text"))
+    docs = documents(spark, [(1, None), (2, "caf\ufffd")]).withColumn("text", broken)
+    main(["stored_tokens", write_corpus(tmp_path, docs), str(tmp_path / "out")], spark)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(stored.groupBy("ids_crc32").count().select("count")) == [(2,)]
