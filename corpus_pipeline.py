@@ -6,6 +6,8 @@ Throughout, a null text counts as empty, texts are read whole, null ids are carr
 empty table gives an empty result. The operators' own docstrings state the remaining cases.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.llm.common.documents import read_documents
@@ -17,6 +19,7 @@ from playledger.llm.screening.quality_rules import passing_rules
 from playledger.llm.tokens.encoding import default_vocabulary
 from playledger.llm.tokens.packing import pack_documents
 from playledger.operators.lineage import workspace, written_out
+from playledger.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir))
         return written_out(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
