@@ -46,7 +46,7 @@ def sql_definition(query: Query) -> str | None:
     The definitions in ``TOPICS`` build on shared views of the plays, which are put before them.
     """
     package = query.__module__.rpartition(".")[0]
-    definition = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    definition = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     if not definition.is_file():
         return None
     statement = definition.read_text("utf-8")

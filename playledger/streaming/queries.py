@@ -13,8 +13,12 @@ from playledger.streaming.sessions import LiveSessions
 
 # An archive is fed in as this many instalments, with a restart between them.
 INSTALMENTS = 3
+
+# Tables that grow with the plays are cut finely, so that a late play rewrites little. Those with
+# one row per hour or day stay tiny however many plays there are.
 PERIOD = "week"
 LISTENER_BUCKETS = 4
+CALENDAR_PERIOD = "year"
 
 
 def stream_exports_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +39,14 @@ def stream_drop_resent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_intake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the plays, counting each day's removed, untimed, late and punctual arrivals."""
-    return _over_plays(IntakeMonitor(spark, fresh_folder(spark, "stream"), PERIOD), data_dir)
+    job = IntakeMonitor(spark, fresh_folder(spark, "stream"), CALENDAR_PERIOD)
+    return _over_plays(job, data_dir)
 
 
 def stream_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the plays into totals per clock hour."""
-    return _over_plays(HourlyTotals(spark, fresh_folder(spark, "stream"), PERIOD), data_dir)
+    job = HourlyTotals(spark, fresh_folder(spark, "stream"), CALENDAR_PERIOD)
+    return _over_plays(job, data_dir)
 
 
 def stream_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
