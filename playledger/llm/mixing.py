@@ -57,7 +57,7 @@ def levelled_mixture(docs: DataFrame, share: float = 0.8, named_sources: int = 2
     Small sources give all they have and large ones equal amounts (UniMax; Chung et al., 2023). Only
     the largest ``named_sources`` get their own weight; the rest and null sources count as one.
     """
-    sizes = docs.groupBy("source").agg(F.sum(_size()).alias("size"))
+    sizes = docs.groupBy(_source()).agg(F.sum(_size()).alias("size"))
     sizes, measured = checkpoint_measuring(sizes, total=F.sum("size"))
     if not measured["total"]:
         return Mixture({None: 1}, 0)
@@ -173,10 +173,14 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 def _stream(mixture: Mixture) -> Column:
     """The place of a row's source among the mixture's weights; null if it has none."""
     sources = list(mixture.weights)
-    named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")) - 1
+    named = F.array_position(F.lit(sources).cast("array<string>"), _source()) - 1
     unnamed = sources.index(None) if None in sources else None
     return F.when(named >= 0, named).otherwise(unnamed).cast("int")
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
 def _size() -> Column:
     return F.greatest(F.length(whole_text()), F.lit(1)).cast("long")
