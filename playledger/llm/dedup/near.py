@@ -7,9 +7,11 @@ only the links that join what was still apart.
 
 The first round compares within blocks. That takes linear time and unites any group whose members
 resemble each other. The second compares across blocks, but only for the nodes still outside their
-cell's largest component, so no candidate that could change a component is passed over.
+cell's largest component, so no candidate that could change a component is passed over. It runs on
+the sketches alone first, and fetches the texts only of those that have a likely partner.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -28,10 +30,13 @@ from playledger.operators.skew import shuffle_partitions
 
 # A text takes up one of a block's places for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
+# A block without texts has this many times as many places.
+_SKETCHES_PER_TEXT = 4
 
 _SKETCHED = (
     "doc_id long, text_hash long, digest binary, n_shingles long, bands array<long>, sketch binary"
 )
+_MEMBERS = "cell long, node long, component long, places long"
 _TILE = ["cell", "low", "high"]
 
 
@@ -107,20 +112,26 @@ def _link(
         .select("node", "sketch", "text")
     )
 
-    def links_in(tiles: DataFrame) -> DataFrame:
+    def compare(tiles: DataFrame, by: DataFrame, task: Callable, schema: str) -> DataFrame:
         # A node's tiles are unfolded only after the join, which so moves its text once per cell.
-        filled = tiles.join(contents.hint("merge"), "node").select("*", F.inline("tiles"))
+        filled = tiles.join(by.hint("merge"), "node").select("*", F.inline("tiles")).drop("tiles")
         # A fixed task count: few bytes can mean much work here, so tasks must not be merged.
-        spread = filled.drop("tiles").repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-        return work.store(map_groups(spread, _TILE, partial(_link_tile, similarity), LINKS))
+        spread = filled.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+        return map_groups(spread, _TILE, partial(task, similarity), schema)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return work.store(compare(tiles, contents, _link_tile, LINKS))
 
     sizes = members.groupBy("cell").agg(F.ceil(F.sum("places") / block_texts).alias("blocks"))
     members = work.store(lookup(members, sizes, ["cell"]))
     linked = components(links_in(_within_blocks(members)), work)
-    crowded = work.store(_labelled(members.where(F.col("blocks") > 1), linked))
+    crowded = work.store(_labelled(members.where(F.col("blocks") > 1).drop("blocks"), linked))
     if crowded.isEmpty():
         return linked
-    return components(linked.union(links_in(_across_blocks(crowded, block_texts))), work)
+    wide_tiles = _across_blocks(crowded, block_texts * _SKETCHES_PER_TEXT)
+    hopeful = compare(wide_tiles, contents.drop("text"), _screen_tile, _MEMBERS).distinct()
+    further = links_in(_across_blocks(work.store(hopeful), block_texts))
+    return components(linked.union(further), work)
 
 
 def _cell_members(nodes: DataFrame) -> DataFrame:
@@ -136,10 +147,14 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """A tile for each block. A cell's lowest node is in all its blocks, to tie them together."""
-    blocks = F.when(F.col("node") == F.col("cell"), _up_to("blocks"))
-    blocks = blocks.otherwise(F.array(_block_among("blocks")))
-    tiles = F.transform(blocks, lambda block: _tile(block, block)).alias("tiles")
+    """A tile for each block.
+
+    In a cell that needs several, each member lies in two half-size blocks, which ties them
+    together.
+    """
+    blocks = F.when(F.col("blocks") > 1, 4 * F.col("blocks")).otherwise(1)
+    own = F.array_distinct(F.array(*(_block_among(blocks, draw) for draw in range(2))))
+    tiles = F.transform(own, lambda block: _tile(block, block)).alias("tiles")
     return members.select("cell", "node", F.col("node").alias("component"), tiles)
 
 
@@ -158,9 +173,9 @@ def _across_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     )
     is_stray, strays = F.col("component") != F.col("largest"), F.col("stray_blocks")
     own = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among("settled_blocks"))
-    others = _up_to(F.when(is_stray, strays + F.col("settled_blocks")).otherwise(strays))
-    tiles = F.transform(others, lambda other: _tile(own, other)).alias("tiles")
-    return lookup(members, cells, ["cell"], "inner").select("cell", "node", "component", tiles)
+    met = F.when(is_stray, strays + F.col("settled_blocks")).otherwise(strays)
+    tiles = F.transform(F.sequence(F.lit(0), met - 1), lambda other: _tile(own, other))
+    return lookup(members, cells, ["cell"], "inner").select(*members.columns, tiles.alias("tiles"))
 
 
 def _tile(own: Column, other: Column) -> Column:
@@ -168,12 +183,8 @@ def _tile(own: Column, other: Column) -> Column:
     return F.struct(own.alias("block"), low.alias("low"), high.alias("high"))
 
 
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("cell", "node"), blocks)
-
-
-def _up_to(blocks: Column | str) -> Column:
-    return F.sequence(F.lit(0), F.try_subtract(blocks, F.lit(1)))
+def _block_among(blocks: Column | str, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("cell", "node", F.lit(draw)), blocks)
 
 
 def _labelled(nodes: DataFrame, linked: DataFrame) -> DataFrame:
@@ -190,15 +201,26 @@ def _sketch(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _link_tile(similarity: Similarity, tile: pa.Table) -> Columns:
-    """Just enough links between the tile's components to join those that hold similar texts."""
+def _likely_pairs(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, ...]:
+    """The rows of the tile's two blocks, and which pairs of them the odd sketches let through."""
     labels, blocks = tile["component"].to_numpy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("low", "high"))
     sketches = np.frombuffer(from_binary(tile["sketch"])[0], np.uint64).reshape(len(tile), -1)
     likely = similarity.may_reach(similarity.estimates(sketches[left], sketches[right]))
     likely &= labels[left, None] != labels[right]
-    if np.array_equal(left, right):
-        likely = np.triu(likely)
+    return left, right, np.triu(likely) if np.array_equal(left, right) else likely
+
+
+def _screen_tile(similarity: Similarity, tile: pa.Table) -> Columns:
+    """The tile's members that have a likely partner in another component."""
+    left, right, likely = _likely_pairs(similarity, tile)
+    hopeful = tile.take(np.union1d(left[likely.any(axis=1)], right[likely.any(axis=0)]))
+    return dict(zip(hopeful.column_names, hopeful.columns))
+
+
+def _link_tile(similarity: Similarity, tile: pa.Table) -> Columns:
+    """Just enough links between the tile's components to join those that hold similar texts."""
+    labels, (left, right, likely) = tile["component"].to_numpy(), _likely_pairs(similarity, tile)
     links = {"node": [], "component": []}
     if not likely.any():
         return links
