@@ -5,6 +5,7 @@ shuffle, so the rules run inside the scan.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import any_of
 from playledger.llm.common.documents import WHITESPACE, doc_id, let, whole_text
 
-REPEAT_WINDOW_WORDS = 8
+# Repeats are looked for in windows of two to the power of this many words.
+_WINDOW_DOUBLINGS = 3
 
 # The commonest function words of each language that the stop-word rule covers.
 STOP_WORDS = {
@@ -92,13 +94,14 @@ def _counts(docs: DataFrame) -> Column:
     """A struct of everything that the rules count, for which the text is split only once."""
     text = whole_text()
     has_stop_words = F.col("lang").isin(*STOP_WORDS) if "lang" in docs.columns else F.lit(False)
-    stop_words = sorted(set(" ".join(STOP_WORDS.values()).split()))
+    listed = " ".join(STOP_WORDS.values())
+    stop_words = sorted({*listed.split(), *listed.title().split(), *listed.upper().split()})
 
     def matching(items: Column, pattern: str) -> Column:
         return F.size(F.filter(items, lambda item: item.rlike(pattern)))
 
     def counted(words: Column, lines: Column) -> Column:
-        stops = F.filter(words, lambda word: F.lower(word).isin(stop_words))
+        stops = F.filter(words, lambda word: word.isin(stop_words))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -110,7 +113,7 @@ def _counts(docs: DataFrame) -> Column:
             "n_stop_words": F.when(has_stop_words, F.size(stops)),
             "n_lines": F.size(lines),
             "n_bullet_lines": matching(lines, r"^\s*+[-*•‣◦]\s"),
-            "n_ellipsis_lines": matching(lines, r"(\.\.\.|…)\s*+$"),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -119,13 +122,22 @@ def _counts(docs: DataFrame) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: counted(words, lines)))
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(" \t\r"))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
-    width = REPEAT_WINDOW_WORDS
+    """How many words lie in an 8-word window that occurs more than once, going by 64-bit hashes."""
+    width = 1 << _WINDOW_DOUBLINGS
+
+    def doubled(span: int, windows: Column) -> Column:
+        halves = (F.slice(windows, first, F.size(windows) - span) for first in (1, 1 + span))
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
-            return any_of(entry["words"] == F.get(ordered, rank + d)["words"] for d in (-1, 1))
+            return any_of(entry["hash"] == F.get(ordered, rank + d)["hash"] for d in (-1, 1))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -134,14 +146,13 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
+        entries = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
         # Most texts repeat nothing, which a hash set shows without sorting.
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         starts = let(F.sort_array(entries), repeated_starts)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - width),
-        lambda start: F.concat_ws(" ", *(words[start + step] for step in range(width))),
-    )
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for doubling in range(_WINDOW_DOUBLINGS):
+        hashes = let(hashes, partial(doubled, 1 << doubling))
+    return F.when(F.size(words) > width, let(hashes, count)).otherwise(0)
