@@ -1,5 +1,6 @@
 """Learning a toxicity lexicon from labelled documents."""
 
+import math
 from functools import partial
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ _TERM_PRECISION = 0.95
 _MAX_TERM_CHARS = 40
 _MAX_CANDIDATES = 100_000
 _MAX_INNOCENT_WORDS = 100_000
-_TERMS_PER_EXAMPLE = 5
 _LEAST_STRENGTH = 0.1
 _LEAST_PURITY = 0.5
 
@@ -55,32 +55,32 @@ def _terms(examples: DataFrame, base_rate: float, limit: int, work: Workspace) -
     uses = uses.where(F.length("word") <= _MAX_TERM_CHARS)
     counts = work.store(uses.groupBy("word").agg(*_tally()))
 
-    # The log odds that a word is a term rather than unrelated to the label.
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    odds = (
-        F.log(F.lit(_EXPECTED_TERMS / max(counts.count(), 10 * _EXPECTED_TERMS)))
-        + toxic * F.log(F.lit(_TERM_PRECISION / base_rate))
-        + harmless * F.log(F.lit((1 - _TERM_PRECISION) / (1 - base_rate)))
-    )
-    strength = (toxic + 0.5) / (toxic + harmless + 1) / (1 + F.exp(-odds))
-    by_odds = [F.desc("odds"), "word"]
-    candidates = (
-        counts.select("word", odds.alias("odds"), strength.alias("strength"))
-        .where(F.col("strength") >= _LEAST_STRENGTH)
-        .orderBy(*by_odds)
-        .limit(_MAX_CANDIDATES)
-    )
-    # Near copies of one toxic text make all its rare words look like terms. A text's label is
-    # explained by its few likeliest words, so only those get its support.
-    supported = (
+    prior = math.log(_EXPECTED_TERMS / max(counts.count(), 10 * _EXPECTED_TERMS))
+    toxic, harmless, by_odds = F.col("toxic"), F.col("harmless"), [F.desc("odds"), "word"]
+    evidence = toxic * math.log(_TERM_PRECISION / base_rate)
+    evidence += harmless * math.log((1 - _TERM_PRECISION) / (1 - base_rate))
+
+    def likeliest(words: DataFrame, credit: Column, most: int) -> DataFrame:
+        """Words by the log odds of being a term, given this share of their evidence."""
+        strength = (toxic + 0.5) / (toxic + harmless + 1) / (1 + F.exp(-F.col("odds")))
+        rated = words.withColumn("odds", prior + credit * evidence).withColumn("strength", strength)
+        return rated.where(F.col("strength") >= _LEAST_STRENGTH).orderBy(*by_odds).limit(most)
+
+    # Near copies of one toxic text make all its rare words look like terms. So the examples in
+    # which a word stands beside one and the same likelier word count as a single occasion.
+    candidates = likeliest(counts, F.lit(1), _MAX_CANDIDATES)
+    leader = F.first("word").over(Window.partitionBy("example").orderBy(*by_odds))
+    occasion = F.when(leader == F.col("word"), F.col("example")).otherwise(F.xxhash64(leader))
+    occasions = (
         uses.where("toxic")
+        .select("example", "word")
         .join(F.broadcast(candidates), "word")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("example").orderBy(*by_odds)))
-        .where(F.col("rank") <= _TERMS_PER_EXAMPLE)
-        .select(*candidates.columns)
-        .distinct()
+        .withColumn("occasion", occasion)
+        .groupBy(*counts.columns)
+        .agg(F.count_distinct("occasion").alias("occasions"))
     )
-    return dict(supported.orderBy(*by_odds).limit(limit).select("word", "strength").collect())
+    terms = likeliest(occasions, F.col("occasions") / toxic, limit)
+    return dict(terms.select("word", "strength").collect())
 
 
 def _with_misspellings(terms: dict[str, float], examples: DataFrame, work: Workspace) -> Lexicon:
