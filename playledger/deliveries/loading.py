@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.concurrency import run_together
 from playledger.functions.columns import or_zero
 from playledger.operators import summaries, upserts
 from playledger.operators.lineage import checkpoint
-from playledger.plans.concurrency import run_together
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
+from playledger.concurrency import run_together
 from playledger.operators import plays, summaries
 from playledger.plans import audit, cleaning
-from playledger.plans.concurrency import run_together
 from playledger.plans.reporting import publish_reports, staged_and_reported
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 from playledger.plans.workflow import Workflow, WorkflowHalted

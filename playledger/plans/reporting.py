@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.concurrency import run_together
 from playledger.functions.text import non_empty
 from playledger.operators.totals import row_counts
 from playledger.plans import audit
-from playledger.plans.concurrency import run_together
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, STAGING, Warehouse
 from playledger.reports import charts
 from playledger.sources.stored import store

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playledger import schemas
+from playledger.concurrency import run_together
 from playledger.operators.plays import as_facts
 from playledger.operators.summaries import album_summary, hourly_summary
 from playledger.operators.totals import row_counts
-from playledger.plans.concurrency import run_together
 from playledger.sources.exports import CSV_TABLE_OPTIONS, Dialect
 from playledger.sources.files import absolute, fresh_folder
 from playledger.sources.stored import StoredTable

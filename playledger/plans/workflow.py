@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.concurrency import run_together
 from playledger.plans import audit
 from playledger.plans.cleaning import clean_exports, cleaned_table
-from playledger.plans.concurrency import run_together
 from playledger.plans.reporting import chart_datasets, write_datasets
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
 from playledger.schemas import DOUBLE, INT, LONG, schema_of

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
+from playledger.concurrency import run_together
 from playledger.functions import dates
 from playledger.functions.columns import all_of, computed_once
-from playledger.plans.concurrency import run_together
 from playledger.sources.stored import StoredTable
 
 # The exports' second clock is this many hours behind UTC, all year.

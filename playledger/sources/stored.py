@@ -7,6 +7,7 @@ pending change is completed, and a change whose id is already recorded is skippe
 time is assumed.
 """
 
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.plans.concurrency import run_together
+from playledger.concurrency import run_together
 from playledger.schemas import DATE, INT, LONG
 from playledger.sources import files
 
@@ -137,6 +138,10 @@ class StoredTable:
                 self._publish(record)
         return record["partitions"]
 
+    def change(self, change: Change) -> list[str]:
+        """Apply a change that needs no id, as working it out and applying it again is harmless."""
+        return self.change_once(uuid.uuid4().hex, lambda: change)
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id is complete."""
         return files.read_record(self.spark, self._applied_path(change_id)) is not None

@@ -24,7 +24,7 @@ from playledger.reports.rankings import chart_order
 from playledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from playledger.sources.stored import Change, StoredTable
 from playledger.streaming.job import RULE_COLUMNS, PeriodicTableJob, StreamJob, change_id
-from playledger.upkeep.compaction import fragmented, new_change_id
+from playledger.upkeep.compaction import fragmented
 
 WEEK_DAYS = 7
 
@@ -170,7 +170,7 @@ class TrendingArtists(PeriodicTableJob):
         if periods := fragmented(self.table, spare_files=self.spare_files):
             days = self.table.read_partitions(periods).groupBy("artist_name", "play_day", "period")
             added_up = days.agg(F.sum("play_count").alias("play_count"))
-            self.table.change_once(new_change_id(), lambda: Change(periods, added_up))
+            self.table.change(Change(periods, added_up))
 
 
 @dataclass(frozen=True)

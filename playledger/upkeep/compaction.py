@@ -1,6 +1,5 @@
 """Merging the small files that appends leave in a table's partitions."""
 
-import uuid
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -40,12 +39,7 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[s
     task = of_partition(first_tasks) + F.pmod(place, of_partition(list(needed.values())))
     rows = table.read_partitions(needed).withColumn("_task", task.cast("int"))
     arranged = rows.repartitionById(tasks, "_task").select(table.schema.names)
-    return table.change_once(new_change_id(), lambda: Change(needed, arranged, is_arranged=True))
-
-
-def new_change_id() -> str:
-    """An id for a change that alters no figure, and so may be repeated freely."""
-    return f"upkeep-{uuid.uuid4().hex}"
+    return table.change(Change(needed, arranged, is_arranged=True))
 
 
 def compaction_report(facts: StoredTable, files_before: DataFrame) -> DataFrame:

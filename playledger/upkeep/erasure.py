@@ -9,7 +9,6 @@ from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.totals import overall
 from playledger.plans.warehouse import FACT, TIME_COUNTS, Warehouse
 from playledger.sources.stored import Change
-from playledger.upkeep.compaction import new_change_id
 
 RETENTION_DAYS = 180
 
@@ -40,7 +39,7 @@ def erase_listeners(warehouse: Warehouse, listeners: DataFrame) -> DataFrame:
         months=facts.partitions_hit(),
     )
     staying = erased.join_to(facts.read_partitions(measured["months"]), ["listener_id"], "anti")
-    facts.change_once(new_change_id(), lambda: Change(measured["months"], staying))
+    facts.change(Change(measured["months"], staying))
     warehouse.register(FACT)
     warehouse.summarise()
     return counts
