@@ -23,6 +23,8 @@ Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 3 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = WeakSet()
 
 
@@ -90,7 +92,19 @@ def runs(values: np.ndarray) -> list[slice]:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Make sure that executors can import this library; returns the schema in Arrow's form."""
+    """Get the session ready for Python tasks; returns the schema in Arrow's form.
+
+    Unless the session has chosen a size for Arrow batches, they are made as small as a chunk. Spark
+    holds several copies of a batch outside the heap, and its default is twenty times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    _supply_library(spark)
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _supply_library(spark: SparkSession) -> None:
+    """Make sure that executors can import this library."""
     package = Path(playledger.__file__).parent
     # A package that was imported from an archive came by --py-files, and executors have it.
     if package.is_dir() and spark.sparkContext not in _supplied_contexts:
@@ -102,4 +116,3 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
         write_bytes(spark, location, content.getvalue())
         spark.sparkContext.addPyFile(location)
         _supplied_contexts.add(spark.sparkContext)
-    return to_arrow_schema(StructType.fromDDL(schema))

@@ -29,7 +29,7 @@ from playledger.llm.common.tasks import Columns, map_shard_pairs, map_texts
 from playledger.llm.common.words import END, START, Words, chained
 from playledger.llm.scoring import exchange
 from playledger.operators.joins import lookup
-from playledger.operators.lineage import workspace, written_out
+from playledger.operators.lineage import Workspace, workspace, written_out
 from playledger.operators.skew import shuffle_partitions
 
 # For an order with too few n-grams to estimate the discounts of counts 1, 2 and 3 or more.
@@ -60,7 +60,7 @@ class KneserNeyModel:
         if order < 1:
             raise ValueError("order must be at least 1")
         with workspace(docs.sparkSession) as work:
-            counts = work.store(_adjusted_counts(docs.select(whole_text()), order))
+            counts = _adjusted_counts(docs.select(whole_text()), order, work)
             profiles = _counts_of_counts(counts, order)
             discounts = F.lit([list(modified_discounts(profile)) for profile in profiles])
             rank = F.least("count", F.lit(3)).cast("int") - 1
@@ -71,7 +71,7 @@ class KneserNeyModel:
                     (F.sum("discount") / F.sum("count")).alias("backoff"),
                 )
             )
-            rated = work.store(lookup(counts, contexts, ["context"]))
+            rated = work.store(lookup(counts, contexts, ["context"]).drop("context"))
             uniform = 1 / (sum(profiles[0].values()) + 1)
 
             levels = []
@@ -115,7 +115,7 @@ def modified_discounts(profile: Mapping[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(texts: DataFrame, order: int, work: Workspace) -> DataFrame:
     """Each ``gram`` with its adjusted ``count``, its plain ``frequency`` and its two parts."""
 
     def keys(length: int) -> list[str]:
@@ -125,9 +125,8 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     level = map_texts(texts, partial(_occurrences, order), schema).withColumn("frequency", F.lit(1))
     levels = []
     for length in range(order, 0, -1):
-        level = level.groupBy(keys(length)).agg(
-            F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        )
+        totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
+        level = work.store(level.groupBy(keys(length)).agg(*totals))
         suffix = F.col(f"gram{length - 1}") if length > 1 else F.lit(0).cast("long")
         levels.append(level.select(F.lit(length), *keys(length)[-2:], suffix, "count", "frequency"))
     names = ["length", "gram", "context", "suffix", "count", "frequency"]
