@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from playledger.functions.columns import or_zero
 from playledger.operators.lineage import checkpoint_measuring
@@ -107,7 +107,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 500)
 def _size_bytes(value: Column, kind: DataType) -> Column:
     """An upper estimate of the memory that a value takes."""
     own = F.lit(_VALUE_BYTES).cast("long")
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return own + or_zero(F.octet_length(value))
     if isinstance(kind, StructType):
         return sum((_size_bytes(value[field.name], field.dataType) for field in kind), own)

@@ -64,7 +64,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, at_scale, how):
     assert_same_rows(rows_of(salted), rows_of(skewed.join(table, "key", how)))
 
 
-@pytest.mark.parametrize("note", ["note", "struct(note)", "array(struct(note))"])
+@pytest.mark.parametrize("note", ["note", "binary(note)", "struct(note)", "array(struct(note))"])
 @pytest.mark.parametrize("text_length, is_broadcast", [(10, True), (3_000, False)])
 def test_lookup_broadcasts_by_measured_bytes(spark, skewed, note, text_length, is_broadcast):
     table = frame(spark, "key string, note string", [("hot", "x" * text_length)])
