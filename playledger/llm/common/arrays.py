@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Any odd multiplier with well-mixed bits spreads 64-bit keys over their top bits.
+_SCRAMBLER = 0x2545F4914F6CDD1D
+
 
 def edges_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive lists of these lengths start, followed by where the last one ends."""
@@ -46,12 +49,22 @@ def padded(
 
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct values in order of appearance, by hashing rather than sorting.
+    """Number distinct 64-bit values in order of appearance, by hashing rather than sorting.
 
     Returns each value's number, and the place where each number first occurs.
     """
-    numbers = pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
-    return numbers, first_places(numbers)
+    earliest, unsettled, keys = np.empty(len(values), np.int32), np.arange(len(values)), values
+    while len(unsettled):
+        # Each slot goes to its earliest claimant. Values that differ from it try again.
+        keys, bits = keys * _SCRAMBLER, (2 * len(keys)).bit_length()
+        slots = keys >> 64 - bits & (1 << bits) - 1
+        claims = np.full(1 << bits, len(values), np.int32)
+        np.minimum.at(claims, slots, unsettled.astype(np.int32))
+        earliest[unsettled] = winners = claims[slots]
+        losers = np.flatnonzero(values[winners] != values[unsettled])
+        unsettled, keys = unsettled[losers], keys[losers]
+    is_first = earliest == np.arange(len(values))
+    return (np.cumsum(is_first) - 1)[earliest], np.flatnonzero(is_first)
 
 
 def first_places(numbers: np.ndarray) -> np.ndarray:

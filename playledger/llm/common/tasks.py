@@ -82,12 +82,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive runs of items whose sizes add up to ``limit`` at most, but for a run's last."""
-    return runs((np.cumsum(sizes) - sizes) // limit)
-
-
-def runs(values: np.ndarray) -> list[slice]:
-    """The runs of equal values in a non-negative array."""
-    edges = run_edges(values).tolist()
+    edges = run_edges((np.cumsum(sizes) - sizes) // limit).tolist()
     return list(map(slice, edges, edges[1:]))
 
 

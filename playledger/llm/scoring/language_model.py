@@ -15,6 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,7 @@ from playledger.functions.columns import or_zero
 from playledger.llm.common.array_files import map_arrays, write_arrays
 from playledger.llm.common.arrays import edges_of, narrowed, ranges, sums
 from playledger.llm.common.documents import doc_id, whole_text
-from playledger.llm.common.tasks import (
-    Columns,
-    chunks,
-    map_batches,
-    map_shard_pairs,
-    map_texts,
-    runs,
-)
+from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups, map_texts
 from playledger.llm.scoring import exchange
 from playledger.llm.scoring.routing import NGrams, Routing, prefix_counts
 from playledger.llm.scoring.trie import (
@@ -114,10 +108,8 @@ class LanguageModel:
         rows come out as they went in, and an empty table gives no rows. Other columns are ignored.
         """
         questions = exchange.send(docs.select(doc_id(), whole_text()), self._ask, self.shards)
-        by_shard = questions.repartition(shuffle_partitions(docs.sparkSession), "shard")
-        replies = map_batches(
-            by_shard.sortWithinPartitions("shard"), self._reply, exchange.MESSAGES
-        )
+        by_shard = questions.repartitionById(self.shards, "shard")
+        replies = map_batches(by_shard, self._reply, exchange.MESSAGES)
         return exchange.receive(replies, 2, self._conclude, _SCORES)
 
     @property
@@ -135,8 +127,10 @@ class LanguageModel:
         spark = texts.sparkSession
         every_shard = spark.range(self.shards).select(F.col("id").cast("int").alias("shard"))
         blocks = map_texts(texts, self._tally, "shard int, payload binary")
+        blocks = blocks.union(every_shard.withColumn("payload", F.lit(b"")))
+        by_shard = blocks.repartitionById(self.shards, "shard")
         totals = (
-            map_shard_pairs(blocks, every_shard, partial(self._draft, drafts), _NODES)
+            map_groups(by_shard, ["shard"], partial(self._draft, drafts), _NODES)
             .groupBy("depth", "context", "word")
             .agg(F.sum("occurrences").alias("occurrences"), F.sum("followers").alias("followers"))
             .toArrow()
@@ -151,7 +145,7 @@ class LanguageModel:
         coded, shards, uses = self._routing().address(grams, self.shards)
         return exchange.packed(np.column_stack([coded, np.bincount(uses)]), shards)
 
-    def _draft(self, drafts: str, shard: int, blocks: pa.Table, _: pa.Table) -> Columns:
+    def _draft(self, drafts: str, blocks: pa.Table) -> Columns:
         """Store the counts that are complete in this shard, and return its part of the others."""
         routing, rows = self._routing(), exchange.unpacked(blocks["payload"], self.order + 1)
         nodes = Nodes.counted(routing.word_hashes(rows[:, :-1]), rows[:, -1])
@@ -160,7 +154,7 @@ class LanguageModel:
         small = {
             name: narrowed(getattr(own, name)) for name in ("depth", "occurrences", "followers")
         }
-        write_arrays(f"{drafts}/{shard}", own._asdict() | small)
+        write_arrays(f"{drafts}/{blocks['shard'][0]}", own._asdict() | small)
         # A follower that is hot itself turns up in many shards, so it is counted after the sum.
         hot = nodes.take(is_hot)
         return hot._asdict() | {"followers": hot.followers - hot.children()}
@@ -177,19 +171,17 @@ class LanguageModel:
         return exchange.Inquiry(*self._routing().address(grams, self.shards), about)
 
     def _reply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Answer the messages for one shard, whose number is that of the task."""
+        trie = map_arrays(self._trie_file(TaskContext.get().partitionId()))
         routing = self._routing()
 
-        def answer(shard: int, questions: np.ndarray) -> np.ndarray:
-            trie = map_arrays(self._trie_file(shard))
+        def answer(questions: np.ndarray) -> np.ndarray:
             occurrences, codes = walk_trie(trie, routing.word_hashes(questions))
             filled = np.pad(codes, [(0, 0), (0, 8 - codes.shape[1])])
             return np.column_stack([occurrences, filled.view("<i8")])
 
         for messages in chunks(batches, "payload"):
-            shards = messages["shard"].to_numpy()
-            for run in runs(shards):
-                from_trie = partial(answer, shards[run.start])
-                yield exchange.reply(pa.table(messages[run]), self.order, from_trie)
+            yield exchange.reply(pa.table(messages), self.order, answer)
 
     def _conclude(self, about: Columns, answers: np.ndarray) -> Columns:
         """Interpolate. Place i predicts the token after it, from the n-grams that start up to i."""
