@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import lru_cache
 from itertools import batched
 
@@ -17,9 +18,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _REMEMBERED_BYTES = 12 << 20
 _IDS = pa.large_list(pa.uint32())
 
-# The UTF-8 bytes that are white space, and the further ones with which white space can begin.
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# The UTF-8 bytes that are white space, and those with which any white space can begin.
+_IS_BLANK = np.isin(np.arange(256), list(string.whitespace.encode()))
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def default_vocabulary() -> str:
@@ -78,7 +80,7 @@ class _Encoder:
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _IDS)]
-        for some in batched(texts.cast(pa.large_string()).to_numpy(zero_copy_only=False), 4096):
+        for some in batched(texts.cast(pa.large_string()).to_numpy(zero_copy_only=False), 256):
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encoded], _IDS))
         return pa.concat_arrays(parts)
@@ -102,12 +104,13 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
 
 
 def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Where the bytes may be cut: a word takes the space before it, and other blanks stay apart."""
-    blanks = np.flatnonzero(_IS_BLANK[data[:-1]])
-    blanks = blanks[~_MAY_BEGIN_BLANK[data[blanks + 1]]]
+    """Where the bytes may be cut: a word takes the space before it, but no other blank or sign."""
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[text_edges] = True
-    blanks = blanks[~is_edge[blanks + 1]]
+    signs = np.flatnonzero(data[:-1] < ord("A"))
+    blanks = signs[_IS_BLANK[data[signs]]]
+    blanks = blanks[~_MAY_BEGIN_BLANK[data[blanks + 1]] & ~is_edge[blanks + 1]]
     is_edge[blanks] = True
     is_edge[blanks[data[blanks] != ord(" ")] + 1] = True
+    is_edge[signs[_IS_LETTER[data[signs - 1]]]] = True
     return np.flatnonzero(is_edge)
