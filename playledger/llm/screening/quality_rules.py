@@ -93,7 +93,8 @@ def _failed_rules(counts: Column, rules: Sequence[Rule]) -> Column:
 def _counts(docs: DataFrame) -> Column:
     """A struct of everything that the rules count, for which the text is split only once."""
     text = whole_text()
-    has_stop_words = F.col("lang").isin(*STOP_WORDS) if "lang" in docs.columns else F.lit(False)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    has_stop_words = lang.cast("string").isin(*STOP_WORDS)
     listed = " ".join(STOP_WORDS.values())
     stop_words = sorted({*listed.split(), *listed.title().split(), *listed.upper().split()})
 
