@@ -12,15 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import computed_once
 from playledger.llm.common.documents import WHITESPACE, chosen_rows, doc_id, text_hash, whole_text
 from playledger.llm.common.tasks import Columns, map_groups, map_shard_pairs
 from playledger.llm.dedup.cuckoo import CuckooFilter
 from playledger.operators.joins import LookupTable, lookup
 from playledger.operators.lineage import workspace, written_out
-from playledger.operators.skew import shuffle_partitions
+from playledger.operators.skew import HotKeys, shuffle_partitions
 
 DIGESTS_PER_SHARD = 500_000
 
+_DIGEST_BYTES = 32
 _FILTERS = "shard int, slots binary"
 _CONTENT = "digest binary, owner_id long, content string"
 
@@ -86,18 +88,22 @@ class TextIndex:
         gives no rows. Other columns are ignored.
         """
         # The second hash keeps apart different texts even if they were to share a digest.
-        key = ["digest", "content_hash"]
-        texts = _texts(docs).withColumn("content_hash", F.xxhash64("content"))
+        identity = F.concat("digest", F.xxhash64("content").cast("string").cast("binary"))
+        texts = _texts(docs)
         with workspace(docs.sparkSession) as work:
-            rows = work.store(texts.drop("content"))
-            hits = LookupTable.of(self._hits(rows)).join_to(texts, ["digest"], "semi", rows)
-            groups = hits.groupBy(*key, "content").agg(
-                F.min("doc_id").alias("first_id"), F.count("*").alias("group_size")
+            rows = work.store(texts.withColumn("identity", identity).drop("content"))
+            hot = HotKeys.find(rows, ["digest"])
+            groups = (
+                hot.join(hot.spread(texts.drop("text_hash")), self._hits(rows), "semi")
+                .groupBy(identity.alias("identity"), "content")
+                .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
+                .withColumn("digest", F.substring("identity", 1, _DIGEST_BYTES))
             )
+            verified = self._verified(groups).drop("digest", "content")
             is_live = F.coalesce("is_live", F.lit(False))
             keep_id = F.when(is_live, F.col("owner_id")).otherwise(F.coalesce("first_id", "doc_id"))
             return written_out(
-                lookup(rows, self._verified(groups).drop("content"), key).select(
+                lookup(rows, verified, ["identity"]).select(
                     "doc_id",
                     keep_id.alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -154,8 +160,9 @@ class TextIndex:
 def _texts(docs: DataFrame) -> DataFrame:
     # The pattern passes over single spaces, which are most runs and need no replacing.
     content = F.regexp_replace(whole_text(), rf"[{WHITESPACE}]{{2,}}|[\x09-\x0D]", " ")
-    normalised = docs.select(doc_id(), text_hash(), content.alias("content"))
-    return normalised.withColumn("digest", F.unhex(F.sha2("content", 256)))
+    normalised = docs.select(doc_id(), text_hash(), computed_once(content).alias("content"))
+    digest = F.unhex(F.sha2("content", 8 * _DIGEST_BYTES))
+    return normalised.withColumn("digest", computed_once(digest))
 
 
 def _keepers(decisions: DataFrame) -> DataFrame:
