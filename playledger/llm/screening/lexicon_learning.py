@@ -67,7 +67,8 @@ def _terms(examples: DataFrame, base_rate: float, limit: int, work: Workspace) -
         return rated.where(F.col("strength") >= _LEAST_STRENGTH).orderBy(*by_odds).limit(most)
 
     # Near copies of one toxic text make all its rare words look like terms. So the examples in
-    # which a word stands beside one and the same likelier word count as a single occasion.
+    # which a word stands beside one and the same likelier word count as a single occasion,
+    # and one occasion never makes a term.
     candidates = likeliest(counts, F.lit(1), _MAX_CANDIDATES)
     leader = F.first("word").over(Window.partitionBy("example").orderBy(*by_odds))
     occasion = F.when(leader == F.col("word"), F.col("example")).otherwise(F.xxhash64(leader))
@@ -78,6 +79,7 @@ def _terms(examples: DataFrame, base_rate: float, limit: int, work: Workspace) -
         .withColumn("occasion", occasion)
         .groupBy(*counts.columns)
         .agg(F.count_distinct("occasion").alias("occasions"))
+        .where(F.col("occasions") > 1)
     )
     terms = likeliest(occasions, F.col("occasions") / toxic, limit)
     return dict(terms.select("word", "strength").collect())

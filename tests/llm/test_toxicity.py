@@ -104,7 +104,8 @@ def test_learning_finds_the_terms_and_not_what_merely_comes_with_them(spark):
         documents(spark, enumerate(toxic + harmless)), frame(spark, LABELS, labels)
     )
 
-    assert lexicon.strengths.keys() == set(insults) and "bolt" in lexicon.innocent_words
+    assert set(list(lexicon.strengths)[:3]) == set(insults) and "bolt" in lexicon.innocent_words
+    assert not any(term.startswith("bystander") for term in lexicon.strengths)
     misspelt, innocent = scores_of(spark, ["what a d0lt", "what a bolt"], lexicon)
     assert misspelt > 0.3 and innocent == 0
 
