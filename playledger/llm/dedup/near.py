@@ -5,7 +5,7 @@ group of near copies is examined a few times rather than once per band. A cell i
 bounded size, and a task compares one or two blocks, a *tile*. Pairs never leave a task: it reports
 only the links that join what was still apart.
 
-The first round compares within blocks. That takes linear time and unites any group whose members
+The first pass compares within blocks. That takes linear time and unites any group whose members
 resemble each other. The second compares across blocks, but only for the nodes still outside their
 cell's largest component, so no candidate that could change a component is passed over. It runs on
 the sketches alone first, and fetches the texts only of those that have a likely partner.
