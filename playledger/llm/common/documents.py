@@ -57,7 +57,7 @@ def chosen_rows(docs: DataFrame, chosen: DataFrame, *order: str) -> DataFrame:
     each task drops such repeats before the shuffle. ``chosen`` must not repeat a pair, and the
     result is sorted by its columns named in ``order``.
     """
-    key = F.struct("doc_id", "text_hash").alias("key")
+    key = F.concat_ws(":", "doc_id", "text_hash").alias("key")
     details = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     rows = (
         docs.select(F.struct("*").alias("row"), doc_id(), text_hash())

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playledger.llm.__main__ import QUERIES, main
+from playledger.llm.common.documents import chosen_rows, doc_id, text_hash
 from playledger.operators.lineage import written_out
+from tests.building import physical_plan
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, prose, write_corpus
 from tests.llm.plain import ids_of
@@ -39,6 +41,11 @@ def test_stages_pass_odd_rows_on_unchanged_whatever_their_columns(spark, odd_doc
         assert Counter() < Counter(rows_of(result)) < given, name
 
 
+def test_choosing_rows_shuffles_the_documents_once(odd_docs):
+    chosen = written_out(odd_docs.select(doc_id(), text_hash()))
+    assert physical_plan(chosen_rows(odd_docs, chosen)).count("Exchange") == 2
+
+
 def test_empty_tables_give_empty_results(spark, no_docs_dir):
     jobs = [corpus_pipeline.run, *QUERIES.values()]
     with ThreadPoolExecutor(4) as pool:
