@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_STRETCH_BITS = 12
+from playledger.operators.skew import shuffle_partitions
 
 
 def with_offsets(
@@ -34,6 +34,8 @@ def with_shuffled_offsets(
 ) -> DataFrame:
     """:func:`with_offsets` in a pseudo-random order that follows from the ``identity`` columns."""
     draw = F.xxhash64(F.lit(seed), *identity)
-    drawn = rows.withColumns({"_stretch": F.shiftright(draw, 64 - _STRETCH_BITS), "_draw": draw})
+    # One or two stretches per task. Being the draw's top bits, they do not affect the order.
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
+    drawn = rows.withColumns({"_stretch": F.shiftright(draw, 64 - bits), "_draw": draw})
     order = ["_stretch", "_draw", *identity]
     return with_offsets(drawn, size, [within], order, name).drop("_stretch", "_draw")
