@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,23 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def input_split(docs: DataFrame) -> Column:
+    """A name for the part of ``docs`` that a row comes from; names sort in the table's order.
+
+    Spark hands files to tasks by size, so a table that was written in order has to go by file name
+    and offset. One that comes from a shuffle or a join goes by task.
+    """
+    task = F.format_string("%010d", F.spark_partition_id())
+    split = F.format_string("%s %020d %s", F.input_file_name(), F.input_file_block_start(), task)
+    try:
+        docs.select(split)
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        split = task
+    return split.alias("split")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row however often the body names it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -3,20 +3,25 @@
 A document is cut only if it is longer than a sequence. Spark counts the pieces by length, the plan
 is solved on that small histogram, and each piece finds its sequence from its rank among the pieces
 of its length. Token ids take no part in any of the shuffles that decide the layout.
+
+Ranks follow the order of the rows, and each combination's repeats are spaced evenly over all
+sequences. So an order that was chosen beforehand, such as an interleaving of sources, carries over.
 """
 
+import json
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import quotient
 from playledger.llm.common.arrays import edges_of, ranges, to_binary
-from playledger.llm.common.documents import doc_id, whole_text
-from playledger.llm.common.offsets import with_shuffled_offsets
+from playledger.llm.common.documents import doc_id, input_split, whole_text
+from playledger.llm.common.offsets import with_offsets
 from playledger.llm.common.tasks import Columns, map_texts
 from playledger.llm.tokens.encoding import token_ids
 from playledger.llm.tokens.packing_plan import Combination, plan_sequences
@@ -24,11 +29,11 @@ from playledger.operators.lineage import written_out
 
 # Lengths are rounded up to units, of which a sequence has at most this many.
 MAX_UNITS = 256
+# About this many sequences are numbered together. It does not affect the result.
+STRETCH_SEQUENCES = 1 << 13
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_RUNS = pa.schema(
-    dict.fromkeys(["of_units", "first_rank", "times", "first_id", "slot"], pa.int64())
-)
+_PIECES = "doc_id long, split string, start long, length long, doc_tokens long, ids binary"
+_SLOTS = "array<struct<combination int, times long, slot int, units long>>"
 
 
 @dataclass(frozen=True)
@@ -81,14 +86,13 @@ def pack_documents(
     The plan combines up to ``depth`` pieces; those that it leaves over are packed greedily, in any
     number. A long text fills whole sequences and its rest is packed like a short one. A null or
     empty text is just its end id. Null ids and repeated rows are packed like any other row. Pieces
-    of equal length are dealt out by a hash of their place in the input. An empty table gives no
-    pieces. Other columns are ignored.
+    of equal length keep the order of their rows. An empty table gives no pieces. Other columns are
+    ignored.
     """
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be at least 1")
-    cut = map_texts(
-        docs.select(doc_id(), whole_text()), partial(_cut, vocabulary, end_id, window), _PIECES
-    )
+    texts = docs.select(doc_id(), input_split(docs), whole_text())
+    cut = map_texts(texts, partial(_cut, vocabulary, end_id, window), _PIECES)
     stored = written_out(
         cut.withColumns({"ids_crc32": F.crc32("ids"), "piece_id": F.monotonically_increasing_id()})
     )
@@ -98,15 +102,12 @@ def pack_documents(
     histogram = np.zeros(capacity + 1, np.int64)
     for units, count in pieces.groupBy("units").count().collect():
         histogram[units] = count
-    runs = _runs(docs.sparkSession, plan_sequences(histogram, depth))
+    seats = _seats(docs.sparkSession, plan_sequences(histogram, depth))
 
-    repeat = F.col("rank") - F.col("first_rank")
-    in_run = (F.col("units") == F.col("of_units")) & repeat.between(0, F.col("times") - 1)
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("slot"))
     layout = (
-        with_shuffled_offsets(pieces, F.lit(1), "units", ["piece_id"], "rank")
-        .join(F.broadcast(runs), in_run)
-        .withColumn("sequence_id", F.col("first_id") + repeat)
+        with_offsets(pieces, F.lit(1), ["units"], ["split", "piece_id"], "rank")
+        .join(seats.hint("merge"), ["units", "rank"])
         .withColumn("offset", filled - F.col("length"))
     )
     columns = "doc_id start length ids_crc32 doc_tokens sequence_id offset piece_id".split()
@@ -121,6 +122,7 @@ def _cut(vocabulary: str, end_id: int, window: int, chunk: pa.RecordBatch) -> Co
     lengths = np.minimum(doc_tokens[owners] - starts, window)
     return {
         "doc_id": chunk["doc_id"].take(owners),
+        "split": chunk["split"].take(owners),
         "start": starts,
         "length": lengths,
         "doc_tokens": doc_tokens[owners],
@@ -128,15 +130,34 @@ def _cut(vocabulary: str, end_id: int, window: int, chunk: pa.RecordBatch) -> Co
     }
 
 
-def _runs(spark: SparkSession, plan: Counter[Combination]) -> DataFrame:
-    """Per slot of each combination: the ranks of the pieces that fill it, and in which sequences.
+def _seats(spark: SparkSession, plan: Counter[Combination]) -> DataFrame:
+    """Each ``slot`` of each ``sequence_id``, with the ``units`` and ``rank`` of the piece for it.
 
-    Its size depends on ``MAX_UNITS`` alone, so it may be broadcast.
+    Repeat i of a combination that is used n times lies at (i + 1/2) / n of the way through all
+    sequences. That way is cut into stretches of bounded size, which are numbered apart: how many
+    sequences and pieces come before a stretch follows from the plan alone.
     """
-    runs, ranks, first_id = [], Counter(), 0
-    for lengths, times in sorted(plan.items()):
-        for slot, units in enumerate(lengths):
-            runs.append(dict(zip(_RUNS.names, (units, ranks[units], times, first_id, slot))))
-            ranks[units] += times
-        first_id += times
-    return spark.createDataFrame(pa.Table.from_pylist(runs, _RUNS))
+    stretches = -(-plan.total() // STRETCH_SEQUENCES)
+    slots = [
+        {"combination": number, "times": times, "slot": slot, "units": units}
+        for number, (lengths, times) in enumerate(sorted(plan.items()))
+        for slot, units in enumerate(lengths)
+    ]
+
+    def repeats_before(stretch: Column) -> Column:
+        return quotient(2 * stretch * F.col("times") + stretches - 1, 2 * stretches)
+
+    first, end = (repeats_before(F.col("stretch") + step) for step in (0, 1))
+    in_stretch, of_length = Window.partitionBy("stretch"), Window.partitionBy("stretch", "units")
+    in_turn = [(F.col("repeat") + 0.5) / F.col("times"), "combination"]
+    sequence_id = F.col("sequences_before") + F.dense_rank().over(in_stretch.orderBy(*in_turn)) - 1
+    rank = F.col("pieces_before") + F.row_number().over(of_length.orderBy(*in_turn, "slot")) - 1
+    return (
+        spark.range(stretches)
+        .toDF("stretch")
+        .select("stretch", F.inline(F.from_json(F.lit(json.dumps(slots)), _SLOTS)))
+        .withColumn("sequences_before", F.sum(F.when(F.col("slot") == 0, first)).over(in_stretch))
+        .withColumn("pieces_before", F.sum(first).over(of_length))
+        .withColumn("repeat", F.explode(F.when(first < end, F.sequence(first, end - 1))))
+        .select(sequence_id.alias("sequence_id"), "slot", "units", rank.alias("rank"))
+    )

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playledger.llm import queries
+from playledger.llm.tokens import packing
 from playledger.llm.tokens.packing import pack_documents
 from playledger.llm.tokens.packing_plan import (
     best_fit,
@@ -16,8 +17,9 @@ from playledger.llm.tokens.packing_plan import (
     least_squares_repeats,
     plan_sequences,
 )
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents
+from playledger.operators.lineage import written_out
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.plain import as_bytes, ids_of
 
 counts = st.sampled_from([0, 0, 1, 2, 3, 50, 10**11])
@@ -76,10 +78,30 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(odd_docs, vocabulary, wi
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= window
 
 
+@pytest.mark.parametrize("origin", ["shuffle", "join", "files"])
+def test_pieces_of_equal_length_keep_the_order_of_their_rows(spark, vocabulary, origin):
+    docs = written_out(documents(spark, [(n, prose(n, 1 + n % 30)) for n in range(400)]))
+    if origin == "join":
+        docs = docs.join(written_out(docs.select("doc_id")), "doc_id")
+    docs = docs.repartitionByRange(7, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
+    packed = pack_documents(written_out(docs) if origin == "files" else docs, vocabulary, 1, 40)
+
+    by_length = defaultdict(list)
+    for piece in packed.layout.orderBy("sequence_id", "offset").collect():
+        by_length[piece.length].append((-piece.doc_id, piece.start))
+    assert len(by_length) == 40 and all(places == sorted(places) for places in by_length.values())
+
+
+def test_the_layout_does_not_depend_on_the_size_of_a_stretch(odd_docs, vocabulary, monkeypatch):
+    whole = rows_of(pack_documents(odd_docs, vocabulary, 1, 100).layout)
+    monkeypatch.setattr(packing, "STRETCH_SEQUENCES", 3)
+    assert_same_rows(rows_of(pack_documents(odd_docs, vocabulary, 1, 100).layout), whole)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, vocabulary):
     texts = {1: "a" + " a" * 6, 2: "b" + " b" * 8}
-    packing = pack_documents(documents(spark, texts.items()), vocabulary, end_id=1, window=12)
-    sequences = {row.doc_ids[0]: row.ids for row in packing.sequences(pad_id=300).collect()}
+    packed = pack_documents(documents(spark, texts.items()), vocabulary, end_id=1, window=12)
+    sequences = {row.doc_ids[0]: row.ids for row in packed.sequences(pad_id=300).collect()}
     eight, ten = (ids_of(text, vocabulary, 1) for text in texts.values())
     assert sequences == {1: as_bytes(eight), 2: as_bytes([*ten, 300, 300])}
 

@@ -33,6 +33,21 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path,
     assert_same_rows(rows_of(packed), expected)
 
 
+def test_sources_stay_interleaved_in_the_packed_sequences(spark):
+    # Only the first source has texts that fill whole sequences, so packing could part the two.
+    rows = [(n, prose(n, 1_500 + n), "en", "books") for n in range(100)]
+    rows += [(n, prose(n, 100 + n % 100), "en", "posts") for n in range(100, 1_100)]
+    mixed = written_out(corpus_pipeline.mix_to_weights(spark, documents(spark, rows), ""))
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").drop("ids").collect()
+
+    sequences, tokens = 1 + max(piece.sequence_id for piece in pieces), Counter()
+    for piece in pieces:
+        tokens[4 * piece.sequence_id // sequences, rows[piece.doc_id][3]] += piece.length
+    for quarter in range(4):
+        books, posts = tokens[quarter, "books"], tokens[quarter, "posts"]
+        assert 0.35 < books / (books + posts) < 0.65
+
+
 def test_stages_pass_odd_rows_on_unchanged_whatever_their_columns(spark, odd_docs, odd_dir):
     given = Counter(rows_of(odd_docs))
     for name, stage in corpus_pipeline.STAGES[:-1]:
