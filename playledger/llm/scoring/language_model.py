@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
 from playledger.llm.common.array_files import map_arrays, write_arrays
-from playledger.llm.common.arrays import edges_of, narrowed, ranges, sums
+from playledger.llm.common.arrays import edges_of, from_binary, ranges, sums
 from playledger.llm.common.documents import doc_id, whole_text
 from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups, map_texts
-from playledger.llm.scoring import exchange
+from playledger.llm.scoring import exchange, varints
 from playledger.llm.scoring.routing import NGrams, Routing, prefix_counts
 from playledger.llm.scoring.trie import (
     BACKOFF_OF_CODE,
@@ -65,13 +65,13 @@ class LanguageModel:
         docs: DataFrame,
         folder: str,
         order: int = 3,
-        discount: float = 1.0,
+        discount: float = 0.75,
         shard_tokens: int = 1 << 20,
     ) -> Self:
         """Count all n-grams of all texts, and store the model in a new ``folder``.
 
-        The default discount takes one whole occurrence from every n-gram. A training text then
-        gains nothing from phrases that it alone has, and such phrases need no room in the trie.
+        With a discount below 1, every n-gram is stored. A discount of 1 takes all their own
+        probability from those seen once, so that they score like unseen ones and are left out.
         Raise ``shard_tokens`` as far as a task's memory allows, at about 200 bytes a token.
 
         A null text is empty, repeated rows count each time, and an empty table gives a model in
@@ -145,23 +145,26 @@ class LanguageModel:
         coded, shards, uses = self._routing().address(grams, self.shards)
         return exchange.packed(np.column_stack([coded, np.bincount(uses)]), shards)
 
-    def _draft(self, drafts: str, blocks: pa.Table) -> Columns:
-        """Store the counts that are complete in this shard, and return its part of the others."""
-        routing, rows = self._routing(), exchange.unpacked(blocks["payload"], self.order + 1)
+    def _count(self, tallies: np.ndarray) -> tuple[Nodes, np.ndarray]:
+        """The nodes of a shard's packed tallies, and whether each is hot."""
+        routing, rows = self._routing(), varints.decode(tallies).reshape(-1, self.order + 1)
         nodes = Nodes.counted(routing.word_hashes(rows[:, :-1]), rows[:, -1])
-        is_hot = routing.is_hot(nodes.keys())
-        own = nodes.take(~is_hot & ((nodes.depth == 1) | (nodes.occurrences > self.discount)))
-        small = {
-            name: narrowed(getattr(own, name)) for name in ("depth", "occurrences", "followers")
-        }
-        write_arrays(f"{drafts}/{blocks['shard'][0]}", own._asdict() | small)
+        return nodes, routing.is_hot(nodes.keys())
+
+    def _draft(self, drafts: str, blocks: pa.Table) -> Columns:
+        """Store a shard's tallies, far smaller than its nodes; return its part of the hot ones."""
+        tallies = from_binary(blocks["payload"])[0]
+        write_arrays(f"{drafts}/{blocks['shard'][0]}", {"tallies": tallies})
+        nodes, is_hot = self._count(tallies)
         # A follower that is hot itself turns up in many shards, so it is counted after the sum.
         hot = nodes.take(is_hot)
         return hot._asdict() | {"followers": hot.followers - hot.children()}
 
     def _finish(self, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in batch["shard"].to_pylist()):
-            nodes = Nodes.joined(Nodes(**map_arrays(f"{drafts}/{name}")) for name in (shard, "hot"))
+            nodes, is_hot = self._count(map_arrays(f"{drafts}/{shard}")["tallies"])
+            nodes = nodes.take(~is_hot & ((nodes.depth == 1) | (nodes.occurrences > self.discount)))
+            nodes = Nodes.joined([nodes, Nodes(**map_arrays(f"{drafts}/hot"))])
             write_arrays(self._trie_file(shard), build_trie(nodes, self.order, self.discount))
             yield {"shard": [shard]}
 

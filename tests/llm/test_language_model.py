@@ -28,7 +28,7 @@ def quantised(value: float, least_code: int = 0) -> float:
 class PlainModel:
     """Absolute discounting on tuples of words, with None for both ends of a text."""
 
-    def __init__(self, texts: list[str | None], order: int = 3, discount: float = 1.0):
+    def __init__(self, texts: list[str | None], order: int = 3, discount: float = 0.75):
         self.order, self.discount = order, discount
         self.words, self.grams = Counter(), Counter()
         for text in texts:
@@ -97,6 +97,14 @@ def test_scores_match_brute_force(spark, tmp_path, order, discount, shard_tokens
     assert plain.score(unseen[0])[-1] == pytest.approx(exact, rel=0.005)
 
 
+def test_a_passage_seen_once_is_far_likelier_than_its_words_in_reverse(spark, tmp_path):
+    words = [f"word{number}" for number in range(50)]
+    texts = [" ".join(words), " ".join(reversed(words))]
+    model = LanguageModel.train(documents(spark, [(0, texts[0])]), str(tmp_path / "model"))
+    seen, unseen = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert seen.score - unseen.score > len(words)
+
+
 def test_odd_rows_match_brute_force(spark, odd_dir):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
