@@ -7,24 +7,34 @@ source is less than one block from its share (Baruah et al., 1996).
 
 That choice is sequential, but with whole-number shares it repeats after as many slots as they add
 up to. One period is scheduled, and each block then finds its slot by arithmetic, wherever it is.
+
+The period is shared out among *streams*. Light sources of nearly equal weight take the turns of one
+stream in rotation, so the period stays short however many there are. Each of a stream's m members
+has an m-th of its weight. The stream's turns from j * m to (j + 1) * m - 1 then all lie between the
+release and the deadline of a member's block j, so the bound holds for every member by itself.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import quotient
+from playledger.functions.columns import or_zero, quotient
 from playledger.llm.common.documents import chosen_rows, doc_id, let, text_hash, whole_text
 from playledger.llm.common.offsets import with_shuffled_offsets
-from playledger.operators.lineage import checkpoint_measuring, written_out
+from playledger.operators.lineage import written_out
 
 # Weights that need a longer period than this are rounded to about as many parts.
 MAX_PERIOD = 4096
 
+# Quotas below this part of the whole share a stream with the others of their grade, about 4% wide.
+_LIGHT_WEIGHT = 1 / 256
+_GRADES_PER_DOUBLING = 16
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -44,92 +54,161 @@ class Mixture:
 
     def shares(self) -> list[int]:
         """Each source's slots per period: exact if possible, and 0 only for a weight of 0."""
-        weights = [Fraction(str(weight)) for weight in self.weights.values()]
-        total = sum(weights)
-        parts = [weight / total for weight in weights]
-        period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD)
-        return [max(round(part * period), 1) if part else 0 for part in parts]
+        return _shares(self.weights.values())
+
+
+@dataclass(frozen=True)
+class Quotas:
+    """A mixture of any number of sources, as a ``table`` with one row for each ``source``.
+
+    ``supply`` is the number of characters that it has, and ``quota`` how many to draw, at least 1.
+    """
 
+    table: DataFrame
 
-def levelled_mixture(docs: DataFrame, share: float = 0.8, named_sources: int = 255) -> Mixture:
+
+class _Streams(NamedTuple):
+    """Each stream's slots per period and number of sources, and the rows that were dealt to them.
+
+    The rows have their ``stream``, their source's number in it as ``member``, and its ``quota``.
+    """
+
+    shares: list[int]
+    members: list[int]
+    rows: DataFrame
+
+
+def levelled_mixture(docs: DataFrame, share: float = 0.8) -> Quotas:
     """Draw ``share`` of the corpus as evenly from its sources as is possible without repeats.
 
-    Small sources give all they have and large ones equal amounts (UniMax; Chung et al., 2023). Only
-    the largest ``named_sources`` get their own weight; the rest and null sources count as one.
+    Small sources give all they have and large ones equal amounts (UniMax; Chung et al., 2023).
+    Every source gets its own quota; null sources count as one.
     """
-    sizes = docs.groupBy(_source()).agg(F.sum(_size()).alias("size"))
-    sizes, measured = checkpoint_measuring(sizes, total=F.sum("size"))
-    if not measured["total"]:
-        return Mixture({None: 1}, 0)
-    largest = sizes.dropna().orderBy(F.desc("size"), "source").limit(named_sources)
-    supplies = dict(largest.collect())
-    supplies[None] = measured["total"] - sum(supplies.values())
-
-    weights, wanted = {}, math.ceil(share * measured["total"])
-    for source in sorted(supplies, key=supplies.get):
-        even_part = max(wanted // (len(supplies) - len(weights)), 1)
-        weights[source] = min(supplies[source], even_part)
-        wanted -= weights[source]
-    return Mixture(weights, sum(weights.values()))
+    supplies = written_out(docs.groupBy(_source()).agg(F.sum(_size()).alias("supply")))
+    supply = F.col("supply")
+    total, level = supplies.agg(or_zero(F.sum(supply))).first()[0], 1
+    # Newton's method: what is missing is split among the sources that have more to give. It never
+    # overshoots, and each pass halves either what is missing or the number of those sources.
+    while True:
+        quotas = supplies.withColumn("quota", F.least(supply, F.lit(level)))
+        drawn, givers = quotas.agg(or_zero(F.sum("quota")), F.count_if(supply > level)).first()
+        missing = math.ceil(share * total) - drawn
+        if missing <= 0 or not givers:
+            return Quotas(quotas)
+        level += -(-missing // givers)
 
 
 def schedule_sources(
-    docs: DataFrame, mixture: Mixture, block_chars: int = 8192, seed: int = 0
+    docs: DataFrame, mixture: Mixture | Quotas, block_chars: int = 8192, seed: int = 0
 ) -> DataFrame:
     """Every document's place in the mixture; read them in order of ``slot`` and ``position``.
 
     ``position`` is the number of its source's characters before it. ``block``, ``release``,
     ``deadline`` and ``slot`` describe the block in which it starts; a long document also takes up
-    its source's next blocks. It is ``selected`` if it starts within its source's ``weight`` of the
+    its source's next blocks. It is ``selected`` if it starts within its source's part of the
     budget. A source that runs dry leaves its later slots empty. ``source`` is the mixture's name
     for it, so null for all that share the weight under None.
 
     A document whose source has no weight is listed with null places and is not selected. A null or
     empty text counts as one character, and a null id like any other. Rows that repeat an id and a
     text are one document, under the first of their sources in the mixture. Equal deadlines also go
-    to the source that is named first. An empty table gives no rows. Other columns are ignored.
+    to the source that is named first; the streams of :class:`Quotas` go by their smallest supply.
+    An empty table gives no rows. Other columns are ignored.
     """
-    shares = mixture.shares()
+    deal = _streams_by_quota if isinstance(mixture, Quotas) else _streams_by_weight
+    streams = deal(docs.select(doc_id(), text_hash(), _source(), _size().alias("size")), mixture)
+    shares = streams.shares
     period = sum(shares)
+    seat = F.when(F.col("stream").isNotNull(), F.struct("stream", "member", "source", "quota"))
+    lane = F.coalesce(F.col("member") * len(shares) + F.col("stream"), F.lit(-1))
     distinct = written_out(
-        docs.select(doc_id(), text_hash(), _stream(mixture).alias("stream"), _size().alias("size"))
-        .groupBy("doc_id", "text_hash", "size")
-        .agg(F.coalesce(F.min("stream"), F.lit(-1)).alias("stream"))
+        streams.rows.groupBy("doc_id", "text_hash", "size")
+        .agg(F.min(seat).alias("seat"))
+        .select("doc_id", "text_hash", "size", "seat.*")
+        .withColumn("lane", lane)
     )
     share = F.nullif(F.get(F.lit(shares), "stream"), F.lit(0))
-    weight = share / period
+    members = F.get(F.lit(streams.members), "stream").cast("long")
     position = F.when(share.isNotNull(), F.col("position"))
     block = quotient(position, block_chars)
-    budget = math.inf if mixture.budget_chars is None else mixture.budget_chars
+    turns = block * members + F.col("member")
     identity = ["doc_id", "text_hash"]
     return (
-        with_shuffled_offsets(distinct, F.col("size"), "stream", identity, "position", seed)
-        .withColumn("turn", block % share)
+        with_shuffled_offsets(distinct, F.col("size"), "lane", identity, "position", seed)
+        .withColumn("turn", turns % share)
         .join(F.broadcast(_timetable(docs.sparkSession, shares)), ["stream", "turn"], "left")
         .select(
             "doc_id",
-            F.get(F.lit(list(mixture.weights)).cast("array<string>"), "stream").alias("source"),
-            weight.alias("weight"),
+            "source",
+            (share / (period * members)).alias("weight"),
             F.col("size").alias("n_chars"),
             position.alias("position"),
             block.alias("block"),
-            _release(block, share, period).alias("release"),
-            _deadline(block, share, period).alias("deadline"),
-            (quotient(block, share) * period + F.col("slot")).alias("slot"),
-            F.coalesce(position < weight * budget, F.lit(False)).alias("selected"),
+            _release(block, share, period * members).alias("release"),
+            _deadline(block, share, period * members).alias("deadline"),
+            (quotient(turns, share) * period + F.col("slot")).alias("slot"),
+            F.coalesce(position < F.col("quota"), F.lit(False)).alias("selected"),
             "text_hash",
         )
     )
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, block_chars: int = 8192, seed: int = 0
+    docs: DataFrame, mixture: Mixture | Quotas, block_chars: int = 8192, seed: int = 0
 ) -> DataFrame:
     """The documents that :func:`schedule_sources` selects, in its order, with all their columns."""
     schedule = schedule_sources(docs, mixture, block_chars, seed)
     return chosen_rows(docs, schedule.where("selected"), "slot", "position")
 
 
+def _shares(weights: Iterable[float]) -> list[int]:
+    parts = _parts(weights)
+    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD)
+    return [max(round(part * period), 1) if part else 0 for part in parts]
+
+
+def _parts(weights: Iterable[float]) -> list[Fraction]:
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact)
+    return [weight / total for weight in exact]
+
+
+def _streams_by_weight(rows: DataFrame, mixture: Mixture) -> _Streams:
+    """A stream for each of the mixture's weights."""
+    shares = mixture.shares()
+    budget = math.inf if mixture.budget_chars is None else mixture.budget_chars
+    quotas = [share / sum(shares) * budget for share in shares]
+    seats = {
+        "member": F.lit(0),
+        "source": F.get(F.lit(list(mixture.weights)).cast("array<string>"), "stream"),
+        "quota": F.get(F.lit(quotas), "stream"),
+    }
+    dealt = rows.withColumn("stream", _stream(mixture)).withColumns(seats)
+    return _Streams(shares, [1] * len(shares), dealt)
+
+
+def _streams_by_quota(rows: DataFrame, quotas: Quotas) -> _Streams:
+    """A stream for each heavy source and for each grade of light ones.
+
+    Only the streams are gathered: at most 256 heavy sources, and 16 grades per bit of a quota.
+    """
+    total = quotas.table.agg(or_zero(F.sum("quota"))).first()[0]
+    alone = F.concat_ws(" ", F.lit("source"), "source")
+    grade = F.floor(F.log2("quota") * _GRADES_PER_DOUBLING).cast("string")
+    is_light = F.col("quota") < total * _LIGHT_WEIGHT
+    labelled = quotas.table.withColumn("label", F.when(is_light, grade).otherwise(alone))
+    sums = labelled.groupBy("label").agg(F.min("supply").alias("low"), F.sum("quota"), F.count("*"))
+    streams = sorted(sums.collect(), key=lambda stream: (stream.low, stream.label))
+    # Without any source, one idle stream keeps the period from being empty.
+    labels, _, weights, members = map(list, zip(*streams or [("", 0, 1, 1)]))
+
+    stream = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("int")
+    sources = labelled.select(F.col("source").alias("name"), "quota", stream.alias("stream"))
+    seats = written_out(with_shuffled_offsets(sources, F.lit(1), "stream", ["name"], "member"))
+    dealt = rows.join(seats, F.col("source").eqNullSafe(F.col("name")), "left")
+    return _Streams(_shares(weights), members, dealt)
+
+
 def _timetable(spark: SparkSession, shares: list[int]) -> DataFrame:
     """One period, earliest deadline first: the ``slot`` of each ``turn`` of each ``stream``.
 
@@ -162,11 +241,11 @@ def _timetable(spark: SparkSession, shares: list[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(filled["turns"]))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
+def _release(block: Column, share: Column, period: Column | int) -> Column:
     return quotient(block * period, share)
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
+def _deadline(block: Column, share: Column, period: Column | int) -> Column:
     return quotient((block + 1) * period + share - 1, share)
 
 

@@ -51,8 +51,31 @@ def test_sources_without_weight_are_listed_but_not_placed(spark):
 
 def test_levelling_trims_only_the_large_sources(spark):
     docs = sources_of(spark, {"hot": 60, "big": 25, "small": 10, "tiny": 3, None: 2})
-    expected = Mixture({None: 50, "small": 100, "big": 175, "hot": 175}, budget_chars=500)
-    assert levelled_mixture(docs, share=0.5, named_sources=3) == expected
+    quotas = levelled_mixture(docs, share=0.5).table.select("source", "quota")
+    assert dict(rows_of(quotas)) == {None: 20, "tiny": 30, "small": 100, "big": 175, "hot": 175}
+
+
+@pytest.mark.parametrize("count", [1_000, 5_000])
+def test_any_number_of_small_sources_stays_whole(spark, at_scale, count):
+    small = {f"s{number}": 2 for number in range(count)}
+    docs = sources_of(spark, {"hot": count} | small)
+    selected = schedule_sources(docs, levelled_mixture(docs)).where("selected")
+    assert Counter(row.source for row in selected.collect()) == {"hot": count * 2 // 5} | small
+
+
+def test_each_of_many_sources_is_less_than_a_block_from_its_own_weight(spark):
+    sizes = {"hot": 900, None: 3, "": 40} | {f"s{number}": 1 + number % 7 for number in range(400)}
+    docs = sources_of(spark, sizes)
+    rows = schedule_sources(docs, levelled_mixture(docs), block_chars=10).orderBy("slot").collect()
+    assert len({row.slot for row in rows}) == len(rows)
+    drawn, budget = Counter(), 0.8 * len(rows)
+    for row in rows:
+        assert row.block == drawn[row.source]
+        assert row.release <= row.slot < row.deadline
+        assert row.weight * row.slot - 1 < row.block < row.weight * (row.slot + 1)
+        assert row.source == "hot" or row.weight == pytest.approx(sizes[row.source] / budget, 0.01)
+        drawn[row.source] += 1
+    assert drawn == sizes
 
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
