@@ -35,6 +35,8 @@ MAX_PERIOD = 4096
 _LIGHT_WEIGHT = 1 / 256
 _GRADES_PER_DOUBLING = 16
 
+_UNLIMITED = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -56,6 +58,13 @@ class Mixture:
         """Each source's slots per period: exact if possible, and 0 only for a weight of 0."""
         return _shares(self.weights.values())
 
+    def quotas(self) -> list[int]:
+        """Each source's part of the budget by its exact weight, in whole characters."""
+        if self.budget_chars is None:
+            return [_UNLIMITED] * len(self.weights)
+        parts = _parts(self.weights.values())
+        return [min(math.ceil(part * self.budget_chars), _UNLIMITED) for part in parts]
+
 
 @dataclass(frozen=True)
 class Quotas:
@@ -105,8 +114,9 @@ def schedule_sources(
 
     ``position`` is the number of its source's characters before it. ``block``, ``release``,
     ``deadline`` and ``slot`` describe the block in which it starts; a long document also takes up
-    its source's next blocks. It is ``selected`` if it starts within its source's part of the
-    budget. A source that runs dry leaves its later slots empty. ``source`` is the mixture's name
+    its source's next blocks. These follow ``weight``, the source's part of the slots, which the
+    timetable may have rounded. A document is ``selected`` if it starts within its source's exact
+    quota. A source that runs dry leaves its later slots empty. ``source`` is the mixture's name
     for it, so null for all that share the weight under None.
 
     A document whose source has no weight is listed with null places and is not selected. A null or
@@ -176,12 +186,10 @@ def _parts(weights: Iterable[float]) -> list[Fraction]:
 def _streams_by_weight(rows: DataFrame, mixture: Mixture) -> _Streams:
     """A stream for each of the mixture's weights."""
     shares = mixture.shares()
-    budget = math.inf if mixture.budget_chars is None else mixture.budget_chars
-    quotas = [share / sum(shares) * budget for share in shares]
     seats = {
         "member": F.lit(0),
         "source": F.get(F.lit(list(mixture.weights)).cast("array<string>"), "stream"),
-        "quota": F.get(F.lit(quotas), "stream"),
+        "quota": F.get(F.lit(mixture.quotas()), "stream"),
     }
     dealt = rows.withColumn("stream", _stream(mixture)).withColumns(seats)
     return _Streams(shares, [1] * len(shares), dealt)

@@ -78,6 +78,14 @@ def test_each_of_many_sources_is_less_than_a_block_from_its_own_weight(spark):
     assert drawn == sizes
 
 
+def test_a_weight_that_the_timetable_rounds_down_still_gets_its_whole_quota(spark):
+    docs = sources_of(spark, {"big": 20_000, "small": 5})
+    by_hand = Mixture({"big": 15_999, "small": 5}, budget_chars=160_040)
+    for mixture in (by_hand, levelled_mixture(docs)):
+        drawn = schedule_sources(docs, mixture).where("selected").groupBy("source").count()
+        assert dict(rows_of(drawn)) == {"big": 15_999, "small": 5}
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     def schedule(tasks: int, seed: int) -> list[tuple]:
         docs = sources_of(spark, {"a": 40, "b": 20}, tasks)
