@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Trim the largest sources until 80% of the text is left, and interleave all of them."""
-    return mix_sources(docs, levelled_mixture(docs, share=0.8))
+    """Interleave as much as the sources can supply at the weights of their most even 80%."""
+    return mix_sources(docs, levelled_mixture(docs, share=0.8, fill=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

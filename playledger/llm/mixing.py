@@ -87,15 +87,20 @@ class _Streams(NamedTuple):
     rows: DataFrame
 
 
-def levelled_mixture(docs: DataFrame, share: float = 0.8) -> Quotas:
+def levelled_mixture(docs: DataFrame, share: float = 0.8, fill: bool = False) -> Quotas:
     """Draw ``share`` of the corpus as evenly from its sources as is possible without repeats.
 
     Small sources give all they have and large ones equal amounts (UniMax; Chung et al., 2023).
     Every source gets its own quota; null sources count as one.
+
+    With ``fill``, ``share`` only sets the weights, and the budget is the most that the sources can
+    supply at those weights: all quotas grow in step until one source gives all it has.
     """
     supplies = written_out(docs.groupBy(_source()).agg(F.sum(_size()).alias("supply")))
     supply = F.col("supply")
-    total, level = supplies.agg(or_zero(F.sum(supply))).first()[0], 1
+    total, smallest = supplies.agg(or_zero(F.sum(supply)), or_zero(F.min(supply))).first()
+    # Every level up to the smallest supply gives the same, equal weights.
+    level = smallest if fill else 1
     # Newton's method: what is missing is split among the sources that have more to give. It never
     # overshoots, and each pass halves either what is missing or the number of those sources.
     while True:

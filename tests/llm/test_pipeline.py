@@ -1,6 +1,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -33,6 +34,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path,
     assert_same_rows(rows_of(packed), expected)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [([50], [50]), ([50, 50], [50, 50]), ([46, 50, 54], [46, 46, 46]), ([10, 90], [10, 70])],
+    ids=["alone", "equal", "nearly equal", "one dominant"],
+)
+def test_mixing_drops_only_what_the_weights_require(spark, sizes, kept):
+    sources = [f"s{number}" for number, size in enumerate(sizes) for _ in range(size)]
+    docs = documents(spark, [(n, f"{n:010}", "en", source) for n, source in enumerate(sources)])
+    drawn = Counter(row.source for row in corpus_pipeline.mix_to_weights(spark, docs, "").collect())
+    assert [drawn[source] for source in sorted(drawn)] == kept
+
+
 def test_sources_stay_interleaved_in_the_packed_sequences(spark):
     # Only the first source has texts that fill whole sequences, so packing could part the two.
     rows = [(n, prose(n, 1_500 + n), "en", "books") for n in range(100)]
