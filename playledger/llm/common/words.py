@@ -1,6 +1,7 @@
 """The words of a chunk of texts as numbers, and hashes of word sequences."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -59,3 +60,8 @@ def chained(sequences: np.ndarray | int, words: np.ndarray) -> np.ndarray:
         mixed *= multiplier
     mixed ^= mixed >> 31
     return mixed.view(np.int64)
+
+
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """The hash of each row, read as a sequence of words."""
+    return reduce(chained, rows.T, np.zeros(len(rows), np.int64))

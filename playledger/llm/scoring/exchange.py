@@ -9,20 +9,27 @@ replies back in the order of the text. The texts themselves are never shuffled.
 import pickle
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
 from playledger.llm.common.arrays import first_places, from_binary, narrowed, run_edges, to_binary
 from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups
 from playledger.llm.scoring import varints
+from playledger.operators.lineage import workspace, written_out
 
 MESSAGES = "chunk long, shard int, is_note boolean, payload binary"
 
+# Less text than this is not worth a further turn.
+TURN_BYTES = 128 << 20
+
 
 class Inquiry(NamedTuple):
     """What a chunk asks: rows of integers, and the shard that can answer each.
@@ -49,22 +56,48 @@ def unpacked(payloads: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return varints.decode(from_binary(payloads)[0]).reshape(-1, width)
 
 
+def every_shard(spark: SparkSession, shards: int) -> DataFrame:
+    """One row for each ``shard``."""
+    return spark.range(shards).select(F.col("id").cast("int").alias("shard"))
+
+
+def in_turns(
+    docs: DataFrame, score: Callable[[DataFrame], DataFrame], most_turns: int
+) -> DataFrame:
+    """Apply ``score`` to all of ``docs``, one part after another, reading them once for each.
+
+    Questions and replies together outweigh the texts. Those of one part are freed before the next
+    begins, so the scratch space shrinks with the number of turns.
+    """
+    text_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+    turns = min(text_bytes // TURN_BYTES + 1, most_turns)
+    turn = F.pmod(F.xxhash64("text"), F.lit(turns))
+    with workspace(docs.sparkSession):
+        parts = [written_out(score(docs.where(turn == number))) for number in range(turns)]
+    return reduce(DataFrame.union, parts)
+
+
 def send(texts: DataFrame, ask: Callable[[pa.RecordBatch], Inquiry], shards: int) -> DataFrame:
     """The messages of every chunk of ``texts``."""
 
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         task = TaskContext.get().partitionId()
         for number, chunk in enumerate(chunks(batches, "text")):
-            inquiry = ask(chunk)
-            note = {"shard": [hash((task, number)) % shards], "payload": [_note(inquiry, shards)]}
-            for is_note, part in ((True, note), (False, packed(inquiry.questions, inquiry.shards))):
-                count = len(part["shard"])
-                yield part | {"chunk": [task << 32 | number] * count, "is_note": [is_note] * count}
+            note_by = hash((task, number)) % shards
+            yield from messages_of(ask(chunk), task << 32 | number, shards, note_by)
 
     # Sorted, so that a task that runs again after an executor is lost forms the very same chunks.
     return map_batches(texts.sortWithinPartitions(*texts.columns), messages, MESSAGES)
 
 
+def messages_of(inquiry: Inquiry, chunk: int, shards: int, note_by: int) -> Iterator[Columns]:
+    """One chunk's questions, and its note, which travels by way of the shard ``note_by``."""
+    note = {"shard": [note_by], "payload": [_note(inquiry, shards)]}
+    for is_note, part in ((True, note), (False, packed(inquiry.questions, inquiry.shards))):
+        count = len(part["shard"])
+        yield part | {"chunk": [chunk] * count, "is_note": [is_note] * count}
+
+
 def reply(messages: pa.Table, width: int, answer: Callable[[np.ndarray], np.ndarray]) -> Columns:
     """In a shard's task: the messages, with a row of answers in place of each row of questions."""
     notes, asked = messages.filter(pc.field("is_note")), messages.filter(~pc.field("is_note"))

@@ -7,51 +7,53 @@ an order, and h' for the context h less its first word::
 
 In logarithms this falls apart into one weight per known n-gram: what it adds to backing off, plus
 log g where it is a context. A text's log probability is the sum of the weights of its n-grams of
-all lengths, so each can be looked up by itself, in whichever shard its hash names.
+all lengths. Those that end at one token lie in one shard, which answers with their sum.
+
+The model grows with its corpus, so it is never gathered or broadcast: n-grams go to their shard.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple, Self
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import or_zero
-from playledger.llm.common.arrays import numbered, padded, places_in, ranges, sums
+from playledger.llm.common.array_files import map_arrays, write_arrays
+from playledger.llm.common.arrays import numbered, places_in, sums
 from playledger.llm.common.documents import whole_text
-from playledger.llm.common.tasks import Columns, map_shard_pairs, map_texts
-from playledger.llm.common.words import END, START, Words, chained
+from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups
+from playledger.llm.common.words import chained, row_hashes
 from playledger.llm.scoring import exchange
-from playledger.operators.joins import lookup
-from playledger.operators.lineage import Workspace, workspace, written_out
-from playledger.operators.skew import shuffle_partitions
+from playledger.llm.scoring.adjusted_counts import AdjustedCounts
+from playledger.llm.scoring.routing import NGrams, Routing
+from playledger.operators.lineage import workspace
+from playledger.sources.files import absolute, fresh_folder
 
 # For an order with too few n-grams to estimate the discounts of counts 1, 2 and 3 or more.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Weights are whole numbers of this many to a power of ten, so that sums do not depend on order.
 _UNITS = 100_000
-_SHARD_TEXT_BYTES = 32 << 20
-_SIEVE_WORDS = 1 << 20
-_SIEVE_SHIFTS = (32, 40, 48)
+_MOST_TURNS = 6
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The ``weight`` and ``frequency`` of each known ``gram``, and an unknown word's log10 chance.
+    """The weight of each known n-gram, in a shared ``folder``, and an unknown word's log10 chance.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
     Start marks fill up the context of a text's first words.
     """
 
+    folder: str
     order: int
-    grams: DataFrame
+    shards: int
     unknown_log10: float
 
     @classmethod
@@ -59,51 +61,80 @@ class KneserNeyModel:
         """Estimate the model from every ``text``. Without any, every text has probability 1."""
         if order < 1:
             raise ValueError("order must be at least 1")
-        with workspace(docs.sparkSession) as work:
-            counts = _adjusted_counts(docs.select(whole_text()), order, work)
-            profiles = _counts_of_counts(counts, order)
-            discounts = F.lit([list(modified_discounts(profile)) for profile in profiles])
-            rank = F.least("count", F.lit(3)).cast("int") - 1
-            counts = counts.withColumn("discount", discounts[F.col("length") - 1][rank])
-            contexts = work.store(
-                counts.groupBy("context").agg(
-                    F.sum("count").alias("total"),
-                    (F.sum("discount") / F.sum("count")).alias("backoff"),
-                )
-            )
-            rated = work.store(lookup(counts, contexts, ["context"]).drop("context"))
-            uniform = 1 / (sum(profiles[0].values()) + 1)
-
-            levels = []
-            for length in range(1, order + 1):
-                level = rated.where(F.col("length") == length)
-                if levels:
-                    lower = levels[-1].select("gram", "probability").toDF("suffix", "lower")
-                    level = lookup(level, lower, ["suffix"])
-                else:
-                    level = level.withColumn("lower", F.lit(uniform))
-                levels.append(work.store(_interpolated(level)))
-
-            root = contexts.where(F.col("context") == 0).agg(F.max("backoff")).first()[0] or 1
-            return cls(order, written_out(_weights(levels, contexts)), math.log10(root * uniform))
+        spark = docs.sparkSession
+        with workspace(spark) as work:
+            counts, histogram = AdjustedCounts.of(docs, order, work)
+            discounts, uniform, root_backoff = _smoothing(histogram, order)
+            every_shard = exchange.every_shard(spark, counts.shards)
+
+            questions = map_batches(every_shard, partial(_ask_contexts, counts), exchange.MESSAGES)
+            by_shard = questions.repartitionById(counts.shards, "shard")
+            reply = partial(exchange.reply, width=order + 1, answer=_context_totals)
+            replies = map_groups(by_shard, ["shard"], reply, exchange.MESSAGES)
+            weigh = partial(_weigh, counts, discounts, uniform)
+            work.store(exchange.receive(replies, 4, weigh, "shard int"))
+
+            # The keys take the most room, so they are written only when the messages are gone.
+            folder = absolute(spark, fresh_folder(spark, "kneser-ney"))
+            model = cls(folder, order, counts.shards, math.log10(root_backoff * uniform))
+            write_arrays(f"{folder}/routing", counts.routing()._asdict())
+            work.store(map_batches(every_shard, partial(model._finish, counts), "shard int"))
+        return model
 
     def score(self, docs: DataFrame, *carried: Column) -> DataFrame:
-        """Per row: the ``carried`` columns, ``n_tokens`` and the text's ``log10_probability``.
-
-        The commonest n-grams are resolved where they are read, and those that the model cannot have
-        are dropped there. The rest are joined to the model shard by shard.
-        """
-        spark, texts = docs.sparkSession, docs.select(*carried, whole_text())
-        text_bytes = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
-        shards = max(shuffle_partitions(spark), text_bytes // _SHARD_TEXT_BYTES)
-        digest = spark.sparkContext.broadcast(_Digest.of(self.grams))
-        questions = exchange.send(texts, partial(_ask, self.order, digest, shards), shards)
-        shard = F.pmod("gram", F.lit(shards)).cast("int").alias("shard")
-        table = self.grams.select(shard, "gram", "weight")
-        replies = map_shard_pairs(questions, table, _join_shard, exchange.MESSAGES)
-        result = texts.drop("text").schema
-        result.add("n_tokens", "long").add("log10_probability", "double")
-        return exchange.receive(replies, 1, partial(_conclude, self.unknown_log10), result.toDDL())
+        """Per row: the ``carried`` columns, ``n_tokens`` and the text's ``log10_probability``."""
+
+        def scored(part: DataFrame) -> DataFrame:
+            texts = part.select(*carried, whole_text())
+            questions = exchange.send(texts, self._ask, self.shards)
+            by_shard = questions.repartitionById(self.shards, "shard")
+            replies = map_batches(by_shard, self._reply, exchange.MESSAGES)
+            result = texts.drop("text").schema
+            result.add("n_tokens", "long").add("log10_probability", "double")
+            return exchange.receive(replies, 1, self._conclude, result.toDDL())
+
+        return exchange.in_turns(docs, scored, _MOST_TURNS)
+
+    def _routing(self) -> Routing:
+        return Routing(**map_arrays(f"{self.folder}/routing"))
+
+    def _finish(
+        self, counts: AdjustedCounts, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[Columns]:
+        for shard in (shard for batch in batches for shard in batch["shard"].to_pylist()):
+            keys = {f"keys{n}": level.keys for n, level in enumerate(counts.levels(shard), 1)}
+            weights = map_arrays(f"{counts.folder}/weights-{shard}")
+            write_arrays(f"{self.folder}/shard-{shard}", keys | weights)
+            yield {"shard": [shard]}
+
+    def _ask(self, chunk: pa.RecordBatch) -> exchange.Inquiry:
+        grams = NGrams.backwards(chunk["text"], self.order)
+        about = chunk.drop_columns("text").to_pydict() | {"n_tokens": grams.tokens}
+        return exchange.Inquiry(*self._routing().address(grams, self.shards), about)
+
+    def _reply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Answer the messages for one shard, whose number is that of the task."""
+        table = map_arrays(f"{self.folder}/shard-{TaskContext.get().partitionId()}")
+        routing = self._routing()
+
+        def answer(questions: np.ndarray) -> np.ndarray:
+            totals, rows, keys = np.zeros(len(questions), np.int64), np.arange(len(questions)), 0
+            for length, codes in enumerate(questions.T, 1):
+                keys = chained(keys, routing.word_hashes(codes[rows]))
+                places = places_in(table[f"keys{length}"], keys)
+                known = np.flatnonzero(places >= 0)
+                rows, keys = rows[known], keys[known]
+                totals[rows] += table[f"weights{length}"][places[known]]
+            # The sign goes to the lowest bit, which keeps small negative numbers short.
+            return (totals << 1 ^ totals >> 63)[:, None]
+
+        for messages in chunks(batches, "payload"):
+            yield exchange.reply(pa.table(messages), self.order, answer)
+
+    def _conclude(self, about: Columns, answers: np.ndarray) -> Columns:
+        weights, tokens = answers[:, 0] >> 1 ^ -(answers[:, 0] & 1), about["n_tokens"]
+        known = sums(weights, tokens + 1) / _UNITS
+        return about | {"log10_probability": known + tokens * self.unknown_log10}
 
 
 def modified_discounts(profile: Mapping[int, int]) -> tuple[float, ...]:
@@ -115,124 +146,78 @@ def modified_discounts(profile: Mapping[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _adjusted_counts(texts: DataFrame, order: int, work: Workspace) -> DataFrame:
-    """Each ``gram`` with its adjusted ``count``, its plain ``frequency`` and its two parts."""
-
-    def keys(length: int) -> list[str]:
-        return [f"{part}{n}" for n in range(1, length + 1) for part in ("gram", "context")]
-
-    schema = ", ".join(f"{name} long" for name in keys(order))
-    level = map_texts(texts, partial(_occurrences, order), schema).withColumn("frequency", F.lit(1))
-    levels = []
-    for length in range(order, 0, -1):
-        totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        level = work.store(level.groupBy(keys(length)).agg(*totals))
-        suffix = F.col(f"gram{length - 1}") if length > 1 else F.lit(0).cast("long")
-        levels.append(level.select(F.lit(length), *keys(length)[-2:], suffix, "count", "frequency"))
-    names = ["length", "gram", "context", "suffix", "count", "frequency"]
-    return reduce(DataFrame.union, levels).toDF(*names)
-
-
-def _counts_of_counts(counts: DataFrame, order: int) -> list[dict[int, int]]:
-    """For each length, how many n-grams have the counts 1, 2, 3, 4, and 5 or more."""
-    profiles = [{} for _ in range(order)]
-    tallies = counts.groupBy("length", F.least("count", F.lit(5))).count()
-    for length, count, grams in tallies.collect():
-        profiles[length - 1][count] = grams
-    return profiles
-
-
-def _interpolated(level: DataFrame) -> DataFrame:
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-    gain = F.log10(probability / backed_off)
-    return level.select("gram", gain.alias("log10"), "frequency", probability.alias("probability"))
-
-
-def _weights(levels: list[DataFrame], contexts: DataFrame) -> DataFrame:
-    as_context = contexts.where("context != 0").select("context", F.log10("backoff"), "total")
-    parts = reduce(DataFrame.union, levels).drop("probability").union(as_context)
-    return parts.groupBy("gram").agg(
-        F.round(F.sum("log10") * _UNITS).cast("long").alias("weight"),
-        F.max("frequency").alias("frequency"),
+def _smoothing(histogram: DataFrame, order: int) -> tuple[np.ndarray, float, float]:
+    """Each length's discounts, a word's uniform chance, and the weight of backing off to that."""
+    profiles, word_total = [{} for _ in range(order)], 0
+    tallies = histogram.groupBy("length", F.least("count", F.lit(5))).agg(
+        F.sum("grams"), F.sum(F.col("grams") * F.col("count"))
     )
-
-
-class _Digest(NamedTuple):
-    """What every task knows of a model: its commonest n-grams and a Bloom filter of all of them.
-
-    It takes 12 MB at most, whatever the size of the model.
+    for length, count, grams, total in sorted(tallies.collect()):
+        if count:
+            profiles[length - 1][count] = grams
+        if length == 1:
+            word_total += total
+    discounts = np.array([modified_discounts(profile) for profile in profiles])
+    reserved = sum(discounts[0, min(count, 3) - 1] * grams for count, grams in profiles[0].items())
+    uniform = 1 / (sum(profiles[0].values()) + 1)
+    return discounts, uniform, reserved / word_total if word_total else 1
+
+
+def _ask_contexts(counts: AdjustedCounts, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Ask about the context of every n-gram, and then about each shorter one as a context.
+
+    A question is also a report: it names a context, a count, and how many of the shard's n-grams
+    follow that context with that count. So the commonest context gets few rows from any shard.
     """
 
-    grams: np.ndarray
-    weights: np.ndarray
-    sieve: np.ndarray
-
-    @classmethod
-    def of(cls, grams: DataFrame, common_grams: int = 1 << 18) -> Self:
-        by_frequency = grams.where(F.col("frequency") > 1).orderBy(F.desc("frequency"), "gram")
-        common = by_frequency.limit(common_grams).toArrow()
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {n}) & 63))" for n in _SIEVE_SHIFTS)
-        marks = grams.groupBy(F.pmod("gram", F.lit(_SIEVE_WORDS))).agg(F.bit_or(F.expr(bits)))
-        places, words = (column.to_numpy() for column in marks.toArrow().columns)
-        sieve = np.zeros(_SIEVE_WORDS, np.int64)
-        sieve[places] = words
-        # The weight after the last one is that of place -1, an n-gram that is not common.
-        return cls(common["gram"].to_numpy(), np.append(common["weight"].to_numpy(), 0), sieve)
-
-    def may_have(self, grams: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (1 << (grams >> shift & 63) for shift in _SIEVE_SHIFTS))
-        return self.sieve[grams & _SIEVE_WORDS - 1] & bits == bits
-
-
-def _endings(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams of each length that end at a text's last start mark and at each token.
-
-    Returns a row for each such place, and the number of tokens in each text.
-    """
-    words = Words.of(texts)
-    stream, starts = padded(words.hashes(), words.lengths, [START] * order, [END])
-    grams = [chained(0, stream)]
-    while len(grams) < order:
-        grams.append(chained(np.roll(grams[-1], 1), stream))
-    places = ranges(starts + order - 1, words.lengths + 2)
-    return np.column_stack([hashes[places] for hashes in grams]), words.lengths + 1
-
-
-def _occurrences(order: int, chunk: pa.RecordBatch) -> Columns:
-    endings, tokens = _endings(chunk["text"], order)
-    places = np.flatnonzero(ranges(0, tokens + 1) > 0)
-    contexts = [np.zeros(len(places), np.int64), *endings[places - 1].T]
-    columns = {f"gram{n + 1}": endings[places, n] for n in range(order)}
-    return columns | {f"context{n + 1}": contexts[n] for n in range(order)}
-
-
-def _ask(order: int, digest: Broadcast, shards: int, chunk: pa.RecordBatch) -> exchange.Inquiry:
-    endings, tokens = _endings(chunk["text"], order)
-    may_be_known = digest.value.may_have(endings.ravel())
-    grams, per_text = endings.ravel()[may_be_known], sums(may_be_known, (tokens + 1) * order)
-    places = places_in(digest.value.grams, grams)
-    about = chunk.drop_columns("text").to_pydict() | {
-        "n_tokens": tokens,
-        "_resolved": sums(digest.value.weights[places], per_text),
-        "_asked": sums(places < 0, per_text),
-    }
-    uses, firsts = numbered(rare := grams[places < 0])
-    return exchange.Inquiry(rare[firsts, None], rare[firsts] % shards, uses, about)
-
-
-def _join_shard(shard: int, messages: pa.Table, table: pa.Table) -> Columns:
-    weights = np.append(table["weight"].to_numpy(), 0)
-
-    def answer(questions: np.ndarray) -> np.ndarray:
-        found = weights[places_in(table["gram"].to_numpy(), questions[:, 0]), None]
-        # The sign goes to the lowest bit, which keeps small negative numbers short.
-        return found << 1 ^ found >> 63
-
-    return exchange.reply(messages, 1, answer)
-
-
-def _conclude(unknown_log10: float, about: Columns, answers: np.ndarray) -> Columns:
-    weights = answers[:, 0] >> 1 ^ -(answers[:, 0] & 1)
-    total = about["_resolved"] + sums(weights, about["_asked"])
-    return about | {"log10_probability": total / _UNITS + about["n_tokens"] * unknown_log10}
+    def reports(contexts: np.ndarray, amounts: np.ndarray | int) -> np.ndarray:
+        rows = np.zeros((len(contexts), counts.order), np.int64)
+        rows[:, : contexts.shape[1]], rows[:, -1] = contexts + 1, amounts
+        return rows
+
+    for shard in (shard for batch in batches for shard in batch["shard"].to_pylist()):
+        levels, parts = counts.levels(shard), []
+        for level in levels:
+            # Every shard has the hot n-grams, but only the first reports them.
+            parts.append(reports(level.codes[:, 1:], level.counts * (~level.is_hot | (shard == 0))))
+        rows = np.concatenate(parts + [reports(level.codes, 0) for level in levels[:-1]])
+        contexts = row_hashes(rows[:, :-1])
+        uses, firsts = numbered(chained(contexts, rows[:, -1]))
+        questions = np.column_stack([rows.take(firsts, 0), np.bincount(uses)])
+        asked = contexts[firsts] % counts.shards
+        inquiry = exchange.Inquiry(questions, asked, uses, {"shard": [shard]})
+        yield from exchange.messages_of(inquiry, shard, counts.shards, note_by=shard)
+
+
+def _context_totals(questions: np.ndarray) -> np.ndarray:
+    """Each context's total count, and its n-grams with the counts 1, 2 and 3 or more."""
+    contexts = numbered(row_hashes(questions[:, :-2]))[0]
+    counts, grams = questions[:, -2:].T
+    amounts = [counts, counts == 1, counts == 2, counts > 2]
+    totals = np.column_stack([np.bincount(contexts, amount * grams) for amount in amounts])
+    return totals.astype(np.int64).take(contexts, 0)
+
+
+def _weigh(
+    counts: AdjustedCounts,
+    discounts: np.ndarray,
+    uniform: float,
+    about: Columns,
+    answers: np.ndarray,
+) -> Columns:
+    """Store the weights of a shard's n-grams, given the answers to :func:`_ask_contexts`."""
+    (shard,) = about["shard"]
+    levels, weights, lower = counts.levels(shard), {}, uniform
+    parts = np.split(answers, np.cumsum([len(level.keys) for level in levels + levels[:-1]]))
+    for length, (level, context, discount) in enumerate(zip(levels, parts, discounts), 1):
+        backed_off = context[:, 1:] @ discount * lower
+        share = level.counts - np.append(0, discount)[np.minimum(level.counts, 3)] + backed_off
+        gain = share / backed_off
+        if length < counts.order:
+            after = parts[counts.order + length - 1]
+            backoff = after[:, 1:] @ discounts[length] / np.maximum(after[:, 0], 1)
+            gain *= np.where(after[:, 0] > 0, backoff, 1)
+            lower = (share / context[:, 0])[level.suffixes]
+        weights[f"weights{length}"] = np.rint(np.log10(gain) * _UNITS).astype(np.int32)
+    write_arrays(f"{counts.folder}/weights-{shard}", weights)
+    return about

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playledger.llm.common.documents import doc_id
 from playledger.llm.scoring.kneser_ney import KneserNeyModel
-from playledger.operators.joins import lookup
-from playledger.operators.lineage import checkpoint, written_out
+from playledger.operators.joins import LookupTable, lookup
+from playledger.operators.lineage import checkpoint
 from playledger.operators.totals import overall
 
 # Quantiles are exact on a grid with this many steps to a power of ten.
@@ -21,15 +21,15 @@ def classify_by_perplexity(
     docs: DataFrame,
     trusted_ids: DataFrame,
     quantile: float = 0.99,
-    training_docs: int = 4_000,
+    *,
     min_language_docs: int = 100,
     order: int = 3,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
 
-    A hash of the id puts half of ``trusted_ids`` aside, and the model is trained on at most
-    ``training_docs`` of the others (``in_training``). All remaining trusted documents set the
-    thresholds. A language with fewer than ``min_language_docs`` of them, and a null one, gets the
+    Every trusted document is used, however many there are. By a hash of its id it either trains the
+    model (``in_training``) or sets the thresholds, which must come from text that is new to the
+    model. A language with fewer than ``min_language_docs`` of the latter, and a null one, gets the
     threshold of all languages together. Without any, the threshold is null and every row is kept.
 
     Texts are scored whole; a null or empty one is just its end. A perplexity on the threshold is
@@ -37,16 +37,16 @@ def classify_by_perplexity(
     gives no rows. Other columns are ignored.
     """
     trusted = trusted_ids.select(doc_id()).dropna().distinct()
-    draw = F.xxhash64("doc_id")
-    sample = checkpoint(trusted.where(draw < 0).orderBy(draw).limit(training_docs))
+    in_training = F.xxhash64("doc_id") < 0
+    roles = LookupTable.of(trusted.withColumn("in_training", in_training))
     docs = docs.select(doc_id(), F.col("lang").cast("string"), "text")
-    model = KneserNeyModel.train(docs.join(F.broadcast(sample), "doc_id", "semi"), order)
+    # Choosing the half before the join keeps the other half's texts out of its shuffle.
+    training = roles.join_to(docs.where(in_training), ["doc_id"], "semi")
+    model = KneserNeyModel.train(training, order)
 
-    scored = written_out(model.score(docs, F.col("doc_id"), F.col("lang")))
-    roles = trusted.join(F.broadcast(sample.withColumn("drawn", F.lit(True))), "doc_id", "left")
-    roles = roles.select("doc_id", F.isnotnull("drawn").alias("in_training"))
+    scored = model.score(docs, F.col("doc_id"), F.col("lang"))
     surprise = -F.col("log10_probability") / F.col("n_tokens")
-    rated = checkpoint(lookup(scored, roles, ["doc_id"]).withColumn("surprise", surprise))
+    rated = checkpoint(roles.join_to(scored, ["doc_id"]).withColumn("surprise", surprise))
 
     # On the grid, the aggregate holds a few thousand counts however many documents there are.
     on_grid = (F.ceil(F.col("surprise") * _GRID_STEPS) / _GRID_STEPS).alias("surprise")

@@ -5,6 +5,7 @@ prefix, one with a sizeable part of a shard's tokens, is split: the next word de
 Common words travel as their rank and all others as their hash. Neither choice affects any score.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.common.arrays import numbered, padded, places_in, ranges
 from playledger.llm.common.tasks import Columns, map_texts
-from playledger.llm.common.words import END, Words, chained
+from playledger.llm.common.words import END, START, Words, chained
 
 # Bounds on what is gathered in one place: ranked words, and hot prefixes of each length.
 MAX_RANKED_WORDS = 1 << 19
@@ -50,6 +51,20 @@ class NGrams:
         columns = [stream[places + step] for step in range(order)]
         return cls(columns, np.append(words.vocabulary_hashes(), END), words.lengths + 1)
 
+    @classmethod
+    def backwards(cls, texts: pa.Array, order: int) -> Self:
+        """Instead, the n-gram that ends at each token, last word first.
+
+        Start marks, which here differ from the end, fill them up. Each text begins with one further
+        n-gram that consists of these alone.
+        """
+        words = Words.of(texts)
+        start = len(words.vocabulary)
+        stream, starts = padded(words.numbers, words.lengths, [start] * order, [start + 1])
+        places = ranges(starts + order - 1, words.lengths + 2)
+        columns = [stream[places - step] for step in range(order)]
+        return cls(columns, np.append(words.vocabulary_hashes(), [START, END]), words.lengths + 1)
+
     def prefix_keys(self) -> list[np.ndarray]:
         """The hashes of the n-grams' first word, first two words, and so on."""
         hashes = (self.vocabulary[column] for column in self.columns)
@@ -103,18 +118,23 @@ class Routing(NamedTuple):
         return np.where(is_rank, self.ranked_words.take(codes, mode="clip"), codes)
 
 
-def prefix_counts(texts: DataFrame, order: int) -> DataFrame:
+def prefix_counts(
+    texts: DataFrame, order: int, grams_of: Callable[[pa.Array, int], NGrams] = NGrams.of
+) -> DataFrame:
     """The ``count`` for the ``hash`` of every word, and of the contexts that might be hot.
 
     Word counts are exact. A longer context is counted only in the chunks that repeat it, which is
     enough to tell whether it is hot.
     """
-    counted = map_texts(texts, partial(_count, order), "is_word boolean, hash long, count long")
+    count = partial(_count, grams_of, order)
+    counted = map_texts(texts, count, "is_word boolean, hash long, count long")
     return counted.groupBy("is_word", "hash").agg(F.sum("count").alias("count"))
 
 
-def _count(order: int, chunk: pa.RecordBatch) -> Columns:
-    contexts = NGrams.of(chunk["text"], order - 1)
+def _count(
+    grams_of: Callable[[pa.Array, int], NGrams], order: int, chunk: pa.RecordBatch
+) -> Columns:
+    contexts = grams_of(chunk["text"], order - 1)
     hashes, counts = [contexts.vocabulary], [np.bincount(contexts.columns[0])]
     for keys in contexts.prefix_keys()[1:]:
         distinct, count = np.unique(keys, return_counts=True)

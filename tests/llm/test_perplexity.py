@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import queries
 from playledger.llm.common.documents import read_labels
+from playledger.llm.scoring import exchange
 from playledger.llm.scoring.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, modified_discounts
 from playledger.llm.scoring.perplexity import classify_by_perplexity
 from tests.comparing import assert_same_rows, rows_of
@@ -39,6 +40,10 @@ class PlainModel:
         return (count - discounts[min(count, 3)] + reserved * lower) / sum(seen.values())
 
 
+def training_half(trusted) -> list[int]:
+    return sorted(doc_id for (doc_id,) in rows_of(trusted.where("xxhash64(doc_id) < 0")))
+
+
 def test_discounts_follow_from_the_counts_of_counts():
     assert modified_discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2.0))
     assert modified_discounts({1: 9, 2: 3}) == FALLBACK_DISCOUNTS
@@ -69,9 +74,10 @@ def test_each_language_is_held_to_a_quantile_of_its_own(spark):
     # The same unfamiliar text passes in its own language, but not where it claims to be English.
     rows += [(900, foreign(1), "xx"), (901, foreign(1), "en"), (902, prose(902), None)]
     trusted = spark.range(300).toDF("doc_id")
-    result = classify_by_perplexity(documents(spark, rows), trusted, 0.9, 80, 50).collect()
+    docs = documents(spark, rows)
+    result = classify_by_perplexity(docs, trusted, 0.9, min_language_docs=50).collect()
 
-    assert sum(row.in_training for row in result) == 80
+    assert sorted(row.doc_id for row in result if row.in_training) == training_half(trusted)
     by_id = {row.doc_id: row for row in result}
     assert [by_id[doc_id].kept for doc_id in (900, 901, 902)] == [True, False, True]
     calibrating = [row for row in result if row.doc_id < 300 and not row.in_training]
@@ -80,6 +86,31 @@ def test_each_language_is_held_to_a_quantile_of_its_own(spark):
         assert probe.threshold == pytest.approx(own[math.ceil(0.9 * len(own)) - 1], rel=0.003)
 
 
+def test_the_model_learns_from_its_whole_half_of_a_large_trusted_set(spark):
+    trusted = spark.range(9_000).toDF("doc_id")
+    docs = documents(spark, [(number, f"word{number}") for number in range(9_000)])
+    result = classify_by_perplexity(docs, trusted).collect()
+
+    unseen = max(row.perplexity for row in result)
+    learnt = sorted(row.doc_id for row in result if row.perplexity < 0.9 * unseen)
+    assert learnt == sorted(row.doc_id for row in result if row.in_training)
+    assert learnt == training_half(trusted)
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_hot_phrases_scored_in_turns_match_the_textbook_model(spark, monkeypatch, order):
+    monkeypatch.setattr(exchange, "TURN_BYTES", 100)
+    hot = " ".join(f"out of the {word}" for word in prose(99, 600).split())
+    training = [*(prose(seed) for seed in range(10)), hot, *["", "out of"] * 200]
+    texts = ["out of the blue " * 7, "the out of", "unheard of", "", None]
+    model = KneserNeyModel.train(documents(spark, enumerate(training)), order)
+    scores = sorted(rows_of(model.score(documents(spark, enumerate(texts)), F.col("doc_id"))))
+
+    plain = PlainModel(training, order)
+    expected = [sum(math.log10(plain.chance(gram)) for gram in plain.grams(t)) for t in texts]
+    assert [score for *_, score in scores] == pytest.approx(expected, abs=1e-3)
+
+
 def test_without_trusted_text_everything_is_kept(spark):
     result = classify_by_perplexity(documents(spark, [(1, "a b")]), spark.range(0).toDF("doc_id"))
     assert rows_of(result) == [(1, "en", 3, 1.0, None, True, False)]
