@@ -11,6 +11,7 @@ from playledger.operators.joins import LookupTable
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import fact_plays
 from playledger.operators.ranking import top_per_group
+from playledger.operators.sieves import resolve_repeats
 from playledger.operators.summaries import ALBUM_TRACK_KEY
 from playledger.schemas import DOUBLE, LONG, TEXT, schema_of
 from playledger.sources.stored import Change, StoredTable
@@ -32,8 +33,13 @@ class UnfinishedDelivery(RuntimeError):
 
 
 def latest_versions(plays: DataFrame) -> DataFrame:
-    """The last received row of each play."""
-    return top_per_group(plays, ["play_id"], [F.desc("received_at")], 1, "recency").drop("recency")
+    """The last received row of each play. Plays that came only once are not shuffled for it."""
+
+    def latest(versions: DataFrame) -> DataFrame:
+        ranked = top_per_group(versions, ["play_id"], [F.desc("received_at")], 1, "recency")
+        return ranked.drop("recency")
+
+    return resolve_repeats(plays, ["play_id"], latest)
 
 
 @dataclass(frozen=True)
