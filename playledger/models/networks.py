@@ -32,7 +32,8 @@ def track_embeddings(transitions: DataFrame, dimensions: int = 32, steps: int =
         .groupBy("src", "dst")
         .agg(F.log1p(F.sum("weight")).alias("weight"))
     )
-    learned = graphs.diffused_vectors(neighbours, dimensions, steps)
+    by_artist = tracks.select("node", F.xxhash64("artist_name").alias("group"))
+    learned = graphs.diffused_vectors(neighbours, dimensions, steps, groups=by_artist)
     return tracks.join(learned, "node").select(*TRACK, F.col("vector").alias("embedding"))
 
 

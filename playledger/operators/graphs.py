@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from playledger.functions import vectors
 from playledger.functions.columns import or_zero
-from playledger.operators.joins import lookup
-from playledger.operators.lineage import checkpoint, checkpoint_measuring, checkpoint_partitioned
+from playledger.operators.joins import LookupTable, lookup
+from playledger.operators.lineage import (
+    checkpoint,
+    checkpoint_by_task,
+    checkpoint_measuring,
+    checkpoint_partitioned,
+)
 from playledger.operators.skew import HotKeys, shuffle_partitions
+from playledger.operators.totals import overall
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -150,27 +156,50 @@ def _may_gain(label: str, step: int) -> Column:
     return (F.xxhash64(label, F.lit(step // 2)) < 0) == bool(step % 2)
 
 
-def diffused_vectors(links: DataFrame, dimensions: int, steps: int, stay: float = 0.1) -> DataFrame:
+def diffused_vectors(
+    links: DataFrame,
+    dimensions: int,
+    steps: int,
+    stay: float = 0.1,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """A unit ``vector`` per node of a graph that has every link in both directions.
 
     Random vectors are repeatedly averaged over each node's neighbours, a node keeping the share
     ``stay`` of its own. The result is a random projection of where a short walk from the node ends
     (FastRP; Chen et al., CIKM 2019), so nodes with alike surroundings get alike vectors. Unlike
     word2vec, no vocabulary or model has to fit on one machine.
+
+    Vectors far outweigh links, so the graph is cut into one part per task, and a step sends a
+    vector once to each part that needs it. ``groups`` may give each ``node`` a ``group`` of nodes
+    that are often linked. These then share a part, which saves traffic and changes no vector.
     """
-    moves = _as_shares(links, "dst").withColumn("weight", F.col("weight") * (1 - stay))
-    rests = links.select("dst").distinct().select("dst", "dst", F.lit(stay))
-    graph = Graph.of(moves.union(rests))
+    parts = shuffle_partitions(links.sparkSession)
+    moves = _moves_by_part(links, groups, stay if steps else 1.0, parts)
+    needs = moves.groupBy(F.col("src").alias("dst")).agg(F.collect_set("part").alias("needed_in"))
+    routes = moves.select("part", "dst").distinct().join(needs.hint("merge"), "dst")
+    routes = checkpoint_by_task(routes, parts, "part")
 
     # One column per axis keeps the averaging within Spark's generated code.
     axes = [f"x{number}" for number in range(dimensions)]
-    noise = [(F.xxhash64("node", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    noise = [(F.xxhash64("src", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
     averages = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
-    points = graph.nodes.select("node", *noise)
-    for step in range(steps):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            points = checkpoint(points)
-        points = graph.send(points).groupBy("node").agg(*averages)
+    # The first vectors follow from the nodes' names, so they are made where they are needed.
+    arrivals = moves.select("*", *noise)
+    for step in range(1, steps):
+        points = (
+            arrivals.groupBy("part", "dst")
+            .agg(*averages)
+            .join(routes.hint("merge"), ["part", "dst"])
+            .select(F.explode("needed_in").alias("part"), F.col("dst").alias("src"), *axes)
+            .repartitionById(parts, "part")
+            .groupBy("part", "src")
+            .agg(*(F.sum(axis).alias(axis) for axis in axes))
+        )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            points = checkpoint_by_task(points, parts, "part")
+        arrivals = moves.join(points.hint("merge"), ["part", "src"])
+    points = arrivals.groupBy(F.col("dst").alias("node")).agg(*averages)
 
     # All walks drift towards the same hubs; subtracting the mean removes what all nodes share.
     points, mean = checkpoint_measuring(points, **{axis: or_zero(F.avg(axis)) for axis in axes})
@@ -181,6 +210,42 @@ def diffused_vectors(links: DataFrame, dimensions: int, steps: int, stay: float
     )
 
 
+def _moves_by_part(
+    links: DataFrame, groups: DataFrame | None, stay: float, parts: int
+) -> DataFrame:
+    """The ``weight`` of each ``src`` in the average of a ``dst``, and the ``part`` that adds it.
+
+    That is the part of the destination's group, unless the group is too large for one. A hub is
+    averaged piecewise where its neighbours lie, which sends ``parts`` squared vectors at most.
+    """
+    nodes = links.groupBy("dst").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    if groups is None:
+        nodes = nodes.withColumn("group", F.col("dst"))
+    else:
+        nodes = nodes.join(groups.select(F.col("node").alias("dst"), "group"), "dst", "left")
+    nodes = checkpoint(nodes.withColumn("group", F.xxhash64("group")))
+    sizes = nodes.groupBy("group").agg(F.sum("degree").alias("size"))
+    # Fewer than two groups per part can be this large, so they may be broadcast.
+    large = sizes.where(F.col("size") > overall(sizes, F.sum("size")) / (2 * parts))
+    home = F.when(F.isnull("size"), F.col("group")).otherwise(F.xxhash64("dst"))
+    homes = LookupTable.of(
+        nodes.join(F.broadcast(large), "group", "left").select(
+            "dst",
+            "total",
+            (F.col("degree") > parts**2).alias("is_hub"),
+            F.pmod(home, F.lit(parts)).cast("int").alias("part"),
+        )
+    )
+
+    share = (F.col("weight") / F.col("total") * (1 - stay)).alias("weight")
+    moves = checkpoint(homes.join_to(links, ["dst"]).select("src", "dst", share, "part", "is_hub"))
+    sources = homes.rows.select(F.col("dst").alias("src"), "part")
+    to_hubs = moves.where("is_hub").drop("part").join(sources.hint("merge"), "src")
+    rests = sources.withColumns({"dst": F.col("src"), "weight": F.lit(stay)})
+    placed = moves.where(~F.col("is_hub")).unionByName(to_hubs).drop("is_hub").unionByName(rests)
+    return checkpoint_by_task(placed, parts, "part")
+
+
 def _as_shares(links: DataFrame, end: str) -> DataFrame:
     """The links with weights that add up to 1 for each value of ``end``, 'src' or 'dst'."""
     totals = links.groupBy(end).agg(F.sum("weight").alias("total"))

@@ -27,6 +27,12 @@ def checkpoint_partitioned(rows: DataFrame, tasks: int, columns: Sequence[str])
         return checkpoint(rows.repartition(tasks, *columns))
 
 
+def checkpoint_by_task(rows: DataFrame, tasks: int, column: str) -> DataFrame:
+    """Like :func:`checkpoint_partitioned`, for a column that holds each row's task number."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartitionById(tasks, column))
+
+
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the named aggregates over them in the same pass."""
     observation = Observation()
