@@ -18,6 +18,9 @@ from playledger import schemas
 from playledger.functions.columns import computed_once
 from playledger.sources.files import require_only_output
 
+# Quoted values may hold line breaks, so a catalog table must read each file whole, in one task.
+ROWS_PER_TEXT_FILE = 100_000
+
 # The inside of a quoted field: anything but a quote, or a doubled quote.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
@@ -80,7 +83,8 @@ def write_text(rows: DataFrame, path: str, dialect: Dialect) -> None:
             text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(text, F.lit(""))
 
-    rows.select(F.concat_ws(",", *map(written, rows.schema))).write.mode("overwrite").text(path)
+    lines = rows.select(F.concat_ws(",", *map(written, rows.schema)))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_TEXT_FILE).text(path)
 
 
 def land_lines(lines: DataFrame, path: str) -> None:

@@ -205,3 +205,10 @@ def test_resuming_starts_over_if_a_raw_file_was_added(spark, tmp_path):
         workflow.run(halt_after=FACT)
     (tmp_path / "second.csv").write_text(f"{line()}\n{line()}")
     assert rows_of(workflow.run(resume=True)) == [(2025, 4, 3, 9.0, 9.0)]
+
+
+def test_the_text_of_one_large_task_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    write_text(spark.range(0, 250_000, 1, 1), str(tmp_path / "text"), Dialect.QUOTED)
+    files = [path.read_text().split() for path in sorted(tmp_path.glob("text/part-*"))]
+    assert [len(lines) for lines in files] == [100_000, 100_000, 50_000]
+    assert [int(text) for lines in files for text in lines] == list(range(250_000))
