@@ -1,7 +1,7 @@
 """A Spark session set up for these jobs. The library also runs in any session it is handed."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # For each session and overridden setting: its own value, then those of the blocks still open.
 _overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
 _overriding = Lock()
@@ -47,6 +49,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 _withdraw(spark, name, value)
 
 
+def unsorted_writes(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """A block in which a task streams its rows into up to this many partitions at once.
+
+    Otherwise it holds and sorts all its rows before it writes any. A task that meets more
+    partitions still sorts the rest.
+    """
+    return overridden(spark, {OPEN_FILES_SETTING: str(partitions + 1)})
+
+
 def _withdraw(spark: SparkSession, name: str, value: str) -> None:
     values = _overrides[spark, name]
     del values[-1 - values[::-1].index(value)]

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.totals import overall
+from playledger.session import unsorted_writes
 from playledger.sources import files
 from playledger.streaming.job import StreamJob
 
+# Every file that a task keeps open has buffers of its own.
+_MOST_OPEN_FILES = 16
+
 
 def backfill(
     job: StreamJob, archive: DataFrame, arrival: Sequence[Column], instalments: int
@@ -25,7 +29,8 @@ def backfill(
     instalment = instalment_number(archive, arrival, instalments).alias("instalment")
     with files.staging_folder(spark, job.root) as staged:
         writer = archive.select(*job.input_columns, instalment).write.partitionBy("instalment")
-        writer.format(job.input_format).mode("append").save(staged)
+        with unsorted_writes(archive.sparkSession, min(instalments, _MOST_OPEN_FILES)):
+            writer.format(job.input_format).mode("append").save(staged)
         for number in range(1, instalments + 1):
             if files.exists(spark, folder := f"{staged}/instalment={number}"):
                 files.move(spark, folder, f"{inbox}/backfill-{uuid.uuid4().hex}")

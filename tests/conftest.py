@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playledger.operators.skew import HOT_KEY_ROWS_SETTING
 from playledger.registry import all_queries
@@ -79,6 +80,26 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def write_plans(spark, monkeypatch):
+    """For each path that is written, how Spark would at that moment plan a partitioned write."""
+    plans = {}
+
+    def planning(write):
+        def planned(writer, path, *arguments, **options):
+            insert = "EXPLAIN INSERT INTO write_probe SELECT id, id % 3 FROM range(9)"
+            plans[path] = spark.sql(insert).first()[0]
+            return write(writer, path, *arguments, **options)
+
+        return planned
+
+    spark.sql("CREATE TABLE write_probe (id long, part long) USING parquet PARTITIONED BY (part)")
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, planning(getattr(DataFrameWriter, name)))
+    yield plans
+    spark.sql("DROP TABLE write_probe")
+
+
 @pytest.fixture
 def result_of(spark, tmp_path_factory):
     """The rows of a ready-made query over the given plays and other tables."""
