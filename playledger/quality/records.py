@@ -1,4 +1,4 @@
-"""Quality measures over raw play records. Each reads its input once."""
+"""Quality measures over raw play records."""
 
 from collections.abc import Mapping
 
@@ -12,6 +12,8 @@ from playledger.operators.joins import lookup
 from playledger.operators.lineage import checkpoint
 from playledger.operators.plays import TRACK, with_known, with_real_time, without_headers
 from playledger.operators.ranking import most_frequent
+from playledger.operators.sieves import Sieve
+from playledger.operators.totals import overall
 
 # Exports give the Pacific hour as eight hours behind UTC all year.
 PACIFIC_OFFSET_HOURS = -8
@@ -31,18 +33,28 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """How many records repeat another of the same listener in all export fields."""
-    copies = F.col("count")
+    """How many records repeat another of the same listener in all export fields.
+
+    A first pass counts hashes, so that only records which may repeat are held and compared in full.
+    """
+    records = without_headers(raw).select("listener_id", *schemas.EXPORT.names)
+    copies, duplicates = F.col("count"), F.col("duplicate_records")
     return (
-        without_headers(raw)
-        .groupBy("listener_id", *schemas.EXPORT.names)
+        Sieve.of_repeated(records)
+        .candidates(records)
+        .groupBy(records.columns)
         .count()
         .agg(
-            or_zero(F.sum(copies)).alias("record_count"),
-            F.count("*").alias("distinct_records"),
             or_zero(F.sum(copies - 1)).alias("duplicate_records"),
             F.count_if(copies > 1).alias("repeated_groups"),
         )
+        .withColumn("record_count", or_zero(overall(records, F.count("*"))))
+        .select(
+            "record_count",
+            (F.col("record_count") - duplicates).alias("distinct_records"),
+            duplicates,
+            "repeated_groups",
+        )
     )
 
 
