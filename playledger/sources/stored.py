@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from playledger.concurrency import run_together
 from playledger.schemas import DATE, INT, LONG
+from playledger.session import unsorted_writes
 from playledger.sources import files
 
 # Spark's folder name for a null partition value.
@@ -29,6 +30,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark splits partitions by compressed size, which hides a mass of copies. So they are salted too.
 _WRITE_SALTS = 4
 
+# A task with many rows has few partitions, and writes them side by side instead of sorting.
+_OPEN_PARTITIONS = 8
+
 
 class Change(NamedTuple):
     """Partitions to empty, and rows to add after that, to these partitions or to any others.
@@ -181,7 +185,8 @@ class StoredTable:
         self, rows: DataFrame, path: str, overwrite_mode: str, kept_apart: tuple[str, ...] = ()
     ) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by, *kept_apart).parquet(path)
+        with unsorted_writes(rows.sparkSession, _OPEN_PARTITIONS):
+            writer.partitionBy(*self.partition_by, *kept_apart).parquet(path)
 
     @property
     def _log(self) -> str:
