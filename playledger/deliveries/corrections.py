@@ -11,7 +11,7 @@ from playledger.operators.joins import LookupTable
 from playledger.operators.lineage import checkpoint_measuring
 from playledger.operators.plays import fact_plays
 from playledger.operators.ranking import top_per_group
-from playledger.operators.sieves import resolve_repeats
+from playledger.operators.sieves import Sieve, resolve_repeats
 from playledger.operators.summaries import ALBUM_TRACK_KEY
 from playledger.schemas import DOUBLE, LONG, TEXT, schema_of
 from playledger.sources.stored import Change, StoredTable
@@ -91,7 +91,8 @@ class CurrentPlays:
         """Work out what a delivery changes. On a tie in arrival time the delivery wins.
 
         A corrected play may be stored under any month, so ids and arrival times are looked up in
-        all partitions, once. Whole rows are read only from the partitions that change.
+        all partitions, once. Whole rows are read only from the partitions that change, and only
+        those that may have been replaced are joined.
         """
         table = self.table
         table.create_if_missing()
@@ -109,11 +110,18 @@ class CurrentPlays:
             entered=table.partitions_hit(),
             left=table.partitions_hit(stored),
         )
-        replaced_ids = LookupTable.of(winners.where(stored.isNotNull()).select("play_id")).join_side
+        replaced = LookupTable.of(
+            winners.where(stored.isNotNull()).select(F.col("play_id").cast(LONG))
+        )
+        sieve = Sieve.of(replaced.rows)
+
+        def matched(rows: DataFrame, how: str) -> DataFrame:
+            return sieve.candidates(rows).join(replaced.join_side, "play_id", how)
+
         touched = {*partitions["entered"], *partitions["left"]}
-        incoming = winners.drop("stored")
-        outgoing = table.read_partitions(partitions["left"]).join(replaced_ids, "play_id", "semi")
-        staying = table.read_partitions(touched).join(replaced_ids, "play_id", "anti")
+        incoming, rewritten = winners.drop("stored"), table.read_partitions(touched)
+        outgoing = matched(table.read_partitions(partitions["left"]), "semi")
+        staying = sieve.others(rewritten).unionByName(matched(rewritten, "anti"))
         return Revision(incoming, outgoing, Change(touched, staying.unionByName(incoming)))
 
     def _possibly_resent(self, delivery: DataFrame) -> DataFrame:
