@@ -11,6 +11,7 @@ from playledger.deliveries.corrections import latest_versions
 from playledger.functions import rules
 from playledger.functions.columns import or_zero
 from playledger.operators import upserts
+from playledger.operators.sieves import resolve_repeats
 from playledger.sources.stored import StoredTable
 
 VERSION = ("play_id", "received_at")
@@ -37,7 +38,7 @@ class PlayHistory:
 
     def add(self, delivery: DataFrame, delivery_id: str) -> None:
         """Store a delivery's versions, each in place of one that arrived at the same moment."""
-        versions = delivery.dropDuplicates(VERSION)
+        versions = resolve_repeats(delivery, VERSION, lambda rows: rows.dropDuplicates(VERSION))
         filed = versions.withColumn("received_month", F.trunc("received_at", "month"))
         upserts.replace_rows(self.table, delivery_id, filed, VERSION)
 

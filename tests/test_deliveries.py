@@ -13,9 +13,10 @@ from playledger.deliveries.corrections import (
 )
 from playledger.deliveries.history import PlayHistory
 from playledger.deliveries.loading import load_delivery
+from playledger.operators import upserts
 from playledger.operators.plays import clean_plays, fact_plays
 from playledger.plans.warehouse import ALBUM_SUMMARY, FACT, TIME_COUNTS, Warehouse
-from tests.building import data_files, play, plays_frame
+from tests.building import data_files, play, plays_frame, shuffled_rows
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -164,3 +165,21 @@ def test_closed_months_are_restated_from_the_history(spark, tmp_path):
     assert dict(rows_of(at_closing)) == {
         shortened: 180_000, moved: 180_000, revived: 30_000, tied: 180_000
     }
+
+
+def test_a_history_shuffles_only_repeated_versions_to_drop_copies(spark, tmp_path, monkeypatch):
+    shuffled, replace_rows = [], upserts.replace_rows
+
+    def counting(table, change_id, rows, key):
+        rows.collect()
+        shuffled.extend(shuffled_rows(rows))
+        return replace_rows(table, change_id, rows, key)
+
+    monkeypatch.setattr(upserts, "replace_rows", counting)
+    versions = [version(number, day) for number in range(250) for day in (1, 2)]
+    history = PlayHistory(spark, str(tmp_path / "history"))
+    history.add(plays_frame(spark, [*versions, versions[0]]), "first")
+
+    stored = history.table.read().drop("received_month")
+    assert_same_rows(rows_of(stored), rows_of(plays_frame(spark, versions)))
+    assert sum(shuffled) <= 2
