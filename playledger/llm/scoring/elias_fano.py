@@ -71,6 +71,10 @@ class EliasFano(NamedTuple):
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where the ones, or the zeros, with these numbers are in the bit vector."""
+        if len(ranks) > len(self.high):
+            # For this many, one pass over the bit vector is cheaper than a search for each.
+            octets = (self.high if ones else ~self.high).view(np.uint8)
+            return np.flatnonzero(np.unpackbits(octets, bitorder="little").view(bool))[ranks]
         before = self.ones if ones else self.zeros
         word = np.searchsorted(before, ranks.astype(before.dtype), "right") - 1
         bits = self.high[word] if ones else ~self.high[word]

@@ -24,6 +24,7 @@ from playledger.llm.common.array_files import map_arrays, write_arrays
 from playledger.llm.common.arrays import edges_of, from_binary, ranges, sums
 from playledger.llm.common.documents import doc_id, whole_text
 from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups, map_texts
+from playledger.llm.common.words import chained
 from playledger.llm.scoring import exchange, varints
 from playledger.llm.scoring.routing import NGrams, Routing, prefix_counts
 from playledger.llm.scoring.trie import (
@@ -40,6 +41,7 @@ from playledger.sources.files import absolute, exists, read_record, write_record
 # An n-gram's one-byte codes travel back as a single 64-bit integer.
 MAX_ORDER = 5
 
+_MOST_TURNS = 3
 _NODES = ", ".join(f"{field} long" for field in Nodes._fields)
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -107,10 +109,14 @@ class LanguageModel:
         A null or empty text is just its end. Rows are scored one by one, so null ids and repeated
         rows come out as they went in, and an empty table gives no rows. Other columns are ignored.
         """
-        questions = exchange.send(docs.select(doc_id(), whole_text()), self._ask, self.shards)
-        by_shard = questions.repartitionById(self.shards, "shard")
-        replies = map_batches(by_shard, self._reply, exchange.MESSAGES)
-        return exchange.receive(replies, 2, self._conclude, _SCORES)
+
+        def scored(part: DataFrame) -> DataFrame:
+            questions = exchange.send(part.select(doc_id(), whole_text()), self._ask, self.shards)
+            by_shard = questions.repartitionById(self.shards, "shard")
+            replies = map_batches(by_shard, self._reply, exchange.MESSAGES)
+            return exchange.receive(replies, 2, self._conclude, _SCORES)
+
+        return exchange.in_turns(docs, scored, _MOST_TURNS)
 
     @property
     def _routing_file(self) -> str:
@@ -125,7 +131,7 @@ class LanguageModel:
     def _write_tries(self, texts: DataFrame, drafts: str) -> None:
         """Count each shard, add up the hot prefixes that shards share, and then code each shard."""
         spark = texts.sparkSession
-        every_shard = spark.range(self.shards).select(F.col("id").cast("int").alias("shard"))
+        every_shard = exchange.every_shard(spark, self.shards)
         blocks = map_texts(texts, self._tally, "shard int, payload binary")
         blocks = blocks.union(every_shard.withColumn("payload", F.lit(b"")))
         by_shard = blocks.repartitionById(self.shards, "shard")
@@ -145,9 +151,13 @@ class LanguageModel:
         coded, shards, uses = self._routing().address(grams, self.shards)
         return exchange.packed(np.column_stack([coded, np.bincount(uses)]), shards)
 
-    def _count(self, tallies: np.ndarray) -> tuple[Nodes, np.ndarray]:
+    def _count(
+        self, tallies: np.ndarray, under_hot_words: bool = False
+    ) -> tuple[Nodes, np.ndarray]:
         """The nodes of a shard's packed tallies, and whether each is hot."""
         routing, rows = self._routing(), varints.decode(tallies).reshape(-1, self.order + 1)
+        if under_hot_words:
+            rows = rows.compress(routing.is_hot(chained(0, routing.word_hashes(rows[:, 0]))), 0)
         nodes = Nodes.counted(routing.word_hashes(rows[:, :-1]), rows[:, -1])
         return nodes, routing.is_hot(nodes.keys())
 
@@ -155,7 +165,7 @@ class LanguageModel:
         """Store a shard's tallies, far smaller than its nodes; return its part of the hot ones."""
         tallies = from_binary(blocks["payload"])[0]
         write_arrays(f"{drafts}/{blocks['shard'][0]}", {"tallies": tallies})
-        nodes, is_hot = self._count(tallies)
+        nodes, is_hot = self._count(tallies, under_hot_words=True)
         # A follower that is hot itself turns up in many shards, so it is counted after the sum.
         hot = nodes.take(is_hot)
         return hot._asdict() | {"followers": hot.followers - hot.children()}

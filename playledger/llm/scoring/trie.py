@@ -84,7 +84,7 @@ def build_trie(nodes: Nodes, order: int, discount: float) -> Arrays:
     for depth in range(2, order + 1):
         level = nodes.take(nodes.depth == depth)
         parents, words = places_in(keys, level.context), places_in(vocabulary, level.word)
-        by_parent = np.lexsort((words, parents))
+        by_parent = np.argsort(parents.astype(np.int64) * len(vocabulary) + words)
         level, parents, words = level.take(by_parent), parents[by_parent], words[by_parent]
         is_eldest = np.diff(parents, prepend=-1) > 0
         gaps = np.where(is_eldest, words + 1, np.diff(words, prepend=0))

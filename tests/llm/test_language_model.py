@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playledger.llm import queries
-from playledger.llm.scoring import varints
+from playledger.llm.scoring import exchange, varints
 from playledger.llm.scoring.elias_fano import EliasFano
 from playledger.llm.scoring.language_model import LanguageModel
 from tests.comparing import assert_same_rows, rows_of
@@ -105,6 +105,24 @@ def test_a_passage_seen_once_is_far_likelier_than_its_words_in_reverse(spark, tm
     assert seen.score - unseen.score > len(words)
 
 
+def test_a_large_corpus_is_scored_in_turns_that_cover_each_row_once(spark, tmp_path, monkeypatch):
+    texts = [*(prose(seed % 25) for seed in range(30)), "", None]
+    docs = documents(spark, enumerate(texts))
+    model = LanguageModel.train(docs, str(tmp_path / "model"))
+    turns, send = [], exchange.send
+
+    def counting(part, *arguments):
+        turns.append(part.count())
+        return send(part, *arguments)
+
+    monkeypatch.setattr(exchange, "send", counting)
+    monkeypatch.setattr(exchange, "TURN_BYTES", 100)
+    plain = PlainModel(texts)
+    expected = [(number, *plain.score(text)) for number, text in enumerate(texts)]
+    assert_same_rows(rows_of(model.score(docs)), expected)
+    assert sum(turns) == len(texts) and max(turns) < 0.6 * len(texts)
+
+
 def test_odd_rows_match_brute_force(spark, odd_dir):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
