@@ -1,6 +1,7 @@
 """Flat NumPy arrays that stand for lists of lists, and their Arrow forms."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,36 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumsum(is_first) - 1)[earliest], np.flatnonzero(is_first)
 
 
+def row_order(columns: np.ndarray) -> np.ndarray:
+    """The places of the rows, sorted by the first of these columns, then by the second, and so on.
+
+    Values are non-negative, and share a 63-bit key with a row's place: sorting such keys is several
+    times as fast as an indirect sort.
+    """
+    order = places = np.arange(columns.shape[1])
+    place_bits, value_bits = len(places).bit_length(), int(columns.max(initial=1)).bit_length()
+    at_once = (63 - place_bits) // value_bits
+    for end in range(len(columns), 0, -at_once):
+        part = columns[max(end - at_once, 0) : end]
+        keys = reduce(lambda so_far, column: so_far << value_bits | column, part)[order]
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = order[keys]
+    return order
+
+
+def rows_at(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rows at these places, laid out by column if the given ones are."""
+    return rows.T.take(places, 1).T if rows.flags.f_contiguous else rows.take(places, 0)
+
+
+def eight_bytes_at(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The little-endian 64-bit integers that start at these byte offsets."""
+    return np.ndarray(max(data.nbytes - 7, 0), "<i8", data, strides=1)[offsets]
+
+
 def first_places(numbers: np.ndarray) -> np.ndarray:
     """Where each number first occurs, given that they first occur in rising order."""
     return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)

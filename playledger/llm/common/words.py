@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from playledger.llm.common.arrays import sums
+from playledger.llm.common.arrays import eight_bytes_at, from_binary, sums
 
 # Stand-ins for word hashes that mark the two ends of a text.
 START, END = (1 << 62) + 1, (1 << 62) + 2
@@ -17,6 +17,11 @@ START, END = (1 << 62) + 1, (1 << 62) + 2
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+_EIGHT_SPACES = 0x2020202020202020
+
+# Words of more bytes than this are hashed one by one.
+_SHORT_WORD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Words:
@@ -51,6 +56,35 @@ class Words:
         return self.vocabulary_hashes()[self.numbers]
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A non-negative 63-bit hash of every word, text after text, and each text's number of words.
+
+    The words are those of :class:`Words`, but the hashes are not. These come straight from the
+    bytes, eight at a time, which is far cheaper where no vocabulary is needed.
+    """
+    nothing, margin = pa.scalar("", texts.type), pa.scalar(" " * 8, texts.type)
+    spaced = pc.binary_join_element_wise(nothing, pc.ascii_lower(texts), nothing, margin)
+    data, edges = from_binary(spaced)
+    is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    changes = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = changes[::2] + 1, changes[1::2] - changes[::2]
+
+    def block(offsets: np.ndarray, left: np.ndarray) -> np.ndarray:
+        # Only a space would become a zero byte, so zeros can fill up a word's last block.
+        return (eight_bytes_at(data, offsets) ^ _EIGHT_SPACES) << 8 * np.maximum(8 - left, 0)
+
+    hashes, longer = chained(0, block(starts, sizes)), np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        hashes[longer] = chained(hashes[longer], block(starts[longer] + done, left))
+        longer = longer[left > 8]
+    hashes, content = hashes.view(np.uint64), memoryview(data)
+    spans = zip(starts[longer].tolist(), sizes[longer].tolist())
+    hashes[longer] = [xxh3_64_intdigest(content[start : start + size]) for start, size in spans]
+    hashes >>= 1
+    return hashes.view(np.int64), np.diff(np.searchsorted(starts, edges))
+
+
 def chained(sequences: np.ndarray | int, words: np.ndarray) -> np.ndarray:
     """The hashes of sequences that are one word longer. The empty sequence has hash 0."""
     mixed = np.array(sequences, np.int64, copy=None, ndmin=1).view(np.uint64) * _GOLDEN

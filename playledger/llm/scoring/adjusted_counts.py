@@ -20,6 +20,7 @@ from playledger.llm.common.documents import whole_text
 from playledger.llm.common.tasks import Columns, map_groups, map_texts
 from playledger.llm.common.words import START, row_hashes
 from playledger.llm.scoring import exchange, varints
+from playledger.llm.scoring.payloads import Varints
 from playledger.llm.scoring.routing import NGrams, Routing, prefix_counts
 from playledger.operators.lineage import Workspace, workspace
 from playledger.operators.skew import shuffle_partitions
@@ -82,7 +83,8 @@ class AdjustedCounts:
     def _tally(self, chunk: pa.RecordBatch) -> Columns:
         grams = NGrams.backwards(chunk["text"], self.order)
         coded, shards, uses = self.routing().address(grams, self.shards)
-        return exchange.packed(np.column_stack([coded, np.bincount(uses)]), shards)
+        tallies = np.column_stack([coded, np.bincount(uses)])
+        return exchange.packed(tallies, shards, Varints(self.order + 1))
 
     def _draft(self, blocks: pa.Table) -> Columns:
         """Store a shard's tallies, and summarise them."""

@@ -9,6 +9,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from playledger.llm.common.arrays import eight_bytes_at
+
+# So that the low bits of a value always lie within eight bytes.
+_MOST_LOW_BITS = 56
+
 # Row b lists the places of the ones in the byte b.
 _ONES_IN_BYTE = np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 == 0, kind="stable")
 
@@ -26,13 +31,18 @@ class EliasFano(NamedTuple):
     def of(cls, values: np.ndarray) -> Self:
         """Code non-negative, non-decreasing 64-bit integers."""
         length, largest = len(values), int(values.max(initial=0))
-        low_bits = max((largest // max(length, 1)).bit_length() - 1, 0)
-
-        low = np.zeros(length * low_bits // 64 + 2, "<u8")
-        word, shift = _word_and_shift(np.arange(length) * low_bits)
-        lows = (values & (1 << low_bits) - 1).astype(np.uint64)
-        np.add.at(low, word, lows << shift)
-        np.add.at(low, word + 1, lows >> 1 >> 63 - shift)
+        low_bits = min(max((largest // max(length, 1)).bit_length() - 1, 0), _MOST_LOW_BITS)
+
+        lows = np.zeros(-(-length // 64) * 64, np.uint64)
+        lows[:length] = values & (1 << low_bits) - 1
+        # Every 64 values fill ``low_bits`` words in the same pattern.
+        words = np.zeros((low_bits + 2, len(lows) // 64), "<u8")
+        for place, column in enumerate(lows.reshape(-1, 64).T):
+            word, shift = divmod(place * low_bits, 64)
+            words[word] |= column << shift
+            if shift + low_bits > 64:
+                words[word + 1] |= column >> 64 - shift
+        low = np.pad(words[:low_bits].T.ravel(), (0, 2))[: length * low_bits // 64 + 2]
 
         bits = np.zeros(((largest >> low_bits) + length + 2) // 64 * 64 + 64, bool)
         bits[(values >> low_bits) + np.arange(length) + 1] = True
@@ -41,33 +51,51 @@ class EliasFano(NamedTuple):
         zeros = 64 * np.arange(len(ones), dtype="<i4") - ones
         return cls(np.array(low_bits), low, high, ones, zeros)
 
+    def length(self) -> int:
+        """The number of values."""
+        return int(self.ones[-1])
+
     def values_at(self, places: np.ndarray) -> np.ndarray:
         """The values with these numbers."""
         return self._select(places, ones=True) - places - 1 << self.low_bits | self._lows(places)
 
-    def successors(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is no less than each given one, and if it is equal."""
+    def successors(
+        self, values: np.ndarray, start: np.ndarray | int = 0, stop: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first value that is no less than each given one, and if it is equal.
+
+        Only the places from ``start`` and before ``stop`` are searched.
+        """
         highs = np.minimum(values >> self.low_bits, self.zeros[-1] - 2)
         lows = values & (1 << int(self.low_bits)) - 1
-        first = self._select(highs, ones=False) - highs
-        end = self._select(highs + 1, ones=False) - highs - 1
-
-        # Bisect among the values that have the same high part.
-        bound = end.copy()
-        undecided = np.flatnonzero(first < bound)
+        steps = np.append(highs, highs + 1)
+        bounds = (self._select(steps, ones=False) - steps).reshape(2, -1)
+        first, end = np.clip(bounds, start, stop, out=bounds)
+
+        # Bisect among the values that have the same high part, until one is left.
+        undecided = np.flatnonzero(end - first > 1)
+        left, wanted = first[undecided], lows[undecided]
+        sizes = end[undecided] - left
         while len(undecided):
-            left, right = first[undecided], bound[undecided]
-            middle = (left + right) >> 1
-            is_less = self._lows(middle) < lows[undecided]
-            first[undecided] = left = np.where(is_less, middle + 1, left)
-            bound[undecided] = right = np.where(is_less, right, middle)
-            undecided = undecided[left < right]
-        return first, (first < end) & (self._lows(first) == lows)
+            # A further step leaves a finished search as it is, and costs less than sorting it out.
+            for _ in range(3):
+                halves = sizes >> 1
+                left += halves * (self._lows(left + halves - 1) < wanted)
+                sizes -= halves
+            first[undecided] = left
+            going = np.flatnonzero(sizes > 1)
+            undecided, left, wanted, sizes = (a[going] for a in (undecided, left, wanted, sizes))
+        found, is_filled = self._lows(first), first < end
+        return first + (is_filled & (found < lows)), is_filled & (found == lows)
 
     def _lows(self, places: np.ndarray) -> np.ndarray:
-        word, shift = _word_and_shift(places * self.low_bits)
-        joined = self.low[word] >> shift | self.low[word + 1] << 1 << 63 - shift
-        return joined.view(np.int64) & (1 << int(self.low_bits)) - 1
+        if not (low_bits := int(self.low_bits)):
+            return np.zeros_like(places)
+        bit_places = places * low_bits
+        lows = eight_bytes_at(self.low, bit_places >> 3)
+        lows >>= bit_places & 7
+        lows &= (1 << low_bits) - 1
+        return lows
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where the ones, or the zeros, with these numbers are in the bit vector."""
@@ -87,7 +115,3 @@ class EliasFano(NamedTuple):
             skipped += step
             bits = (bits >> step).astype(half)
         return 64 * word + skipped + _ONES_IN_BYTE[bits, left]
-
-
-def _word_and_shift(bit_places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return bit_places >> 6, (bit_places & 63).view(np.uint64)

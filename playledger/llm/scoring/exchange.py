@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
-from playledger.llm.common.arrays import first_places, from_binary, narrowed, run_edges, to_binary
+from playledger.llm.common.arrays import first_places, narrowed, rows_at, run_edges
 from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups
 from playledger.llm.scoring import varints
+from playledger.llm.scoring.payloads import Coding
 from playledger.operators.lineage import workspace, written_out
 
 MESSAGES = "chunk long, shard int, is_note boolean, payload binary"
@@ -44,16 +45,12 @@ class Inquiry(NamedTuple):
     about: Columns
 
 
-def packed(rows: np.ndarray, shards: np.ndarray) -> Columns:
+def packed(rows: np.ndarray, shards: np.ndarray, coding: Coding) -> Columns:
     """One ``payload`` for each ``shard``, with its rows in their order."""
     order = _by_shard(shards)
     edges = run_edges(shards[order])
-    return {"shard": shards[order[edges[:-1]]], "payload": _payloads(rows.take(order, 0), edges)}
-
-
-def unpacked(payloads: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The rows of all payloads in turn."""
-    return varints.decode(from_binary(payloads)[0]).reshape(-1, width)
+    payloads = coding.payloads(rows_at(rows, order), edges)
+    return {"shard": shards[order[edges[:-1]]], "payload": payloads}
 
 
 def every_shard(spark: SparkSession, shards: int) -> DataFrame:
@@ -77,41 +74,49 @@ def in_turns(
     return reduce(DataFrame.union, parts)
 
 
-def send(texts: DataFrame, ask: Callable[[pa.RecordBatch], Inquiry], shards: int) -> DataFrame:
+def send(
+    texts: DataFrame, ask: Callable[[pa.RecordBatch], Inquiry], shards: int, coding: Coding
+) -> DataFrame:
     """The messages of every chunk of ``texts``."""
 
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         task = TaskContext.get().partitionId()
         for number, chunk in enumerate(chunks(batches, "text")):
             note_by = hash((task, number)) % shards
-            yield from messages_of(ask(chunk), task << 32 | number, shards, note_by)
+            yield from messages_of(ask(chunk), task << 32 | number, shards, note_by, coding)
 
     # Sorted, so that a task that runs again after an executor is lost forms the very same chunks.
     return map_batches(texts.sortWithinPartitions(*texts.columns), messages, MESSAGES)
 
 
-def messages_of(inquiry: Inquiry, chunk: int, shards: int, note_by: int) -> Iterator[Columns]:
+def messages_of(
+    inquiry: Inquiry, chunk: int, shards: int, note_by: int, coding: Coding
+) -> Iterator[Columns]:
     """One chunk's questions, and its note, which travels by way of the shard ``note_by``."""
     note = {"shard": [note_by], "payload": [_note(inquiry, shards)]}
-    for is_note, part in ((True, note), (False, packed(inquiry.questions, inquiry.shards))):
+    for is_note, part in ((True, note), (False, packed(inquiry.questions, inquiry.shards, coding))):
         count = len(part["shard"])
         yield part | {"chunk": [chunk] * count, "is_note": [is_note] * count}
 
 
-def reply(messages: pa.Table, width: int, answer: Callable[[np.ndarray], np.ndarray]) -> Columns:
+def reply(
+    messages: pa.Table,
+    questions: Coding,
+    answers: Coding,
+    answer: Callable[[np.ndarray], np.ndarray],
+) -> Columns:
     """In a shard's task: the messages, with a row of answers in place of each row of questions."""
     notes, asked = messages.filter(pc.field("is_note")), messages.filter(~pc.field("is_note"))
-    data, byte_edges = from_binary(asked["payload"])
-    row_edges = np.searchsorted(np.flatnonzero(data < 0x80), byte_edges) // width
-    answers = _payloads(answer(varints.decode(data).reshape(-1, width)), row_edges)
+    rows = answer(questions.rows(asked["payload"]))
+    replies = answers.payloads(rows, questions.row_edges(asked["payload"]))
     both = pa.concat_tables([notes, asked])
-    payloads = pa.chunked_array([*notes["payload"].cast(answers.type).chunks, answers])
+    payloads = pa.chunked_array([*notes["payload"].cast(replies.type).chunks, replies])
     return {name: both[name] for name in both.column_names} | {"payload": payloads}
 
 
 def receive(
     replies: DataFrame,
-    width: int,
+    coding: Coding,
     conclude: Callable[[Columns, np.ndarray], Columns],
     schema: str,
 ) -> DataFrame:
@@ -125,7 +130,7 @@ def receive(
         uses = np.where(is_first, np.cumsum(is_first) - 1, routes - shards)
         arrival = np.empty(np.count_nonzero(is_first), np.int64)
         arrival[_by_shard(routes[is_first])] = np.arange(len(arrival))
-        return conclude(about, unpacked(payloads[1:], width).take(arrival[uses], 0))
+        return conclude(about, rows_at(coding.rows(payloads[1:]), arrival[uses]))
 
     return map_groups(replies, ["chunk"], reassemble, schema)
 
@@ -137,10 +142,5 @@ def _note(inquiry: Inquiry, shards: int) -> bytes:
     return zlib.compress(pickle.dumps((inquiry.about, shards, varints.encode(routes)[0])), 1)
 
 
-def _payloads(rows: np.ndarray, row_edges: np.ndarray) -> pa.Array:
-    data, byte_edges = varints.encode(rows.ravel())
-    return to_binary(data, byte_edges[row_edges * rows.shape[1]])
-
-
 def _by_shard(shards: np.ndarray) -> np.ndarray:
     return np.argsort(narrowed(shards), kind="stable")

@@ -31,6 +31,7 @@ from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups
 from playledger.llm.common.words import chained, row_hashes
 from playledger.llm.scoring import exchange
 from playledger.llm.scoring.adjusted_counts import AdjustedCounts
+from playledger.llm.scoring.payloads import Varints
 from playledger.llm.scoring.routing import NGrams, Routing
 from playledger.operators.lineage import workspace
 from playledger.sources.files import absolute, fresh_folder
@@ -69,10 +70,11 @@ class KneserNeyModel:
 
             questions = map_batches(every_shard, partial(_ask_contexts, counts), exchange.MESSAGES)
             by_shard = questions.repartitionById(counts.shards, "shard")
-            reply = partial(exchange.reply, width=order + 1, answer=_context_totals)
+            asked, totals = Varints(order + 1), Varints(4)
+            reply = partial(exchange.reply, questions=asked, answers=totals, answer=_context_totals)
             replies = map_groups(by_shard, ["shard"], reply, exchange.MESSAGES)
             weigh = partial(_weigh, counts, discounts, uniform)
-            work.store(exchange.receive(replies, 4, weigh, "shard int"))
+            work.store(exchange.receive(replies, totals, weigh, "shard int"))
 
             # The keys take the most room, so they are written only when the messages are gone.
             folder = absolute(spark, fresh_folder(spark, "kneser-ney"))
@@ -86,12 +88,12 @@ class KneserNeyModel:
 
         def scored(part: DataFrame) -> DataFrame:
             texts = part.select(*carried, whole_text())
-            questions = exchange.send(texts, self._ask, self.shards)
+            questions = exchange.send(texts, self._ask, self.shards, Varints(self.order))
             by_shard = questions.repartitionById(self.shards, "shard")
             replies = map_batches(by_shard, self._reply, exchange.MESSAGES)
             result = texts.drop("text").schema
             result.add("n_tokens", "long").add("log10_probability", "double")
-            return exchange.receive(replies, 1, self._conclude, result.toDDL())
+            return exchange.receive(replies, Varints(1), self._conclude, result.toDDL())
 
         return exchange.in_turns(docs, scored, _MOST_TURNS)
 
@@ -129,7 +131,7 @@ class KneserNeyModel:
             return (totals << 1 ^ totals >> 63)[:, None]
 
         for messages in chunks(batches, "payload"):
-            yield exchange.reply(pa.table(messages), self.order, answer)
+            yield exchange.reply(pa.table(messages), Varints(self.order), Varints(1), answer)
 
     def _conclude(self, about: Columns, answers: np.ndarray) -> Columns:
         weights, tokens = answers[:, 0] >> 1 ^ -(answers[:, 0] & 1), about["n_tokens"]
@@ -186,7 +188,8 @@ def _ask_contexts(counts: AdjustedCounts, batches: Iterator[pa.RecordBatch]) ->
         questions = np.column_stack([rows.take(firsts, 0), np.bincount(uses)])
         asked = contexts[firsts] % counts.shards
         inquiry = exchange.Inquiry(questions, asked, uses, {"shard": [shard]})
-        yield from exchange.messages_of(inquiry, shard, counts.shards, note_by=shard)
+        coding = Varints(counts.order + 1)
+        yield from exchange.messages_of(inquiry, shard, counts.shards, note_by=shard, coding=coding)
 
 
 def _context_totals(questions: np.ndarray) -> np.ndarray:

@@ -21,28 +21,32 @@ from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
 from playledger.llm.common.array_files import map_arrays, write_arrays
-from playledger.llm.common.arrays import edges_of, from_binary, ranges, sums
+from playledger.llm.common.arrays import edges_of, ranges, sums
 from playledger.llm.common.documents import doc_id, whole_text
 from playledger.llm.common.tasks import Columns, chunks, map_batches, map_groups, map_texts
-from playledger.llm.common.words import chained
-from playledger.llm.scoring import exchange, varints
-from playledger.llm.scoring.routing import NGrams, Routing, prefix_counts
+from playledger.llm.scoring import exchange
+from playledger.llm.scoring.payloads import BitFields
+from playledger.llm.scoring.routing import MAX_RANKED_WORDS, NGrams, Routing, prefix_counts
 from playledger.llm.scoring.trie import (
     BACKOFF_OF_CODE,
+    HOT_SHARES,
     PROBABILITY_OF_CODE,
-    Nodes,
-    build_trie,
+    Counts,
+    HotPrefixes,
+    draft_trie,
+    finish_trie,
     walk_trie,
 )
 from playledger.operators.lineage import workspace
 from playledger.operators.skew import shuffle_partitions
 from playledger.sources.files import absolute, exists, read_record, write_record
 
-# An n-gram's one-byte codes travel back as a single 64-bit integer.
+# Up to this order, a question or an answer travels in two 64-bit integers.
 MAX_ORDER = 5
 
 _MOST_TURNS = 3
-_NODES = ", ".join(f"{field} long" for field in Nodes._fields)
+_RANK_BITS = MAX_RANKED_WORDS.bit_length()
+_SHARES = ", ".join(f"{name} long" for name in HOT_SHARES)
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -111,13 +115,33 @@ class LanguageModel:
         """
 
         def scored(part: DataFrame) -> DataFrame:
-            questions = exchange.send(part.select(doc_id(), whole_text()), self._ask, self.shards)
+            texts = part.select(doc_id(), whole_text())
+            questions = exchange.send(texts, self._ask, self.shards, self._questions)
             by_shard = questions.repartitionById(self.shards, "shard")
             replies = map_batches(by_shard, self._reply, exchange.MESSAGES)
-            return exchange.receive(replies, 2, self._conclude, _SCORES)
+            return exchange.receive(replies, self._answers, self._conclude, _SCORES)
 
         return exchange.in_turns(docs, scored, _MOST_TURNS)
 
+    @property
+    def _tallies(self) -> BitFields:
+        return BitFields([_RANK_BITS] * self.order + [3])
+
+    @property
+    def _questions(self) -> BitFields:
+        return BitFields([_RANK_BITS] * self.order)
+
+    @property
+    def _answers(self) -> BitFields:
+        return BitFields([31] + [8, 8] * (self.order - 1))
+
+    @property
+    def _hot_file(self) -> str:
+        return f"{self.folder}/hot"
+
+    def _hot(self) -> HotPrefixes:
+        return HotPrefixes(**map_arrays(self._hot_file))
+
     @property
     def _routing_file(self) -> str:
         return f"{self.folder}/routing"
@@ -129,53 +153,41 @@ class LanguageModel:
         return f"{self.folder}/shard-{shard:06d}.trie"
 
     def _write_tries(self, texts: DataFrame, drafts: str) -> None:
-        """Count each shard, add up the hot prefixes that shards share, and then code each shard."""
+        """Draft each shard, add up the hot prefixes that shards share, and finish each shard."""
         spark = texts.sparkSession
         every_shard = exchange.every_shard(spark, self.shards)
         blocks = map_texts(texts, self._tally, "shard int, payload binary")
         blocks = blocks.union(every_shard.withColumn("payload", F.lit(b"")))
         by_shard = blocks.repartitionById(self.shards, "shard")
         totals = (
-            map_groups(by_shard, ["shard"], partial(self._draft, drafts), _NODES)
-            .groupBy("depth", "context", "word")
+            map_groups(by_shard, ["shard"], partial(self._draft, drafts), _SHARES)
+            .groupBy("hot", "context")
             .agg(F.sum("occurrences").alias("occurrences"), F.sum("followers").alias("followers"))
             .toArrow()
         )
-        hot = Nodes(*(totals[field].to_numpy() for field in Nodes._fields))
-        write_arrays(f"{drafts}/hot", hot._asdict() | {"followers": hot.followers + hot.children()})
+        totals = {name: totals[name].to_numpy() for name in HOT_SHARES}
+        hot = HotPrefixes.of(totals, len(self._routing().hot_keys), self.discount)
+        write_arrays(self._hot_file, hot._asdict())
         finished = map_batches(every_shard, partial(self._finish, drafts), "shard int")
         finished.write.format("noop").mode("append").save()
 
     def _tally(self, chunk: pa.RecordBatch) -> Columns:
         grams = NGrams.of(chunk["text"], self.order)
         coded, shards, uses = self._routing().address(grams, self.shards)
-        return exchange.packed(np.column_stack([coded, np.bincount(uses)]), shards)
-
-    def _count(
-        self, tallies: np.ndarray, under_hot_words: bool = False
-    ) -> tuple[Nodes, np.ndarray]:
-        """The nodes of a shard's packed tallies, and whether each is hot."""
-        routing, rows = self._routing(), varints.decode(tallies).reshape(-1, self.order + 1)
-        if under_hot_words:
-            rows = rows.compress(routing.is_hot(chained(0, routing.word_hashes(rows[:, 0]))), 0)
-        nodes = Nodes.counted(routing.word_hashes(rows[:, :-1]), rows[:, -1])
-        return nodes, routing.is_hot(nodes.keys())
+        return exchange.packed(np.vstack([coded.T, np.bincount(uses)]).T, shards, self._tallies)
 
     def _draft(self, drafts: str, blocks: pa.Table) -> Columns:
-        """Store a shard's tallies, far smaller than its nodes; return its part of the hot ones."""
-        tallies = from_binary(blocks["payload"])[0]
-        write_arrays(f"{drafts}/{blocks['shard'][0]}", {"tallies": tallies})
-        nodes, is_hot = self._count(tallies, under_hot_words=True)
-        # A follower that is hot itself turns up in many shards, so it is counted after the sum.
-        hot = nodes.take(is_hot)
-        return hot._asdict() | {"followers": hot.followers - hot.children()}
+        """Store the draft of a shard's trie; return its part of the counts of the hot prefixes."""
+        rows = self._tallies.rows(blocks["payload"])
+        counts = Counts.of(rows[:, :-1], rows[:, -1], self._routing())
+        write_arrays(f"{drafts}/{blocks['shard'][0]}", draft_trie(counts, self.discount))
+        return counts.hot_shares()
 
     def _finish(self, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        hot = self._hot()
         for shard in (shard for batch in batches for shard in batch["shard"].to_pylist()):
-            nodes, is_hot = self._count(map_arrays(f"{drafts}/{shard}")["tallies"])
-            nodes = nodes.take(~is_hot & ((nodes.depth == 1) | (nodes.occurrences > self.discount)))
-            nodes = Nodes.joined([nodes, Nodes(**map_arrays(f"{drafts}/hot"))])
-            write_arrays(self._trie_file(shard), build_trie(nodes, self.order, self.discount))
+            draft = map_arrays(f"{drafts}/{shard}")
+            write_arrays(self._trie_file(shard), finish_trie(draft, hot, self.order, self.discount))
             yield {"shard": [shard]}
 
     def _ask(self, chunk: pa.RecordBatch) -> exchange.Inquiry:
@@ -186,21 +198,15 @@ class LanguageModel:
     def _reply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Answer the messages for one shard, whose number is that of the task."""
         trie = map_arrays(self._trie_file(TaskContext.get().partitionId()))
-        routing = self._routing()
-
-        def answer(questions: np.ndarray) -> np.ndarray:
-            occurrences, codes = walk_trie(trie, routing.word_hashes(questions))
-            filled = np.pad(codes, [(0, 0), (0, 8 - codes.shape[1])])
-            return np.column_stack([occurrences, filled.view("<i8")])
-
+        answer = partial(walk_trie, trie, self._hot(), self._routing())
         for messages in chunks(batches, "payload"):
-            yield exchange.reply(pa.table(messages), self.order, answer)
+            yield exchange.reply(pa.table(messages), self._questions, self._answers, answer)
 
     def _conclude(self, about: Columns, answers: np.ndarray) -> Columns:
         """Interpolate. Place i predicts the token after it, from the n-grams that start up to i."""
         tokens = about["n_tokens"]
         edges = edges_of(tokens)
-        codes = np.ascontiguousarray(answers[:, 1:], "<i8").view(np.uint8)
+        codes = answers[:, 1:]
         occurrences = np.roll(answers[:, 0], -1)
         occurrences[edges[1:] - 1] = answers[edges[:-1], 0]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.common.arrays import numbered, padded, places_in, ranges
 from playledger.llm.common.tasks import Columns, map_texts
-from playledger.llm.common.words import END, START, Words, chained
+from playledger.llm.common.words import END, START, chained, hashed_words
 
 # Bounds on what is gathered in one place: ranked words, and hot prefixes of each length.
 MAX_RANKED_WORDS = 1 << 19
@@ -27,29 +27,31 @@ MAX_HOT_PREFIXES = 1 << 22
 # A prefix is hot if fewer than this many like it would fill a shard.
 _PREFIXES_PER_SHARD = 8
 
+_SLOTS_PER_WORD = 4
+
 
 @dataclass(frozen=True)
 class NGrams:
-    """The n-gram that starts at each token of a chunk, as one array of word numbers per word.
+    """The n-gram that starts at each token of a chunk, as places in a stream of word hashes.
+
+    An n-gram consists of the ``words`` that lie the given ``steps`` from its place.
 
     One mark stands for both ends of a text, so a text of n words has n + 1 n-grams: one from the
     mark before it and one from each word, filled up with marks. Counting their first words
     therefore counts every word once, and one end for each text.
     """
 
-    columns: list[np.ndarray]
-    vocabulary: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
+    steps: np.ndarray
     tokens: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, order: int) -> Self:
         """The n-grams of ``order`` words."""
-        words = Words.of(texts)
-        mark = len(words.vocabulary)
-        stream, starts = padded(words.numbers, words.lengths, [mark], [mark] * (order - 1))
-        places = ranges(starts, words.lengths + 1)
-        columns = [stream[places + step] for step in range(order)]
-        return cls(columns, np.append(words.vocabulary_hashes(), END), words.lengths + 1)
+        hashes, lengths = hashed_words(texts)
+        words, starts = padded(hashes, lengths, [END], [END] * (order - 1))
+        return cls(words, ranges(starts, lengths + 1), np.arange(order), lengths + 1)
 
     @classmethod
     def backwards(cls, texts: pa.Array, order: int) -> Self:
@@ -58,24 +60,25 @@ class NGrams:
         Start marks, which here differ from the end, fill them up. Each text begins with one further
         n-gram that consists of these alone.
         """
-        words = Words.of(texts)
-        start = len(words.vocabulary)
-        stream, starts = padded(words.numbers, words.lengths, [start] * order, [start + 1])
-        places = ranges(starts + order - 1, words.lengths + 2)
-        columns = [stream[places - step] for step in range(order)]
-        return cls(columns, np.append(words.vocabulary_hashes(), [START, END]), words.lengths + 1)
+        hashes, lengths = hashed_words(texts)
+        words, starts = padded(hashes, lengths, [START] * order, [END])
+        return cls(words, ranges(starts + order - 1, lengths + 2), -np.arange(order), lengths + 1)
 
     def prefix_keys(self) -> list[np.ndarray]:
         """The hashes of the n-grams' first word, first two words, and so on."""
-        hashes = (self.vocabulary[column] for column in self.columns)
+        hashes = (self.words[self.places + step] for step in self.steps)
         return list(accumulate(hashes, chained, initial=0))[1:]
 
 
 class Routing(NamedTuple):
-    """The commonest words' hashes by rank, their ranks in order of hash, and the hot prefixes."""
+    """The commonest words' hashes by rank, their ranks in order of hash, and the hot prefixes.
+
+    ``ranks_by_slot`` holds the best rank for each value of a hash's low bits, or -1.
+    """
 
     ranked_words: np.ndarray
     ranks_by_hash: np.ndarray
+    ranks_by_slot: np.ndarray
     hot_keys: np.ndarray
 
     @classmethod
@@ -91,7 +94,15 @@ class Routing(NamedTuple):
         hashes = hot["hash"].to_numpy()
         hot_keys = np.where(hot["is_word"].to_numpy(), chained(0, hashes), hashes)
         words = words if len(words) else np.array([END])
-        return cls(words, np.argsort(words), hot_keys)
+        return cls.ranking(words, hot_keys)
+
+    @classmethod
+    def ranking(cls, words: np.ndarray, hot_keys: np.ndarray) -> Self:
+        """The routing that ranks these distinct word hashes, at least one, in their order."""
+        by_slot = np.full(_SLOTS_PER_WORD << (len(words) - 1).bit_length(), -1, np.int32)
+        slots, ranks = np.unique(words & len(by_slot) - 1, return_index=True)
+        by_slot[slots] = ranks
+        return cls(words, np.argsort(words), by_slot, hot_keys)
 
     def is_hot(self, keys: np.ndarray) -> np.ndarray:
         """Whether each prefix is split over the shards."""
@@ -106,14 +117,23 @@ class Routing(NamedTuple):
             rows = rows[self.is_hot(deciding[rows])]
             deciding[rows] = longer[firsts[rows]]
 
-        places = np.searchsorted(self.ranked_words[self.ranks_by_hash], grams.vocabulary)
-        ranks = self.ranks_by_hash.take(places, mode="clip")
-        codes = np.where(self.ranked_words[ranks] == grams.vocabulary, ranks, grams.vocabulary)
-        coded = np.column_stack([codes[column[firsts]] for column in grams.columns])
-        return coded, deciding % shards, uses
+        coded = self.word_codes(grams.words).take(np.add.outer(grams.steps, grams.places[firsts]))
+        return coded.T, deciding % shards, uses
+
+    def word_codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of each word that has one, and the hash of every other."""
+        codes = self.ranks_by_slot.take(hashes & len(self.ranks_by_slot) - 1).astype(np.int64)
+        missed = np.flatnonzero(self.ranked_words.take(codes) != hashes)
+        displaced = missed[codes[missed] >= 0]
+        displaced = displaced[np.argsort(hashes[displaced])]
+        places = np.searchsorted(self.ranked_words, hashes[displaced], sorter=self.ranks_by_hash)
+        codes[displaced] = self.ranks_by_hash.take(places, mode="clip")
+        rare = missed[self.ranked_words[codes[missed]] != hashes[missed]]
+        codes[rare] = hashes[rare]
+        return codes
 
     def word_hashes(self, codes: np.ndarray) -> np.ndarray:
-        """The words that :meth:`address` coded."""
+        """The words that :meth:`word_codes` coded."""
         is_rank = codes < len(self.ranked_words)
         return np.where(is_rank, self.ranked_words.take(codes, mode="clip"), codes)
 
@@ -135,11 +155,12 @@ def _count(
     grams_of: Callable[[pa.Array, int], NGrams], order: int, chunk: pa.RecordBatch
 ) -> Columns:
     contexts = grams_of(chunk["text"], order - 1)
-    hashes, counts = [contexts.vocabulary], [np.bincount(contexts.columns[0])]
+    vocabulary, count = np.unique(contexts.words[contexts.places], return_counts=True)
+    hashes, counts = [vocabulary], [count]
     for keys in contexts.prefix_keys()[1:]:
         distinct, count = np.unique(keys, return_counts=True)
         hashes.append(distinct[count > 1])
         counts.append(count[count > 1])
     hashes, counts = np.concatenate(hashes), np.concatenate(counts)
-    is_word = np.arange(len(hashes)) < len(contexts.vocabulary)
+    is_word = np.arange(len(hashes)) < len(vocabulary)
     return {"is_word": is_word, "hash": hashes, "count": counts}

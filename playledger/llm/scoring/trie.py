@@ -1,140 +1,233 @@
 """One shard of an n-gram model as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-The first level is the shard's sorted vocabulary. On each further level, monotone *pointers* give
-every parent its range of children. A child is stored as its word's number plus the last value
-before that range, which makes the whole level monotone as well: finding a child is one successor
-search, relative to its context. Probabilities and back-off weights take one byte each.
+A common word's number is its rank; the shard's rare words follow in the order of their hashes. On
+each level, monotone *pointers* give every parent its range of children. A child is stored as its
+word's number plus the last value before that range, which makes the whole level monotone as well:
+finding a child is one successor search, relative to its context. Probabilities and back-off weights
+take one byte each.
+
+A shard sees only part of a hot prefix's count. A trie is therefore first *drafted*, with counts,
+and *finished*, with probabilities in their place, once those parts have been added up.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from playledger.llm.common.array_files import Arrays
-from playledger.llm.common.arrays import edges_of, narrowed, numbered, places_in
+from playledger.llm.common.arrays import edges_of, narrowed, places_in, row_order
 from playledger.llm.common.words import chained
+from playledger.llm.scoring import varints
 from playledger.llm.scoring.elias_fano import EliasFano
+from playledger.llm.scoring.routing import Routing
 
 # Codes step evenly through the square root of -log10, so that common values are the most exact.
 _LEAST_LOG10 = -12
 BACKOFF_OF_CODE = 10.0 ** (_LEAST_LOG10 * (np.arange(256) / 255) ** 2)
 PROBABILITY_OF_CODE = np.append(0, BACKOFF_OF_CODE[1:])
 
+HOT_SHARES = ("hot", "context", "occurrences", "followers")
 
-class Nodes(NamedTuple):
-    """Counted n-grams: each one's length, and the hashes of its context and of its last word."""
 
-    depth: np.ndarray
-    context: np.ndarray
-    word: np.ndarray
+class Level(NamedTuple):
+    """A shard's n-grams of one length, sorted. ``hot`` is a place among the hot keys, or -1."""
+
+    parents: np.ndarray
+    words: np.ndarray
     occurrences: np.ndarray
     followers: np.ndarray
+    hot: np.ndarray
+
+
+class Counts(NamedTuple):
+    """All distinct prefixes of a shard's n-grams, and the sorted hashes of its rare words."""
+
+    levels: list[Level]
+    rare_words: np.ndarray
 
     @classmethod
-    def counted(cls, grams: np.ndarray, occurrences: np.ndarray) -> Self:
-        """All distinct prefixes of these rows of word hashes."""
-        levels, contexts = [], np.zeros(len(grams), np.int64)
-        for depth, words in enumerate(grams.T, 1):
-            keys = chained(contexts, words)
-            numbers, firsts = numbered(keys)
-            levels.append((depth, contexts[firsts], words[firsts], numbers, firsts))
-            contexts = keys
-        longer = [firsts for *_, firsts in levels[1:]] + [np.empty(0, np.int64)]
-        return cls.joined(
-            cls(
-                np.full(len(word), depth),
-                context,
-                word,
-                np.bincount(numbers, occurrences).astype(np.int64),
-                np.bincount(numbers[continued], minlength=len(word)),
-            )
-            for (depth, context, word, numbers, _), continued in zip(levels, longer)
-        )
+    def of(cls, grams: np.ndarray, occurrences: np.ndarray, routing: Routing) -> Self:
+        """Add up rows of word codes, each with its number of occurrences."""
+        words = grams.T.copy()
+        rare = np.flatnonzero(words >= len(routing.ranked_words))
+        rare_words, places = np.unique(words.take(rare), return_inverse=True)
+        words.put(rare, len(routing.ranked_words) + places)
+        prefixes, below = _prefixes(words)
+
+        hashes, keys, hot = np.append(routing.ranked_words, rare_words), np.zeros(1, np.int64), []
+        for parents, last_words in prefixes[:-1]:
+            keys = chained(keys[parents], hashes[last_words])
+            hot.append(places_in(routing.hot_keys, keys))
+        hot.append(np.full(len(prefixes[-1][0]), -1, np.int32))
+
+        levels, children = [], np.empty(0, np.int64)
+        for (parents, last_words), hot_places in zip(prefixes[::-1], hot[::-1]):
+            occurrences = np.bincount(below, occurrences).astype(np.int64)
+            followers = np.bincount(children, minlength=len(parents))
+            levels.append(Level(parents, last_words, occurrences, followers, hot_places))
+            below = children = parents
+        return cls(levels[::-1], rare_words)
+
+    def hot_shares(self) -> dict[str, np.ndarray]:
+        """The shard's part of the counts of the hot prefixes, in the columns ``HOT_SHARES``."""
+        parts, contexts = [], np.array([-1])
+        for level, longer in zip(self.levels, self.levels[1:]):
+            nodes = np.flatnonzero(level.hot >= 0)
+            # A follower that is hot itself turns up in many shards, so it is counted after the sum.
+            shared = np.bincount(longer.parents[longer.hot >= 0], minlength=len(level.hot))
+            counts = level.occurrences[nodes], level.followers[nodes] - shared[nodes]
+            parts.append(np.stack([level.hot[nodes], contexts[level.parents[nodes]], *counts]))
+            contexts = level.hot
+        return dict(zip(HOT_SHARES, np.hstack(parts)))
+
+
+class HotPrefixes(NamedTuple):
+    """The counts over all shards, and the codes, in the order of the hot keys."""
+
+    occurrences: np.ndarray
+    followers: np.ndarray
+    probabilities: np.ndarray
+    backoffs: np.ndarray
 
     @classmethod
-    def joined(cls, parts: Iterable[Self]) -> Self:
-        """The nodes of all parts."""
-        return cls(*(np.concatenate(field, dtype=np.int64) for field in zip(*parts)))
-
-    def take(self, chosen: np.ndarray) -> Self:
-        """The nodes chosen by a mask or by their places."""
-        return type(self)(*(field[chosen] for field in self))
-
-    def keys(self) -> np.ndarray:
-        """The hash of each whole n-gram."""
-        return chained(self.context, self.word)
-
-    def children(self) -> np.ndarray:
-        """How many of these nodes extend each one by a word."""
-        parents = places_in(self.keys(), self.context)
-        return np.bincount(parents[parents >= 0], minlength=len(parents))
-
-
-def build_trie(nodes: Nodes, order: int, discount: float) -> Arrays:
-    """The arrays of a trie under absolute discounting. Every node's context must be a node too."""
-    vocabulary = np.sort(nodes.word[numbered(nodes.word)[1]])
-    unigrams = nodes.take(nodes.depth == 1)
-    occurrences, followers = np.zeros((2, len(vocabulary)), np.int64)
-    places = places_in(vocabulary, unigrams.word)
-    occurrences[places], followers[places] = unigrams.occurrences, unigrams.followers
-    keys = chained(0, vocabulary)
-    arrays = _coded("vocabulary", vocabulary) | {"occurrences": narrowed(occurrences)}
-
-    for depth in range(2, order + 1):
-        level = nodes.take(nodes.depth == depth)
-        parents, words = places_in(keys, level.context), places_in(vocabulary, level.word)
-        by_parent = np.argsort(parents.astype(np.int64) * len(vocabulary) + words)
-        level, parents, words = level.take(by_parent), parents[by_parent], words[by_parent]
-        is_eldest = np.diff(parents, prepend=-1) > 0
-        gaps = np.where(is_eldest, words + 1, np.diff(words, prepend=0))
-        backoffs = np.where(followers > 0, discount * followers / np.maximum(occurrences, 1), 1)
-        own = (level.occurrences - discount) / occurrences[parents]
+    def of(cls, totals: Mapping[str, np.ndarray], length: int, discount: float) -> Self:
+        """From the sums of all shards' :meth:`Counts.hot_shares`."""
+        places, contexts = totals["hot"], totals["context"]
+        longer, contexts = places[contexts >= 0], contexts[contexts >= 0]
+        occurrences, followers = np.zeros(length, np.int64), np.bincount(contexts, minlength=length)
+        occurrences[places] = totals["occurrences"]
+        followers[places] += totals["followers"]
+        own = np.zeros(length, np.uint8)
+        own[longer] = _probabilities(occurrences[longer], occurrences[contexts], discount)
+        return cls(occurrences, followers, own, _backoffs(occurrences, followers, discount))
+
+
+def draft_trie(counts: Counts, discount: float) -> Arrays:
+    """A trie with counts, less the n-grams to which the discount leaves no probability."""
+    arrays, is_kept = _coded("vocabulary", counts.rare_words), np.ones(1, bool)
+    for depth, level in enumerate(counts.levels, 1):
+        is_parent = is_kept
+        is_kept = (level.occurrences > discount) | (level.hot >= 0) | (depth == 1)
+        if not is_kept.all():
+            level = Level(*(field[is_kept] for field in level))
+        pointers = edges_of(np.bincount(level.parents, minlength=len(is_parent))[is_parent])
+        gaps, eldest = np.diff(level.words, prepend=0), pointers[pointers < len(level.words)]
+        gaps[eldest] = level.words[eldest] + 1
         arrays |= {
-            **_coded(f"pointers{depth}", edges_of(np.bincount(parents, minlength=len(keys)))),
+            **_coded(f"pointers{depth}", pointers),
             **_coded(f"words{depth}", edges_of(gaps)),
-            f"backoffs{depth - 1}": _quantised(backoffs),
-            f"probabilities{depth}": np.maximum(_quantised(own), 1),
+            f"draft.occurrences{depth}": varints.encode(level.occurrences)[0],
         }
-        keys, occurrences, followers = level.keys(), level.occurrences, level.followers
+        if depth < len(counts.levels):
+            nodes = np.flatnonzero(level.hot >= 0)
+            arrays[f"draft.followers{depth}"] = varints.encode(level.followers)[0]
+            arrays[f"draft.hot{depth}"] = np.stack([nodes, level.hot[nodes]])
     return arrays
 
 
-def walk_trie(trie: Arrays, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Follow each row of word hashes as far as the trie goes.
-
-    Returns the occurrences of each row's first word, and a row of codes: the back-off weight of one
-    word, the probability of the second, the back-off weight of two, and so on; 0 past the end.
+def finish_trie(draft: Arrays, hot: HotPrefixes, order: int, discount: float) -> Arrays:
+    """The arrays of a trie under absolute discounting."""
+    arrays = {name: array for name, array in draft.items() if not name.startswith("draft.")}
+    counts = [varints.decode(draft[f"draft.occurrences{n}"]) for n in range(1, order + 1)]
+    for depth, occurrences in enumerate(counts[:-1], 1):
+        followers = varints.decode(draft[f"draft.followers{depth}"])
+        nodes, places = draft[f"draft.hot{depth}"]
+        occurrences[nodes], followers[nodes] = hot.occurrences[places], hot.followers[places]
+        arrays[f"backoffs{depth}"] = _backoffs(occurrences, followers, discount)
+    for depth, (contexts, occurrences) in enumerate(zip(counts, counts[1:]), 2):
+        pointers = _sequence(draft, f"pointers{depth}").values_at(np.arange(len(contexts) + 1))
+        totals = np.repeat(contexts, np.diff(pointers))
+        arrays[f"probabilities{depth}"] = _probabilities(occurrences, totals, discount)
+    return arrays | {"occurrences": narrowed(counts[0])}
+
+
+def walk_trie(trie: Arrays, hot: HotPrefixes, routing: Routing, grams: np.ndarray) -> np.ndarray:
+    """Follow each row of word codes as far as the model goes, searching once for each prefix.
+
+    Returns a row for each: the occurrences of its first word, and then codes: the back-off weight
+    of one word, the probability of the second, the back-off weight of two, and so on. Past the end
+    of a walk, all are 0.
     """
-    numbers, firsts = numbered(grams.ravel())
-    places, is_known = _sequence(trie, "vocabulary").successors(grams.ravel()[firsts])
-    words = np.where(is_known, places, -1)[numbers].reshape(grams.shape)
-
-    occurrences = np.zeros(len(grams), np.int64)
-    codes = np.zeros((len(grams), 2 * grams.shape[1] - 2), np.uint8)
-    rows = np.flatnonzero(words[:, 0] >= 0)
-    nodes = words[rows, 0]
-    occurrences[rows] = trie["occurrences"][nodes]
-    for depth in range(2, grams.shape[1] + 1):
-        codes[rows, 2 * depth - 4] = trie[f"backoffs{depth - 1}"][nodes]
-        going = np.flatnonzero(words[rows, depth - 1] >= 0)
-        nodes, is_found = _children(trie, depth, nodes[going], words[rows[going], depth - 1])
-        rows, nodes = rows[going[is_found]], nodes[is_found]
-        codes[rows, 2 * depth - 3] = trie[f"probabilities{depth}"][nodes]
-    return occurrences, codes
+    words, vocabulary = grams.T.copy(), _sequence(trie, "vocabulary")
+    rare = np.flatnonzero(words >= len(routing.ranked_words))
+    places, is_known = vocabulary.successors(words.take(rare))
+    words.put(rare, len(routing.ranked_words) + np.where(is_known, places, vocabulary.length()))
+    prefixes, numbers = _prefixes(words)
+
+    levels, nodes = [], np.zeros(1, np.int64)
+    for depth, (parents, last_words) in enumerate(prefixes, 1):
+        found, children = _children(trie, depth, nodes, parents, last_words)
+        nodes = np.full(len(parents), -1)
+        nodes[found] = children
+        levels.append((depth, parents, found, children))
+
+    answers = np.zeros((2 * len(words) - 1, len(grams)), np.int64)
+    for depth, parents, found, children in reversed(levels):
+        names = f"probabilities{depth}" if depth > 1 else "occurrences", f"backoffs{depth}"
+        for column, name in zip(answers[2 * depth - 2 :], names):
+            values = np.zeros(len(parents), trie[name].dtype)
+            values[found] = trie[name][children]
+            column[:] = values.take(numbers)
+        numbers = parents[numbers]
+
+    # A walk may have ended at a hot prefix of which this shard happens to hold no n-gram.
+    rows = np.flatnonzero(answers[-1] == 0)
+    keys = np.zeros(len(rows), np.int64)
+    for step, codes in enumerate(grams.T[:-1]):
+        keys = chained(keys, routing.word_hashes(codes[rows]))
+        places = places_in(routing.hot_keys, keys)
+        going = np.flatnonzero(places >= 0)
+        rows, keys, places = rows[going], keys[going], places[going]
+        answers[2 * step, rows] = (hot.probabilities if step else hot.occurrences)[places]
+        answers[2 * step + 1, rows] = hot.backoffs[places]
+    return answers.T
+
+
+def _prefixes(columns: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The parents and last words of the rows' sorted, distinct prefixes of each length.
+
+    Also returns each row's place among the longest.
+    """
+    order = row_order(columns)
+    levels, is_new = [], np.zeros(len(order), bool)
+    is_new[:1] = True
+    for column in columns:
+        words, was_new = column[order], is_new.copy()
+        is_new[1:] |= words[1:] != words[:-1]
+        firsts = np.flatnonzero(is_new)
+        levels.append((np.cumsum(was_new[firsts]) - 1, words[firsts]))
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    return levels, numbers
 
 
 def _children(
-    trie: Arrays, depth: int, parents: np.ndarray, words: np.ndarray
+    trie: Arrays, depth: int, nodes: np.ndarray, parents: np.ndarray, words: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each parent's child for that word on level ``depth``, and whether it has one."""
+    """Which of ``nodes[parents]`` have a child for their word on that level, and those children.
+
+    A node of -1 stands for a prefix that the trie lacks.
+    """
     pointers, level = _sequence(trie, f"pointers{depth}"), _sequence(trie, f"words{depth}")
-    numbers, firsts = numbered(parents)
-    bases = level.values_at(pointers.values_at(parents[firsts]))[numbers]
-    ends = pointers.values_at(parents[firsts] + 1)[numbers]
+    asked = np.flatnonzero((nodes >= 0)[parents])
+    parents, nodes = parents[asked], np.maximum(nodes, 0)
+    if not len(asked):
+        return asked, asked
+    starts, ends = np.split(pointers.values_at(np.append(nodes, nodes + 1)), 2)
     # The level starts with a 0 as the first range's base, so child i is its value number i + 1.
-    places, is_equal = level.successors(bases + words + 1)
-    return places - 1, is_equal & (places <= ends)
+    wanted = (level.values_at(starts) + 1)[parents] + words[asked]
+    places, is_equal = level.successors(wanted, (starts + 1)[parents], (ends + 1)[parents])
+    found = np.flatnonzero(is_equal)
+    return asked[found], places[found] - 1
+
+
+def _probabilities(occurrences: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
+    return np.maximum(_quantised((occurrences - discount) / totals), 1)
+
+
+def _backoffs(occurrences: np.ndarray, followers: np.ndarray, discount: float) -> np.ndarray:
+    return _quantised(np.where(followers > 0, discount * followers / np.maximum(occurrences, 1), 1))
 
 
 def _quantised(values: np.ndarray) -> np.ndarray:

@@ -6,9 +6,9 @@ from hypothesis import strategies as st
 from pyarrow import fs
 
 from playledger.llm.common import array_files
-from playledger.llm.common.arrays import numbered
+from playledger.llm.common.arrays import numbered, row_order
 from playledger.llm.common.tasks import slices
-from playledger.llm.common.words import Words
+from playledger.llm.common.words import Words, hashed_words
 from tests.llm.corpus import words_of
 
 
@@ -28,6 +28,30 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert words.vocabulary.take(words.numbers).to_pylist() == words_of(" ".join(texts))
 
 
+@given(st.lists(st.text(" \t\n\v\f\r\x00\x1c\x85\xa0aAÉ"), min_size=1))
+@settings(deadline=None)
+def test_hashed_words_are_equal_where_the_words_are(texts):
+    hashes, lengths = hashed_words(pa.array(["sliced off", *texts])[1:])
+    assert lengths.tolist() == [len(words_of(text)) for text in texts]
+    assert numbered(hashes)[0].tolist() == Words.of(pa.array(texts)).numbers.tolist()
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_every_byte_of_a_word_counts_towards_its_hash(kind):
+    words = ["a" * size for size in range(1, 70)]
+    words += [w[:n] + c + w[n + 1 :] for w in words for n in range(len(w)) for c in "\x00b"]
+    hashes, _ = hashed_words(pa.array([" ".join(words)], kind))
+    assert len(set(hashes)) == len(words) and hashes.min() >= 0
+    assert np.array_equal(hashed_words(pa.array(words, kind))[0], hashes)
+
+
+@given(st.sampled_from([1, 2**12, 2**25, 2**50]), st.integers(1, 5), st.data())
+def test_rows_are_ordered_like_tuples(largest, width, data):
+    rows = data.draw(st.lists(st.tuples(*[st.sampled_from([0, 1, largest - 1, largest])] * width)))
+    order = row_order(np.array(rows, np.int64).reshape(-1, width).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 def test_slices_cover_everything_and_never_cut_an_item():
     assert slices(np.array([4, 4, 4, 50, 0, 1]), 10) == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert slices(np.array([], np.int64), 10) == []

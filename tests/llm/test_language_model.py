@@ -1,17 +1,21 @@
 import math
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playledger.llm import queries
-from playledger.llm.scoring import exchange, varints
+from playledger.llm.scoring import exchange, routing, varints
 from playledger.llm.scoring.elias_fano import EliasFano
 from playledger.llm.scoring.language_model import LanguageModel
+from playledger.llm.scoring.payloads import BitFields, Varints
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -61,6 +65,27 @@ def test_varints_survive_a_round_trip(values):
     assert varints.decode(varints.encode(np.array(values, np.int64))[0]).tolist() == values
 
 
+@pytest.mark.parametrize("coding", [Varints(4), BitFields([20, 20, 20, 3]), BitFields([31] * 4)])
+@given(st.lists(numbers, min_size=1, max_size=4))
+@settings(deadline=None)
+def test_rows_survive_their_payloads(coding, parts):
+    parts = [np.array(part[: len(part) // 4 * 4], np.int64).reshape(-1, 4) for part in parts]
+    rows, edges = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+    payloads = coding.payloads(rows, edges)
+    assert np.array_equal(coding.rows(payloads), rows)
+    assert np.array_equal(coding.row_edges(payloads), edges)
+    assert np.array_equal(coding.rows(payloads[::-1]), np.concatenate(parts[::-1]))
+
+
+@given(numbers, numbers, st.integers(0, 20))
+def test_words_get_their_ranks_even_if_they_share_a_slot(ranked, others, zeros):
+    ranked = list(dict.fromkeys(word >> zeros << zeros for word in [2**62, *ranked]))
+    routes = routing.Routing.ranking(np.array(ranked), np.empty(0, np.int64))
+    words = ranked + others
+    expected = [ranked.index(word) if word in ranked else word for word in words]
+    assert routes.word_codes(np.array(words)).tolist() == expected
+
+
 @given(numbers, numbers, numbers)
 @settings(deadline=None)
 def test_elias_fano_agrees_with_a_sorted_array(some, more, absent):
@@ -72,6 +97,17 @@ def test_elias_fano_agrees_with_a_sorted_array(some, more, absent):
     assert is_equal.tolist() == [value in some + more for value in some + absent]
 
 
+@given(numbers, numbers, st.data())
+@settings(deadline=None)
+def test_elias_fano_searches_within_a_range(some, more, data):
+    values = np.sort(np.array(some + more, np.int64))
+    start, stop = sorted(data.draw(st.integers(0, len(values))) for _ in range(2))
+    asked = np.append(values, values // 2)
+    places, is_equal = EliasFano.of(values).successors(asked, start, stop)
+    assert np.array_equal(places, start + np.searchsorted(values[start:stop], asked))
+    assert np.array_equal(is_equal, np.isin(asked, values[start:stop]))
+
+
 def test_elias_fano_takes_few_bits_beyond_those_of_the_mean_gap():
     values = np.cumsum(np.random.default_rng(1).integers(0, 64, 100_000))
     assert 8 * sum(part.nbytes for part in EliasFano.of(values)) < 11 * len(values)
@@ -97,6 +133,44 @@ def test_scores_match_brute_force(spark, tmp_path, order, discount, shard_tokens
     assert plain.score(unseen[0])[-1] == pytest.approx(exact, rel=0.005)
 
 
+@pytest.mark.parametrize(("order", "discount"), [(3, 0.75), (4, 1.0)])
+def test_rare_words_and_new_words_after_hot_prefixes_match_brute_force(
+    spark, tmp_path, monkeypatch, order, discount
+):
+    # The refrain always goes on in the same way, so most shards hold nothing of its prefixes.
+    training = [*(prose(seed % 6) for seed in range(9)), "la di da " * 500]
+    unseen = [prose(3), prose(77), *(f"la di da {n} la di {n} la {n}" for n in range(30))]
+    monkeypatch.setattr(routing, "MAX_RANKED_WORDS", 10)
+    folder = str(tmp_path / "model")
+    model = LanguageModel.train(documents(spark, enumerate(training)), folder, order, discount)
+    plain = PlainModel(training, order, discount)
+    expected = [(number, *plain.score(text)) for number, text in enumerate(unseen)]
+    assert_same_rows(rows_of(model.score(documents(spark, enumerate(unseen)))), expected)
+
+
+def test_a_shard_searches_once_for_a_prefix_that_many_questions_share(spark, tmp_path, monkeypatch):
+    text = " ".join(f"word{number}" for number in np.random.default_rng(1).integers(0, 20, 20_000))
+    model = LanguageModel.train(documents(spark, [(0, text)]), str(tmp_path / "model"))
+    messages, send, searched, successors = [], exchange.send, [], EliasFano.successors
+
+    def keeping(*arguments):
+        messages.append(send(*arguments))
+        return messages[-1]
+
+    def counting(sequence, values, *bounds):
+        searched.append(len(values))
+        return successors(sequence, values, *bounds)
+
+    monkeypatch.setattr(exchange, "send", keeping)
+    model.score(documents(spark, [(0, text)]))
+    batches = messages[0].where("shard = 0").toArrow().combine_chunks().to_batches()
+    monkeypatch.setattr(EliasFano, "successors", counting)
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    list(model._reply(iter(batches)))
+    questions = sum(model._ask(pa.record_batch({"doc_id": [0], "text": [text]})).shards == 0)
+    assert 0 < questions <= sum(searched) < 1.2 * questions
+
+
 def test_a_passage_seen_once_is_far_likelier_than_its_words_in_reverse(spark, tmp_path):
     words = [f"word{number}" for number in range(50)]
     texts = [" ".join(words), " ".join(reversed(words))]
